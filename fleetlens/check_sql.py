@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_check_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _FILES
+
+
 def check_sql(name: str) -> str:
     """The complete statement of that name."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

@@ -28,7 +28,7 @@ def user_vectors(uses: DataFrame) -> DataFrame:
 def cluster(vectors: DataFrame, count: int, measure: str = "euclidean", starts: int = 1) -> DataFrame:
     """The stored ``segment`` of each user, from the best of several k-means runs over the distinct vectors."""
     distinct = materialize(vectors.groupBy("features").count())
-    if distinct.isEmpty():
+    if distinct.count() < 2:
         return vectors.select("user_id", F.lit(0).alias("segment"))
 
     def fit(seed: int) -> KMeansModel:

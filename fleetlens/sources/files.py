@@ -10,6 +10,7 @@ class Folder:
     """A folder on any Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -50,4 +51,4 @@ class Folder:
             published = False
         if not published:
             problem = FileExistsError if self.has(name) else OSError
-            raise problem(f"cannot create {name} in {self._path.toString()}")
+            raise problem(f"cannot create {name} in {self.path}")

@@ -20,6 +20,9 @@ from fleetlens.sources.files import Folder
 
 Marks = Mapping[str, int]
 
+# Named like a partition, because Spark then reads the date partitions of many writes as one table.
+_WRITE_PREFIX = "write=w"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table between this one's read and its commit."""
@@ -88,7 +91,8 @@ class Table:
     def unused_paths(self) -> list[str]:
         """Folders that the current version does not need: replaced ones and those of unfinished writes."""
         live = {folder.partition("/")[0] for folder in self._head().folders}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in live]
+        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX)]
+        return [f"{self.path}/{name}" for name in written if name not in live]
 
     def _holds_one_of(self, days: Iterable[date]) -> Callable[[str], bool]:
         if not self.date_column:
@@ -117,7 +121,7 @@ class Table:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid4().hex}"
+        folder = _WRITE_PREFIX + uuid4().hex
         if not self.date_column:
             rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
