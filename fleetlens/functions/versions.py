@@ -11,24 +11,25 @@ BUMP_TITLE = r"bump (.+) ([0-9].+) to ([0-9].+)"
 BUMPED_PACKAGE = r"bump ([^ ]+) from "
 YARN_PIN = r'"packageManager"\s*:\s*"yarn@([0-9]+\.[0-9]+\.[0-9]+)[^"]*"'
 
-# The grammar of Semantic Versioning 2.0.0, and the limits that JavaScript package managers add to it.
-_NUMBER = r"(?:0|[1-9][0-9]*)"
-_PRE_RELEASE = rf"(?:{_NUMBER}|[0-9]*[A-Za-z-][0-9A-Za-z-]*)"
+# The grammar of Semantic Versioning 2.0.0, with space allowed around it, and the limits that JavaScript package
+# managers add: 256 characters, and numbers that a double holds exactly. Group 1 is major.minor.patch.
+_SPACE = r"[\s\p{Z}\ufeff]*+"
+_NUMBER = r"(?:0|[1-9][0-9]{0,15})"
+_PRE_RELEASE = r"(?:0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*)"
 _BUILD = r"[0-9A-Za-z-]+"
-SEMVER = rf"\A{_NUMBER}\.{_NUMBER}\.{_NUMBER}(?:-{_PRE_RELEASE}(?:\.{_PRE_RELEASE})*)?(?:\+{_BUILD}(?:\.{_BUILD})*)?\z"
-MAX_SEMVER_LENGTH = 256
+SEMVER = (
+    rf"\A{_SPACE}(?=[0-9A-Za-z.+-]{{1,256}}+{_SPACE}\z)({_NUMBER}\.{_NUMBER}\.{_NUMBER})"
+    rf"(?:-{_PRE_RELEASE}(?:\.{_PRE_RELEASE})*)?(?:\+{_BUILD}(?:\.{_BUILD})*)?{_SPACE}\z"
+)
 MAX_SEMVER_NUMBER = 2**53 - 1
 
 PLAIN_VERSION = r"\A[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
-_OUTER_SPACE = r"\A[\s\p{Z}\ufeff]+|[\s\p{Z}\ufeff]+\z"
 
 
 def semver_numbers(version: Column) -> Column:
     """``[major, minor, patch]`` of a semantic version, ignoring space around it; null if it is not one."""
-    trimmed = F.regexp_replace(version, _OUTER_SPACE, "")
-    well_formed = F.when(F.length(trimmed) <= MAX_SEMVER_LENGTH, F.regexp_extract(trimmed, SEMVER, 0))
-    numbers = F.split(F.regexp_extract(well_formed, r"\A[0-9.]+", 0), r"\.").try_cast("array<bigint>")
-    return F.when(F.forall(numbers, lambda number: number <= MAX_SEMVER_NUMBER), numbers)
+    numbers = F.split(first_match(version, SEMVER, 1), r"\.").cast("array<bigint>")
+    return F.when(F.array_max(numbers) <= MAX_SEMVER_NUMBER, numbers)
 
 
 def plain_version_numbers(version: Column) -> Column:

@@ -15,6 +15,7 @@ from fleetlens.session import side_by_side
 from fleetlens.sources.scratch import materialize
 
 VECTOR_SIZE = 2**14
+VECTORS_PER_TASK = 50_000
 PASSES = 12
 
 
@@ -28,13 +29,17 @@ def user_vectors(uses: DataFrame) -> DataFrame:
 def cluster(vectors: DataFrame, count: int, measure: str = "euclidean", starts: int = 1) -> DataFrame:
     """The stored ``segment`` of each user, from the best of several k-means runs over the distinct vectors."""
     distinct = materialize(vectors.groupBy("features").count())
-    if distinct.count() < 2:
+    size = distinct.count()
+    if size < 2:
         return vectors.select("user_id", F.lit(0).alias("segment"))
+    # The starting points are drawn by position, so a layout that follows from the data alone makes runs repeatable.
+    fingerprint = F.xxhash64("features")
+    points = distinct.repartition(size // VECTORS_PER_TASK + 1, fingerprint).sortWithinPartitions(fingerprint)
 
     def fit(seed: int) -> KMeansModel:
         # Starting from far-apart points would spend the centres on test rigs that run hundreds of modules.
-        means = KMeans(k=count, initMode="random", seed=seed, maxIter=PASSES, distanceMeasure=measure, weightCol="count")
-        return means.setPredictionCol("segment").fit(distinct)
+        means = KMeans(k=count, initMode="random", seed=seed, maxIter=PASSES, distanceMeasure=measure)
+        return means.setWeightCol("count").setPredictionCol("segment").fit(points)
 
     def shortcoming(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost

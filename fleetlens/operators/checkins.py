@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import epoch_seconds, week_start
 from fleetlens.operators.periods import rolling_counts, rolling_window_filter, tally_sightings
-from fleetlens.operators.rows import latest
+from fleetlens.operators.rows import latest, skew_join
 from fleetlens.operators.sequences import runs
 from fleetlens.operators.usage import normalize_build_version, product_filter
 from fleetlens.policy import UsagePolicy
+from fleetlens.sources.scratch import materialize
 
 IS_USABLE = "user_id IS NOT NULL AND seen_at IS NOT NULL"
 # Clocks have a resolution of a second, so the id decides between check-ins of the same moment.
@@ -60,8 +61,9 @@ def release_adoption(checkins: DataFrame, aliases: DataFrame, policy: UsagePolic
 
 def upgrade_paths(checkins: DataFrame, aliases: DataFrame, policy: UsagePolicy) -> DataFrame:
     """Moves from one release to another: how many, by how many users, and how many the next move undid."""
-    labelled = normalize_build_version(product_filter(usable(checkins), policy), aliases, policy)
-    stays = runs(labelled, "user_id", CHECKIN_ORDER, ["version"])
+    reports = product_filter(usable(checkins), policy)
+    labels = materialize(normalize_build_version(reports.select("app_build").distinct(), aliases, policy))
+    stays = runs(skew_join(reports, labels, ["app_build"]), "user_id", CHECKIN_ORDER, ["version"])
     moves = stays.where("seq > 1").selectExpr(
         "user_id", "before.version AS from_version", "version AS to_version", "after.version = before.version AS undone"
     )

@@ -12,6 +12,7 @@ from fleetlens.functions.blobs import as_text, blob_sha, decoded_bytes, decoded_
 from fleetlens.functions.text import first_label, starts_with_any
 from fleetlens.functions.versions import pin_is_outdated, pinned_version, semver_numbers, with_pin
 from fleetlens.functions.yaml_keys import top_level_keys
+from fleetlens.operators.rows import with_costly_columns
 from fleetlens.policy import CompliancePolicy
 
 MAX_TEMPLATES = 1000
@@ -98,28 +99,20 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 
 def with_template_check(files: DataFrame, templates: Templates) -> DataFrame:
-    """Add the template's ``kind`` and ``body``, the file's ``data`` and whether these bytes are an ``is_accepted`` text."""
+    """Add the template's ``kind`` and ``body``, the file's bytes as ``data``, and whether that text ``is_accepted``."""
     data = decoded_bytes(F.when(F.isnotnull("kind"), F.col("content")))
-    joined = files.join(templates.variants(), "path", "left").withColumn("data", data)
+    joined = with_costly_columns(files.join(templates.variants(), "path", "left"), {"data": data})
     is_accepted = F.array_contains(F.col("accepted").cast("array<binary>"), F.col("data"))
     return joined.withColumn("is_accepted", is_accepted).drop("accepted")
 
 
 def with_pin_check(files: DataFrame, policy: CompliancePolicy) -> DataFrame:
-    """For package files, add ``package_text``, its ``pin``, whether that ``pin_is_invalid``, and any ``raised_text``."""
-    text, pin = F.col("package_text"), F.col("pin")
-    numbers = F.col("pin_numbers")
-    return (
-        files.withColumn("package_text", _text_at(policy.package_path))
-        .withColumn("pin", pinned_version(text))
-        .withColumn("pin_numbers", semver_numbers(pin))
-        .withColumns(
-            {
-                "pin_is_invalid": pin.isNotNull() & numbers.isNull(),
-                "raised_text": F.when(pin_is_outdated(numbers, policy.minimum_pin), with_pin(text, policy.target_pin)),
-            }
-        )
-    )
+    """For package files, add ``package_text``, its ``pin``, whether the ``pin_is_invalid``, and any ``raised_text``."""
+    text, pin, numbers = F.col("package_text"), F.col("pin"), F.col("pin_numbers")
+    decoded = files.withColumn("package_text", _text_at(policy.package_path))
+    parsed = with_costly_columns(decoded.withColumn("pin", pinned_version(text)), {"pin_numbers": semver_numbers(pin)})
+    raised_text = F.when(pin_is_outdated(numbers, policy.minimum_pin), with_pin(text, policy.target_pin))
+    return parsed.withColumns({"pin_is_invalid": pin.isNotNull() & numbers.isNull(), "raised_text": raised_text})
 
 
 def with_config_check(files: DataFrame, policy: CompliancePolicy) -> DataFrame:

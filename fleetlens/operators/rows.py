@@ -1,6 +1,6 @@
 """Everyday relational steps, in forms that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from fleetlens.sources.scratch import materialize
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, whatever follows.
+
+    After ``withColumns``, Catalyst copies a column's whole expression into every filter that mentions it, so a file
+    may be decoded dozens of times. It does not look through a generator, even one that yields a single row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], where: Column | None = None) -> DataFrame:
     """The last row of each key in ``order``, found by an aggregate so that each task sends on one row per key.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import contains_any, first_label, first_match, last_segment, starts_with_any
 from fleetlens.functions.times import zoneless
 from fleetlens.functions.versions import BUMP_TITLE, bump_decision, semver_numbers
-from fleetlens.operators.rows import latest
+from fleetlens.operators.rows import latest, with_costly_columns
 from fleetlens.policy import TriagePolicy
 
 PLAN_COLUMNS = ["id", "repo", "number", "title", "from_version", "to_version", "decision"]
@@ -69,24 +69,23 @@ def with_repo(items: DataFrame) -> DataFrame:
     return items.withColumn("repo", last_segment("repository_url"))
 
 
-def extract_version_bump(items: DataFrame) -> DataFrame:
+def extract_version_bump(items: DataFrame, title: Column | str = "title") -> DataFrame:
     """Add the ``from_version`` and ``to_version`` that the title names, both null if it is not worded as a bump."""
-    title = F.lower("title")
-    return items.withColumns(
-        {"from_version": first_match(title, BUMP_TITLE, 2), "to_version": first_match(title, BUMP_TITLE, 3)}
-    )
+    lowered = F.lower(title)
+    versions = {"from_version": first_match(lowered, BUMP_TITLE, 2), "to_version": first_match(lowered, BUMP_TITLE, 3)}
+    return items.withColumns(versions)
 
 
 def classify_version_bump(bumps: DataFrame) -> DataFrame:
-    """Add the parsed ``from_numbers`` and ``to_numbers``, and the ``decision``: merge, breaking, invalid or no_match."""
+    """Add ``from_numbers``, ``to_numbers`` and the ``decision``: merge, breaking, invalid or no_match."""
     old, new = F.col("from_version"), F.col("to_version")
-    parsed = bumps.withColumns({"from_numbers": semver_numbers(old), "to_numbers": semver_numbers(new)})
+    parsed = with_costly_columns(bumps, {"from_numbers": semver_numbers(old), "to_numbers": semver_numbers(new)})
     return parsed.withColumn("decision", bump_decision(old, F.col("from_numbers"), F.col("to_numbers")))
 
 
-def decide(items: DataFrame) -> DataFrame:
+def decide(items: DataFrame, title: Column | str = "title") -> DataFrame:
     """Add both versions of the title's bump and the ``decision`` on it."""
-    return classify_version_bump(extract_version_bump(items))
+    return classify_version_bump(extract_version_bump(items, title))
 
 
 def merge_plan(pull_requests: DataFrame, policy: TriagePolicy, newest: int | None = None) -> DataFrame:
@@ -98,11 +97,12 @@ def merge_plan(pull_requests: DataFrame, policy: TriagePolicy, newest: int | Non
 
 
 def with_outcome(items: DataFrame, policy: TriagePolicy) -> DataFrame:
-    """Add what ``decide`` adds and the ``outcome``: the first test that the item fails, or else the decision."""
-    outcome = F.col("decision")
+    """Add the ``outcome``: the first test that the item fails, or else the decision, for which its title is read."""
+    failed = None
     for tests in (scope_tests(policy), search_tests(policy)):
-        outcome = first_label({failure: ~test.eqNullSafe(True) for failure, test in tests.items()}, otherwise=outcome)
-    return decide(items).withColumn("outcome", outcome)
+        failed = first_label({failure: ~test.eqNullSafe(True) for failure, test in tests.items()}, otherwise=failed)
+    decided = decide(items.withColumn("outcome", failed), F.when(F.isnull("outcome"), F.col("title")))
+    return decided.withColumn("outcome", F.coalesce("outcome", "decision"))
 
 
 def triage_funnel(pull_requests: DataFrame, policy: TriagePolicy) -> DataFrame:
@@ -117,6 +117,7 @@ def triage_funnel(pull_requests: DataFrame, policy: TriagePolicy) -> DataFrame:
 
 def merged_states(items: DataFrame, policy: TriagePolicy, merge_time: datetime) -> DataFrame:
     """The new rows of those current items that are safe to merge, as they look once merged."""
-    safe = with_outcome(items, policy).where("outcome = 'merge'").select(items.columns)
+    in_scope = pr_scope_filter(items.where(passes(search_tests(policy))), policy)
+    safe = decide(in_scope).where("decision = 'merge'").select(items.columns)
     times = dict.fromkeys(["updated_at", "closed_at", "merged_at"], zoneless(merge_time))
     return safe.withColumns({"state": F.lit("closed"), **times})

@@ -1,6 +1,9 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
+import atexit
 import tempfile
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+    context.setCheckpointDir(Path(_own_temporary_folder().name).as_uri())
     return context.getCheckpointDir()
 
 
@@ -33,3 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes on first use, and that goes when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="fleetlens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder

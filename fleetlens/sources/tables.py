@@ -39,14 +39,19 @@ class Manifest:
 
 
 class Table:
-    """A table that is appended to or replaced, optionally partitioned by a date column."""
+    """A table that is appended to or replaced, optionally partitioned by a date column.
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
+    Rows are regrouped by date before they are written, which gives a small date one file and spreads a large one over
+    many tasks. A writer that brings one date at a time can save that shuffle with ``regroup=False``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None, regroup: bool = True) -> None:
         if not path:
             raise ValueError("a table needs a path")
         self.spark = spark
         self.path = path
         self.date_column = date_column
+        self.regroup = regroup
         self._manifests = Folder(spark, f"{path}/_manifests")
         self._known = Manifest()
         self._number_read: int | None = None
@@ -125,8 +130,8 @@ class Table:
         if not self.date_column:
             rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
-        # Rebalancing gives a small date one file and splits a large date over many tasks.
-        rows.hint("rebalance", self.date_column).write.parquet(f"{self.path}/{folder}", partitionBy=self.date_column)
+        arranged = rows.hint("rebalance", self.date_column) if self.regroup else rows
+        arranged.write.parquet(f"{self.path}/{folder}", partitionBy=self.date_column)
         return [f"{folder}/{day}" for day in Folder(self.spark, f"{self.path}/{folder}").names()]
 
     def _commit(self, rows: DataFrame, marks: Marks | None, is_replaced: Callable[[str], bool] | None) -> None:

@@ -7,7 +7,7 @@ from fleetlens.functions.text import first_label
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.sources.scratch import scratch_path
 from fleetlens.sources.tables import Table
-from fleetlens.streaming.live import LiveTable
+from fleetlens.streaming.live import LiveTable, computed
 
 
 def live_checkin_log(checkins: DataFrame, folder: str) -> LiveTable:
@@ -23,13 +23,8 @@ def live_checkin_log(checkins: DataFrame, folder: str) -> LiveTable:
     labels = {"status": first_label(faults, otherwise="ok"), "received_date": F.to_date("received_at")}
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where("status = 'ok'").distinct()
-        invalid = batch.where("status != 'ok'").distinct()
-        if accepted.exists():
-            days = [day for (day,) in batch.select("received_date").distinct().collect()]
-            valid = valid.join(accepted.read(days), "checkin_id", "left_anti")
-        accepted.append(valid)
-        quarantine.append(invalid.join(quarantine.read(), "checkin_id", "left_anti") if quarantine.exists() else invalid)
+        _append_unseen(accepted, batch.where("status = 'ok'"))
+        _append_unseen(quarantine, batch.where("status != 'ok'"))
 
     def read() -> DataFrame:
         return accepted.read().unionByName(quarantine.read())
@@ -43,3 +38,15 @@ def stream_checkin_ingest(spark: SparkSession, data_dir: str, output: str | None
     landed = live_checkin_log(checkins, output or scratch_path(spark, "checkin-log")).catch_up()
     sizes = ["array_size(modules) AS module_count", "array_size(surfaces) AS surface_count"]
     return landed.selectExpr("checkin_id", "status", "user_id", "seen_at", "received_date", *sizes)
+
+
+def _append_unseen(table: Table, checkins: DataFrame) -> None:
+    if not table.exists():
+        table.append(checkins.distinct())
+        return
+    with computed(checkins.select("checkin_id", "received_date").distinct()) as arrived:
+        days = [day for (day,) in arrived.select("received_date").distinct().collect()]
+        stored = table.read(days) if table.date_column else table.read().where(F.col("received_date").isin(days))
+        # Narrowing the stored ids to the batch's first lets a small batch be checked without shuffling them.
+        redelivered = stored.join(arrived, "checkin_id", "left_semi")
+        table.append(checkins.join(redelivered, "checkin_id", "left_anti").distinct())
