@@ -1,4 +1,4 @@
-"""The command line: ``usage`` for the daily job, and one command for every other query and job.
+"""The command line: ``usage`` for the daily job, ``import`` for exports, and a command for every other query and job.
 
 A query's options are its function's parameters, with each policy spread out into its fields.
 """
@@ -6,6 +6,7 @@ A query's options are its function's parameters, with each policy spread out int
 import argparse
 import inspect
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, date, datetime
@@ -20,6 +21,7 @@ from fleetlens.policy import USAGE
 from fleetlens.registry import all_queries
 from fleetlens.session import build_session
 from fleetlens.sources.database import Database
+from fleetlens.sources.exports import import_exports
 from fleetlens.sources.parquet import ParquetSource
 
 log = logging.getLogger("fleetlens")
@@ -37,35 +39,53 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
     """The parser of all commands. Report days and run times default to ``now``; other dates must be given."""
     parser = argparse.ArgumentParser(prog="fleetlens", description="Usage and repository analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_usage_command(commands, now)
+    _add_import_command(commands)
+    for name, query in sorted(all_queries().items()):
+        _add_query_command(commands, name, query, now)
+    return parser
 
+
+def _add_usage_command(commands: argparse.Action, now: datetime) -> None:
     summary = "The daily usage job, on Parquet or a SQL database."
-    usage = commands.add_parser("usage", help=summary, description=summary)
-    usage.add_argument("--source", required=True, help="folder of input tables, or a JDBC URL")
-    usage.add_argument("--destination", required=True, help="folder for history, rejected rows and run records")
-    usage.add_argument("--history-url", help="JDBC URL of a database to keep the history tables in instead")
-    usage.add_argument("--run-time", type=_utc_time, default=now, help="also sets the report day (default: now)")
-    mode = usage.add_mutually_exclusive_group()
-    mode.add_argument("--dry-run", action="store_true", help="export JSON to DESTINATION/dry-run, leave history alone")
+    command = commands.add_parser("usage", help=summary, description=summary)
+    command.add_argument("--source", required=True, help="folder of input tables, or a JDBC URL")
+    command.add_argument("--destination", required=True, help="folder for history, rejected rows and run records")
+    command.add_argument("--aliases", help="folder with build_aliases.parquet, if the source has no such table")
+    command.add_argument("--history-url", help="JDBC URL of a database to keep the history tables in instead")
+    command.add_argument("--run-time", type=_utc_time, default=now, help="also sets the report day (default: now)")
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--dry-run", action="store_true", help="only export the reports as JSON to DESTINATION/dry-run")
     mode.add_argument("--resume", metavar="RUN_ID", help="finish a run that stopped, under its own time and settings")
     for field in fields(USAGE):
         if field.name != "as_of":
-            _add_option(usage, field.name, field.default, now)
-    usage.set_defaults(command=_run_usage)
+            _add_option(command, field.name, field.default, now)
+    command.set_defaults(command=_run_usage)
 
-    for name, query in sorted(all_queries().items()):
-        description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--source", required=True, help="folder of input tables")
-        command.add_argument("--result", help="unused path to write the returned rows to, instead of showing a few")
-        for setting, default in _settings(query).items():
-            for option, value in vars(default).items() if is_dataclass(default) else [(setting, default)]:
-                _add_option(command, option, value, now)
-        command.set_defaults(command=partial(_run_query, query))
-    return parser
+
+def _add_import_command(commands: argparse.Action) -> None:
+    summary = "Turn JSON exports from the code host into input tables."
+    command = commands.add_parser("import", help=summary, description=summary)
+    command.add_argument("--source", required=True, help="folder with pull_requests, repos and repo_files")
+    command.add_argument("--destination", required=True, help="folder of input tables that has none of these yet")
+    command.set_defaults(command=lambda spark, options: import_exports(spark, options.source, options.destination))
+
+
+def _add_query_command(commands: argparse.Action, name: str, query: Callable[..., DataFrame], now: datetime) -> None:
+    description = inspect.getdoc(query)
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    command.add_argument("--source", required=True, help="folder of input tables")
+    command.add_argument("--result", help="unused path to write the returned rows to, instead of showing a few")
+    for setting, default in _settings(query).items():
+        for option, value in vars(default).items() if is_dataclass(default) else [(setting, default)]:
+            _add_option(command, option, value, now)
+    command.set_defaults(command=partial(_run_query, query))
 
 
 def _run_usage(spark: SparkSession, options: argparse.Namespace) -> None:
     source = (Database if options.source.startswith("jdbc:") else ParquetSource)(spark, options.source)
+    if options.aliases:
+        source = ChainMap({"build_aliases": ParquetSource(spark, options.aliases)["build_aliases"]}, source)
     policy = _chosen("policy", USAGE, {**vars(options), "as_of": options.run_time.date()})
     history = DatabaseHistory(Database(spark, options.history_url)) if options.history_url else None
     job = UsageSnapshotJob(spark, source, options.destination, history)

@@ -43,5 +43,5 @@ def _storable(text: str) -> str:
 
 
 def declared_dependencies(text: Column) -> Column:
-    """An array of ``(section, package, spec)``. ``spec`` is null unless it is a string; of repeated keys the last wins."""
+    """An array of ``(section, package, spec)``, ``spec`` being null unless it is a string."""
     return per_distinct_value(read_dependencies, "array<struct<section: string, package: string, spec: string>>", text)

@@ -1 +1 @@
-"""Learned scores, clusters and forecasts. Each module has the model's steps and a function that runs them on a folder."""
+"""Learned scores, clusters and forecasts. Each module has a model's steps and a function that runs them."""

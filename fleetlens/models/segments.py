@@ -61,7 +61,8 @@ def with_distances(uses: DataFrame, segments: DataFrame) -> DataFrame:
     norms = means.groupBy("segment").agg(F.expr("sum(p * p) AS norm"))
     own = skew_join(placed, means, ["segment", "module"]).groupBy("user_id", "segment")
     own = own.agg(F.count("*").alias("module_count"), F.expr("sum(1 - 2 * p) AS own"))
-    return own.join(norms, "segment").selectExpr("user_id", "module_count", "segment", "greatest(norm + own, 0) distance")
+    distance = F.expr("greatest(norm + own, 0) AS distance")
+    return own.join(norms, "segment").select("user_id", "module_count", "segment", distance)
 
 
 def install_segments(spark: SparkSession, data_dir: str, policy: UsagePolicy = USAGE, count: int = 6) -> DataFrame:

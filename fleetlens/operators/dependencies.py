@@ -29,7 +29,7 @@ def inventory(repo_files: DataFrame) -> DataFrame:
 
 
 def needs_graph(repo_files: DataFrame, names: EcosystemNames) -> DataFrame:
-    """Stored edges from the package that a repository publishes (``source``) to each one it needs to run (``target``)."""
+    """Stored edges from each repository's own package (``source``) to each one it needs to run (``target``)."""
     needs = _as_package(declarations(repo_files).where("section = 'dependencies'"), names, "source")
     return materialize(needs.selectExpr("source", "package AS target"))
 

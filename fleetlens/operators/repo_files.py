@@ -127,6 +127,7 @@ def with_config_check(files: DataFrame, policy: CompliancePolicy) -> DataFrame:
     def lacks(key: str) -> Column:
         return settings.isNotNull() & ~settings[key]["is_set"].eqNullSafe(True)
 
+    allow_list = allowlist_append(settings[ALLOW_LIST_KEY], policy.preapproved_package)
     changes = F.struct(
         F.when(set_scripts, False).alias(SCRIPTS_KEY),
         F.when(set_gate, policy.age_gate).alias(GATE_KEY),
@@ -136,7 +137,7 @@ def with_config_check(files: DataFrame, policy: CompliancePolicy) -> DataFrame:
         files.withColumn("config_text", _text_at(policy.config_path))
         .withColumn("settings", top_level_keys(F.col("config_text")))
         .withColumns({"set_scripts": lacks(SCRIPTS_KEY), "set_gate": lacks(GATE_KEY)})
-        .withColumn("packages", F.when(set_gate, allowlist_append(settings[ALLOW_LIST_KEY], policy.preapproved_package)))
+        .withColumn("packages", F.when(set_gate, allow_list))
         .withColumn("patch", F.when(set_scripts | set_gate, F.to_json(changes, {"ignoreNullFields": "true"})))
     )
 

@@ -49,7 +49,7 @@ def _sliced(rows: DataFrame, key: str, order: Sequence[str], max_unsliced: int)
 
 
 def _in_context(rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    """Add each row's ``_position`` among its key's ``_total``, and the ``carried`` columns ``_before`` and ``_after``."""
+    """Add a row's ``_position`` in its key's ``_total``, and the ``carried`` columns ``_before`` and ``_after`` it."""
     value, rank = F.struct(*carried), F.struct(*order)
     across = Window.partitionBy(key).orderBy("_slice")
     seams = (

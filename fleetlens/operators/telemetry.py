@@ -70,7 +70,7 @@ def module_sightings(known_modules: DataFrame, checkins: DataFrame) -> DataFrame
 
 
 def merge_last_seen(stored: DataFrame, sightings: DataFrame, key: list[str], *kept: str) -> DataFrame:
-    """One row per key with the later of its stored and sighted times, and the least stored value of each ``kept`` column.
+    """One row per key with its latest stored or sighted time, and the least stored value of each ``kept`` column.
 
     Null key parts are equal to each other. The ``kept`` columns are null for a key that was not stored.
     """

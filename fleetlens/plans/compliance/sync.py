@@ -66,7 +66,8 @@ def compliance_change_sets(
     """Store the plan as one commit per repository and step, payloads included, and return an outline of each."""
     audit, templates = _audit(spark, data_dir, policy)
     sets = compliance.change_sets(compliance.planned_actions(audit, templates), ParquetSource(spark, data_dir)["repos"])
-    outline = {"file_count": F.size("files").cast("long"), "paths": F.col("files.path"), "actions": F.col("files.action")}
+    files = F.col("files")
+    outline = {"file_count": F.size(files).cast("long"), "paths": files["path"], "actions": files["action"]}
     return store(sets, output or scratch_path(spark, "change-sets")).withColumns(outline).drop("files")
 
 

@@ -39,6 +39,18 @@ def repo_catalog_scan(spark: SparkSession, path: str) -> DataFrame:
     return listed.withColumnRenamed("name", "repo").dropDuplicates(["repo"])
 
 
+def import_exports(spark: SparkSession, exports: str, data_dir: str) -> None:
+    """Turn the folders ``pull_requests``, ``repos`` and ``repo_files`` of an export into input tables in ``data_dir``.
+
+    The tables must not exist yet. Damaged lines are kept as text in ``data_dir/damaged``.
+    """
+    repo_catalog_scan(spark, f"{exports}/repos").write.parquet(f"{data_dir}/repos.parquet")
+    for table, scan in {"pull_requests": pull_request_scan, "repo_files": repo_file_scan}.items():
+        rows, damaged = scan(spark, f"{exports}/{table}")
+        rows.write.parquet(f"{data_dir}/{table}.parquet")
+        damaged.write.text(f"{data_dir}/damaged/{table}")
+
+
 def _json_lines(spark: SparkSession, path: str, schema: StructType, required: list[str]) -> tuple[DataFrame, DataFrame]:
     # Lines are read as text and parsed against the whole schema, so what counts as damaged does not depend on
     # which columns a later step selects.

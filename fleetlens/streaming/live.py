@@ -61,7 +61,7 @@ def lacks_batch(table: Table, batch_id: int) -> bool:
     """Whether the table has yet to absorb this batch. After a stop, Spark presents the last batch again."""
     absorbed = table.mark(BATCH_MARK)
     if absorbed is not None and absorbed > batch_id:
-        raise RuntimeError(f"{table.path} holds batch {absorbed}, so it does not belong to a stream at batch {batch_id}")
+        raise RuntimeError(f"{table.path} is at batch {absorbed} and does not belong to a stream at batch {batch_id}")
     return absorbed != batch_id
 
 

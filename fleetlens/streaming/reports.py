@@ -45,7 +45,8 @@ class StateTally:
         with computed(latest(arrivals, keys, self.order)) as newest:
             stored = self.states.lookup(newest.select(keys)) if self.states.exists() else newest.limit(0)
             state = F.struct(*self.order, *(name for name in newest.columns if name not in self.order))
-            pairs = newest.select(*keys, state.alias("new")).join(stored.select(*keys, state.alias("old")), keys, "left")
+            old = stored.select(*keys, state.alias("old"))
+            pairs = newest.select(*keys, state.alias("new")).join(old, keys, "left")
             with computed(pairs.where("old IS NULL OR new > old")) as moves:
                 if lacks_batch(self.counts, batch_id):
                     self.counts.replace(self._counts_after(moves), marks)

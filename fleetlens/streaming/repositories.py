@@ -40,7 +40,8 @@ def live_compliance_status(
     A repository's state is two sets of paths, bounded by the number of templates.
     """
     status = KeyedTable(files.sparkSession, f"{folder}/status", ["repo"])
-    variants = templates.variants().where("kind = 'issue'").select("path", F.transform("accepted", encoded).alias("texts"))
+    synced = templates.variants().where("kind = 'issue'")
+    variants = synced.select("path", F.transform("accepted", encoded).alias("texts"))
     watched = files_at(files, policy.manifest_path, policy.opt_out_path, policy.lockfile_path, *templates.kinds)
     has_drifted = F.isnotnull("texts") & ~F.array_contains("texts", unwrapped("content")).eqNullSafe(True)
     held = (

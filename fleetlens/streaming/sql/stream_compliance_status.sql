@@ -6,7 +6,10 @@ WITH flagged AS (
     FROM {{managed_repos}}
 ),
 accepted AS (
-    SELECT path, kind, list_transform([body] || coalesce(also_accepted, []), lambda text: to_base64(encode(text))) AS texts
+    SELECT
+        path,
+        kind,
+        list_transform([body] || coalesce(also_accepted, []), lambda text: to_base64(encode(text))) AS texts
     FROM file_templates
 )
 SELECT

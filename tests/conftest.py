@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from fleetlens import build_session
+from tests.awkward import write_awkward_tables
 from tests.support import roughened_copy
 
 
@@ -41,3 +42,14 @@ def large_dir():
 @pytest.fixture(scope="session")
 def rough_dir(small_dir, tmp_path_factory):
     return roughened_copy(small_dir, tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=0)
+
+
+@pytest.fixture(scope="module", params=["rough_dir", "awkward_dir"])
+def dirty_dir(request):
+    """Realistic tables with extra faults, and then made-up ones that consist of little else."""
+    return request.getfixturevalue(request.param)

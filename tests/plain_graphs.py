@@ -41,6 +41,6 @@ def longest_chains(edges) -> dict:
 def page_rank(edges, damping=0.85) -> dict:
     graph = successors(edges)
     size = len(graph)
-    shares = [[(node in targets) / len(targets) if targets else 1 / size for node in graph] for targets in graph.values()]
+    shares = [[(node in needs) / len(needs) if needs else 1 / size for node in graph] for needs in graph.values()]
     scores = np.linalg.solve(np.eye(size) - damping * np.array(shares).T, np.full(size, (1 - damping) / size))
     return dict(zip(graph, scores, strict=True))

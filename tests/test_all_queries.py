@@ -15,9 +15,9 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_check_sql(name)])
-def test_query_agrees_with_its_sql(spark, rough_dir, name):
-    result = QUERIES[name](spark, rough_dir)
-    assert_matches_sql(result, rough_dir, check_sql(name))
+def test_query_agrees_with_its_sql(spark, dirty_dir, name):
+    result = QUERIES[name](spark, dirty_dir)
+    assert_matches_sql(result, dirty_dir, check_sql(name))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 

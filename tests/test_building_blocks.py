@@ -24,7 +24,8 @@ def uncoalesced(spark):
 
 
 def test_latest_tests_only_the_last_row(spark):
-    rows = spark.createDataFrame([(1, 1, True), (1, 2, False), (2, 1, None), (2, 2, True), (2, 2, True)], "k int, t int, ok boolean")
+    states = [(1, 1, True), (1, 2, False), (2, 1, None), (2, 2, True), (2, 2, True)]
+    rows = spark.createDataFrame(states, "k int, t int, ok boolean")
     assert bag(latest(rows, ["k"], ["t"], where=F.col("ok"))) == bag([(2, 2, True)])
 
 
@@ -39,7 +40,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(uncoalesced)
     uncoalesced.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     uncoalesced.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     uncoalesced.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    facts = uncoalesced.range(0, 50_000, numPartitions=8).selectExpr("IF(id % 10 > 0, 0, id) AS key", "hash(id) AS value")
+    facts = uncoalesced.range(0, 50_000, numPartitions=8).selectExpr("IF(id % 10 > 0, 0, id) key", "hash(id) value")
     joined = skew_join(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
     assert len(joined.collect()) == 5000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -1,7 +1,11 @@
+import json
+
 import pytest
 
 from fleetlens.cli import build_parser
 from fleetlens.operators.snapshots import USERS
+from fleetlens.plans.compliance.rules import managed_repos
+from fleetlens.plans.triage.merges import merge_plan
 from fleetlens.plans.usage.stores import FolderHistory
 from fleetlens.policy import EXPORT_TIME
 from fleetlens.sources.tables import Table
@@ -31,9 +35,10 @@ def test_a_dry_run_writes_no_history_and_a_real_run_does(spark, tiny_dir, tmp_pa
     command = ["usage", "--source", tiny_dir, "--destination", tmp_path, "--run-time", "2024-01-31T00:59:59+01:00"]
     run(spark, *command, "--dry-run")
     assert [folder.name for folder in tmp_path.iterdir()] == ["dry-run"]
-    run(spark, *command)
+    run(spark, *command, "--aliases", tiny_dir)
     run(spark, *command, "--resume", next((tmp_path / "runs").glob("*.json")).stem)
-    assert bag(FolderHistory(spark, f"{tmp_path}/history").read(USERS)) == bag(sql_rows(tiny_dir, "users_snapshot_append"))
+    stored = FolderHistory(spark, f"{tmp_path}/history").read(USERS)
+    assert bag(stored) == bag(sql_rows(tiny_dir, "users_snapshot_append"))
 
 
 def test_options_reach_the_policy(spark, tmp_path):
@@ -47,3 +52,20 @@ def test_options_reach_the_policy(spark, tmp_path):
 def test_a_result_can_be_written_and_the_report_day_defaults_to_today(spark, tiny_dir, tmp_path):
     run(spark, "users_report", "--source", tiny_dir, "--result", tmp_path / "result")
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(sql_rows(tiny_dir, "users_report"))
+
+
+def test_imported_exports_feed_the_jobs(spark, tmp_path):
+    item = pull_request(1)
+    item["user"] = item.pop("author")
+    exports = {
+        "pull_requests": json.dumps(item, default=lambda time: time.isoformat() + "Z") + "\n{damaged",
+        "repos": '[{"name": "plugin-module-lamp"}]',
+        "repo_files": '{"repo": "plugin-module-lamp", "path": "manifest.json", "sha": "1"}',
+    }
+    for name, text in exports.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.json").write_text(text)
+    tables = tmp_path / "tables"
+    run(spark, "import", "--source", tmp_path, "--destination", tables)
+    assert merge_plan(spark, str(tables)).count() == managed_repos(spark, str(tables)).count() == 1
+    assert bag(spark.read.text(f"{tables}/damaged/pull_requests")) == bag([("{damaged",)])

@@ -7,7 +7,7 @@ import pytest
 import yaml
 
 from fleetlens.operators.compliance import COMMIT_MESSAGES
-from fleetlens.operators.repo_files import MAX_TEMPLATES, Templates
+from fleetlens.operators.repo_files import ALLOW_LIST_KEY, GATE_KEY, MAX_TEMPLATES, SCRIPTS_KEY, Templates
 from fleetlens.plans.compliance import rules, sync
 from fleetlens.policy import CompliancePolicy
 from fleetlens.sources.tables import KeyedTable, Table
@@ -20,8 +20,8 @@ OLD_PIN = '{"packageManager": "yarn@4.9.1"}'
 
 
 @pytest.fixture(scope="module")
-def repos(rough_dir):
-    return plain.planned_repos(rough_dir)
+def repos(dirty_dir):
+    return plain.planned_repos(dirty_dir)
 
 
 @pytest.fixture(scope="module")
@@ -42,15 +42,16 @@ def lamp_tables(folder, files: dict):
     return write_tables(folder, repos=[{"repo": LAMP}], repo_files=rows, file_templates=TEMPLATES)
 
 
-def test_plan_and_errors(spark, rough_dir, repos, actions, tmp_path):
-    assert bag(sync.compliance_plan(spark, rough_dir, str(tmp_path))) == bag(actions)
+def test_plan_and_errors(spark, dirty_dir, repos, actions, tmp_path):
+    assert bag(sync.compliance_plan(spark, dirty_dir, str(tmp_path))) == bag(actions)
     errors = [(repo.name, *repo.failure) for repo in repos if repo.failure]
     assert len({reason for _, _, reason in errors}) == 5
-    assert bag(Table(spark, f"{tmp_path}/errors").read()) == bag(sync.compliance_errors(spark, rough_dir)) == bag(errors)
+    assert bag(Table(spark, f"{tmp_path}/errors").read()) == bag(errors)
+    assert bag(sync.compliance_errors(spark, dirty_dir)) == bag(errors)
 
 
-def test_scorecard(spark, rough_dir, repos):
-    workflows = {row["path"] for row in records(rough_dir, "file_templates") if row["kind"] == "workflow"}
+def test_scorecard(spark, dirty_dir, repos):
+    workflows = {row["path"] for row in records(dirty_dir, "file_templates") if row["kind"] == "workflow"}
     expected = [
         (
             repo.name,
@@ -62,55 +63,55 @@ def test_scorecard(spark, rough_dir, repos):
         )
         for repo in repos
     ]
-    assert bag(sync.compliance_scorecard(spark, rough_dir)) == bag(expected)
+    assert bag(sync.compliance_scorecard(spark, dirty_dir)) == bag(expected)
 
 
-def test_change_sets(spark, rough_dir, repos, tmp_path):
+def test_change_sets(spark, dirty_dir, repos, tmp_path):
     stored = [
         (repo.name, step, repo.branch, COMMIT_MESSAGES[step], sorted(action[2:] for action in group))
         for repo in repos
         for step, group in groupby(repo.actions, key=lambda action: action[1])
     ]
-    outlines = [(*head, len(files), [file[0] for file in files], [file[1] for file in files]) for *head, files in stored]
-    assert bag(sync.compliance_change_sets(spark, rough_dir, str(tmp_path))) == bag(outlines)
+    outlines = [(*head, len(files), *list(zip(*files, strict=True))[:2]) for *head, files in stored]
+    assert bag(sync.compliance_change_sets(spark, dirty_dir, str(tmp_path))) == bag(outlines)
     assert bag(Table(spark, str(tmp_path)).read()) == bag(stored)
 
 
-def test_drift_exposure(spark, rough_dir, actions):
+def test_drift_exposure(spark, dirty_dir, actions):
     users, pending = defaultdict(set), defaultdict(list)
-    for user, module in sql_rows(rough_dir, "module_users"):
+    for user, module in sql_rows(dirty_dir, "module_users"):
         users[f"plugin-module-{module}"].add(user)
     for repo, *change, _payload, _sha in actions:
         pending[tuple(change)].append(users[repo])
     expected = [(*change, len(sets), sum(map(bool, sets)), len(set.union(*sets))) for change, sets in pending.items()]
-    assert bag(sync.drift_exposure(spark, rough_dir)) == bag(expected)
+    assert bag(sync.drift_exposure(spark, dirty_dir)) == bag(expected)
 
 
-def test_applying_the_plan(spark, rough_dir, actions, tmp_path):
-    expected = {(file["repo"], file["path"]): (file["sha"], None) for file in records(rough_dir, "repo_files")}
+def test_applying_the_plan(spark, dirty_dir, actions, tmp_path):
+    expected = {(file["repo"], file["path"]): (file["sha"], None) for file in records(dirty_dir, "repo_files")}
     for repo, _step, path, action, payload, _sha in actions:
         expected[repo, path] = (git_sha(payload.encode()) if action in ("create", "update") else None, action)
     listed = [(*key, *state) for key, state in expected.items() if state[1] != "delete"]
     for _ in range(2):
-        assert bag(sync.compliance_apply(spark, rough_dir, str(tmp_path))) == bag(listed)
+        assert bag(sync.compliance_apply(spark, dirty_dir, str(tmp_path))) == bag(listed)
     changed = KeyedTable(spark, str(tmp_path), ["repo", "path"]).read().where("last_action IS NOT NULL")
     assert all(git_sha(plain.decode(file.content)) == file.sha for file in changed.collect())
 
 
-def test_file_decoding(spark, rough_dir):
+def test_file_decoding(spark, dirty_dir):
     expected = set()
-    for file in records(rough_dir, "repo_files"):
+    for file in records(dirty_dir, "repo_files"):
         found = ("undecodable", None, None, None)
         if (data := plain.decode(file["content"])) is not None:
             text = data.decode(errors="replace")
             found = ("text" if text.encode() == data else "binary", len(data), text, git_sha(data) == file["sha"])
         expected.add((file["repo"], file["path"], *found))
-    assert bag(rules.repo_file_decode(spark, rough_dir)) == bag(expected)
+    assert bag(rules.repo_file_decode(spark, dirty_dir)) == bag(expected)
 
 
-def test_pin_plan_and_census(spark, rough_dir, repos):
+def test_pin_plan_and_census(spark, dirty_dir, repos):
     raised = [(file["repo"], *found, file["sha"]) for file, found in findings(repos, "package.json", plain.raised_pin)]
-    assert bag(rules.version_pin_plan(spark, rough_dir)) == bag(raised)
+    assert bag(rules.version_pin_plan(spark, dirty_dir)) == bag(raised)
 
     def pin_of(repo):
         if "package.json" not in repo.files:
@@ -121,19 +122,19 @@ def test_pin_plan_and_census(spark, rough_dir, repos):
 
     pins = Counter(pin_of(repo) for repo in repos if not repo.skipped)
     expected = [(pin, count, count / pins.total()) for pin, count in pins.items()]
-    assert bag(rules.package_manager_census(spark, rough_dir)) == bag(expected)
+    assert bag(rules.package_manager_census(spark, dirty_dir)) == bag(expected)
 
 
-def test_config_defaults_and_rewrites(spark, rough_dir, repos):
+def test_config_defaults_and_rewrites(spark, dirty_dir, repos):
     patches = list(findings(repos, ".yarnrc.yml", plain.config_patch))
     expected = [
-        (file["repo"], "enableScripts" in keys, "npmMinimalAgeGate" in keys, keys.get("npmPreapprovedPackages"), file["sha"])
+        (file["repo"], SCRIPTS_KEY in keys, GATE_KEY in keys, keys.get(ALLOW_LIST_KEY), file["sha"])
         for file, keys in patches
     ]
-    assert bag(rules.config_defaults_plan(spark, rough_dir)) == bag(expected)
-    assert bag(rules.allow_list_changes(spark, rough_dir)) == bag((row[0], row[3]) for row in expected if row[3])
+    assert bag(rules.config_defaults_plan(spark, dirty_dir)) == bag(expected)
+    assert bag(rules.allow_list_changes(spark, dirty_dir)) == bag((row[0], row[3]) for row in expected if row[3])
 
-    rewrites = rules.yarn_config_rewrite(spark, rough_dir).collect()
+    rewrites = rules.yarn_config_rewrite(spark, dirty_dir).collect()
     assert {row.repo: json.loads(row.patch) for row in rewrites} == {file["repo"]: keys for file, keys in patches}
     for row in rewrites:
         wanted = {**(yaml.safe_load(row.old_text) or {}), **json.loads(row.patch)}

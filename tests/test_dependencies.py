@@ -11,9 +11,9 @@ from tests.support import bag, records, sql_rows
 
 
 @pytest.fixture(scope="module")
-def declared(rough_dir):
+def declared(dirty_dir):
     entries = set()
-    for file in records(rough_dir, "repo_files"):
+    for file in records(dirty_dir, "repo_files"):
         if file["path"] == "package.json" and (data := decode(file["content"])):
             with suppress(ValueError):
                 document = json.loads(data.decode(errors="replace"))
@@ -27,16 +27,16 @@ def needs(declared):
     return {(f"@acme/{repo}", package) for repo, section, package, _ in declared if section == "dependencies"}
 
 
-def test_inventory(spark, rough_dir, declared):
+def test_inventory(spark, dirty_dir, declared):
     by_package = Counter(package for _, package in {(repo, package) for repo, _, package, _ in declared})
     by_spec = Counter(entry[1:] for entry in {(repo, package, spec) for repo, _, package, spec in declared})
     expected = [(*entry, by_package[entry[2]], by_spec[entry[2:]]) for entry in declared]
-    assert bag(dependencies.dependency_inventory(spark, rough_dir)) == bag(expected)
+    assert bag(dependencies.dependency_inventory(spark, dirty_dir)) == bag(expected)
 
 
-def test_blast_radius(spark, rough_dir, needs):
+def test_blast_radius(spark, dirty_dir, needs):
     users, reach = defaultdict(set), defaultdict(dict)
-    for user, module in sql_rows(rough_dir, "module_users"):
+    for user, module in sql_rows(dirty_dir, "module_users"):
         users[f"@acme/plugin-module-{module}"].add(user)
     for (dependent, package), distance in plain_graphs.distances(needs).items():
         reach[package][dependent] = distance
@@ -44,18 +44,18 @@ def test_blast_radius(spark, rough_dir, needs):
         (package, [*far.values()].count(1), len(far), max(far.values()), len({u for repo in far for u in users[repo]}))
         for package, far in reach.items()
     ]
-    assert bag(dependencies.dependency_blast_radius(spark, rough_dir)) == bag(expected)
+    assert bag(dependencies.dependency_blast_radius(spark, dirty_dir)) == bag(expected)
 
 
-def test_rollout_waves(spark, rough_dir, needs):
-    listed = {f"@acme/{row['repo']}": row["repo"] for row in records(rough_dir, "repos")}
+def test_rollout_waves(spark, dirty_dir, needs):
+    listed = {f"@acme/{row['repo']}": row["repo"] for row in records(dirty_dir, "repos")}
     internal = {edge for edge in needs if set(edge) <= listed.keys()}
     waves, degrees = plain_graphs.longest_chains(internal), Counter(source for source, _ in internal)
     expected = [(repo, degrees[package], waves.get(package, 0)) for package, repo in listed.items()]
-    assert bag(dependencies.dependency_rollout_waves(spark, rough_dir)) == bag(expected)
+    assert bag(dependencies.dependency_rollout_waves(spark, dirty_dir)) == bag(expected)
 
 
-def test_rank(spark, rough_dir, needs):
-    ranked = dependencies.dependency_rank(spark, rough_dir).collect()
+def test_rank(spark, dirty_dir, needs):
+    ranked = dependencies.dependency_rank(spark, dirty_dir).collect()
     assert {row.package: row.score for row in ranked} == pytest.approx(plain_graphs.page_rank(needs), rel=1e-8)
     assert {row.package: row.dependents for row in ranked if row.dependents} == Counter(target for _, target in needs)

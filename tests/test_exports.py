@@ -39,12 +39,13 @@ def write_pages(folder, *pages):
 
 def test_pages_are_united(spark, tmp_path):
     lamp, old = {"name": "plugin-module-lamp", "stars": 3}, {"name": "plugin-module-old", "archived": True}
-    listing = load_repo_listing(spark, write_pages(tmp_path, [lamp, lamp, old], [], [lamp, {"name": "Plugin-module-x"}]))
-    expected = [("plugin-module-lamp", None, True), ("plugin-module-old", True, False), ("Plugin-module-x", None, False)]
+    near_miss = {"name": "Plugin-module-x"}
+    listing = load_repo_listing(spark, write_pages(tmp_path, [lamp, lamp, old], [], [lamp, near_miss]))
+    expected = [(lamp["name"], None, True), (old["name"], True, False), (near_miss["name"], None, False)]
     assert bag(listing.select("repo", "archived", "in_scope")) == bag(expected)
 
 
-@pytest.mark.parametrize("page", ['[{"name": "a"}, {"na', '[{"name": "a"}', "", " \n", '{"message": "rate limit"}', "[null]"])
+@pytest.mark.parametrize("page", ['[{"name": "a"}, {"na', '[{"name": "a"}', "", " \n", '{"message": "wait"}', "[null]"])
 def test_an_unreadable_page_fails_the_load(spark, tmp_path, page):
     with pytest.raises(Exception, match="empty page|unreadable listing page|MALFORMED_RECORD"):
         load_repo_listing(spark, write_pages(tmp_path, [{"name": "fine"}], page)).collect()

@@ -70,7 +70,8 @@ def test_bad_bytes_are_replaced_as_unicode_prescribes(spark):
     # Made-up byte strings from the edges of UTF-8's ranges.
     edges, chance = bytes.fromhex("00 41 80 8f 90 9f a0 bf c0 c2 df e0 ed ef f0 f4 f5 ff"), random.Random(0)
     samples = list({bytes(chance.choices(edges, k=chance.randint(1, 6))) for _ in range(3000)})
-    assert evaluate(spark, blobs.as_text, samples, "binary") == {data: data.decode(errors="replace") for data in samples}
+    expected = {data: data.decode(errors="replace") for data in samples}
+    assert evaluate(spark, blobs.as_text, samples, "binary") == expected
 
 
 def test_spellings_fold_together(spark):
@@ -98,6 +99,10 @@ def test_only_a_strict_json_object_declares_dependencies(text):
 
 
 def test_the_last_of_repeated_json_keys_counts():
-    text = '{"dependencies": {"x": "0"}, "dependencies": {"a": "1", "a": "2", "b": 3}, "devDependencies": {"\\ud800": ""}}'
+    text = """{
+        "dependencies": {"x": "0"},
+        "dependencies": {"a": "1", "a": "2", "b": 3},
+        "devDependencies": {"\\ud800": ""}
+    }"""
     expected = [("dependencies", "a", "2"), ("dependencies", "b", None), ("devDependencies", "\ufffd", "")]
     assert read_dependencies(text) == expected

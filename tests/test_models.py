@@ -55,7 +55,7 @@ def test_segments_explain_part_of_the_variety(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     users, modules = zip(*sql_rows(data_dir, "module_users"), strict=True)
     vectors = pd.crosstab(np.array(users), np.array(modules))
-    result = pd.DataFrame(segments.install_segments(spark, data_dir).collect(), columns=["user", "size", "segment", "far"])
+    result = segments.install_segments(spark, data_dir).toDF("user", "size", "segment", "far").toPandas()
     result = result.set_index("user").sort_index()
 
     assert sorted(set(result["segment"])) == list(range(6))

@@ -44,9 +44,9 @@ class Feed:
     ],
 )
 def test_order_batching_redelivery_and_restarts_change_nothing(
-    spark, rough_dir, tmp_path, monkeypatch, job, table, stopped_table, statement
+    spark, awkward_dir, tmp_path, monkeypatch, job, table, stopped_table, statement
 ):
-    feed, rows = Feed(tmp_path, rough_dir, table), pq.read_table(f"{rough_dir}/{table}.parquet")
+    feed, rows = Feed(tmp_path, awkward_dir, table), pq.read_table(f"{awkward_dir}/{table}.parquet")
     order = random.Random(5).sample(range(len(rows)), len(rows))
     feed.deliver(rows.take(order[0::3]))
     job(spark, feed.data_dir, feed.output)
@@ -61,7 +61,7 @@ def test_order_batching_redelivery_and_restarts_change_nothing(
     for record in (tmp_path / "out/checkpoint/commits").glob("*1*"):
         record.unlink()
     feed.deliver(rows.take(order[2::3] + order[1::30]))
-    assert_matches_sql(job(spark, feed.data_dir, feed.output), rough_dir, check_sql(statement or job.__name__))
+    assert_matches_sql(job(spark, feed.data_dir, feed.output), awkward_dir, check_sql(statement or job.__name__))
 
 
 def test_a_late_checkin_unites_two_sessions(spark, tiny_dir, tmp_path):
@@ -87,7 +87,8 @@ def test_the_report_day_can_move_without_new_rows(spark, tiny_dir, tmp_path):
     feed = Feed(tmp_path, tiny_dir, "checkins")
     feed.deliver([checkin(1, 1, "2024-01-29")])
     assert reports.stream_users_report(spark, feed.data_dir, feed.output, USAGE).count() == 3
-    assert {row.type for row in reports.stream_users_report(spark, feed.data_dir, feed.output).collect()} == {"7day", "30day"}
+    later = reports.stream_users_report(spark, feed.data_dir, feed.output)
+    assert {row.type for row in later.collect()} == {"7day", "30day"}
 
 
 def test_a_table_that_is_ahead_of_its_stream_is_refused(spark, tmp_path):

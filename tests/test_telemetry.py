@@ -31,12 +31,12 @@ def test_an_install_takes_only_a_strictly_newer_report(spark, tmp_path, monkeypa
     assert bag(store.quarantine("checkins_without_user_or_time").read().select("checkin_id")) == bag([(6,), (7,)])
 
 
-def test_the_catalogue_gains_each_missing_row_once(spark, rough_dir, tmp_path):
-    added = upkeep.module_catalog_upsert(spark, rough_dir, str(tmp_path))
-    assert_matches_sql(added.drop("id"), rough_dir, check_sql("missing_catalog_rows"))
-    assert upkeep.module_catalog_upsert(spark, rough_dir, str(tmp_path)).collect() == []
+def test_the_catalogue_gains_each_missing_row_once(spark, dirty_dir, tmp_path):
+    added = upkeep.module_catalog_upsert(spark, dirty_dir, str(tmp_path))
+    assert_matches_sql(added.drop("id"), dirty_dir, check_sql("missing_catalog_rows"))
+    assert upkeep.module_catalog_upsert(spark, dirty_dir, str(tmp_path)).collect() == []
 
-    source = ParquetSource(spark, rough_dir)
+    source = ParquetSource(spark, dirty_dir)
     stored = upkeep.TelemetryStore(spark, str(tmp_path), source)["known_modules"]
     assert bag(stored) == bag(source["known_modules"]) + bag(added.drop("first_received"))
     assert stored.select("id").distinct().count() == stored.count()
@@ -54,13 +54,13 @@ def test_module_times_only_move_forward_and_strays_are_set_aside(spark, tmp_path
     assert [row.module_name for row in store.quarantine("uncatalogued_modules").read().collect()] == ["Lamp"]
 
 
-def test_surface_pairs_keep_their_ids(spark, rough_dir, tmp_path):
-    merged = upkeep.surface_last_seen_upsert(spark, rough_dir, str(tmp_path))
-    assert_matches_sql(merged.drop("id"), rough_dir, check_sql("merged_surface_pairs"))
-    rows, used = merged.collect(), {row["id"] for row in records(rough_dir, "surface_usage")}
+def test_surface_pairs_keep_their_ids(spark, dirty_dir, tmp_path):
+    merged = upkeep.surface_last_seen_upsert(spark, dirty_dir, str(tmp_path))
+    assert_matches_sql(merged.drop("id"), dirty_dir, check_sql("merged_surface_pairs"))
+    rows, used = merged.collect(), {row["id"] for row in records(dirty_dir, "surface_usage")}
     assert len({row.id for row in rows}) == len(rows)
     assert all(row.id not in used if row.old_id is None else row.id == row.old_id for row in rows)
-    assert bag(upkeep.surface_last_seen_upsert(spark, rough_dir, str(tmp_path))) == bag(rows)
+    assert bag(upkeep.surface_last_seen_upsert(spark, dirty_dir, str(tmp_path))) == bag(rows)
 
 
 def test_the_id_of_a_dropped_surface_row_is_never_given_out_again(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from fleetlens.operators.snapshots import MODULES, PLATFORMS, SURFACE_TOTALS, USERS, stack_reports
+from fleetlens.operators.telemetry import INSTALL_STATE
 from fleetlens.plans.usage.dry_run import ReportExport, usage_snapshot_dry_run
 from fleetlens.plans.usage.snapshot import IncompleteRunError, UsageSnapshotJob, task_totals
 from fleetlens.plans.usage.stores import DatabaseHistory
@@ -83,7 +84,8 @@ def test_a_resumed_run_keeps_its_time_and_policy(spark, tmp_path):
     run = UsageSnapshotJob(spark, source, str(tmp_path)).start(at("2020-05-06 01:02:03.9"), policy)
     job = UsageSnapshotJob(spark, source, str(tmp_path))
     job.resume(run.id, [PLATFORMS], periods=["1day"])
-    assert bag(job.history.read(PLATFORMS)) == bag([("1day", "linux", "x64", 1, at("2020-05-06 01:02:03"), policy.as_of)])
+    expected = ("1day", "linux", "x64", 1, at("2020-05-06 01:02:03"), policy.as_of)
+    assert bag(job.history.read(PLATFORMS)) == bag([expected])
 
 
 def test_a_dry_run_replaces_the_export_before_it(spark, tiny_dir, rough_dir, tmp_path):
@@ -98,7 +100,7 @@ def test_a_dry_run_replaces_the_export_before_it(spark, tiny_dir, rough_dir, tmp
 
 
 def test_text_compares_exactly_although_the_database_ignores_padding(spark, database, tmp_path):
-    texts = ", ".join(f'"{name}" VARCHAR(200)' for name in ["app_name", "app_build", "os_platform", "os_release", "os_arch"])
+    texts = ", ".join(f'"{name}" VARCHAR(200)' for name in INSTALL_STATE)
     with database.transaction() as sql:
         sql.execute(f'CREATE TABLE installs ("id" BIGINT, {texts}, "created_at" TIMESTAMP, "updated_at" TIMESTAMP)')
     systems = [("main-app", "linux"), ("main-app ", "linux"), ("main-app", "linux "), ("main-app", "😀" * 32)]
@@ -115,7 +117,8 @@ def test_text_compares_exactly_although_the_database_ignores_padding(spark, data
     assert job.resume(run.id, [PLATFORMS]) == {}
     stored = job.history.read(PLATFORMS).collect()
     assert len({row.id for row in stored}) == 3
-    assert bag(row[1:] for row in stored) == bag(("30day", os, "x64", 1, EXPORT_TIME) for os in ["linux", "linux ", "😀" * 32])
+    expected = [("30day", os, "x64", 1, EXPORT_TIME) for os in ["linux", "linux ", "😀" * 32]]
+    assert bag(row[1:] for row in stored) == bag(expected)
     assert [row.violations for row in job.rejected.read(PLATFORMS).collect()] == [["key1_long"]]
 
 
