@@ -5,5 +5,6 @@ A *user* is one install of the application, a *module* is a plug-in and a *surfa
 
 from fleetlens.policy import CompliancePolicy, EcosystemNames, TriagePolicy, UsagePolicy
 from fleetlens.session import build_session
+from fleetlens.sources.tables import read_table
 
-__all__ = ["CompliancePolicy", "EcosystemNames", "TriagePolicy", "UsagePolicy", "build_session"]
+__all__ = ["CompliancePolicy", "EcosystemNames", "TriagePolicy", "UsagePolicy", "build_session", "read_table"]

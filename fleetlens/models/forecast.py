@@ -28,6 +28,7 @@ def weekday_factors(values: DataFrame) -> DataFrame:
 def forecast(values: DataFrame, first: date, days: int) -> DataFrame:
     """A ``forecast`` for ``days`` days from ``first``, from those rows of ``module, day, value`` that lie before it."""
     past = values.where(F.col("day") < first)
+    # At most seven rows.
     factors = F.broadcast(weekday_factors(past))
 
     def with_factor(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from fleetlens.session import side_by_side
 from fleetlens.sources.scratch import materialize
 
 VECTOR_SIZE = 2**14
-VECTORS_PER_TASK = 50_000
+MIN_TASKS = 8
+VECTORS_PER_TASK = 200_000
 PASSES = 12
 
 
@@ -34,7 +35,7 @@ def cluster(vectors: DataFrame, count: int, measure: str = "euclidean", starts:
         return vectors.select("user_id", F.lit(0).alias("segment"))
     # The starting points are drawn by position, so a layout that follows from the data alone makes runs repeatable.
     fingerprint = F.xxhash64("features")
-    points = distinct.repartition(size // VECTORS_PER_TASK + 1, fingerprint).sortWithinPartitions(fingerprint)
+    points = distinct.repartition(MIN_TASKS + size // VECTORS_PER_TASK, fingerprint).sortWithinPartitions(fingerprint)
 
     def fit(seed: int) -> KMeansModel:
         # Starting from far-apart points would spend the centres on test rigs that run hundreds of modules.
@@ -56,9 +57,10 @@ def with_distances(uses: DataFrame, segments: DataFrame) -> DataFrame:
     the sum of ``1 - 2p`` over the user's own, so no dense vector is needed.
     """
     placed = uses.join(segments, "user_id")
-    sizes = segments.groupBy("segment").agg(F.count("*").alias("size"))
+    # Both broadcasts have one row per segment.
+    sizes = F.broadcast(segments.groupBy("segment").agg(F.count("*").alias("size")))
     means = placed.groupBy("segment", "module").count().join(sizes, "segment").withColumn("p", F.expr("count / size"))
-    norms = means.groupBy("segment").agg(F.expr("sum(p * p) AS norm"))
+    norms = F.broadcast(means.groupBy("segment").agg(F.expr("sum(p * p) AS norm")))
     own = skew_join(placed, means, ["segment", "module"]).groupBy("user_id", "segment")
     own = own.agg(F.count("*").alias("module_count"), F.expr("sum(1 - 2 * p) AS own"))
     distance = F.expr("greatest(norm + own, 0) AS distance")

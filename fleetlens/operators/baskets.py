@@ -3,7 +3,8 @@
 ``uses`` has distinct rows of ``user_id`` and ``module`` and is read several times, so it should be stored.
 """
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +45,29 @@ def shared_user_counts(uses: DataFrame, min_users: int, block_size: int = BLOCK_
 def frequent_sets(uses: DataFrame, min_users: int) -> DataFrame:
     """Every sorted set of two or more ``modules`` that at least ``min_users`` users run, with its ``user_count``.
 
-    Parallel FP-growth mines prefix trees, so the subsets of a large basket are never listed.
+    Sets grow by one module per pass. A row holds a frequent set, the ``rest`` of a basket that could still extend it,
+    and the number of ``users`` who agree in both. A module that fails to extend a set is dropped from the rest for
+    good, so of a large basket's subsets only the frequent ones and their direct extensions are ever listed.
     """
-    baskets = materialize(_baskets(_of_frequent_modules(uses, min_users)))
-    total = baskets.count()
-    if total < min_users:
-        return baskets.limit(0).withColumn("user_count", F.lit(0).cast("long"))
-    # Half a user below the bar, so that floating point cannot move it.
-    found = FPGrowth(itemsCol="modules", minSupport=(min_users - 0.5) / total).fit(baskets).freqItemsets
-    return found.where("size(items) > 1").selectExpr("array_sort(items) AS modules", "freq AS user_count")
+    baskets = _baskets(_of_frequent_modules(uses, min_users))
+    stems = _grown(baskets.selectExpr("CAST(array() AS ARRAY<STRING>) AS modules", "modules AS rest", "1L AS users"))
+    levels = []
+    while True:
+        counts = stems.withColumn("next", F.explode("rest")).groupBy("modules", "next")
+        found = materialize(counts.agg(F.sum("users").alias("user_count")).where(F.col("user_count") >= min_users))
+        levels.append(found.selectExpr("array_append(modules, next) AS modules", "user_count"))
+        extensions = found.groupBy("modules").agg(F.collect_list("next").alias("viable")).where("size(viable) > 1")
+        if extensions.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        pruned = skew_join(stems, extensions, ["modules"]).withColumn("rest", F.array_intersect("rest", "viable"))
+        stems = _grown(pruned)
+
+
+def _grown(stems: DataFrame) -> DataFrame:
+    """Each set extended by each module of its rest that has others after it, with equal rows merged."""
+    picks = stems.selectExpr("*", "posexplode(rest) AS (position, next)").where("position + 1 < size(rest)")
+    alike = picks.groupBy(F.expr("array_append(modules, next)"), F.expr("slice(rest, position + 2, size(rest))"))
+    return materialize(alike.sum("users").toDF("modules", "rest", "users"))
 
 
 def _of_frequent_modules(uses: DataFrame, min_users: int) -> DataFrame:

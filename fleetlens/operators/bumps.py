@@ -12,6 +12,7 @@ from fleetlens.operators.modules import count_users, with_module_repo
 from fleetlens.operators.rows import numbered, skew_join
 from fleetlens.operators.triage import current_items, with_repo
 from fleetlens.policy import EcosystemNames, TriagePolicy
+from fleetlens.sources.scratch import materialize
 
 WAIT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A reported quantile is off by at most one part in this many of the package's waits.
@@ -35,9 +36,10 @@ def superseded_bumps(pull_requests: DataFrame, policy: TriagePolicy) -> DataFram
     """Open bumps for which the same repository has a later open or merged bump of the same package."""
     group = ["repository_url", "package"]
     bumps = package_bumps(pull_requests, policy, "repository_url", "number", "state", "merged_at")
-    contender = F.struct("number", F.col("id").alias("winner_id"), F.isnotnull("merged_at").alias("winner_merged"))
-    winners = bumps.where("state = 'open' OR merged_at IS NOT NULL").groupBy(group).agg(F.max(contender).alias("best"))
-    losers = skew_join(bumps.where("state = 'open'"), winners, group).where("id != best.winner_id")
+    contenders = materialize(bumps.where("state = 'open' OR merged_at IS NOT NULL"))
+    standing = F.struct("number", F.col("id").alias("winner_id"), F.isnotnull("merged_at").alias("winner_merged"))
+    winners = contenders.groupBy(group).agg(F.max(standing).alias("best"))
+    losers = skew_join(contenders.where("state = 'open'"), winners, group).where("id != best.winner_id")
     return losers.select("id", *group, "best.winner_id", "best.winner_merged")
 
 

@@ -7,7 +7,7 @@ from fleetlens.functions.blobs import blob_sha, decoded_text, encoded
 from fleetlens.functions.text import first_label
 from fleetlens.functions.yaml_keys import with_keys
 from fleetlens.operators import repo_files
-from fleetlens.operators.modules import with_module_repo
+from fleetlens.operators.modules import count_users, with_module_repo
 from fleetlens.operators.repo_files import Templates
 from fleetlens.operators.rows import skew_join
 from fleetlens.policy import CompliancePolicy, EcosystemNames
@@ -126,9 +126,11 @@ def drift_exposure(audit: DataFrame, module_users: DataFrame, names: EcosystemNa
     change = ["step", "path", "action"]
     pending = materialize(audit.select("repo", F.inline("actions")).select("repo", *change))
     users = with_module_repo(module_users, names)
-    in_use = users.select("repo").distinct().withColumn("in_use", F.lit(True))
-    repos = pending.join(in_use, "repo", "left").groupBy(change)
-    repos = repos.agg(F.count("*").alias("repo_count"), F.count("in_use").alias("repos_in_use"))
+    repos = (
+        pending.join(with_module_repo(count_users(module_users), names), "repo", "left")
+        .groupBy(change)
+        .agg(F.count("*").alias("repo_count"), F.count("user_count").alias("repos_in_use"))
+    )
     exposed = skew_join(users, pending, ["repo"]).groupBy(change).agg(F.count_distinct("user_id").alias("user_count"))
     return repos.join(exposed, change, "left").fillna(0, ["user_count"])
 

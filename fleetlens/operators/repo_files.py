@@ -16,6 +16,7 @@ from fleetlens.operators.rows import with_costly_columns
 from fleetlens.policy import CompliancePolicy
 
 MAX_TEMPLATES = 1000
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 # The package manager settings that are enforced: no install scripts, a minimum age for new releases of
 # dependencies, and the list of packages that are exempt from that age.
@@ -33,11 +34,17 @@ class Templates:
 
     @classmethod
     def of(cls, file_templates: DataFrame) -> "Templates":
-        """Read the list of paths, which is configuration and is refused if it is implausibly long."""
-        listed = file_templates.select("path", "kind").take(MAX_TEMPLATES + 1)
+        """Read the list of paths, which is configuration and is refused if it is implausibly long.
+
+        Every repository's files join the table on the same few paths, so it is broadcast unless its texts are large.
+        """
+        size = F.octet_length(F.concat_ws("", "path", "body", "also_accepted")).alias("bytes")
+        listed = file_templates.select("path", "kind", size).take(MAX_TEMPLATES + 1)
         if len(listed) > MAX_TEMPLATES:
             raise ValueError(f"every repository would have to hold more than {MAX_TEMPLATES} template files")
-        return cls(file_templates, dict(sorted(listed)))
+        is_small = sum(template.bytes for template in listed) <= MAX_BROADCAST_BYTES
+        kinds = {template.path: template.kind for template in sorted(listed)}
+        return cls(F.broadcast(file_templates) if is_small else file_templates, kinds)
 
     def paths(self, *kinds: str) -> list[str]:
         """The paths of the given kinds: ``workflow`` files are only created, ``issue`` files are kept in sync."""
@@ -73,14 +80,19 @@ def files_at(files: DataFrame, *paths: str) -> DataFrame:
     return files.where(F.col("path").isin(list(paths)))
 
 
+def holders(files: DataFrame, *paths: str) -> DataFrame:
+    """``repo`` and ``path`` of the files at these paths, without the copies that could pile up on one join key."""
+    return files_at(files, *paths).select("repo", "path").distinct()
+
+
 def repos_with_manifest(repos: DataFrame, files: DataFrame, policy: CompliancePolicy) -> DataFrame:
     """The managed repositories: those in scope that hold a plug-in manifest."""
-    return repo_scope_filter(repos, policy).join(files_at(files, policy.manifest_path), "repo", "left_semi")
+    return repo_scope_filter(repos, policy).join(holders(files, policy.manifest_path), "repo", "left_semi")
 
 
 def template_opt_out(managed: DataFrame, files: DataFrame, policy: CompliancePolicy) -> DataFrame:
     """The repositories that have not chosen to keep their issue templates by hand."""
-    return managed.join(files_at(files, policy.opt_out_path), "repo", "left_anti")
+    return managed.join(holders(files, policy.opt_out_path), "repo", "left_anti")
 
 
 def decode_files(files: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.rows import skew_join
 from fleetlens.sources.scratch import materialize
 
-MAX_UNSLICED_ROWS = 100_000
+MAX_UNSLICED_ROWS = 50_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def runs(
@@ -39,10 +41,13 @@ def runs(
 def _sliced(rows: DataFrame, key: str, order: Sequence[str], max_unsliced: int) -> DataFrame:
     """The distinct rows with a ``_slice``: 0 for all rows of a short key, and rising along ``order`` for a long one."""
     long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > max_unsliced).select(key))
-    if long_keys.isEmpty():
+    long_key_count = long_keys.count()
+    if long_key_count == 0:
         return rows.repartition(key).distinct().withColumn("_slice", F.lit(0))
-    short = rows.join(long_keys, key, "left_anti").withColumn("_slice", F.lit(0))
-    ranged = rows.join(long_keys, key, "left_semi").distinct().repartitionByRange(key, *order)
+    if long_key_count <= MAX_BROADCAST_KEYS:
+        long_keys = F.broadcast(long_keys)
+    short = skew_join(rows, long_keys, [key], "left_anti").withColumn("_slice", F.lit(0))
+    ranged = skew_join(rows, long_keys, [key], "left_semi").distinct().repartitionByRange(key, *order)
     # Stored, because the range bounds differ from one evaluation to the next.
     long = materialize(ranged.withColumn("_slice", F.spark_partition_id() + 1))
     return short.unionByName(long).repartition(key, "_slice").distinct()

@@ -17,6 +17,7 @@ from fleetlens.sources.parquet import Source
 
 INSTALL_STATE = ["app_name", "app_build", "os_platform", "os_release", "os_arch"]
 MODULE_KEY = ["module_type", "module_name", "module_version"]
+USAGE_KEY = ["user_id", "module_id"]
 SURFACE_KEY = ["user_id", "surface_serial", "surface_description"]
 
 
@@ -37,10 +38,10 @@ def merge_installs(installs: DataFrame, checkins: DataFrame) -> DataFrame:
     return chosen.select("id", "created_at", "state.*").select(installs.columns)
 
 
-def with_catalog_version(entries: DataFrame) -> DataFrame:
+def as_catalog_rows(entries: DataFrame) -> DataFrame:
     """Each module entry once for the catalogue's "any version" row, and once more if it names a version."""
     versions = F.array_distinct(F.array_compact(F.array(F.lit(""), "module_version")))
-    return entries.withColumn("catalog_version", F.explode(versions))
+    return entries.withColumn("module_version", F.explode(versions))
 
 
 def missing_catalog_rows(known_modules: DataFrame, checkins: DataFrame) -> DataFrame:
@@ -48,9 +49,12 @@ def missing_catalog_rows(known_modules: DataFrame, checkins: DataFrame) -> DataF
     first_received = F.min("first_received").alias("first_received")
     entries = checkins.selectExpr("received_at AS first_received", "inline(modules)")
     reported = entries.where("module_type IS NOT NULL AND module_name != ''").groupBy(MODULE_KEY).agg(first_received)
-    wanted = with_catalog_version(reported).withColumn("module_version", F.col("catalog_version"))
-    existing = known_modules.select(MODULE_KEY).distinct()
-    return wanted.groupBy(MODULE_KEY).agg(first_received).join(existing, MODULE_KEY, "left_anti")
+    return uncatalogued(as_catalog_rows(reported).groupBy(MODULE_KEY).agg(first_received), known_modules)
+
+
+def uncatalogued(entries: DataFrame, known_modules: DataFrame) -> DataFrame:
+    """The entries whose type, name and version no catalogue row has. A null in them matches nothing."""
+    return skew_join(entries, known_modules.select(MODULE_KEY).dropna().distinct(), MODULE_KEY, "left_anti")
 
 
 def with_new_ids(rows: DataFrame, key: list[str], last_id: int) -> DataFrame:
@@ -58,15 +62,10 @@ def with_new_ids(rows: DataFrame, key: list[str], last_id: int) -> DataFrame:
     return numbered(rows.drop("id"), key, "id").withColumn("id", F.col("id") + last_id)
 
 
-def module_sightings(known_modules: DataFrame, checkins: DataFrame) -> DataFrame:
-    """When each user last reported each module entry, with a row for each catalogue row that it calls for.
-
-    ``module_id`` is null where the catalogue lacks that row.
-    """
+def module_sightings(checkins: DataFrame) -> DataFrame:
+    """When each user last reported each module entry, with a row for each catalogue row that the entry calls for."""
     entries = usable(checkins).select("user_id", "seen_at", F.inline("modules"))
-    last_reports = entries.groupBy("user_id", *MODULE_KEY).agg(F.max("seen_at").alias("last_seen"))
-    catalog = known_modules.select(*MODULE_KEY, "id").toDF("module_type", "module_name", "catalog_version", "module_id")
-    return with_catalog_version(last_reports).join(catalog, catalog.columns[:-1], "left")
+    return as_catalog_rows(entries.groupBy("user_id", *MODULE_KEY).agg(F.max("seen_at").alias("last_seen")))
 
 
 def merge_last_seen(stored: DataFrame, sightings: DataFrame, key: list[str], *kept: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import telemetry
 from fleetlens.operators.checkins import IS_USABLE
-from fleetlens.operators.telemetry import MODULE_KEY, SURFACE_KEY
-from fleetlens.policy import USAGE, UsagePolicy
+from fleetlens.operators.telemetry import MODULE_KEY, SURFACE_KEY, USAGE_KEY
+from fleetlens.policy import AT_LAST_CHECKIN, USAGE, UsagePolicy
+from fleetlens.session import side_by_side
 from fleetlens.sources.parquet import ParquetSource, Source
 from fleetlens.sources.scratch import materialize, scratch_path
 from fleetlens.sources.tables import Table
@@ -31,6 +32,16 @@ class TelemetryStore:
         """The table of rows set aside for one reason."""
         return Table(self.spark, f"{self.folder}/quarantine/{name}")
 
+    def merge_all(self, checkins: DataFrame) -> None:
+        """Merge into all four tables. The catalogue goes before module usage, so that new modules count at once."""
+
+        def merge_modules(checkins: DataFrame) -> None:
+            self.merge_catalog(checkins)
+            self.merge_module_usage(checkins)
+
+        merges = [self.merge_installs, merge_modules, self.merge_surface_usage]
+        side_by_side(self.spark, lambda merge: merge(checkins), merges)
+
     def merge_installs(self, checkins: DataFrame) -> None:
         """Bring each install to the state of its newest check-in, adding the unknown ones."""
         table, installs = self._open("installs")
@@ -50,11 +61,11 @@ class TelemetryStore:
         """Move the time at which each user last ran each module forward."""
         table, stored = self._open("module_usage")
         has_ids = "user_id IS NOT NULL AND module_id IS NOT NULL"
-        sightings = materialize(telemetry.module_sightings(self["known_modules"], checkins))
+        catalog, sightings = self["known_modules"], materialize(telemetry.module_sightings(checkins))
         self.quarantine("module_usage_without_ids").append_new(stored.where(f"NOT ({has_ids})"))
-        self.quarantine("uncatalogued_modules").append_new(sightings.where("module_id IS NULL").drop("module_id"))
-        key = ["user_id", "module_id"]
-        table.replace(telemetry.merge_last_seen(stored.where(has_ids), sightings.where(has_ids), key))
+        self.quarantine("uncatalogued_modules").append_new(telemetry.uncatalogued(sightings, catalog))
+        identified = sightings.join(catalog.withColumnRenamed("id", "module_id"), MODULE_KEY)
+        table.replace(telemetry.merge_last_seen(stored.where(has_ids), identified, USAGE_KEY))
 
     def merge_surface_usage(self, checkins: DataFrame) -> None:
         """Move the time at which each user last had each device forward. A pair keeps its smallest id for good."""
@@ -73,6 +84,15 @@ class TelemetryStore:
         return table, table.read() if table.exists() else self.initial[name]
 
 
+def telemetry_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, policy: UsagePolicy = AT_LAST_CHECKIN
+) -> DataFrame:
+    """Merge the check-ins into all four telemetry tables, as is due before a usage run, and audit the result."""
+    store = _store(spark, data_dir, output)
+    store.merge_all(store["checkins"])
+    return telemetry.integrity_audit(store, policy)
+
+
 def install_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the check-ins into the stored installs and return those."""
     store = _store(spark, data_dir, output)
@@ -89,17 +109,16 @@ def module_catalog_upsert(spark: SparkSession, data_dir: str, output: str | None
 def module_last_seen_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the check-ins into the stored module usage and return it, marking the pairs that the input table lacks."""
     store = _store(spark, data_dir, output)
+    known = store.initial["module_usage"].select(USAGE_KEY).distinct().withColumn("is_new", F.lit(False))
     store.merge_module_usage(store["checkins"])
-    key = ["user_id", "module_id"]
-    known = store.initial["module_usage"].select(key).distinct().withColumn("is_new", F.lit(False))
-    return store["module_usage"].join(known, key, "left").fillna(True, ["is_new"])
+    return store["module_usage"].join(known, USAGE_KEY, "left").fillna(True, ["is_new"])
 
 
 def surface_last_seen_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the check-ins into the stored surface usage and return it, with the id that each pair had in the input."""
     store = _store(spark, data_dir, output)
-    store.merge_surface_usage(store["checkins"])
     is_old = F.col("id") <= _highest_id(store.initial["surface_usage"])
+    store.merge_surface_usage(store["checkins"])
     return store["surface_usage"].withColumn("old_id", F.when(is_old, F.col("id")))
 
 

@@ -22,6 +22,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops and streams run the same plans again and again; the default of 100 would recompile them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM lower-cases by the same Unicode rules without ICU's table set-up, which takes seconds per executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression makes plans several times slower to build.

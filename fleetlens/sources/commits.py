@@ -1,0 +1,134 @@
+"""All-or-nothing writes to a folder of Parquet files.
+
+Every write goes to a folder of its own and then publishes a numbered manifest that lists the live folders. A job
+that stops before that leaves the table as it was, and a job may read the table that it is replacing.
+"""
+
+import json
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fleetlens.sources.files import Folder
+
+Marks = Mapping[str, int]
+
+# Named like a partition, because Spark then reads the date partitions of many writes as one table.
+_WRITE_PREFIX = "write=w"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table between this one's read and its commit."""
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table. ``marks`` are numbers that writers commit with their rows to recognise finished work."""
+
+    number: int = 0
+    schema: dict | None = None
+    keys: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    marks: dict[str, int] = field(default_factory=dict)
+
+
+class CommittedFolder:
+    """The manifests and written folders below ``path``; the kinds of table in ``tables`` give them their meaning."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+        if not path:
+            raise ValueError("a table needs a path")
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self._manifests = Folder(spark, f"{path}/_manifests")
+        self._known = Manifest()
+        self._number_read: int | None = None
+        # A live table is read on one thread while its stream commits on another.
+        self._lock = threading.RLock()
+
+    def head(self) -> Manifest:
+        """The newest manifest, whose number is 0 before the first commit."""
+        with self._lock:
+            if self._known.number == 0 or self._manifests.has(_manifest_name(self._known.number + 1)):
+                names = self._manifests.names()
+                if names:
+                    self._known = Manifest(**json.loads(self._manifests.read(names[-1])))
+            return self._known
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.head().number > 0
+
+    def mark(self, name: str) -> int | None:
+        """The value last committed under ``name``."""
+        return self.head().marks.get(name)
+
+    def unused_paths(self) -> list[str]:
+        """Replaced folders and those of unfinished writes. Removing them is left to a retention job."""
+        live = {folder.partition("/")[0] for folder in self.head().folders}
+        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX)]
+        return [f"{self.path}/{name}" for name in written if name not in live]
+
+    def _head_for_reading(self) -> Manifest:
+        with self._lock:
+            head = self._own_head()
+            if head.number == 0:
+                raise FileNotFoundError(f"nothing has been written to {self.path}")
+            self._number_read = head.number
+            return head
+
+    def _own_head(self) -> Manifest:
+        head = self.head()
+        if head.number and head.keys != self.keys:
+            raise ValueError(f"{self.path} has the keys {head.keys}, not {self.keys}")
+        return head
+
+    def _load(self, head: Manifest, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(head.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        marks: Marks | None,
+        is_replaced: Callable[[str], bool] | None,
+        partition_column: str | None = None,
+    ) -> None:
+        """Write and publish. Only a plain append, for which ``is_replaced`` is None, may follow an unseen commit."""
+        expected = self._own_head().number if self._number_read is None else self._number_read
+        written = self._write(rows, partition_column)
+        with self._lock:
+            head = self.head()
+            if is_replaced and head.number != expected:
+                raise ConcurrentWriteError(f"{self.path} has changed since it was read")
+            kept = [folder for folder in head.folders if not (is_replaced and is_replaced(folder))]
+            if kept and _column_types(StructType.fromJson(head.schema)) != _column_types(rows.schema):
+                raise ValueError(f"{rows.schema.simpleString()} does not match the columns of {self.path}")
+            schema = head.schema if kept else rows.schema.jsonValue()
+            manifest = Manifest(head.number + 1, schema, self.keys, kept + written, {**head.marks, **(marks or {})})
+            try:
+                self._manifests.publish(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.path} has changed during the commit") from error
+            self._known, self._number_read = manifest, None
+
+    def _write(self, rows: DataFrame, partition_column: str | None) -> list[str]:
+        folder = _WRITE_PREFIX + uuid4().hex
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_column)
+        if not partition_column:
+            return [folder]
+        return [f"{folder}/{partition}" for partition in Folder(self.spark, f"{self.path}/{folder}").names()]
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}

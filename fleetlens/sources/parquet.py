@@ -4,8 +4,10 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlens.sources.schemas import SCHEMAS
+from fleetlens.sources.tables import Table
 
 
 class Source(Protocol):
@@ -16,7 +18,10 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """A folder with one ``<table>.parquet`` per input table, each a file or a folder of files."""
+    """A folder with one ``<table>.parquet`` per input table, each a file or a folder of files.
+
+    Once a job has stored a table as ``<table>`` in the same folder, that newer state is read in its place.
+    """
 
     spark: SparkSession
     folder: str
@@ -26,6 +31,9 @@ class ParquetSource:
             raise ValueError("a source folder is required")
 
     def __getitem__(self, table: str) -> DataFrame:
+        stored = Table(self.spark, f"{self.folder}/{table}")
+        if stored.exists():
+            return stored.read().to(StructType.fromDDL(SCHEMAS[table]))
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, batch_bytes: int = 2**40) -> DataFrame:

@@ -1,44 +1,15 @@
-"""Parquet tables whose writes are all or nothing.
+"""The tables that jobs store their results in. Every write is all or nothing, and none deletes a file."""
 
-Every write goes to a folder of its own and then publishes a numbered manifest that lists the live folders. A job
-that stops before that leaves the table as it was, and a job may read the table that it is replacing. Nothing is ever
-deleted: ``Table.unused_paths`` tells a retention job what it may remove.
-"""
-
-import json
-import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from fleetlens.sources.files import Folder
-
-Marks = Mapping[str, int]
-
-# Named like a partition, because Spark then reads the date partitions of many writes as one table.
-_WRITE_PREFIX = "write=w"
-
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed a table between this one's read and its commit."""
+from fleetlens.sources.commits import CommittedFolder, Marks
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table. ``marks`` are numbers that writers commit with their rows to recognise finished work."""
-
-    number: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
-
-
-class Table:
+class Table(CommittedFolder):
     """A table that is appended to or replaced, optionally partitioned by a date column.
 
     Rows are regrouped by date before they are written, which gives a small date one file and spreads a large one over
@@ -46,58 +17,40 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None, regroup: bool = True) -> None:
-        if not path:
-            raise ValueError("a table needs a path")
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path)
         self.date_column = date_column
         self.regroup = regroup
-        self._manifests = Folder(spark, f"{path}/_manifests")
-        self._known = Manifest()
-        self._number_read: int | None = None
-        self._lock = threading.RLock()
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._head().number > 0
-
-    def mark(self, name: str) -> int | None:
-        """The value last committed under ``name``."""
-        return self._head().marks.get(name)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The committed rows; with ``days``, no folder of any other date is listed or opened."""
         head = self._head_for_reading()
-        if days is None:
-            return self._load(head, head.folders)
-        return self._load(head, list(filter(self._holds_one_of(days), head.folders)))
+        return self._load(head, head.folders if days is None else list(filter(self._holds_one_of(days), head.folders)))
+
+    def seed(self, rows: DataFrame) -> None:
+        """Fill the table with its first content, unless it has some already."""
+        if not self.exists():
+            self.replace(rows)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows without touching the earlier ones."""
-        self._commit(rows, marks, is_replaced=None)
+        self._store(rows, marks, is_replaced=None)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add each distinct row that the table does not hold yet, so that repeating the call changes nothing."""
-        self.append(rows.subtract(self.read().select(rows.columns)) if self.exists() else rows.distinct())
+        distinct = rows.distinct()
+        self.append(_matching(distinct, self.read(), "left_anti") if self.exists() else distinct)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Swap the whole content for ``rows``."""
-        self._commit(rows, marks, is_replaced=lambda folder: True)
+        self._store(rows, marks, is_replaced=lambda folder: True)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date], marks: Marks | None = None) -> None:
         """Swap the given dates for ``rows``, which must lie within them. A date without new rows becomes empty."""
-        self._commit(rows, marks, is_replaced=self._holds_one_of(days))
+        self._store(rows, marks, is_replaced=self._holds_one_of(days))
 
-    def seed(self, rows: DataFrame) -> None:
-        """Fill the table with its first content, unless it has some already."""
-        if not self.exists():
-            self.replace(rows)
-
-    def unused_paths(self) -> list[str]:
-        """Folders that the current version does not need: replaced ones and those of unfinished writes."""
-        live = {folder.partition("/")[0] for folder in self._head().folders}
-        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX)]
-        return [f"{self.path}/{name}" for name in written if name not in live]
+    def _store(self, rows: DataFrame, marks: Marks | None, is_replaced: Callable[[str], bool] | None) -> None:
+        arranged = rows.hint("rebalance", self.date_column) if self.date_column and self.regroup else rows
+        self._commit(arranged, marks, is_replaced, self.date_column)
 
     def _holds_one_of(self, days: Iterable[date]) -> Callable[[str], bool]:
         if not self.date_column:
@@ -105,56 +58,8 @@ class Table:
         partitions = {f"{self.date_column}={day.isoformat()}" for day in days}
         return lambda folder: folder.partition("/")[2] in partitions
 
-    def _head(self) -> Manifest:
-        with self._lock:
-            if self._known.number == 0 or self._manifests.has(_manifest_name(self._known.number + 1)):
-                names = self._manifests.names()
-                if names:
-                    self._known = Manifest(**json.loads(self._manifests.read(names[-1])))
-            return self._known
-
-    def _head_for_reading(self) -> Manifest:
-        head = self._head()
-        if head.number == 0:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        self._number_read = head.number
-        return head
-
-    def _load(self, head: Manifest, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(head.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = _WRITE_PREFIX + uuid4().hex
-        if not self.date_column:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return [folder]
-        arranged = rows.hint("rebalance", self.date_column) if self.regroup else rows
-        arranged.write.parquet(f"{self.path}/{folder}", partitionBy=self.date_column)
-        return [f"{folder}/{day}" for day in Folder(self.spark, f"{self.path}/{folder}").names()]
-
-    def _commit(self, rows: DataFrame, marks: Marks | None, is_replaced: Callable[[str], bool] | None) -> None:
-        """Write and publish. Only a plain append, for which ``is_replaced`` is None, may follow an unseen commit."""
-        expected = self._head().number if self._number_read is None else self._number_read
-        written = self._write(rows)
-        with self._lock:
-            head = self._head()
-            if is_replaced and head.number != expected:
-                raise ConcurrentWriteError(f"{self.path} has changed since it was read")
-            kept = [folder for folder in head.folders if not (is_replaced and is_replaced(folder))]
-            if kept and _column_types(StructType.fromJson(head.schema)) != _column_types(rows.schema):
-                raise ValueError(f"{rows.schema.simpleString()} does not match the columns of {self.path}")
-            schema = head.schema if kept else rows.schema.jsonValue()
-            manifest = Manifest(head.number + 1, schema, kept + written, {**head.marks, **(marks or {})})
-            try:
-                self._manifests.publish(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
-            except FileExistsError as error:
-                raise ConcurrentWriteError(f"{self.path} has changed during the commit") from error
-            self._known, self._number_read = manifest, None
-
-
-class KeyedTable(Table):
+
+class KeyedTable(CommittedFolder):
     """A table with one row per key, where a merge writes only the rows that change.
 
     The first folder holds a full copy and each later one a set of changes. Once ``max_change_sets`` have piled up
@@ -162,42 +67,43 @@ class KeyedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_change_sets: int = 16) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
+        super().__init__(spark, path, keys)
         self.max_change_sets = max_change_sets
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current row of every key."""
-        if days is not None:
-            raise ValueError(f"{self.path} is not partitioned by date")
         return self._resolve(lambda rows: rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are some or all of the keys."""
         return self._resolve(lambda rows: _matching(rows, wanted, "left_semi"))
 
+    def seed(self, rows: DataFrame) -> None:
+        """Fill the table with its first content, unless it has some already."""
+        if not self.exists():
+            self.replace(rows)
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Swap the whole content for ``rows``."""
-        super().replace(self._as_changes(rows, F.lit(False)), marks)
+        self._commit(self._as_changes(rows, F.lit(False)), marks, is_replaced=lambda folder: True)
 
     def merge(self, changes: DataFrame, delete_when: Column | None = None, marks: Marks | None = None) -> None:
         """Insert or update one row per key of ``changes``, or delete it where ``delete_when`` holds."""
-        deleted = F.lit(False) if delete_when is None else delete_when
+        deleted = F.lit(delete_when).eqNullSafe(True)
         if not self.exists():
             self.replace(changes.where(~deleted), marks)
             return
         self._commit(self._as_changes(changes, deleted), marks, is_replaced=lambda folder: False)
-        if len(self._head().folders) > self.max_change_sets:
+        if len(self.head().folders) > self.max_change_sets:
             self.replace(self.read())
 
     def _as_changes(self, rows: DataFrame, deleted: Column) -> DataFrame:
-        return rows.withColumns({"_deleted": deleted, "_change": F.lit(self._head().number)})
+        return rows.withColumns({"_deleted": deleted, "_change": F.lit(self.head().number)})
 
     def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         head = self._head_for_reading()
         full_copy, *change_sets = head.folders
-        stored = self._load(head, [full_copy])
-        rows = narrow(stored)
+        rows = narrow(self._load(head, [full_copy]))
         if change_sets:
             changes = narrow(self._load(head, change_sets))
             untouched = _matching(rows, changes.select(self.keys), "left_anti")
@@ -205,7 +111,7 @@ class KeyedTable(Table):
                 newest = F.max_by(F.struct(*changes.columns), "_change").alias("newest")
                 changes = changes.groupBy(self.keys).agg(newest).select("newest.*")
             rows = untouched.unionByName(changes.where(~F.col("_deleted")))
-        return rows.select(stored.drop("_deleted", "_change").columns)
+        return rows.drop("_deleted", "_change")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -215,15 +121,13 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stored table of either kind."""
+    keys = CommittedFolder(spark, path).head().keys
+    return (KeyedTable(spark, path, keys) if keys else Table(spark, path)).read()
+
+
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join in which null is a key like any other."""
+    """A semi or anti join on all columns of ``keys``, in which null is a value like any other."""
     same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
     return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
-
-
-def _manifest_name(number: int) -> str:
-    return f"{number:012d}.json"
-
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}

@@ -11,14 +11,14 @@ from fleetlens.streaming.live import LiveTable, computed
 
 
 def live_checkin_log(checkins: DataFrame, folder: str) -> LiveTable:
-    """Append valid check-ins to ``accepted`` by the date they were received, and the others to ``quarantine``.
+    """Append valid check-ins to the table ``checkins`` by the date they were received, and set the others aside.
 
     A redelivered check-in is an exact copy and so has the same date. Looking for it in just the dates of a batch finds
     it however late it comes, without keeping every id ever seen in streaming state. That also makes a replay harmless.
     """
     spark = checkins.sparkSession
-    accepted = Table(spark, f"{folder}/accepted", date_column="received_date")
-    quarantine = Table(spark, f"{folder}/quarantine")
+    accepted = Table(spark, f"{folder}/checkins", date_column="received_date")
+    quarantine = Table(spark, f"{folder}/quarantine/invalid_checkins")
     faults = {"no_user": F.isnull("user_id"), "no_time": F.isnull("seen_at"), "future": F.expr("seen_at > received_at")}
     labels = {"status": first_label(faults, otherwise="ok"), "received_date": F.to_date("received_at")}
 
@@ -48,5 +48,5 @@ def _append_unseen(table: Table, checkins: DataFrame) -> None:
         days = [day for (day,) in arrived.select("received_date").distinct().collect()]
         stored = table.read(days) if table.date_column else table.read().where(F.col("received_date").isin(days))
         # Narrowing the stored ids to the batch's first lets a small batch be checked without shuffling them.
-        redelivered = stored.join(arrived, "checkin_id", "left_semi")
-        table.append(checkins.join(redelivered, "checkin_id", "left_anti").distinct())
+        with computed(stored.select("checkin_id").join(arrived, "checkin_id", "left_semi")) as redelivered:
+            table.append(checkins.distinct().join(redelivered, "checkin_id", "left_anti"))

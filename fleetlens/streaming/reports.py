@@ -14,14 +14,12 @@ from fleetlens.operators import usage
 from fleetlens.operators.checkins import CHECKIN_ORDER, usable
 from fleetlens.operators.periods import multi_period_union
 from fleetlens.operators.rows import latest
-from fleetlens.policy import LAST_CHECKIN_DAY, USAGE, UsagePolicy
+from fleetlens.policy import AT_LAST_CHECKIN, USAGE, UsagePolicy
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.sources.scratch import scratch_path
 from fleetlens.sources.tables import KeyedTable, Table
 from fleetlens.streaming.live import BATCH_MARK, LiveTable, computed, lacks_batch
 
-AT_LAST_CHECKIN = UsagePolicy(as_of=LAST_CHECKIN_DAY)
-
 
 class StateTally:
     """The newest state of each key, and the ``count`` of keys per value of the ``counted`` columns.

@@ -25,7 +25,7 @@ def test_query_agrees_with_its_sql(spark, dirty_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()
-    if name == "telemetry_integrity_audit":
+    if name in ("telemetry_integrity_audit", "telemetry_refresh"):
         assert [(row.bad_rows, row.total_rows) for row in rows] == [(0, 0)] * 13
     else:
         assert rows == []

@@ -106,3 +106,11 @@ def test_frequent_sets_match_a_level_by_level_search(spark):
         level = [found for found, users in counted if users >= 5]
     assert any(len(found) > 2 for found, _ in expected)
     assert bag(frequent_sets(uses_of(spark, baskets), min_users=5)) == bag(expected)
+
+
+def test_one_user_of_many_hundred_frequent_modules_counts_in_full(spark):
+    catalog = [f"m{number:03d}" for number in range(900)]
+    triples = [catalog[n : n + 3] for n in range(0, 900, 3)]
+    baskets = dict(enumerate([catalog, *triples]))
+    expected = [(found, 2) for triple in triples for size in (2, 3) for found in combinations(triple, size)]
+    assert bag(frequent_sets(uses_of(spark, baskets), min_users=2)) == bag(expected)

@@ -177,4 +177,4 @@ def test_a_step_is_skipped_whole_if_one_of_its_files_changed_after_planning(spar
 
 def test_an_implausible_template_list_is_refused(spark):
     with pytest.raises(ValueError, match="template files"):
-        Templates.of(spark.range(MAX_TEMPLATES + 1).selectExpr("string(id) AS path", "'issue' AS kind"))
+        Templates.of(frame(spark, "file_templates", [(f"{n}.yml", "issue", "", []) for n in range(MAX_TEMPLATES + 1)]))

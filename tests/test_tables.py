@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.sources.commits import ConcurrentWriteError
 from fleetlens.sources.scratch import materialize, shared_folder
-from fleetlens.sources.tables import ConcurrentWriteError, KeyedTable, Table
+from fleetlens.sources.tables import KeyedTable, Table, read_table
 from tests.support import Stop, bag, stop_before_commit
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -71,6 +72,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         assert bag(table.read()) == bag(expected.items())
     assert bag(table.lookup(spark.createDataFrame([("a",), ("b",)], "key string"))) == bag([("a", 5)])
     assert table.unused_paths()
+    assert bag(read_table(spark, str(tmp_path))) == bag(expected.items())
+    with pytest.raises(ValueError, match="has the keys"):
+        Table(spark, str(tmp_path)).read()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -2,8 +2,9 @@ import pytest
 
 from fleetlens.check_sql import check_sql
 from fleetlens.plans.telemetry import upkeep
+from fleetlens.plans.usage import reports
 from fleetlens.sources.parquet import ParquetSource
-from tests.support import Stop, assert_matches_sql, at, bag, checkin, frame, records, stop_before_commit
+from tests.support import Stop, assert_matches_sql, at, bag, checkin, frame, records, stop_before_commit, write_tables
 
 
 def store_of(spark, folder, **tables):
@@ -71,3 +72,14 @@ def test_the_id_of_a_dropped_surface_row_is_never_given_out_again(spark, tmp_pat
     store.merge_surface_usage(frame(spark, "checkins", [checkin(1, 7, "2024-01-10", surfaces=surfaces)]))
     assert bag(store["surface_usage"].select("id", "surface_serial")) == bag([(1, None), (4, "")])
     assert bag(store.quarantine("surface_usage_without_user").read()) == bag(stored[2:])
+
+
+def test_after_a_refresh_in_place_the_reports_count_a_new_user_with_a_new_module_and_device(spark, tmp_path):
+    news = {"app_build": "9.0.0", "modules": [("CONNECTION", "lamp", "1.0.0")], "surfaces": [("s1", "pad")]}
+    data_dir = write_tables(tmp_path, checkins=[checkin(1, 1, "2024-01-30", **news)], module_usage=[(None, 5, None)])
+    audit = upkeep.telemetry_refresh(spark, data_dir, output=data_dir).collect()
+    totals = {"installs": 1, "module_usage": 2, "surface_usage": 1}
+    assert all((row.bad_rows, row.total_rows) == (0, totals[row.source]) for row in audit)
+
+    counted = reports.usage_snapshot(spark, data_dir).where("type = '1day'").select("report", "key1", "n").collect()
+    assert {("users", "9.0.0", 1), ("modules", "lamp", 1), ("surface_counts", "pad", 1)} <= set(counted)

@@ -99,6 +99,12 @@ def test_a_dry_run_replaces_the_export_before_it(spark, tiny_dir, rough_dir, tmp
     assert any(line["arch"] is None for line in lines)
 
 
+@pytest.mark.parametrize("url", ["", "jdbc:mariadb://db.example/telemetry"])
+def test_a_url_that_spark_would_misread_is_refused(spark, url):
+    with pytest.raises(ValueError, match="jdbc:"):
+        Database(spark, url)
+
+
 def test_text_compares_exactly_although_the_database_ignores_padding(spark, database, tmp_path):
     texts = ", ".join(f'"{name}" VARCHAR(200)' for name in INSTALL_STATE)
     with database.transaction() as sql:
