@@ -12,10 +12,11 @@ from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans.usage.dry_run import ReportExport
-from fleetlens.plans.usage.snapshot import UsageSnapshotJob
+from fleetlens.plans.usage.snapshot import IncompleteRunError, UsageSnapshotJob
 from fleetlens.plans.usage.stores import DatabaseHistory
 from fleetlens.policy import USAGE
 from fleetlens.registry import all_queries
@@ -29,10 +30,14 @@ log = logging.getLogger("fleetlens")
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = build_parser(datetime.now(UTC).replace(tzinfo=None)).parse_args(arguments)
+    parser = build_parser(datetime.now(UTC).replace(tzinfo=None))
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    options.command(build_session(), options)
+    try:
+        options.command(build_session(), options)
+    except (ValueError, FileNotFoundError, AnalysisException, IncompleteRunError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def build_parser(now: datetime) -> argparse.ArgumentParser:

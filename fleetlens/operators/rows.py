@@ -1,5 +1,6 @@
 """Everyday relational steps, in forms that stay balanced when one key holds much of a table."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,11 +49,14 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     """
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(places))
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
-    offsets = ranges.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last")).alias("_offset"))
-    number = F.col("_place") + F.col("_offset")
-    return placed.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))
+    # One row per shuffle partition.
+    ranges = sorted(placed.groupBy("_range").agg(F.count("*"), F.max("_place")).collect())
+    offsets, total = [0] * (ranges[-1][0] + 1 if ranges else 0), 0
+    for index, size, last_place in ranges:
+        total += size
+        offsets[index] = total - last_place
+    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_range")]
+    return placed.select(*rows.columns, (F.col("_place") + offset).alias(name))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

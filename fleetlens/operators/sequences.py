@@ -27,7 +27,7 @@ def runs(
     """
     columns = [*order, *state]
     sliced = _sliced(rows.select(key, *columns), key, order, max_unsliced)
-    starts = (
+    starts = materialize(
         _in_context(sliced, key, order, state)
         .where(~F.col("_before").eqNullSafe(F.struct(*state)))
         .selectExpr(key, "_slice", *columns, "_before AS before", "_position AS start", "_total AS rows")

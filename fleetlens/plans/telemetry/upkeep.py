@@ -16,8 +16,8 @@ from fleetlens.sources.tables import Table
 class TelemetryStore:
     """The telemetry tables below ``folder``, and what they could not take below ``folder/quarantine``.
 
-    A table starts out as the one of that name in ``initial``, and is stored by its first merge. The store is itself a
-    source, so the usage job can run on it.
+    A table is copied from ``initial`` before its first merge. The store is itself a source, so the usage job can run
+    on it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, initial: Source) -> None:
@@ -26,7 +26,8 @@ class TelemetryStore:
         self.initial = initial
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name)[1]
+        table = Table(self.spark, f"{self.folder}/{name}")
+        return table.read() if table.exists() else self.initial[name]
 
     def quarantine(self, name: str) -> Table:
         """The table of rows set aside for one reason."""
@@ -44,14 +45,14 @@ class TelemetryStore:
 
     def merge_installs(self, checkins: DataFrame) -> None:
         """Bring each install to the state of its newest check-in, adding the unknown ones."""
-        table, installs = self._open("installs")
+        installs = self._stored("installs")
         self.quarantine("checkins_without_user_or_time").append_new(checkins.where(f"NOT ({IS_USABLE})"))
-        table.replace(telemetry.merge_installs(installs, checkins))
+        installs.replace(telemetry.merge_installs(installs.read(), checkins))
 
     def merge_catalog(self, checkins: DataFrame) -> DataFrame:
         """Add newly reported modules and versions under new ids, and return them."""
-        table, catalog = self._open("known_modules")
-        table.seed(catalog)
+        table = self._stored("known_modules")
+        catalog = table.read()
         missing = telemetry.missing_catalog_rows(catalog, checkins)
         added = telemetry.with_new_ids(missing, MODULE_KEY, _highest_id(catalog))
         table.append(added.select(catalog.columns))
@@ -59,7 +60,8 @@ class TelemetryStore:
 
     def merge_module_usage(self, checkins: DataFrame) -> None:
         """Move the time at which each user last ran each module forward."""
-        table, stored = self._open("module_usage")
+        table = self._stored("module_usage")
+        stored = table.read()
         has_ids = "user_id IS NOT NULL AND module_id IS NOT NULL"
         catalog, sightings = self["known_modules"], materialize(telemetry.module_sightings(checkins))
         self.quarantine("module_usage_without_ids").append_new(stored.where(f"NOT ({has_ids})"))
@@ -69,9 +71,12 @@ class TelemetryStore:
 
     def merge_surface_usage(self, checkins: DataFrame) -> None:
         """Move the time at which each user last had each device forward. A pair keeps its smallest id for good."""
-        table, stored = self._open("surface_usage")
+        table = self._stored("surface_usage")
+        stored = table.read()
         # Rows that are merged away or set aside take their ids with them, so the highest ever used is remembered.
-        last_id = table.mark("last_id") if table.exists() else _highest_id(stored)
+        last_id = table.mark("last_id")
+        if last_id is None:
+            last_id = _highest_id(stored)
         self.quarantine("surface_usage_without_user").append_new(stored.where("user_id IS NULL"))
         owned, sightings = stored.where("user_id IS NOT NULL"), telemetry.surface_sightings(checkins)
         pairs = materialize(telemetry.merge_last_seen(owned, sightings, SURFACE_KEY, "id"))
@@ -79,9 +84,11 @@ class TelemetryStore:
         merged = pairs.where("id IS NOT NULL").unionByName(telemetry.with_new_ids(unknown, SURFACE_KEY, last_id))
         table.replace(merged, marks={"last_id": last_id + unknown.count()})
 
-    def _open(self, name: str) -> tuple[Table, DataFrame]:
+    def _stored(self, name: str) -> Table:
         table = Table(self.spark, f"{self.folder}/{name}")
-        return table, table.read() if table.exists() else self.initial[name]
+        if not table.exists():
+            table.replace(self.initial[name])
+        return table
 
 
 def telemetry_refresh(

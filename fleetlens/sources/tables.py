@@ -26,11 +26,6 @@ class Table(CommittedFolder):
         head = self._head_for_reading()
         return self._load(head, head.folders if days is None else list(filter(self._holds_one_of(days), head.folders)))
 
-    def seed(self, rows: DataFrame) -> None:
-        """Fill the table with its first content, unless it has some already."""
-        if not self.exists():
-            self.replace(rows)
-
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows without touching the earlier ones."""
         self._store(rows, marks, is_replaced=None)

@@ -105,7 +105,7 @@ def test_a_url_that_spark_would_misread_is_refused(spark, url):
         Database(spark, url)
 
 
-def test_text_compares_exactly_although_the_database_ignores_padding(spark, database, tmp_path):
+def test_text_compares_exactly_although_the_database_ignores_padding(spark, database, tmp_path, capsys):
     texts = ", ".join(f'"{name}" VARCHAR(200)' for name in INSTALL_STATE)
     with database.transaction() as sql:
         sql.execute(f'CREATE TABLE installs ("id" BIGINT, {texts}, "created_at" TIMESTAMP, "updated_at" TIMESTAMP)')
@@ -116,6 +116,9 @@ def test_text_compares_exactly_although_the_database_ignores_padding(spark, data
     database.append(frame(spark, "installs", rows), "installs")
     assert bag(database["installs"]) == bag(rows)
     assert database["installs"].rdd.getNumPartitions() > 1
+    PLATFORMS.build(database, USAGE).explain("formatted")
+    (pushed,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert "updated_at" in pushed and "main-app" not in pushed
 
     job = UsageSnapshotJob(spark, database, str(tmp_path), DatabaseHistory(database))
     run = job.start(EXPORT_TIME, USAGE)
