@@ -3,7 +3,7 @@
 ``uses`` has distinct rows of ``user_id`` and ``module`` and is read several times, so it should be stored.
 """
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from fleetlens.operators.rows import skew_join
 from fleetlens.plans.insights.modules import module_users
 from fleetlens.policy import USAGE, UsagePolicy
-from fleetlens.session import side_by_side
 from fleetlens.sources.scratch import materialize
 
 VECTOR_SIZE = 2**14
-MIN_TASKS = 8
-VECTORS_PER_TASK = 200_000
-PASSES = 12
+PASSES = 8
 
 
 def user_vectors(uses: DataFrame) -> DataFrame:
@@ -27,27 +24,17 @@ def user_vectors(uses: DataFrame) -> DataFrame:
     return hashing.transform(slots).drop("slots")
 
 
-def cluster(vectors: DataFrame, count: int, measure: str = "euclidean", starts: int = 1) -> DataFrame:
-    """The stored ``segment`` of each user, from the best of several k-means runs over the distinct vectors."""
+def cluster(vectors: DataFrame, count: int, measure: str = "euclidean") -> DataFrame:
+    """The stored ``segment`` of each user, learned from the distinct vectors weighted by their users.
+
+    Bisecting k-means splits clusters through their centres. Unlike plain k-means it draws no starting points, so it
+    does not depend on the order of rows or spend its centres on test rigs that run hundreds of modules.
+    """
     distinct = materialize(vectors.groupBy("features").count())
-    size = distinct.count()
-    if size < 2:
+    if distinct.count() < 2:
         return vectors.select("user_id", F.lit(0).alias("segment"))
-    # The starting points are drawn by position, so a layout that follows from the data alone makes runs repeatable.
-    fingerprint = F.xxhash64("features")
-    points = distinct.repartition(MIN_TASKS + size // VECTORS_PER_TASK, fingerprint).sortWithinPartitions(fingerprint)
-
-    def fit(seed: int) -> KMeansModel:
-        # Starting from far-apart points would spend the centres on test rigs that run hundreds of modules.
-        means = KMeans(k=count, initMode="random", seed=seed, maxIter=PASSES, distanceMeasure=measure)
-        return means.setWeightCol("count").setPredictionCol("segment").fit(points)
-
-    def shortcoming(model: KMeansModel) -> tuple[int, float]:
-        return model.summary.clusterSizes.count(0), model.summary.trainingCost
-
-    models = side_by_side(vectors.sparkSession, fit, range(starts))
-    best = min(models, key=shortcoming) if starts > 1 else models[0]
-    return materialize(best.transform(vectors).select("user_id", "segment"))
+    means = BisectingKMeans(k=count, maxIter=PASSES, seed=0, distanceMeasure=measure, weightCol="count")
+    return materialize(means.fit(distinct).transform(vectors).selectExpr("user_id", "prediction AS segment"))
 
 
 def with_distances(uses: DataFrame, segments: DataFrame) -> DataFrame:
@@ -70,4 +57,4 @@ def with_distances(uses: DataFrame, segments: DataFrame) -> DataFrame:
 def install_segments(spark: SparkSession, data_dir: str, policy: UsagePolicy = USAGE, count: int = 6) -> DataFrame:
     """Cluster the active users by the modules they run, and tell how typical each is of its segment."""
     uses = materialize(module_users(spark, data_dir, policy))
-    return with_distances(uses, cluster(user_vectors(uses), count, starts=4))
+    return with_distances(uses, cluster(user_vectors(uses), count))

@@ -1,4 +1,10 @@
-"""What holds for every runnable query."""
+"""What holds for every runnable query.
+
+On tables this small a query mostly waits for Spark to schedule it, so fixtures run several at a time and each test
+picks up its own outcome.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,22 +15,38 @@ from tests.support import assert_matches_sql, write_tables
 QUERIES = all_queries()
 
 
+def run_for_selected_tests(request, work):
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(work, name) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dirty_dir):
+    def compare(name):
+        result = QUERIES[name](spark, dirty_dir)
+        assert_matches_sql(result, dirty_dir, check_sql(name))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+    return run_for_selected_tests(request, compare)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results_without_input(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return run_for_selected_tests(request, lambda name: QUERIES[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_check_sql(name)])
-def test_query_agrees_with_its_sql(spark, dirty_dir, name):
-    result = QUERIES[name](spark, dirty_dir)
-    assert_matches_sql(result, dirty_dir, check_sql(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+def test_empty_tables_give_an_empty_result(results_without_input, name):
+    rows = results_without_input[name].result()
     if name in ("telemetry_integrity_audit", "telemetry_refresh"):
         assert [(row.bad_rows, row.total_rows) for row in rows] == [(0, 0)] * 13
     else:

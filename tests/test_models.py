@@ -50,6 +50,14 @@ def test_merges_are_predicted_on_later_bumps(spark, rough_dir, tmp_path):
     assert patch.merged is None and patch.merge_probability > major.merge_probability
 
 
+def test_merge_scores_ignore_later_outcomes(spark, rough_dir, tmp_path):
+    unknown = {"closed_at": None, "merged_at": None, "state": "open"}
+    states = records(rough_dir, "pull_requests")
+    hidden = [row if row["closed_at"] and row["closed_at"] < at("2023-12-01") else row | unknown for row in states]
+    blind = merges.bump_merge_likelihood(spark, write_tables(tmp_path, pull_requests=hidden))
+    assert bag(blind.drop("merged")) == bag(merges.bump_merge_likelihood(spark, rough_dir).drop("merged"))
+
+
 @pytest.mark.parametrize("tables", ["rough_dir", "large_dir"])
 def test_segments_explain_part_of_the_variety(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -93,6 +101,12 @@ def test_recommendations_beat_the_most_popular_modules(spark, large_dir):
     assert hits > baseline_hits >= 50
 
 
+def test_recommendations_ignore_later_checkins(spark, rough_dir, tmp_path):
+    earlier = [row for row in records(rough_dir, "checkins") if row["seen_at"] and row["seen_at"] < at("2024-01-08")]
+    blind = recommendations.module_recommendations(spark, write_tables(tmp_path, checkins=earlier[::-1]))
+    assert bag(blind) == bag(recommendations.module_recommendations(spark, rough_dir))
+
+
 def test_a_small_catalogue_gives_fewer_recommendations(spark, tmp_path):
     owned = {1: "abc", 2: "a", 3: "ab"}
     checkins = [
