@@ -25,15 +25,19 @@ class LiveTable:
     absorb: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     stateful: bool = False
+    when_idle: Callable[[], None] | None = None
 
     def start(self, **trigger: object) -> StreamingQuery:
-        """Run in the background, for example with ``processingTime="5 minutes"``."""
+        """Run in the background, say with ``processingTime="5 minutes"``. The first batch creates the tables."""
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._handle).start()
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        """Process everything that has arrived, or call ``when_idle`` if nothing has, and return the result."""
+        query = self.start(availableNow=True)
+        query.awaitTermination()
+        if self.when_idle and not any(progress.numInputRows for progress in query.recentProgress):
+            self.when_idle()
         return self.read()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -108,21 +108,13 @@ def _live_report(
     states: DataFrame, folder: str, tally: StateTally, build: Callable[[DataFrame], DataFrame]
 ) -> LiveTable:
     report = Table(states.sparkSession, f"{folder}/report")
-    is_fresh = False
 
-    def refresh() -> None:
-        nonlocal is_fresh
+    def publish() -> None:
         report.replace(build(tally.counts.read()))
-        is_fresh = True
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         tally.absorb(batch, batch_id)
-        refresh()
+        publish()
 
-    def read() -> DataFrame:
-        # A restart without new rows runs no batch, yet it may have been given another report day.
-        if not is_fresh:
-            refresh()
-        return report.read()
-
-    return LiveTable(states, folder, absorb, read)
+    # A restart without new rows runs no batch, yet it may have been given another report day.
+    return LiveTable(states, folder, absorb, report.read, when_idle=publish)

@@ -8,7 +8,7 @@ from fleetlens.check_sql import check_sql
 from fleetlens.policy import USAGE
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.sources.schemas import SCHEMAS
-from fleetlens.sources.tables import Table
+from fleetlens.sources.tables import KeyedTable, Table
 from fleetlens.streaming import activity, ingest, reports, repositories
 from fleetlens.streaming.live import BATCH_MARK, lacks_batch
 from tests.support import arrow_table, assert_matches_sql, at, bag, checkin, pull_request, stop_before_commit
@@ -26,7 +26,9 @@ class Feed:
 
     def deliver(self, rows):
         rows = arrow_table(self.table, rows) if isinstance(rows, list) else rows
-        pq.write_table(rows, self.files / f"part-{len(list(self.files.iterdir()))}.parquet")
+        # Written under a hidden name first, so that a running stream never meets half a file.
+        pq.write_table(rows, self.files / "_arriving")
+        (self.files / "_arriving").rename(self.files / f"part-{len(list(self.files.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -91,6 +93,20 @@ def test_the_report_day_can_move_without_new_rows(spark, tiny_dir, tmp_path):
     assert {row.type for row in later.collect()} == {"7day", "30day"}
 
 
+def test_a_running_stream_can_be_read_between_batches_and_across_a_compaction(spark, tiny_dir, tmp_path):
+    feed = Feed(tmp_path, tiny_dir, "checkins")
+    totals = activity.live_surface_totals(ParquetSource(spark, feed.data_dir).stream("checkins"), feed.output)
+    query = totals.start(processingTime="50 milliseconds")
+    try:
+        for number in range(18):
+            feed.deliver([checkin(number, number // 2, "2024-01-01", surfaces=[(None, "pad")])])
+            while KeyedTable(spark, f"{feed.output}/totals", ["description"]).mark(BATCH_MARK) != number:
+                query.processAllAvailable()
+            assert bag(totals.read().select("description", "count")) == bag([("pad", number // 2 + 1)])
+    finally:
+        query.stop()
+
+
 def test_a_table_that_is_ahead_of_its_stream_is_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(1), marks={BATCH_MARK: 7})
