@@ -4,9 +4,10 @@ Distinct counts use theta sketches, which keep the smallest hashes of a set. The
 merged, and depend on nothing but the set, so neither repeats nor the order of rows change an estimate.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import LONGEST_PERIOD, PERIOD_DAYS, seen_within
@@ -21,12 +22,11 @@ SKETCH_BITS = 13
 
 def approx_users_by_module(known_modules: DataFrame, module_usage: DataFrame, policy: UsagePolicy) -> DataFrame:
     """An estimate of each catalogued module's distinct users per period, 0 exactly when it has none."""
-    estimates = [
-        F.theta_sketch_estimate(
-            F.theta_sketch_agg(F.when(seen_within("last_seen", policy.as_of, days), F.col("user_id")), SKETCH_BITS)
-        ).alias(label)
-        for label, days in PERIOD_DAYS.items()
-    ]
+
+    def users_within(days: int) -> Column:
+        return F.theta_sketch_agg(F.when(seen_within("last_seen", policy.as_of, days), F.col("user_id")), SKETCH_BITS)
+
+    estimates = _estimate_per_period(users_within)
     counts = usage.recent_module_usage(known_modules, module_usage, policy).groupBy("module").agg(*estimates)
     return usage.catalog_zero_fill(usage.module_catalog_filter(known_modules, policy), counts, "user_estimate")
 
@@ -40,16 +40,14 @@ def daily_install_sketches(checkins: DataFrame, policy: UsagePolicy, first: date
 
 def rolling_install_estimates(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """Estimated distinct users per snapshot date, period and platform, from daily sketches alone."""
-    dated = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_PERIOD))))
-    wanted = dated.withColumn("snapshot_date", F.date_add("day", "age"))
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(F.when(F.col("age") <= days, F.col("sketch")), SKETCH_BITS)).alias(
-            label
-        )
-        for label, days in PERIOD_DAYS.items()
-    ]
-    groups = wanted.where(F.col("snapshot_date").between(first, last)).groupBy("snapshot_date", "platform")
-    stacked = stack_periods(groups.agg(*estimates), "user_estimate")
+
+    def users_within(days: int) -> Column:
+        return F.theta_union_agg(F.when(F.col("age") <= days, F.col("sketch")), SKETCH_BITS)
+
+    aged = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_PERIOD))))
+    dated = aged.withColumn("snapshot_date", F.date_add("day", "age"))
+    groups = dated.where(F.col("snapshot_date").between(first, last)).groupBy("snapshot_date", "platform")
+    stacked = stack_periods(groups.agg(*_estimate_per_period(users_within)), "user_estimate")
     return stacked.select("snapshot_date", "type", "platform", "user_estimate")
 
 
@@ -66,3 +64,7 @@ def heavy_hitters(checkins: DataFrame, min_percent: float) -> DataFrame:
     totals = counts.agg(F.collect_list(F.struct("user_id", "count")).alias("counts"), F.sum("count").alias("total"))
     listed = totals.selectExpr("inline(counts) AS (user_id, row_estimate)", "total AS total_rows").dropna()
     return listed.where(F.col("row_estimate") * 100 >= F.col("total_rows") * min_percent)
+
+
+def _estimate_per_period(sketch_within: Callable[[int], Column]) -> list[Column]:
+    return [F.theta_sketch_estimate(sketch_within(days)).alias(label) for label, days in PERIOD_DAYS.items()]

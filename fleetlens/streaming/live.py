@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.sources.tables import Table
+from fleetlens.sources.commits import CommittedFolder
+from fleetlens.sources.files import Folder
 
 BATCH_MARK = "batch"
 
@@ -29,6 +30,7 @@ class LiveTable:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Run in the background, say with ``processingTime="5 minutes"``. The first batch creates the tables."""
+        self._claim_folder()
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._handle).start()
 
@@ -40,6 +42,14 @@ class LiveTable:
             self.when_idle()
         return self.read()
 
+    def _claim_folder(self) -> None:
+        """Refuse another job's folder, whose checkpoint would make this one skip all that the other has read."""
+        folder, columns = Folder(self.stream.sparkSession, self.folder), ", ".join(self.stream.columns)
+        if not folder.has("_stream"):
+            folder.publish("_stream", columns)
+        elif folder.read("_stream") != columns:
+            raise ValueError(f"{self.folder} belongs to another streaming job")
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self.stateful:
             self.absorb(batch, batch_id)
@@ -61,7 +71,7 @@ def computed(rows: DataFrame) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
-def lacks_batch(table: Table, batch_id: int) -> bool:
+def lacks_batch(table: CommittedFolder, batch_id: int) -> bool:
     """Whether the table has yet to absorb this batch. After a stop, Spark presents the last batch again."""
     absorbed = table.mark(BATCH_MARK)
     if absorbed is not None and absorbed > batch_id:

@@ -107,6 +107,12 @@ def test_a_running_stream_can_be_read_between_batches_and_across_a_compaction(sp
         query.stop()
 
 
+def test_two_jobs_cannot_share_a_folder(spark, tiny_dir, tmp_path):
+    activity.stream_surface_totals(spark, tiny_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another streaming job"):
+        activity.stream_daily_active_installs(spark, tiny_dir, str(tmp_path))
+
+
 def test_a_table_that_is_ahead_of_its_stream_is_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(1), marks={BATCH_MARK: 7})
