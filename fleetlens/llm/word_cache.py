@@ -1,0 +1,59 @@
+"""Tokenizing texts word by word, each distinct word once."""
+
+import os
+from collections.abc import Callable, Sequence
+from itertools import islice
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+
+from fleetlens.llm.batches import binaries, flat_bytes
+
+ID_TYPE = np.dtype("<i4")
+
+
+def vocabulary_file(name: str, folder: str | None = None) -> Path:
+    """The file of that name in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("name the folder of the tokenizer files, or set TOKENIZER_DIR")
+    return Path(folder, name)
+
+
+class WordCache:
+    """Wraps a tokenizer under which no token runs from a visible character into a following space or line feed.
+
+    Texts are cut at such places. ``encode_words`` takes a list of words, each with its leading white space, and gives
+    the ids of each as bytes of ``ID_TYPE``. The first ``capacity`` words are remembered, and the frequent ones are
+    sure to be among them.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], Sequence[bytes]], capacity: int = 500_000) -> None:
+        self._encode_words = encode_words
+        self._capacity = capacity
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the bounds of each text in them."""
+        data, text_bounds = flat_bytes(texts)
+        word_bounds = _word_bounds(data, text_bounds)
+        words = binaries(data, word_bounds).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        unknown = np.flatnonzero(~encoded.astype(bool))
+        fresh = self._encode_words([word.decode() for word in distinct[unknown]])
+        encoded[unknown] = np.fromiter(fresh, object, len(fresh))
+        self._known.update(islice(zip(distinct[unknown], fresh, strict=True), self._capacity - len(self._known)))
+        id_bytes, bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        return id_bytes.view(ID_TYPE), bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    # Printable ASCII and the two-byte characters from U+00C0 on are visible. After others there is simply no cut.
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = ends_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
