@@ -14,17 +14,41 @@ from fleetlens.functions.batches import per_distinct_value
 SECTIONS = ("dependencies", "devDependencies")
 
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[][{}])', re.DOTALL)
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _load(text: str) -> object:
+    try:
+        return json.loads(text, parse_constant=_refuse, parse_int=float)
+    except RecursionError:
+        return _load(_outer_levels(text))
+
+
+def _outer_levels(text: str) -> str:
+    """The text with each list or object below the sections emptied, once it has been checked from the inside out."""
+    levels = [[]]
+    for token in _STRING_OR_BRACKET.split(text):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 1:
+            value = "".join(levels.pop())
+            _load(value)
+            levels[-1].append("[]" if len(levels) > 2 else value)
+    if len(levels) > 1:
+        raise ValueError("a list or object is not closed")
+    return "".join(levels[0])
+
+
 def read_dependencies(text: str) -> list[tuple[str, str, str | None]]:
     """``(section, package, spec)`` for every entry; none if the text is not one JSON object."""
     try:
-        document = json.loads(text, parse_constant=_refuse, parse_int=float)
-    except (ValueError, RecursionError):
+        document = _load(text)
+    except ValueError:
         return []
     if not isinstance(document, dict):
         return []

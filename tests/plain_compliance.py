@@ -45,12 +45,12 @@ def raised_pin(file: dict) -> tuple[str, str] | None:
 def config_patch(file: dict) -> dict:
     text = text_of(file, "undecodable_config")
     try:
-        settings = yaml.safe_load(text)
+        settings = yaml.load(text, yaml.CSafeLoader)
     except yaml.YAMLError:
         raise Failure(4, "unparsable_yaml") from None
     if settings is None:
         settings = {}
-    elif not isinstance(settings, dict) or len(settings) != len(yaml.compose(text).value):
+    elif not isinstance(settings, dict) or len(settings) != len(yaml.compose(text, yaml.CSafeLoader).value):
         raise Failure(4, "unparsable_yaml")
     defaults = {"enableScripts": False, "npmMinimalAgeGate": "3d"}
     patch = {key: value for key, value in defaults.items() if settings.get(key) is None}

@@ -106,3 +106,10 @@ def test_the_last_of_repeated_json_keys_counts():
     }"""
     expected = [("dependencies", "a", "2"), ("dependencies", "b", None), ("devDependencies", "\ufffd", "")]
     assert read_dependencies(text) == expected
+
+
+@pytest.mark.parametrize(("core", "tail", "found"), [('"]"', "}", True), ("1,", "}", False), ("1", "", False)])
+def test_deeply_nested_json_is_judged_like_any_other(core, tail, found):
+    deep = '[{"k": ' * 20_000 + core + "}]" * 20_000
+    text = '{"dependencies": {"a": "1", "b": ' + deep + '}, "other": ' + deep + tail
+    assert read_dependencies(text) == [("dependencies", "a", "1"), ("dependencies", "b", None)] * found
