@@ -7,7 +7,7 @@ from fleetlens.functions.blobs import decoded_text
 from fleetlens.functions.package_json import declared_dependencies
 from fleetlens.operators.graphs import longest_chains, page_rank, shortest_distances
 from fleetlens.operators.modules import with_module_repo
-from fleetlens.operators.rows import skew_join
+from fleetlens.operators.rows import block_join, skew_join
 from fleetlens.policy import EcosystemNames
 from fleetlens.sources.scratch import materialize
 
@@ -42,8 +42,8 @@ def blast_radius(needs: DataFrame, module_users: DataFrame, names: EcosystemName
         F.count("*").alias("reached_repos"),
         F.max("distance").alias("max_distance"),
     )
-    users = _as_package(with_module_repo(module_users, names), names, "source").join(reach, "source")
-    counts = users.groupBy("package").agg(F.count_distinct("user_id").alias("user_count"))
+    uses = _as_package(with_module_repo(module_users, names), names, "source").select("user_id", "source")
+    counts = _users_reached(reach.select("package", "source"), uses)
     return repos.join(counts, "package", "left").fillna(0, ["user_count"])
 
 
@@ -64,5 +64,27 @@ def package_rank(needs: DataFrame) -> DataFrame:
     return page_rank(needs).toDF("package", "dependents", "score")
 
 
+def _users_reached(reach: DataFrame, uses: DataFrame) -> DataFrame:
+    """The ``user_count`` of each package: the distinct users of any ``source`` that it reaches.
+
+    Users of the same sources count as one weighted user, and packages that reach the same sources in use as one
+    package, before the two are multiplied out.
+    """
+    exposed = materialize(skew_join(uses, reach.select("source").distinct(), ["source"], "left_semi"))
+    in_use = materialize(skew_join(reach, exposed.select("source").distinct(), ["source"], "left_semi"))
+    # A 128-bit digest of a set, which unlike a list of its members can be added up from parts.
+    sources = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "source")) for seed in (1, 2))).alias("sources")
+    packages, users = in_use.groupBy("package").agg(sources), exposed.groupBy("user_id").agg(sources)
+    first_packages = packages.groupBy("sources").agg(F.min("package").alias("package"))
+    first_users = users.groupBy("sources").agg(F.min("user_id").alias("user_id"), F.count("*").alias("weight"))
+    pairs = block_join(
+        materialize(skew_join(exposed, first_users.drop("sources"), ["user_id"])),
+        materialize(skew_join(in_use, first_packages, ["package"]).drop("package")),
+        ["source"],
+    )
+    counts = pairs.drop("source").distinct().groupBy("sources").agg(F.sum("weight").alias("user_count"))
+    return skew_join(packages, counts, ["sources"]).drop("sources")
+
+
 def _as_package(rows: DataFrame, names: EcosystemNames, column: str) -> DataFrame:
     return rows.withColumn(column, F.concat(F.lit(names.package_scope), "repo"))

@@ -1,21 +1,19 @@
 """Graph computations over a frame of ``source`` and ``target``.
 
-Each pass shortens chains by a constant factor instead of walking one edge along them, so long chains take a
-logarithmic number of passes. Every pass ends in a stored table, and none has a cap on its number of passes.
+Components and chains are shortened by a constant factor in each pass instead of being walked edge by edge, so long
+ones take a logarithmic number of passes. Loops store their tables as they go, and none has a cap on its passes.
 """
 
-import math
-from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.rows import skew_join
 from fleetlens.sources.scratch import materialize
 
-# PageRank stops doubling its reach when that would take more than this many terms per edge of the graph.
-MAX_TERMS_PER_EDGE = 8
+# PageRank stores its values and measures their change after every so many passes.
+PASSES_PER_CHECK = 5
 _LONGEST_CHAIN = 2**31 - 1
 
 
@@ -73,8 +71,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
             break
         unsettled_before = unsettled_now
         simple = skew_join(terms, unsettled.where("count > 1"), ["node"], "left_anti")
-        # Weights on a cycle double in every pass, and must not overflow while other chains are still being settled.
-        terms = materialize(_substituted(terms, simple, lambda a, b: F.least(a + b, F.lit(_LONGEST_CHAIN)), F.max))
+        terms = materialize(_substituted(terms, simple))
     return terms.groupBy("node").agg(F.when(F.count("via") == 0, F.max("weight")).cast("int").alias("length"))
 
 
@@ -82,60 +79,40 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """PageRank ``score`` and ``in_degree`` of each ``node``; a node without edges shares its score among all.
 
     The scores are proportional to the solution of ``x(target) = 1 + sum(damping * x(source) / out_degree(source))``,
-    which needs neither a global sum per pass nor the nodes without edges until the end.
+    which needs neither a global sum per pass nor the nodes without edges until the end. A pass joins the edges to one
+    value per node, and each task sums up what it sends to a hub. The passes end once no value has changed by more than
+    the ``tolerance``, relative to its size, since the last check.
     """
     degrees = edges.groupBy("source").count()
-    shares = skew_join(edges, degrees, ["source"]).withColumn("weight", damping / F.col("count"))
-    ones = edges.selectExpr("explode(array(source, target)) AS node", "NULL AS via", "1D AS weight").distinct()
-    equations = materialize(shares.selectExpr("target AS node", "source AS via", "weight").unionByName(ones))
-    inner = skew_join(equations, degrees.selectExpr("source AS node"), ["node"], "left_semi")
-    values = _solve_linear(materialize(inner), tolerance, MAX_TERMS_PER_EDGE * equations.count())
-    solved = materialize(
-        skew_join(equations, values.selectExpr("node AS via", "weight AS value"), ["via"], "left")
-        .groupBy("node")
-        .agg(F.count("via").alias("in_degree"), F.expr("sum(weight * coalesce(value, 1)) AS value"))
-    )
+    ones = materialize(degrees.selectExpr("source", "1D AS value"))
+    shares = materialize(skew_join(edges, degrees, ["source"]).withColumn("share", damping / F.col("count")))
+    inner = materialize(skew_join(shares, ones.selectExpr("source AS target"), ["target"], "left_semi"))
+
+    def passed_on(values: DataFrame, along: DataFrame) -> DataFrame:
+        return skew_join(along, values, ["source"]).selectExpr("target AS source", "share * value AS value")
+
+    values, change = ones, 1.0
+    while change > tolerance:
+        before = values.withColumnRenamed("value", "before")
+        for _ in range(PASSES_PER_CHECK):
+            values = passed_on(values, inner).unionByName(ones).groupBy("source").agg(F.sum("value").alias("value"))
+        values = materialize(values)
+        change = values.join(before, "source").selectExpr("zeroifnull(max(1 - before / value))").first()[0]
+    inflows = passed_on(values, shares).unionByName(ones.select("source"), allowMissingColumns=True)
+    by_node = inflows.groupBy(F.col("source").alias("node"))
+    solved = materialize(by_node.agg(F.count("value").alias("in_degree"), F.expr("1 + zeroifnull(sum(value)) AS value")))
     return solved.select("node", "in_degree", (F.col("value") / solved.agg(F.sum("value")).scalar()).alias("score"))
 
 
-def _solve_linear(terms: DataFrame, tolerance: float, max_terms: int) -> DataFrame:
-    """Solve ``x(node) = sum(weight * x(via))``, a null ``via`` being 1, into one constant term per node.
-
-    Substituting the equations into themselves squares the share that is still open. Where a dense graph would make
-    too many terms of that, the rest is closed by plain iteration, whose cost per pass does not grow.
-    """
-    while True:
-        as_via = terms.where("via IS NOT NULL").selectExpr("via AS node", "weight", "1 AS uses", "0 AS size")
-        per_node = (
-            as_via.unionByName(terms.selectExpr("node", "0D AS weight", "0 AS uses", "1 AS size"))
-            .groupBy("node")
-            .agg(F.sum("weight").alias("share"), (F.sum("uses").cast("double") * F.sum("size")).alias("products"))
-        )
-        open_share, products = per_node.agg(F.max("share"), F.sum("products")).first()
-        constants = terms.where("via IS NULL")
-        if not open_share or open_share <= tolerance:
-            return constants
-        if products > max_terms:
-            break
-        terms = materialize(_substituted(terms, terms, Column.__mul__, F.sum))
-    for _ in range(math.ceil(math.log(tolerance, open_share)) - 1):
-        constants = materialize(_substituted(terms, constants, Column.__mul__, F.sum))
-    return constants
-
-
-def _substituted(
-    terms: DataFrame,
-    definitions: DataFrame,
-    along: Callable[[Column, Column], Column],
-    across: Callable[[Column], Column],
-) -> DataFrame:
-    """Replace each ``via`` that has definitions by them, joining weights ``along`` a chain and ``across`` chains."""
+def _substituted(terms: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Replace each ``via`` that has definitions by them, adding weights along a chain and keeping the greatest."""
     onward = definitions.selectExpr("node AS via", "via AS next_via", "weight AS next_weight")
     joined = skew_join(terms.where("via IS NOT NULL"), onward, ["via"], "left")
-    weight = F.when(F.isnull("next_weight"), F.col("weight")).otherwise(along(F.col("weight"), F.col("next_weight")))
+    # Weights on a cycle double in every pass, and must not overflow while other chains are still being settled.
+    weight = F.least(F.col("weight") + F.zeroifnull("next_weight"), F.lit(_LONGEST_CHAIN))
     expanded = joined.select("node", F.expr("IF(next_weight IS NULL, via, next_via) AS via"), weight.alias("weight"))
     merged = expanded.unionByName(terms.where("via IS NULL")).groupBy("node", "via")
-    return merged.agg(across(F.col("weight")).alias("weight"))
+    return merged.agg(F.max("weight").alias("weight"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

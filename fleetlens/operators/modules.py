@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.versions import plain_version_numbers
 from fleetlens.operators.baskets import frequent_sets, shared_user_counts
 from fleetlens.operators.periods import activity_window_filter
-from fleetlens.operators.rows import latest, skew_join, top_per_group
+from fleetlens.operators.rows import block_join, latest, skew_join, top_per_group
 from fleetlens.operators.usage import active_installs, module_usage_join
 from fleetlens.policy import EcosystemNames, UsagePolicy
 from fleetlens.sources.scratch import materialize
@@ -59,9 +59,10 @@ def top_by_platform(module_users: DataFrame, installs: DataFrame, policy: UsageP
 def surface_matrix(module_users: DataFrame, surface_usage: DataFrame, policy: UsagePolicy) -> DataFrame:
     """Users per module and device description, and their share of the module's users."""
     recent = activity_window_filter(surface_usage, "last_seen", policy.as_of)
-    devices = recent.selectExpr("user_id", "surface_description AS description").dropna().distinct()
-    counts = module_users.join(devices, "user_id").groupBy("module", "description").count()
-    return skew_join(counts, count_users(module_users, "users"), ["module"]).selectExpr(
+    devices = materialize(recent.selectExpr("user_id", "surface_description AS description").dropna().distinct())
+    uses = materialize(module_users)
+    counts = block_join(uses, devices, ["user_id"]).groupBy("module", "description").count()
+    return skew_join(counts, count_users(uses, "users"), ["module"]).selectExpr(
         "module", "description", "count AS user_count", "count / users AS share"
     )
 

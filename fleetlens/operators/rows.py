@@ -3,12 +3,17 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.sources.scratch import materialize
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed once per row, whatever follows.
 
@@ -42,6 +47,30 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return facts.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def block_join(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int = 128) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice.
+
+    Adaptive execution judges a task by what it reads, and so misses one that multiplies a few rows into millions. Here
+    both sides of a large key are cut into blocks, and each two blocks meet in a task of their own.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+
+    def block_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.least(F.ceil(F.count("*") / block_rows), F.lit(tasks)).alias(name))
+
+    grids = block_counts(left, "_row").join(block_counts(right, "_column"), keys)
+    large = materialize(grids.where("_row * _column > 1"))
+    cell = [*keys, "_row", "_column"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = skew_join(rows, large, keys, "left").fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(tasks, *cell)
+
+    pairs = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), cell)
+    return pairs.drop("_row", "_column")
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3 in ``order`` without bringing them into one task.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.baskets import frequent_sets, shared_user_counts
-from fleetlens.operators.rows import latest, numbered, skew_join
+from fleetlens.operators.rows import block_join, latest, numbered, skew_join
 from fleetlens.operators.sequences import runs
 from fleetlens.sources.scratch import materialize
 from tests.support import bag
@@ -46,6 +46,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(uncoalesced)
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_key_with_many_rows_on_both_sides_is_multiplied_out_in_all_tasks(uncoalesced):
+    left = uncoalesced.range(900).selectExpr("IF(id < 300, 0, id) AS key", "id AS a")
+    right = uncoalesced.range(600).selectExpr("IF(id < 200, 0, id) AS key", "id AS b")
+    joined = block_join(left, right, ["key"], block_rows=16).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:3] for row in joined) == bag(left.join(right, "key"))
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 4
+
+
 @pytest.mark.parametrize("max_unsliced", [0, 30, 10_000])
 def test_runs_are_the_same_however_keys_are_sliced(uncoalesced, max_unsliced):
     chance = random.Random(1)

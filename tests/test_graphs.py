@@ -44,7 +44,7 @@ def test_page_rank(edges):
     assert scores == pytest.approx(plain_graphs.page_rank(mixed_graph()), rel=1e-8)
 
 
-def test_page_rank_of_a_dense_graph_falls_back_on_plain_iteration(spark):
+def test_page_rank_of_a_dense_graph(spark):
     chance = random.Random(4)
     dense = {(chance.randrange(40), chance.randrange(40)) for _ in range(800)}
     edges = spark.createDataFrame(sorted(dense), "source long, target long")
