@@ -7,6 +7,7 @@ fortnight from that day. The model learns from the same question asked one fortn
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +49,9 @@ def activity(checkins: DataFrame, day: date) -> DataFrame:
 
 def train(checkins: DataFrame, day: date) -> PipelineModel:
     """A model from just the check-ins seen before ``day``."""
-    examples = activity(checkins, day - timedelta(HORIZON_DAYS))
-    return classifier.train(examples.drop("user_id").withColumnRenamed("churned", "label"), feature_slots=128)
+    examples = activity(checkins, day - timedelta(HORIZON_DAYS)).drop("user_id").withColumnRenamed("churned", "label")
+    vectorizer = VectorAssembler(inputCols=examples.drop("label").columns, outputCol="features")
+    return classifier.train(examples, vectorizer, blank=F.lit(0.0))
 
 
 def score(model: PipelineModel, checkins: DataFrame, day: date) -> DataFrame:

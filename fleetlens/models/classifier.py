@@ -1,10 +1,9 @@
-"""Logistic regression on hashed features, shared by the models that estimate a probability."""
+"""Logistic regression, shared by the models that estimate a probability."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.sources.scratch import materialize
@@ -15,23 +14,23 @@ PRIOR_STRENGTH = 4.0
 DECIMALS = 6
 
 
-def train(examples: DataFrame, feature_slots: int) -> PipelineModel:
-    """Learn the boolean ``label`` from all other columns: numbers as they are, and text as categories.
+def train(examples: DataFrame, vectorizer: Estimator | Transformer, blank: Column) -> PipelineModel:
+    """Learn the boolean ``label`` from all other columns, which ``vectorizer`` turns into ``features``.
 
-    Hashing keeps the model's size fixed and gives unseen categories a slot too. Equal examples are merged into one
-    weighted row before the optimiser makes its passes.
+    ``blank`` is the value of such a column that says nothing. Equal examples are merged into one weighted row before
+    the optimiser makes its passes.
     """
     features = [name for name in examples.columns if name != "label"]
     # One featureless example of each outcome keeps the estimate finite when the history shows one outcome or none.
-    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS label")
-    grouped = examples.unionByName(neutral, allowMissingColumns=True).groupBy(examples.columns).count()
+    outcomes = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS label")
+    neutral = outcomes.withColumns(dict.fromkeys(features, blank))
+    grouped = examples.unionByName(neutral).groupBy(examples.columns).count()
     weighted = materialize(grouped.withColumn("label", F.col("label").cast("double")))
     total = weighted.agg(F.sum("count")).first()[0]
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=feature_slots)
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_STRENGTH / total, standardization=False, maxIter=40, tol=1e-5
     )
-    return Pipeline(stages=[hasher, regression]).fit(weighted)
+    return Pipeline(stages=[vectorizer, regression]).fit(weighted)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +17,29 @@ from fleetlens.policy import TRIAGE, TriagePolicy
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.sources.scratch import scratch_path
 
-FEATURES = ["repository_url", "package", "leap", "decision"]
 SCORING_DAY = date(2023, 12, 1)
 
 
 def with_features(bumps: DataFrame) -> DataFrame:
-    """Add what a bump's title tells: its package, how far the version leaps and what the triage would decide."""
+    """Add a bump's ``traits``: its repository, its package, how far the version leaps and what the triage decides."""
     old, new = F.col("from_numbers"), F.col("to_numbers")
     leaps = {"down": new < old, "major": new[0] > old[0], "minor": new[1] > old[1], "patch": new >= old}
-    return decide(bumps).withColumns({"package": bumped_package("title"), "leap": first_label(leaps, "unknown")})
+    traits = {
+        "repository": F.col("repository_url"),
+        "package": bumped_package("title"),
+        "leap": first_label(leaps, "unknown"),
+        "decision": F.col("decision"),
+    }
+    named = [F.concat(F.lit(f"{name}="), value) for name, value in traits.items()]
+    return decide(bumps).withColumn("traits", F.array_compact(F.array(named)))
 
 
 def train(bumps: DataFrame, day: date) -> PipelineModel:
-    """A model from just the bumps that were closed before ``day``."""
+    """A model from just the bumps that were closed before ``day``. Each trait among them gets a weight of its own."""
     closed = with_features(bumps.where(F.col("closed_at") < zoneless(day)))
-    return classifier.train(closed.select(*FEATURES, F.isnotnull("merged_at").alias("label")), feature_slots=2**15)
+    examples = closed.select("traits", F.isnotnull("merged_at").alias("label"))
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1)
+    return classifier.train(examples, vectorizer, blank=F.array(F.lit("")))
 
 
 def score(model: PipelineModel, bumps: DataFrame) -> DataFrame:

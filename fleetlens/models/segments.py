@@ -4,24 +4,25 @@
 """
 
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetlens.operators.rows import skew_join
+from fleetlens.operators.rows import numbered, skew_join
 from fleetlens.plans.insights.modules import module_users
 from fleetlens.policy import USAGE, UsagePolicy
 from fleetlens.sources.scratch import materialize
 
-VECTOR_SIZE = 2**14
 PASSES = 8
 
 
 def user_vectors(uses: DataFrame) -> DataFrame:
-    """Each user's modules as sparse 0/1 ``features``. Hashing bounds a vector and a centre, whatever the catalogue."""
-    slots = uses.groupBy("user_id").agg(F.collect_set(F.pmod(F.xxhash64("module"), 4 * VECTOR_SIZE)).alias("slots"))
-    hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=VECTOR_SIZE, binary=True)
-    return hashing.transform(slots).drop("slots")
+    """Each user's modules as sparse 0/1 ``features``, with a dimension for every module in use."""
+    catalog = numbered(uses.select("module").distinct(), ["module"], "number")
+    indices = F.sort_array(F.collect_list(F.col("number") - 1)).alias("indices")
+    owned = skew_join(uses, catalog, ["module"]).groupBy("user_id").agg(indices)
+    return materialize(owned.select("user_id", _ones_at(F.col("indices"), catalog.count()).alias("features")))
 
 
 def cluster(vectors: DataFrame, count: int, measure: str = "euclidean") -> DataFrame:
@@ -58,3 +59,10 @@ def install_segments(spark: SparkSession, data_dir: str, policy: UsagePolicy = U
     """Cluster the active users by the modules they run, and tell how typical each is of its segment."""
     uses = materialize(module_users(spark, data_dir, policy))
     return with_distances(uses, cluster(user_vectors(uses), count))
+
+
+def _ones_at(indices: Column, size: int) -> Column:
+    """A sparse vector. No built-in function makes one, but the JSON reader does, from the fields it is stored as."""
+    values = F.array_repeat(F.lit(1.0), F.size(indices)).alias("values")
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values)
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from fleetlens.models import churn, forecast, merges, recommendations, segments
+from fleetlens.plans.insights.modules import module_users
 from fleetlens.sources.parquet import ParquetSource
 from tests.support import at, bag, checkin, frame, pull_request, records, sql_rows, write_tables
 
@@ -73,6 +74,25 @@ def test_segments_explain_part_of_the_variety(spark, request, tables):
     assert distances.sum() <= 0.92 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
+def test_every_module_of_a_large_catalogue_has_its_own_dimension(spark, tmp_path):
+    owned = {user: [9 * kind + step for kind in (user % 6, user + 6) for step in range(9)] for user in range(2000)}
+    catalog = [(number, "CONNECTION", f"module-{number}", "") for number in range(18_054)]
+    uses = [(user, number, at("2024-01-30")) for user, numbers in owned.items() for number in numbers]
+    data_dir = write_tables(tmp_path, known_modules=catalog, module_usage=uses)
+    vectors = [row.features for row in segments.user_vectors(module_users(spark, data_dir)).collect()]
+    assert len({index for vector in vectors for index in vector.indices}) == vectors[0].size == len(catalog)
+
+    in_one_segment = sum(count * (1 - count / len(owned)) for count in Counter(use[1] for use in uses).values())
+    assert sum(row.distance for row in segments.install_segments(spark, data_dir).collect()) <= 0.92 * in_one_segment
+
+
+def test_every_repository_has_its_own_weight_in_the_merge_model(spark):
+    one = frame(spark, "pull_requests", [pull_request(1, closed_at=at("2023-01-01"))]).drop("repository_url")
+    bumps = one.selectExpr("*", "explode(CAST(sequence(1, 40000) AS ARRAY<STRING>)) AS repository_url")
+    vectorizer, regression = merges.train(bumps, merges.SCORING_DAY).stages
+    assert sum(trait.startswith("repository=") for trait in vectorizer.vocabulary) == 40_000 < regression.numFeatures
+
+
 def test_equal_users_share_a_segment_even_when_there_are_few(spark, tmp_path):
     uses = [(user, 1, at("2024-01-30")) for user in range(3)]
     data_dir = write_tables(tmp_path, known_modules=[(1, "CONNECTION", "lamp", "")], module_usage=uses)
