@@ -1,10 +1,10 @@
-"""The whole configuration sync: one scan of the files gives an audit, and everything else follows from that."""
+"""The whole configuration sync: the files are judged into an audit, and everything else follows from that."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.blobs import blob_sha, decoded_text, encoded
-from fleetlens.functions.text import first_label
+from fleetlens.functions.text import all_labels, first_label
 from fleetlens.functions.yaml_keys import with_keys
 from fleetlens.operators import repo_files
 from fleetlens.operators.modules import count_users, with_module_repo
@@ -14,6 +14,7 @@ from fleetlens.policy import CompliancePolicy, EcosystemNames
 from fleetlens.sources.scratch import materialize
 
 WORKFLOW_STEP, TEMPLATE_STEP, LOCKFILE_STEP, TOOLING_STEP = 1, 2, 3, 4
+CREATION_STEPS = {"workflow": WORKFLOW_STEP, "issue": TEMPLATE_STEP}
 
 # The message of each step's commit.
 COMMIT_MESSAGES = {
@@ -25,8 +26,9 @@ COMMIT_MESSAGES = {
 
 
 def audit_repos(repos: DataFrame, files: DataFrame, templates: Templates, policy: CompliancePolicy) -> DataFrame:
-    """One row per listed repository with its ``status``, its first ``failure`` and the ``actions`` it needs.
+    """One row per listed repository with its ``status``, its first ``failure`` and its ``action_count``.
 
+    Those actions are its ``edits``, and the templates of its ``incomplete_kinds`` that are not among its ``paths``.
     Only findings cross the shuffle, not contents, and a repository has at most one per watched path. A failure
     cancels the actions of its step and all later ones, since those may rely on it.
     """
@@ -35,14 +37,11 @@ def audit_repos(repos: DataFrame, files: DataFrame, templates: Templates, policy
         return F.array_contains("paths", path)
 
     def absent(kind: str) -> Column:
-        return F.array_except(templates.path_array(kind), "paths")
+        return templates.counts[kind] - F.zeroifnull(f"{kind}_files")
 
-    def creations(kind: str, step: int) -> Column:
-        return F.transform(absent(kind), lambda path: _action(step, "create", path=path))
-
-    def stands(action: Column) -> Column:
-        opted_out = (action["step"] == TEMPLATE_STEP) & F.col("opted_out")
-        return F.isnull("skipped") & ~opted_out & (F.isnull("failure") | (action["step"] < F.col("failure.step")))
+    def stands(step: Column) -> Column:
+        opted_out = (step == TEMPLATE_STEP) & F.col("opted_out")
+        return F.isnull("skipped") & ~opted_out & (F.isnull("failure") | (step < F.col("failure.step")))
 
     skipped = first_label(
         {
@@ -52,34 +51,42 @@ def audit_repos(repos: DataFrame, files: DataFrame, templates: Templates, policy
         }
     )
     failure = F.coalesce(F.when(~F.col("opted_out"), F.col("template_failure")), "package_failure", "config_failure")
-    wanted = F.concat(creations("workflow", WORKFLOW_STEP), creations("issue", TEMPLATE_STEP), "edits")
-    status = first_label({"failed": F.isnotnull("failure"), "drifted": F.size("actions") > 0}, otherwise="compliant")
+    creations = {kind: F.when(stands(F.lit(step)), absent(kind)).otherwise(0) for kind, step in CREATION_STEPS.items()}
+    status = first_label({"failed": F.isnotnull("failure"), "drifted": F.col("action_count") > 0}, "compliant")
     return (
-        repos.select("repo", "archived", "default_branch")
-        .dropDuplicates(["repo"])
+        repos.select("repo", "archived")
+        .distinct()
         .join(_findings(files, templates, policy), "repo", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("paths", "edits")})
         .withColumns({"skipped": skipped, "opted_out": holds(policy.opt_out_path)})
         .withColumn("failure", F.when(F.isnull("skipped"), failure))
-        .withColumn("actions", F.filter(wanted, stands))
+        .withColumn("edits", F.filter("edits", lambda edit: stands(edit["step"])))
+        .withColumn("action_count", sum(creations.values(), F.size("edits")).cast("long"))
         .select(
             "repo",
-            "default_branch",
             F.coalesce("skipped", status).alias("status"),
             "failure",
-            "actions",
+            "action_count",
+            "edits",
+            all_labels({kind: count > 0 for kind, count in creations.items()}).alias("incomplete_kinds"),
+            "paths",
             "opted_out",
-            (F.size(absent("workflow")) > 0).alias("lacks_workflow"),
+            (absent("workflow") > 0).alias("lacks_workflow"),
             holds(policy.lockfile_path).alias("has_lockfile"),
         )
     )
 
 
 def planned_actions(audit: DataFrame, templates: Templates) -> DataFrame:
-    """One row per action. Template texts are attached last, so that they are never shuffled once per repository."""
-    actions = audit.select("repo", F.inline("actions"))
+    """One row per action of a stored audit. Template texts come last, so they are not shuffled once per repository."""
+    wanted = templates.expected(audit.select("repo", F.explode("incomplete_kinds").alias("kind")))
+    held = audit.where("size(incomplete_kinds) > 0").select("repo", F.explode("paths").alias("path"))
+    step = F.coalesce(*(F.when(F.col("kind") == kind, step) for kind, step in CREATION_STEPS.items()))
+    absent = wanted.join(held, ["repo", "path"], "left_anti")
+    creations = absent.select("repo", step.alias("step"), "path", F.lit("create").alias("action"))
+    actions = audit.select("repo", F.inline("edits")).unionByName(creations, allowMissingColumns=True)
     payload = F.when(F.col("step").isin(WORKFLOW_STEP, TEMPLATE_STEP), F.col("body")).otherwise(F.col("payload"))
-    return actions.join(templates.table, "path", "left").withColumn("payload", payload).select(actions.columns)
+    return skew_join(actions, templates.table, ["path"], "left").withColumn("payload", payload).select(actions.columns)
 
 
 def errors(audit: DataFrame) -> DataFrame:
@@ -89,8 +96,7 @@ def errors(audit: DataFrame) -> DataFrame:
 
 def scorecard(audit: DataFrame) -> DataFrame:
     """One status line per listed repository."""
-    flags = ["opted_out", "lacks_workflow", "has_lockfile"]
-    return audit.selectExpr("repo", "status", "bigint(size(actions)) AS action_count", *flags)
+    return audit.select("repo", "status", "action_count", "opted_out", "lacks_workflow", "has_lockfile")
 
 
 def change_sets(actions: DataFrame, repos: DataFrame) -> DataFrame:
@@ -121,10 +127,10 @@ def changed_files(files: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def drift_exposure(audit: DataFrame, module_users: DataFrame, names: EcosystemNames) -> DataFrame:
+def drift_exposure(actions: DataFrame, module_users: DataFrame, names: EcosystemNames) -> DataFrame:
     """For each kind of pending change: its repositories, those among them in use, and their distinct users."""
     change = ["step", "path", "action"]
-    pending = materialize(audit.select("repo", F.inline("actions")).select("repo", *change))
+    pending = materialize(actions.select("repo", *change))
     users = with_module_repo(module_users, names)
     repos = (
         pending.join(with_module_repo(count_users(module_users), names), "repo", "left")
@@ -136,40 +142,69 @@ def drift_exposure(audit: DataFrame, module_users: DataFrame, names: EcosystemNa
 
 
 def _findings(files: DataFrame, templates: Templates, policy: CompliancePolicy) -> DataFrame:
-    """Per repository: the watched ``paths`` it holds, the ``edits`` they need, and what is wrong with each kind."""
-    named = [policy.manifest_path, policy.opt_out_path, policy.lockfile_path, policy.package_path, policy.config_path]
+    """Per repository: the watched ``paths`` it holds, the ``edits`` they need, and what is wrong with each kind.
+
+    Contents are read only in repositories with a managed prefix, and only settings files are handed to Python.
+    """
+    managed = files.where(repo_files.has_managed_prefix(policy))
+    findings = (
+        _presence(files, templates, policy)
+        .unionByName(_text_findings(managed, templates, policy), allowMissingColumns=True)
+        .unionByName(_config_findings(managed, policy), allowMissingColumns=True)
+    )
+    held = {kind: F.collect_set(F.when(F.col("kind") == kind, F.col("path"))) for kind in CREATION_STEPS}
+    return findings.groupBy("repo").agg(
+        F.collect_set("path").alias("paths"),
+        *(F.size(paths).alias(f"{kind}_files") for kind, paths in held.items()),
+        F.flatten(F.collect_set(F.array_compact("edits"))).alias("edits"),
+        _failure(TEMPLATE_STEP, "template_fault").alias("template_failure"),
+        _failure(TOOLING_STEP, "package_fault").alias("package_failure"),
+        _failure(TOOLING_STEP, "config_fault").alias("config_failure"),
+    )
+
+
+def _presence(files: DataFrame, templates: Templates, policy: CompliancePolicy) -> DataFrame:
+    is_marker = F.col("path").isin(policy.manifest_path, policy.opt_out_path, policy.lockfile_path)
+    listed = files.where(is_marker | templates.may_have_path())
+    watched = skew_join(listed, templates.table, ["path"], "left").where(is_marker | F.isnotnull("kind"))
+    deletion = F.when(F.col("path") == policy.lockfile_path, _edit(LOCKFILE_STEP, "delete"))
+    return watched.select("repo", "path", "kind", F.array(deletion).alias("edits"))
+
+
+def _text_findings(files: DataFrame, templates: Templates, policy: CompliancePolicy) -> DataFrame:
+    is_package, is_synced = F.col("path") == policy.package_path, F.col("kind") == "issue"
     checked = (
-        repo_files.files_at(files, *named, *templates.kinds)
-        .transform(repo_files.with_config_check, policy)
-        .transform(repo_files.with_pin_check, policy)
+        files.where(is_package | templates.may_have_path())
         .transform(repo_files.with_template_check, templates)
+        .where(is_package | is_synced)
+        .transform(repo_files.with_pin_check, policy)
     )
-    path = F.col("path")
     edits = F.array(
-        F.when(F.expr("kind = 'issue' AND NOT is_accepted"), _action(TEMPLATE_STEP, "update")),
-        F.when(path == policy.lockfile_path, _action(LOCKFILE_STEP, "delete")),
-        F.when(F.isnotnull("raised_text"), _action(TOOLING_STEP, "update", payload=F.col("raised_text"))),
-        F.when(F.isnotnull("patch"), _action(TOOLING_STEP, "patch", payload=F.col("patch"))),
+        F.when(is_synced & ~F.col("is_accepted"), _edit(TEMPLATE_STEP, "update")),
+        F.when(F.isnotnull("raised_text"), _edit(TOOLING_STEP, "update", payload=F.col("raised_text"))),
     )
-    template_faults = {"undecodable_template": F.isnull("data")}
     package_faults = {"undecodable_package": F.isnull("package_text"), "invalid_pin": F.col("pin_is_invalid")}
-    config_faults = {"undecodable_config": F.isnull("config_text"), "unparsable_yaml": F.isnull("settings")}
-    return checked.groupBy("repo").agg(
-        F.collect_set("path").alias("paths"),
-        F.flatten(F.collect_set(F.array_compact(edits))).alias("edits"),
-        _failure(TEMPLATE_STEP, F.col("kind") == "issue", template_faults).alias("template_failure"),
-        _failure(TOOLING_STEP, path == policy.package_path, package_faults).alias("package_failure"),
-        _failure(TOOLING_STEP, path == policy.config_path, config_faults).alias("config_failure"),
+    return checked.select(
+        "repo",
+        edits.alias("edits"),
+        F.when(is_synced & F.isnull("data"), "undecodable_template").alias("template_fault"),
+        F.when(is_package, first_label(package_faults)).alias("package_fault"),
     )
 
 
-def _failure(step: int, applies: Column, faults: dict[str, Column]) -> Column:
-    reason = F.max(F.when(applies, first_label(faults)))
+def _config_findings(files: DataFrame, policy: CompliancePolicy) -> DataFrame:
+    checked = repo_files.with_config_check(repo_files.files_at(files, policy.config_path), policy)
+    patch = F.when(F.isnotnull("patch"), _edit(TOOLING_STEP, "patch", payload=F.col("patch")))
+    faults = {"undecodable_config": F.isnull("config_text"), "unparsable_yaml": F.isnull("settings")}
+    return checked.select("repo", F.array(patch).alias("edits"), first_label(faults).alias("config_fault"))
+
+
+def _failure(step: int, fault: str) -> Column:
+    reason = F.max(fault)
     return F.when(reason.isNotNull(), F.struct(F.lit(step).alias("step"), reason.alias("reason")))
 
 
-def _action(step: int, action: str, payload: Column | None = None, path: Column | None = None) -> Column:
-    """An action on the current file, or on the absent one at ``path``."""
-    target, base_sha = (F.col("path"), F.col("sha")) if path is None else (path, None)
-    fields = F.struct(F.lit(step), target, F.lit(action), F.lit(payload), F.lit(base_sha))
+def _edit(step: int, action: str, payload: Column | None = None) -> Column:
+    """An action on the current file."""
+    fields = F.struct(F.lit(step), "path", F.lit(action), F.lit(payload), "sha")
     return fields.cast("struct<step: int, path: string, action: string, payload: string, base_sha: string>")

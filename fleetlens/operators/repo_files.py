@@ -12,10 +12,9 @@ from fleetlens.functions.blobs import as_text, blob_sha, decoded_bytes, decoded_
 from fleetlens.functions.text import first_label, starts_with_any
 from fleetlens.functions.versions import pin_is_outdated, pinned_version, semver_numbers, with_pin
 from fleetlens.functions.yaml_keys import top_level_keys
-from fleetlens.operators.rows import with_costly_columns
+from fleetlens.operators.rows import skew_join, with_costly_columns
 from fleetlens.policy import CompliancePolicy
 
-MAX_TEMPLATES = 1000
 MAX_BROADCAST_BYTES = 10 * 2**20
 
 # The package manager settings that are enforced: no install scripts, a minimum age for new releases of
@@ -27,32 +26,41 @@ ALLOW_LIST_KEY = "npmPreapprovedPackages"
 
 @dataclass(frozen=True)
 class Templates:
-    """The files that repositories should share. Their paths become part of each plan; their texts stay in ``table``."""
+    """The files that repositories should share: ``workflow`` files are only created, ``issue`` files are kept in sync.
+
+    They stay in ``table``, however many they are. Plans know only their ``counts`` per kind and the ``path_range``.
+    """
 
     table: DataFrame
-    kinds: dict[str, str]
+    counts: dict[str, int]
+    path_range: tuple[str | None, str | None]
 
     @classmethod
     def of(cls, file_templates: DataFrame) -> "Templates":
-        """Read the list of paths, which is configuration and is refused if it is implausibly long.
-
-        Every repository's files join the table on the same few paths, so it is broadcast unless its texts are large.
+        """Measure the table. Every repository's files join it on the same paths, so a small one is broadcast."""
+        workflows, issues, size, *path_range = file_templates.selectExpr(
+            "count_if(kind = 'workflow')",
+            "count_if(kind = 'issue')",
+            "zeroifnull(sum(octet_length(concat_ws('', path, body, also_accepted))))",
+            "min(path)",
+            "max(path)",
+        ).first()
+        table = F.broadcast(file_templates) if size <= MAX_BROADCAST_BYTES else file_templates
+        return cls(table, {"workflow": workflows, "issue": issues}, tuple(path_range))
+
+    def may_have_path(self) -> Column:
+        """A test on ``path`` that all templates pass, and that a scan can use to skip other files before any join."""
+        return F.col("path").between(*self.path_range)
+
+    def expected(self, wanted: DataFrame) -> DataFrame:
+        """``repo``, ``kind`` and ``path`` of every template of the ``kind`` that a ``repo`` of ``wanted`` asks for.
+
+        A kind's templates are hashed to as many slots as they are, so that neither kind becomes one huge join key.
         """
-        size = F.octet_length(F.concat_ws("", "path", "body", "also_accepted")).alias("bytes")
-        listed = file_templates.select("path", "kind", size).take(MAX_TEMPLATES + 1)
-        if len(listed) > MAX_TEMPLATES:
-            raise ValueError(f"every repository would have to hold more than {MAX_TEMPLATES} template files")
-        is_small = sum(template.bytes for template in listed) <= MAX_BROADCAST_BYTES
-        kinds = {template.path: template.kind for template in sorted(listed)}
-        return cls(F.broadcast(file_templates) if is_small else file_templates, kinds)
-
-    def paths(self, *kinds: str) -> list[str]:
-        """The paths of the given kinds: ``workflow`` files are only created, ``issue`` files are kept in sync."""
-        return [path for path, kind in self.kinds.items() if kind in kinds]
-
-    def path_array(self, *kinds: str) -> Column:
-        """``paths`` as an array literal."""
-        return F.lit(self.paths(*kinds)).cast("array<string>")
+        slots = F.when(F.col("kind") == "workflow", self.counts["workflow"] or 1).otherwise(self.counts["issue"] or 1)
+        asked = wanted.select("repo", "kind", F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot"))
+        offered = self.table.select("kind", "path", F.pmod(F.hash("path"), slots).alias("slot"))
+        return skew_join(asked, offered, ["kind", "slot"]).drop("slot")
 
     def variants(self) -> DataFrame:
         """``path``, ``kind``, ``body`` and all texts that are ``accepted``, the body first."""
@@ -113,7 +121,7 @@ def decode_files(files: DataFrame) -> DataFrame:
 def with_template_check(files: DataFrame, templates: Templates) -> DataFrame:
     """Add the template's ``kind`` and ``body``, the file's bytes as ``data``, and whether that text ``is_accepted``."""
     data = decoded_bytes(F.when(F.isnotnull("kind"), F.col("content")))
-    joined = with_costly_columns(files.join(templates.variants(), "path", "left"), {"data": data})
+    joined = with_costly_columns(skew_join(files, templates.variants(), ["path"], "left"), {"data": data})
     is_accepted = F.array_contains(F.col("accepted").cast("array<binary>"), F.col("data"))
     return joined.withColumn("is_accepted", is_accepted).drop("accepted")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import compliance
-from fleetlens.operators.repo_files import Templates, is_in_scope
+from fleetlens.operators.repo_files import Templates, files_at, is_in_scope
 from fleetlens.plans.insights.modules import module_users
 from fleetlens.policy import COMPLIANCE, NAMES, USAGE, CompliancePolicy, EcosystemNames, UsagePolicy
 from fleetlens.sources.exports import repo_catalog_scan, repo_file_scan
@@ -23,11 +23,11 @@ def load_repo_listing(spark: SparkSession, export: str, policy: CompliancePolicy
 
 
 def load_repo_file_export(spark: SparkSession, export: str, output: str | None = None) -> DataFrame:
-    """Store a JSON export of repository files with each file once, setting damaged lines aside."""
+    """Store a JSON export of repository files with each file once and decoded, setting damaged lines aside."""
     output = output or scratch_path(spark, "repo-files")
     files, damaged = repo_file_scan(spark, export)
     Table(spark, f"{output}/damaged_lines").append_new(damaged)
-    return store(files.dropDuplicates(["repo", "path"]), f"{output}/files")
+    return store(files.drop("content").distinct(), f"{output}/files")
 
 
 def compliance_plan(
@@ -64,8 +64,7 @@ def compliance_change_sets(
     spark: SparkSession, data_dir: str, output: str | None = None, policy: CompliancePolicy = COMPLIANCE
 ) -> DataFrame:
     """Store the plan as one commit per repository and step, payloads included, and return an outline of each."""
-    audit, templates = _audit(spark, data_dir, policy)
-    sets = compliance.change_sets(compliance.planned_actions(audit, templates), ParquetSource(spark, data_dir)["repos"])
+    sets = compliance.change_sets(_actions(spark, data_dir, policy), ParquetSource(spark, data_dir)["repos"])
     files = F.col("files")
     outline = {"file_count": F.size(files).cast("long"), "paths": files["path"], "actions": files["action"]}
     return store(sets, output or scratch_path(spark, "change-sets")).withColumns(outline).drop("files")
@@ -79,8 +78,8 @@ def drift_exposure(
     names: EcosystemNames = NAMES,
 ) -> DataFrame:
     """How many repositories and distinct active users each kind of pending change touches."""
-    audit, _ = _audit(spark, data_dir, policy)
-    return compliance.drift_exposure(audit, module_users(spark, data_dir, usage_policy), names)
+    users = module_users(spark, data_dir, usage_policy)
+    return compliance.drift_exposure(_actions(spark, data_dir, policy), users, names)
 
 
 def apply_actions(files: KeyedTable, actions: DataFrame) -> None:
@@ -93,19 +92,16 @@ def bring_into_compliance(files: KeyedTable, repos: DataFrame, templates: Templa
 
     The plan always comes from what is stored, so a restart after a stop neither loses nor repeats a change.
     """
-    contested = {policy.lockfile_path, policy.package_path, policy.config_path} & set(templates.kinds)
+    contested = files_at(templates.table, policy.lockfile_path, policy.package_path, policy.config_path).first()
     if contested:
-        raise ValueError(f"both a template and another rule would write {', '.join(sorted(contested))}")
+        raise ValueError(f"both a template and another rule would write {contested.path}")
 
-    def plan() -> DataFrame:
-        return compliance.planned_actions(compliance.audit_repos(repos, files.read(), templates, policy), templates)
-
-    actions = materialize(plan())
-    planned = actions.count()
+    audit = materialize(compliance.audit_repos(repos, files.read(), templates, policy))
+    planned = _action_count(audit)
     log.info("applying %d actions to %s", planned, files.path)
     if planned:
-        apply_actions(files, actions)
-        if left := plan().count():
+        apply_actions(files, compliance.planned_actions(audit, templates))
+        if left := _action_count(compliance.audit_repos(repos, files.read(), templates, policy)):
             raise RuntimeError(f"{left} actions are left after applying {planned}")
 
 
@@ -126,3 +122,12 @@ def _audit(
     tables = ParquetSource(spark, data_dir)
     templates = Templates.of(ParquetSource(spark, templates_dir or data_dir)["file_templates"])
     return compliance.audit_repos(tables["repos"], tables["repo_files"], templates, policy), templates
+
+
+def _actions(spark: SparkSession, data_dir: str, policy: CompliancePolicy) -> DataFrame:
+    audit, templates = _audit(spark, data_dir, policy)
+    return compliance.planned_actions(materialize(audit), templates)
+
+
+def _action_count(audit: DataFrame) -> int:
+    return audit.agg(F.sum("action_count")).first()[0] or 0

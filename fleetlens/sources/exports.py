@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fleetlens.functions.blobs import as_text, decoded_bytes
 from fleetlens.sources.schemas import SCHEMAS
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']", "allowSingleQuotes": "false"}
@@ -19,8 +20,13 @@ def pull_request_scan(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
 
 def repo_file_scan(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """JSON Lines of fetched files as rows of ``repo_files``, and the raw text of the damaged lines."""
-    return _json_lines(spark, path, StructType.fromDDL(SCHEMAS["repo_files"]), required=["repo", "path", "sha"])
+    """JSON Lines of fetched files as rows of ``repo_files``, and the raw text of the damaged lines.
+
+    Each file also has its bytes as ``data`` and as ``text``, both null if its base64 is damaged.
+    """
+    schema = StructType.fromDDL(SCHEMAS["repo_files"])
+    files, damaged = _json_lines(spark, path, schema, required=["repo", "path", "sha"])
+    return files.withColumn("data", decoded_bytes("content")).withColumn("text", as_text(F.col("data"))), damaged
 
 
 def repo_catalog_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +35,8 @@ def repo_catalog_scan(spark: SparkSession, path: str) -> DataFrame:
     An unreadable page is an error: with a partial listing the sync would silently skip repositories.
     """
     files = spark.read.format("binaryFile").options(ignoreCorruptFiles=False, ignoreMissingFiles=False).load(path)
-    if files.select("length").where("length > 0").count() != len(files.inputFiles()):
+    # Spark lists empty files but gives no row for them. Only the length of its list is asked for, not the paths.
+    if files.select("length").where("length > 0").count() != len(files._jdf.inputFiles()):
         raise ValueError(f"the listing in {path} has an empty page")
     entries = F.from_json(F.col("content").cast("string"), LISTING_PAGE, {**JSON_OPTIONS, "mode": "FAILFAST"})
     is_whole = F.forall("entries", lambda entry: entry["name"].isNotNull())
@@ -47,7 +54,7 @@ def import_exports(spark: SparkSession, exports: str, data_dir: str) -> None:
     repo_catalog_scan(spark, f"{exports}/repos").write.parquet(f"{data_dir}/repos.parquet")
     for table, scan in {"pull_requests": pull_request_scan, "repo_files": repo_file_scan}.items():
         rows, damaged = scan(spark, f"{exports}/{table}")
-        rows.write.parquet(f"{data_dir}/{table}.parquet")
+        rows.select(StructType.fromDDL(SCHEMAS[table]).names).write.parquet(f"{data_dir}/{table}.parquet")
         damaged.write.text(f"{data_dir}/damaged/{table}")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.blobs import encoded, unwrapped
 from fleetlens.operators import triage
-from fleetlens.operators.repo_files import Templates, files_at, has_managed_prefix, repo_scope_filter
+from fleetlens.operators.repo_files import Templates, has_managed_prefix, repo_scope_filter
 from fleetlens.policy import COMPLIANCE, TRIAGE, CompliancePolicy, TriagePolicy
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.sources.scratch import scratch_path
@@ -37,22 +37,22 @@ def live_compliance_status(
 ) -> LiveTable:
     """Missing and drifted templates per managed repository, which appears once its manifest has arrived.
 
-    A repository's state is two sets of paths, bounded by the number of templates.
+    A repository's state is a few sets of paths, bounded by the number of templates.
     """
     status = KeyedTable(files.sparkSession, f"{folder}/status", ["repo"])
-    synced = templates.variants().where("kind = 'issue'")
-    variants = synced.select("path", F.transform("accepted", encoded).alias("texts"))
-    watched = files_at(files, policy.manifest_path, policy.opt_out_path, policy.lockfile_path, *templates.kinds)
-    has_drifted = F.isnotnull("texts") & ~F.array_contains("texts", unwrapped("content")).eqNullSafe(True)
-    held = (
-        watched.where(has_managed_prefix(policy))
-        .join(variants, "path", "left")
-        .groupBy("repo")
-        .agg(F.collect_set("path").alias("paths"), F.collect_set(F.when(has_drifted, F.col("path"))).alias("drifted"))
-    )
+    variants = templates.variants().select("path", "kind", F.transform("accepted", encoded).alias("texts"))
+    is_marker = F.col("path").isin(policy.manifest_path, policy.opt_out_path, policy.lockfile_path)
+    watched = files.where(has_managed_prefix(policy) & (is_marker | templates.may_have_path()))
+    members = {
+        "paths": is_marker,
+        **{kind: F.col("kind") == kind for kind in templates.counts},
+        "drifted": (F.col("kind") == "issue") & ~F.array_contains("texts", unwrapped("content")).eqNullSafe(True),
+    }
+    sets = [F.collect_set(F.when(belongs, F.col("path"))).alias(name) for name, belongs in members.items()]
+    held = watched.join(variants, "path", "left").groupBy("repo").agg(*sets)
 
     def absent(kind: str) -> Column:
-        return F.size(F.array_except(templates.path_array(kind), "paths"))
+        return templates.counts[kind] - F.size(kind)
 
     opted_out = F.array_contains("paths", policy.opt_out_path)
     columns = [

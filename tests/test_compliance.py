@@ -6,17 +6,24 @@ from itertools import groupby
 import pytest
 import yaml
 
-from fleetlens.operators.compliance import COMMIT_MESSAGES
-from fleetlens.operators.repo_files import ALLOW_LIST_KEY, GATE_KEY, MAX_TEMPLATES, SCRIPTS_KEY, Templates
+from fleetlens.operators import repo_files
+from fleetlens.operators.repo_files import ALLOW_LIST_KEY, GATE_KEY, SCRIPTS_KEY
 from fleetlens.plans.compliance import rules, sync
 from fleetlens.policy import CompliancePolicy
 from fleetlens.sources.tables import KeyedTable, Table
+from fleetlens.streaming.repositories import stream_compliance_status
 from tests import plain_compliance as plain
 from tests.support import Stop, bag, frame, git_sha, records, repo_file, sql_rows, stop_before_commit, write_tables
 
 LAMP = "plugin-module-lamp"
 TEMPLATES = [("checks.yaml", "workflow", "name: checks\n", None), ("bug.yml", "issue", "né\n", [None, "né"])]
 OLD_PIN = '{"packageManager": "yarn@4.9.1"}'
+COMMIT_MESSAGES = {
+    1: "chore: add checks workflow",
+    2: "chore: update issue templates",
+    3: "chore: remove package-lock.json",
+    4: "chore: update yarn config",
+}
 
 
 @pytest.fixture(scope="module")
@@ -175,6 +182,14 @@ def test_a_step_is_skipped_whole_if_one_of_its_files_changed_after_planning(spar
     assert dict(files.read().select("path", "last_action").collect()) == expected
 
 
-def test_an_implausible_template_list_is_refused(spark):
-    with pytest.raises(ValueError, match="template files"):
-        Templates.of(frame(spark, "file_templates", [(f"{n}.yml", "issue", "", []) for n in range(MAX_TEMPLATES + 1)]))
+@pytest.mark.parametrize("broadcast_bytes", [repo_files.MAX_BROADCAST_BYTES, 0])
+def test_any_number_of_templates_is_planned_for(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(repo_files, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    templates = [(f"{n}.yml", "issue" if n % 3 else "workflow", f"text {n}", []) for n in range(1500)]
+    files = [repo_file(LAMP, f"{n}.yml", f"text {n - n % 2}") for n in range(600)] + [repo_file(LAMP, "manifest.json")]
+    data_dir = write_tables(tmp_path, repos=[{"repo": LAMP}], repo_files=files, file_templates=templates)
+    (lamp,) = plain.planned_repos(data_dir)
+    assert bag(sync.compliance_plan(spark, data_dir)) == bag(lamp.actions)
+    assert rules.missing_file_plan(spark, data_dir).count() == 300
+    assert rules.template_drift_plan(spark, data_dir).count() == 600 + 200
+    assert bag(stream_compliance_status(spark, data_dir)) == bag([(LAMP, 900, 200, False, False)])

@@ -25,10 +25,13 @@ def test_damaged_lines_are_set_aside_and_the_rest_survives_unchanged(spark, tmp_
     assert bag(Table(spark, str(tmp_path / "out/damaged_lines")).read()) == bag((line,) for line in damaged)
 
 
-def test_files_are_loaded_once_each(spark, tmp_path):
-    line = json.dumps({"repo": "lamp", "path": "a", "sha": "1", "content": "QQ\n==\n"})
-    (tmp_path / "files.jsonl").write_text("\n".join([line, line, line[:-1]]))
-    assert bag(load_repo_file_export(spark, str(tmp_path / "files.jsonl"))) == bag([("lamp", "a", "1", "QQ\n==\n")])
+def test_files_are_loaded_once_each_and_decoded(spark, tmp_path):
+    contents = {"wrapped": "w6\nlB\n", "cut": "w6l", "binary": "Qf8=", "absent": None}
+    lines = [json.dumps({"repo": "lamp", "path": path, "sha": "1", "content": text}) for path, text in contents.items()]
+    (tmp_path / "files.jsonl").write_text("\n".join([*lines, lines[0], lines[0][:-1]]))
+    loaded = load_repo_file_export(spark, str(tmp_path / "files.jsonl")).select("path", "data", "text")
+    decoded = [("wrapped", "éA".encode(), "éA"), ("binary", b"A\xff", "A\ufffd")]
+    assert bag(loaded) == bag([*decoded, ("cut", None, None), ("absent", None, None)])
 
 
 def write_pages(folder, *pages):

@@ -48,11 +48,15 @@ def test_all_periods_of_a_report_come_from_one_narrow_filtered_scan(spark, tiny_
     assert "Python" not in plan
 
 
-def test_the_whole_sync_reads_the_files_once(spark, tiny_dir, plan_of):
+def test_the_sync_reads_contents_only_where_it_needs_them(spark, tiny_dir, plan_of):
     plan = plan_of(compliance_scorecard(spark, tiny_dir))
-    (scan,) = scans_of(plan, "repo_files")
-    assert "PushedFilters: [In(path" in scan
-    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
+    presence, texts, settings = scans_of(plan, "repo_files")
+    assert columns_read(presence) == {"repo", "path", "sha"}
+    assert all("StringStartsWith(repo,plugin-module-)" in scan for scan in (texts, settings))
+    assert "EqualTo(path,.yarnrc.yml)" in settings
+    tree = plan.partition("\n\n")[0]
+    (below_python,) = re.findall(r"ArrowEvalPython.*?Scan parquet +(\(\d+\))", tree, re.DOTALL)
+    assert settings.strip().startswith(below_python)
 
 
 def test_module_versions_are_not_read_where_only_names_matter(spark, tiny_dir, plan_of):
