@@ -54,8 +54,8 @@ def record_merges(items: KeyedTable, merge_log: Table, policy: TriagePolicy, run
     entries = triage.with_repo(merged).select("id", "repo", "number", "title", "html_url", "merged_at")
     merge_log.append(entries.join(merge_log.read(), "id", "left_anti") if merge_log.exists() else entries)
     logged = merged.join(merge_log.read().selectExpr("id", "merged_at AS logged_at"), "id")
-    changes = {"closed_at": F.col("logged_at"), "merged_at": F.col("logged_at"), "merged_now": F.lit(True)}
-    items.merge(logged.withColumns(changes).select(merged.columns))
+    times = dict.fromkeys(["updated_at", "closed_at", "merged_at"], F.col("logged_at"))
+    items.merge(logged.withColumns({**times, "merged_now": F.lit(True)}).select(merged.columns))
 
 
 def merge_apply(
