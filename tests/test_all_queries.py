@@ -10,6 +10,7 @@ import pytest
 
 from fleetlens.check_sql import check_sql, has_check_sql
 from fleetlens.registry import all_queries
+from fleetlens.sources.scratch import materialize
 from tests.support import assert_matches_sql, write_tables
 
 QUERIES = all_queries()
@@ -23,18 +24,35 @@ def run_for_selected_tests(request, work):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, dirty_dir):
+def no_cross_joins(spark):
+    """Fail any plan with a cross join at the moment that it is written, cached, counted or collected."""
+
+    def guarded(action):
+        def run(rows, *arguments):
+            plan = rows.select("*")._jdf.queryExecution().sparkPlan().toString()
+            assert "Cartesian" not in plan and "NestedLoop" not in plan, "cross join"
+            return action(rows, *arguments)
+
+        return run
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(guarded(frames.write.fget)))
+        for name in ("persist", "count", "collect"):
+            patch.setattr(frames, name, guarded(getattr(frames, name)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dirty_dir, no_cross_joins):
     def compare(name):
-        result = QUERIES[name](spark, dirty_dir)
-        assert_matches_sql(result, dirty_dir, check_sql(name))
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert "Cartesian" not in plan and "NestedLoop" not in plan
+        assert_matches_sql(QUERIES[name](spark, dirty_dir), dirty_dir, check_sql(name))
 
     return run_for_selected_tests(request, compare)
 
 
 @pytest.fixture(scope="module")
-def results_without_input(request, spark, tmp_path_factory):
+def results_without_input(request, spark, tmp_path_factory, no_cross_joins):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
     return run_for_selected_tests(request, lambda name: QUERIES[name](spark, empty_dir).collect())
 
@@ -51,3 +69,8 @@ def test_empty_tables_give_an_empty_result(results_without_input, name):
         assert [(row.bad_rows, row.total_rows) for row in rows] == [(0, 0)] * 13
     else:
         assert rows == []
+
+
+def test_a_cross_join_is_noticed_even_if_its_result_is_stored(spark, no_cross_joins):
+    with pytest.raises(AssertionError, match="cross join"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
