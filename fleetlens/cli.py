@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.plans.telemetry.upkeep import TELEMETRY_TABLES
 from fleetlens.plans.usage.dry_run import ReportExport
 from fleetlens.plans.usage.snapshot import IncompleteRunError, UsageSnapshotJob
 from fleetlens.plans.usage.stores import DatabaseHistory
@@ -24,6 +25,7 @@ from fleetlens.session import build_session
 from fleetlens.sources.database import Database
 from fleetlens.sources.exports import import_exports
 from fleetlens.sources.parquet import ParquetSource
+from fleetlens.sources.tables import read_table
 
 log = logging.getLogger("fleetlens")
 
@@ -56,6 +58,7 @@ def _add_usage_command(commands: argparse.Action, now: datetime) -> None:
     command = commands.add_parser("usage", help=summary, description=summary)
     command.add_argument("--source", required=True, help="folder of input tables, or a JDBC URL")
     command.add_argument("--destination", required=True, help="folder for history, rejected rows and run records")
+    command.add_argument("--telemetry", help="output of telemetry_refresh, whose tables are read instead of the source's")
     command.add_argument("--aliases", help="folder with build_aliases.parquet, if the source has no such table")
     command.add_argument("--history-url", help="JDBC URL of a database to keep the history tables in instead")
     command.add_argument("--run-time", type=_utc_time, default=now, help="also sets the report day (default: now)")
@@ -89,13 +92,17 @@ def _add_query_command(commands: argparse.Action, name: str, query: Callable[...
 
 def _run_usage(spark: SparkSession, options: argparse.Namespace) -> None:
     source = (Database if options.source.startswith("jdbc:") else ParquetSource)(spark, options.source)
+    if options.telemetry:
+        source = ChainMap({name: read_table(spark, f"{options.telemetry}/{name}") for name in TELEMETRY_TABLES}, source)
     if options.aliases:
         source = ChainMap({"build_aliases": ParquetSource(spark, options.aliases)["build_aliases"]}, source)
     policy = _chosen("policy", USAGE, {**vars(options), "as_of": options.run_time.date()})
     history = DatabaseHistory(Database(spark, options.history_url)) if options.history_url else None
     job = UsageSnapshotJob(spark, source, options.destination, history)
     if options.dry_run:
-        log.info("exported to %s", ReportExport(spark, f"{options.destination}/dry-run").replace(source, policy))
+        export = ReportExport(spark, f"{options.destination}/dry-run")
+        export.replace(source, policy)
+        log.info("exported to %s", export.folder)
     elif options.resume:
         log.info("wrote %d unfinished tasks", len(job.resume(options.resume)))
     else:

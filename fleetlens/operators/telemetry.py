@@ -3,6 +3,7 @@
 Check-ins are reduced to one row per key before they meet a stored table, so a cloned install costs one row per task.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -21,16 +22,17 @@ USAGE_KEY = ["user_id", "module_id"]
 SURFACE_KEY = ["user_id", "surface_serial", "surface_description"]
 
 
-def merge_installs(installs: DataFrame, checkins: DataFrame) -> DataFrame:
-    """All installs, each in the state of its newest check-in unless the stored state is at least as new."""
-    state = [*INSTALL_STATE, "updated_at"]
-    reports = (
-        usable(checkins)
-        .withColumn("updated_at", F.col("seen_at"))
-        .groupBy(F.col("user_id").alias("id"))
-        .agg(F.max_by(F.struct(*state), F.struct(*CHECKIN_ORDER)).alias("new"), F.min("seen_at").alias("first_seen"))
-    )
-    merged = installs.select("id", "created_at", F.struct(*state).alias("old")).join(reports, "id", "full")
+def newest_reports(checkins: DataFrame) -> DataFrame:
+    """For each install ``id``, the state in its newest check-in as ``new``, and when it was ``first_seen``."""
+    newest = F.max_by(F.struct(*INSTALL_STATE, F.col("seen_at").alias("updated_at")), F.struct(*CHECKIN_ORDER))
+    by_install = usable(checkins).groupBy(F.col("user_id").alias("id"))
+    return by_install.agg(newest.alias("new"), F.min("seen_at").alias("first_seen"))
+
+
+def merge_installs(installs: DataFrame, reports: DataFrame) -> DataFrame:
+    """All installs, each in the state of its entry in ``newest_reports`` unless the stored state is at least as new."""
+    old = F.struct(*INSTALL_STATE, "updated_at").alias("old")
+    merged = installs.select("id", "created_at", old).join(reports, "id", "full")
     is_newer = "new IS NOT NULL AND (old.updated_at IS NULL OR old.updated_at < new.updated_at)"
     chosen = merged.selectExpr(
         "id", f"IF({is_newer}, new, old) AS state", "IF(old IS NULL, first_seen, created_at) AS created_at"
@@ -68,7 +70,7 @@ def module_sightings(checkins: DataFrame) -> DataFrame:
     return as_catalog_rows(entries.groupBy("user_id", *MODULE_KEY).agg(F.max("seen_at").alias("last_seen")))
 
 
-def merge_last_seen(stored: DataFrame, sightings: DataFrame, key: list[str], *kept: str) -> DataFrame:
+def merge_last_seen(stored: DataFrame, sightings: DataFrame, key: list[str], kept: Sequence[str] = ()) -> DataFrame:
     """One row per key with its latest stored or sighted time, and the least stored value of each ``kept`` column.
 
     Null key parts are equal to each other. The ``kept`` columns are null for a key that was not stored.

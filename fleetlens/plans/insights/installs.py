@@ -72,9 +72,9 @@ def active_install_sketches(
 ) -> DataFrame:
     """Store a sketch of the users per day and platform, and estimate rolling active installs from those alone."""
     sketches = estimates.daily_install_sketches(ParquetSource(spark, data_dir)["checkins"], policy, first, last)
-    table = Table(spark, output or scratch_path(spark, "install-sketches"), date_column="day")
+    table = Table(spark, output or scratch_path(spark, "install-sketches"), partition_by="day")
     days = days_between(first - timedelta(LONGEST_PERIOD), last)
-    table.replace_days(sketches, days)
+    table.replace_partitions(sketches, days)
     return estimates.rolling_install_estimates(table.read(days), first, last)
 
 

@@ -1,23 +1,32 @@
 """Jobs that merge check-ins into stored telemetry tables. Merging the same check-ins again changes nothing."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.operators import telemetry
 from fleetlens.operators.checkins import IS_USABLE
+from fleetlens.operators.rows import block_join
 from fleetlens.operators.telemetry import MODULE_KEY, SURFACE_KEY, USAGE_KEY
 from fleetlens.policy import AT_LAST_CHECKIN, USAGE, UsagePolicy
 from fleetlens.session import side_by_side
 from fleetlens.sources.parquet import ParquetSource, Source
-from fleetlens.sources.scratch import materialize, scratch_path
-from fleetlens.sources.tables import Table
+from fleetlens.sources.schemas import SCHEMAS
+from fleetlens.sources.scratch import computed, scratch_path
+from fleetlens.sources.tables import KeyedTable, Table, read_table
+
+TELEMETRY_TABLES = ("installs", "known_modules", "module_usage", "surface_usage")
 
 
 class TelemetryStore:
     """The telemetry tables below ``folder``, and what they could not take below ``folder/quarantine``.
 
-    A table is copied from ``initial`` before its first merge. The store is itself a source, so the usage job can run
-    on it.
+    The first merge into a table reads it from ``initial`` and writes it once. Later ones rewrite only the partitions
+    in which a row changes. The store is itself a source, so the usage job can run on it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, initial: Source) -> None:
@@ -45,79 +54,86 @@ class TelemetryStore:
 
     def merge_installs(self, checkins: DataFrame) -> None:
         """Bring each install to the state of its newest check-in, adding the unknown ones."""
-        installs = self._stored("installs")
+        table = KeyedTable(self.spark, f"{self.folder}/installs", ["id"])
         self.quarantine("checkins_without_user_or_time").append_new(checkins.where(f"NOT ({IS_USABLE})"))
-        installs.replace(telemetry.merge_installs(installs.read(), checkins))
+        reports = telemetry.newest_reports(checkins)
+        with _changes(table, self.initial["installs"], reports, telemetry.merge_installs) as changes:
+            table.merge(changes)
 
     def merge_catalog(self, checkins: DataFrame) -> DataFrame:
         """Add newly reported modules and versions under new ids, and return them."""
-        table = self._stored("known_modules")
-        catalog = table.read()
+        table, catalog = Table(self.spark, f"{self.folder}/known_modules"), self["known_modules"]
         missing = telemetry.missing_catalog_rows(catalog, checkins)
         added = telemetry.with_new_ids(missing, MODULE_KEY, _highest_id(catalog))
-        table.append(added.select(catalog.columns))
+        rows = added.select(catalog.columns)
+        table.append(rows if table.exists() else catalog.unionByName(rows))
         return added.select(*catalog.columns, "first_received")
 
     def merge_module_usage(self, checkins: DataFrame) -> None:
         """Move the time at which each user last ran each module forward."""
-        table = self._stored("module_usage")
-        stored = table.read()
+        table = KeyedTable(self.spark, f"{self.folder}/module_usage", USAGE_KEY)
+        initial, catalog = self.initial["module_usage"], self["known_modules"]
         has_ids = "user_id IS NOT NULL AND module_id IS NOT NULL"
-        catalog, sightings = self["known_modules"], materialize(telemetry.module_sightings(checkins))
-        self.quarantine("module_usage_without_ids").append_new(stored.where(f"NOT ({has_ids})"))
-        self.quarantine("uncatalogued_modules").append_new(telemetry.uncatalogued(sightings, catalog))
-        identified = sightings.join(catalog.withColumnRenamed("id", "module_id"), MODULE_KEY)
-        table.replace(telemetry.merge_last_seen(stored.where(has_ids), identified, USAGE_KEY))
+        if not table.exists():
+            self.quarantine("module_usage_without_ids").append_new(initial.where(f"NOT ({has_ids})"))
+        with computed(telemetry.module_sightings(checkins)) as sightings:
+            self.quarantine("uncatalogued_modules").append_new(telemetry.uncatalogued(sightings, catalog))
+            identified = block_join(sightings, catalog.withColumnRenamed("id", "module_id"), MODULE_KEY)
+            merge = partial(telemetry.merge_last_seen, key=USAGE_KEY)
+            with _changes(table, initial.where(has_ids), identified.drop(*MODULE_KEY), merge) as changes:
+                table.merge(changes)
 
     def merge_surface_usage(self, checkins: DataFrame) -> None:
         """Move the time at which each user last had each device forward. A pair keeps its smallest id for good."""
-        table = self._stored("surface_usage")
-        stored = table.read()
-        # Rows that are merged away or set aside take their ids with them, so the highest ever used is remembered.
-        last_id = table.mark("last_id")
-        if last_id is None:
-            last_id = _highest_id(stored)
-        self.quarantine("surface_usage_without_user").append_new(stored.where("user_id IS NULL"))
-        owned, sightings = stored.where("user_id IS NOT NULL"), telemetry.surface_sightings(checkins)
-        pairs = materialize(telemetry.merge_last_seen(owned, sightings, SURFACE_KEY, "id"))
-        unknown = pairs.where("id IS NULL")
-        merged = pairs.where("id IS NOT NULL").unionByName(telemetry.with_new_ids(unknown, SURFACE_KEY, last_id))
-        table.replace(merged, marks={"last_id": last_id + unknown.count()})
-
-    def _stored(self, name: str) -> Table:
-        table = Table(self.spark, f"{self.folder}/{name}")
+        table = KeyedTable(self.spark, f"{self.folder}/surface_usage", SURFACE_KEY)
+        initial, sightings = self.initial["surface_usage"], telemetry.surface_sightings(checkins)
         if not table.exists():
-            table.replace(self.initial[name])
-        return table
+            self.quarantine("surface_usage_without_user").append_new(initial.where("user_id IS NULL"))
+        # Rows that are merged away or set aside take their ids with them, so the highest ever used is remembered.
+        last_id = table.mark("last_id") if table.exists() else _highest_id(initial)
+        newest = sightings.groupBy(SURFACE_KEY).agg(F.max("last_seen").alias("last_seen"))
+        merge = partial(telemetry.merge_last_seen, key=SURFACE_KEY, kept=["id"])
+        with _changes(table, initial.where("user_id IS NOT NULL"), newest, merge) as changes, computed(changes) as pairs:
+            unknown = pairs.where("id IS NULL")
+            merged = pairs.where("id IS NOT NULL").unionByName(telemetry.with_new_ids(unknown, SURFACE_KEY, last_id))
+            table.merge(merged, marks={"last_id": last_id + unknown.count()})
 
 
 def telemetry_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, policy: UsagePolicy = AT_LAST_CHECKIN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    policy: UsagePolicy = AT_LAST_CHECKIN,
+    checkin_log: str | None = None,
 ) -> DataFrame:
-    """Merge the check-ins into all four telemetry tables, as is due before a usage run, and audit the result."""
+    """Merge the check-ins into all four telemetry tables, as is due before a usage run, and audit the result.
+
+    ``checkin_log`` names a stored table of check-ins, such as the accepted ones, to merge instead of the source's.
+    """
     store = _store(spark, data_dir, output)
-    store.merge_all(store["checkins"])
+    columns = StructType.fromDDL(SCHEMAS["checkins"]).names
+    store.merge_all(read_table(spark, checkin_log).select(columns) if checkin_log else store.initial["checkins"])
     return telemetry.integrity_audit(store, policy)
 
 
 def install_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the check-ins into the stored installs and return those."""
     store = _store(spark, data_dir, output)
-    store.merge_installs(store["checkins"])
+    store.merge_installs(store.initial["checkins"])
     return store["installs"]
 
 
 def module_catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the modules and versions that check-ins name to the stored catalogue, and return the added rows."""
     store = _store(spark, data_dir, output)
-    return store.merge_catalog(store["checkins"])
+    return store.merge_catalog(store.initial["checkins"])
 
 
 def module_last_seen_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the check-ins into the stored module usage and return it, marking the pairs that the input table lacks."""
     store = _store(spark, data_dir, output)
     known = store.initial["module_usage"].select(USAGE_KEY).distinct().withColumn("is_new", F.lit(False))
-    store.merge_module_usage(store["checkins"])
+    store.merge_module_usage(store.initial["checkins"])
     return store["module_usage"].join(known, USAGE_KEY, "left").fillna(True, ["is_new"])
 
 
@@ -125,7 +141,7 @@ def surface_last_seen_upsert(spark: SparkSession, data_dir: str, output: str | N
     """Merge the check-ins into the stored surface usage and return it, with the id that each pair had in the input."""
     store = _store(spark, data_dir, output)
     is_old = F.col("id") <= _highest_id(store.initial["surface_usage"])
-    store.merge_surface_usage(store["checkins"])
+    store.merge_surface_usage(store.initial["checkins"])
     return store["surface_usage"].withColumn("old_id", F.when(is_old, F.col("id")))
 
 
@@ -138,5 +154,17 @@ def _store(spark: SparkSession, data_dir: str, output: str | None) -> TelemetryS
     return TelemetryStore(spark, output or scratch_path(spark, "telemetry"), ParquetSource(spark, data_dir))
 
 
+@contextmanager
+def _changes(
+    table: KeyedTable, initial: DataFrame, news: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The rows that merging the news adds to the table or alters in it, which for a new table are all."""
+    if not table.exists():
+        yield merge(initial, news)
+        return
+    with computed(news) as arrived, computed(table.lookup(arrived)) as stored:
+        yield merge(stored, arrived).subtract(stored)
+
+
 def _highest_id(rows: DataFrame) -> int:
     return rows.agg(F.max("id")).first()[0] or 0

@@ -1,22 +1,22 @@
 """A dry run of the usage job: the reports as JSON Lines for inspection, unvalidated, with history left alone."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators.snapshots import REPORTS, Report, stack_reports
-from fleetlens.plans.usage.snapshot import of_period
 from fleetlens.policy import USAGE, UsagePolicy
 from fleetlens.session import side_by_side
 from fleetlens.sources.files import Folder
 from fleetlens.sources.parquet import ParquetSource, Source
-from fleetlens.sources.scratch import materialize, scratch_path
+from fleetlens.sources.scratch import scratch_path
+
+ALL_TIME = "all"
 
 
 class ReportExport:
-    """A folder that holds the current export as ``<export>/<report>/<period>/*.json``.
+    """A folder that holds the export in the 16 files ``<report>/<period>.json``, which each run writes over.
 
-    A new export takes the place of the one before only once all its parts are written, so a reader never gets a mix.
+    Nothing else in the folder is touched, and no file is before all reports have been built.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -24,37 +24,29 @@ class ReportExport:
             raise ValueError("the dry run needs a destination")
         self.spark = spark
         self.folder = folder
-        self._finished = Folder(spark, f"{folder}/_finished")
-
-    def replace(self, source: Source, policy: UsagePolicy) -> str:
-        """Export every report and period, and return the path of the new export."""
-        number = f"{int(max(self._finished.names(), default=0)) + 1:06d}"
-        export = f"{number}-{uuid4().hex[:8]}"
-
-        def write(report: Report) -> None:
-            rows = materialize(report.build(source, policy))
-            for period in report.periods:
-                part = f"{self.folder}/{export}/{report.name}/{period or 'all'}"
-                of_period(rows, period).write.json(part, ignoreNullFields=False)
-
-        side_by_side(self.spark, write, REPORTS)
-        self._finished.publish(number, export)
-        return self.current_path()
-
-    def current_path(self) -> str:
-        """Where the newest complete export is."""
-        numbers = self._finished.names()
-        if not numbers:
-            raise FileNotFoundError(f"nothing has been exported to {self.folder}")
-        return f"{self.folder}/{self._finished.read(numbers[-1])}"
+
+    def replace(self, source: Source, policy: UsagePolicy) -> None:
+        """Export every report and period. The file of a period without rows is empty."""
+        staging = scratch_path(self.spark, "export")
+
+        def build(report: Report) -> None:
+            period = F.col("type") if report.periodic else F.lit(ALL_TIME)
+            writer = report.build(source, policy).withColumn("period", period).write.partitionBy("period")
+            writer.json(f"{staging}/{report.name}", ignoreNullFields=False, compression="none")
+
+        side_by_side(self.spark, build, REPORTS)
+        for report in REPORTS:
+            for period in _period_names(report):
+                parts = Folder(self.spark, f"{staging}/{report.name}/period={period}")
+                Folder(self.spark, f"{self.folder}/{report.name}").fill(f"{period}.json", parts)
 
     def read(self) -> DataFrame:
-        """The current export, stacked."""
-        path = self.current_path()
+        """The export, stacked."""
 
         def read_report(report: Report) -> DataFrame:
             schema = ", ".join(f"{name} {'BIGINT' if name == report.measure else 'STRING'}" for name in report.columns)
-            return self.spark.read.json(f"{path}/{report.name}", schema, mode="FAILFAST", recursiveFileLookup=True)
+            files = [f"{self.folder}/{report.name}/{period}.json" for period in _period_names(report)]
+            return self.spark.read.json(files, schema, mode="FAILFAST")
 
         return stack_reports(read_report)
 
@@ -66,3 +58,7 @@ def usage_snapshot_dry_run(
     export = ReportExport(spark, output or scratch_path(spark, "dry-run"))
     export.replace(ParquetSource(spark, data_dir), policy)
     return export.read()
+
+
+def _period_names(report: Report) -> list[str]:
+    return [period or ALL_TIME for period in report.periods]

@@ -22,7 +22,7 @@ class ModuleHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/module_history", date_column="snapshot_date")
+        self.table = Table(spark, f"{folder}/module_history", partition_by="snapshot_date")
         self.rejected = Table(spark, f"{folder}/rejected_modules")
 
     def seed(self, earlier_runs: DataFrame) -> None:
@@ -43,7 +43,7 @@ class ModuleHistory:
         repeats = self.table.read().groupBy(history.DAY_KEY).count().where("count > 1")
         days = sorted(day for (day,) in repeats.select("snapshot_date").distinct().collect())
         if days:
-            self.table.replace_days(history.compact(self.table.read(days)), days)
+            self.table.replace_partitions(history.compact(self.table.read(days)), days)
         return days
 
     def summary(self) -> DataFrame:
@@ -129,6 +129,6 @@ def modules_report_backfill(
 
 
 def _store_days(rows: DataFrame, path: str, days: list[date]) -> DataFrame:
-    table = Table(rows.sparkSession, path, date_column="snapshot_date")
-    table.replace_days(rows, days)
+    table = Table(rows.sparkSession, path, partition_by="snapshot_date")
+    table.replace_partitions(rows, days)
     return table.read(days)

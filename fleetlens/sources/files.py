@@ -1,7 +1,9 @@
-"""Small metadata files on whichever file system Spark writes the data to."""
+"""Small files on whichever file system Spark writes the data to."""
 
+from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -28,20 +30,21 @@ class Folder:
 
     def read(self, name: str) -> str:
         """The text of a file."""
-        stream = self._fs.open(self._path_class(self._path, name))
-        try:
+        with closing(self._open(name)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def fill(self, name: str, parts: "Folder") -> None:
+        """Write the files of ``parts``, end to end, into one file, in place of what it held. Nothing is buffered."""
+        with closing(self._fs.create(self._path_class(self._path, name), True)) as target:
+            for part in parts.names():
+                with closing(parts._open(part)) as source:
+                    source.transferTo(target)
 
     def publish(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = self._path_class(self._path, f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         try:
             published = not self.has(name) and self._fs.rename(draft, self._path_class(self._path, name))
         except Py4JJavaError:
@@ -52,3 +55,6 @@ class Folder:
         if not published:
             problem = FileExistsError if self.has(name) else OSError
             raise problem(f"cannot create {name} in {self.path}")
+
+    def _open(self, name: str) -> JavaObject:
+        return self._fs.open(self._path_class(self._path, name))

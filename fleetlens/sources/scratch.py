@@ -2,6 +2,8 @@
 
 import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -38,6 +40,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block, which also tells the planner their true size. They keep their lineage."""
+    # This keeps every partition but drops any sort order, with which Spark 4.1 fails to cache a micro-batch.
+    cached = rows.coalesce(2**31 - 1).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 @cache
 def _own_temporary_folder() -> tempfile.TemporaryDirectory:
     """A folder that this process makes on first use, and that goes when the process ends."""

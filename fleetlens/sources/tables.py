@@ -1,77 +1,146 @@
-"""The tables that jobs store their results in. Every write is all or nothing, and none deletes a file."""
+"""The Parquet tables that jobs store their results in, with all-or-nothing writes.
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+A write goes to a folder of its own and then publishes a numbered version that names the live writes of each
+partition. A job that stops before that leaves the table as it was, and a job may read the table that it replaces.
+A table has one writer at a time, and no write deletes a file.
+"""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fleetlens.operators.rows import shuffle_partitions, skew_join
+from fleetlens.sources.files import Folder
+from fleetlens.sources.scratch import computed
+
+Marks = Mapping[str, int]
+
+# Named like a partition, because Spark then reads the partitions of many writes as one table.
+_WRITE_PREFIX = "write=w"
+_BUCKET = "key_bucket"
+_MAX_BUCKETS = 1024
 
-from fleetlens.sources.commits import CommittedFolder, Marks
 
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. ``marks`` are numbers that writers publish with their rows to recognise finished work."""
 
-class Table(CommittedFolder):
-    """A table that is appended to or replaced, optionally partitioned by a date column.
+    number: int = 0
+    schema: dict | None = None
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
-    Rows are regrouped by date before they are written, which gives a small date one file and spreads a large one over
-    many tasks. A writer that brings one date at a time can save that shuffle with ``regroup=False``.
+
+class Table:
+    """A table that is appended to or replaced, optionally partitioned by a column of dates or whole numbers.
+
+    Rows are regrouped before they are written, which gives a small partition one file and spreads a large one over
+    many tasks. A writer that brings one partition at a time can save that shuffle with ``regroup=False``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None, regroup: bool = True) -> None:
-        super().__init__(spark, path)
-        self.date_column = date_column
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, regroup: bool = True) -> None:
+        if not path:
+            raise ValueError("a table needs a path")
+        self.spark = spark
+        self.path = path
+        self.partition_by = partition_by
         self.regroup = regroup
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The committed rows; with ``days``, no folder of any other date is listed or opened."""
-        head = self._head_for_reading()
-        return self._load(head, head.folders if days is None else list(filter(self._holds_one_of(days), head.folders)))
+        self._versions = Folder(spark, f"{path}/_versions")
+        self._known = Version()
+
+    def version(self) -> Version:
+        """The newest version, whose number is 0 before the first write. It is found without listing the others."""
+        version = self._known
+        number, step = version.number, 1
+        while step:
+            number, step = (number + step, 2 * step) if self._versions.has(str(number + step)) else (number, step // 2)
+        if number > version.number:
+            version = self._known = Version(**json.loads(self._versions.read(str(number))))
+        return version
+
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self.version().number > 0
+
+    def mark(self, name: str) -> int | None:
+        """The value last published under ``name``."""
+        return self.version().marks.get(name)
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows; with ``partitions``, no folder of any other is listed or opened."""
+        version = self.version()
+        if version.number == 0:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        wanted = version.writes if partitions is None else set(map(str, partitions))
+        folders = [f"{self.path}/{folder}" for partition in wanted for folder in version.writes.get(partition, [])]
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(schema.names).drop(_BUCKET)
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that the rows belong in."""
+        return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows without touching the earlier ones."""
-        self._store(rows, marks, is_replaced=None)
+        self.replace_partitions(rows, [], marks)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add each distinct row that the table does not hold yet, so that repeating the call changes nothing."""
         distinct = rows.distinct()
-        self.append(_matching(distinct, self.read(), "left_anti") if self.exists() else distinct)
+        self.append(skew_join(distinct, self.read(), rows.columns, "left_anti") if self.exists() else distinct)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Swap the whole content for ``rows``."""
-        self._store(rows, marks, is_replaced=lambda folder: True)
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date], marks: Marks | None = None) -> None:
-        """Swap the given dates for ``rows``, which must lie within them. A date without new rows becomes empty."""
-        self._store(rows, marks, is_replaced=self._holds_one_of(days))
-
-    def _store(self, rows: DataFrame, marks: Marks | None, is_replaced: Callable[[str], bool] | None) -> None:
-        arranged = rows.hint("rebalance", self.date_column) if self.date_column and self.regroup else rows
-        self._commit(arranged, marks, is_replaced, self.date_column)
-
-    def _holds_one_of(self, days: Iterable[date]) -> Callable[[str], bool]:
-        if not self.date_column:
-            raise ValueError(f"{self.path} is not partitioned by date")
-        partitions = {f"{self.date_column}={day.isoformat()}" for day in days}
-        return lambda folder: folder.partition("/")[2] in partitions
-
-
-class KeyedTable(CommittedFolder):
-    """A table with one row per key, where a merge writes only the rows that change.
-
-    The first folder holds a full copy and each later one a set of changes. Once ``max_change_sets`` have piled up
-    they are folded into a new full copy, so reading never has more than that to resolve.
+        self.replace_partitions(rows, self.version().writes, marks)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, marks: Marks | None = None) -> None:
+        """Empty the given partitions and add ``rows``. Raises ``FileExistsError`` if another writer comes between."""
+        before, replaced = self.version(), set(map(str, partitions))
+        writes = {partition: folders for partition, folders in before.writes.items() if partition not in replaced}
+        if writes and _column_types(StructType.fromJson(before.schema)) != _column_types(rows.schema):
+            raise ValueError(f"{rows.schema.simpleString()} does not match the columns of {self.path}")
+        schema = before.schema if writes else rows.schema.jsonValue()
+        writes |= {partition: [*writes.get(partition, []), folder] for partition, folder in self._write(rows).items()}
+        after = Version(before.number + 1, schema, writes, {**before.marks, **(marks or {})})
+        self._versions.publish(str(after.number), json.dumps(asdict(after)))
+        self._known = after
+
+    def unused_paths(self) -> list[str]:
+        """Replaced folders and those of unfinished writes. Removing them is left to a retention job."""
+        live = {folder.partition("/")[0] for folders in self.version().writes.values() for folder in folders}
+        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX)]
+        return [f"{self.path}/{name}" for name in written if name not in live]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = _WRITE_PREFIX + uuid4().hex
+        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by and self.regroup else rows
+        arranged.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        if not self.partition_by:
+            return {"": folder}
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+
+class KeyedTable(Table):
+    """A table with one row per key, partitioned by a hash of the key so that a merge rewrites only what it touches.
+
+    It keeps as many partitions as the session had shuffle partitions when it was filled, 1,024 at most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_change_sets: int = 16) -> None:
-        super().__init__(spark, path, keys)
-        self.max_change_sets = max_change_sets
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._resolve(lambda rows: rows)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, _BUCKET)
+        self.keys = list(keys)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, whose columns are some or all of the keys."""
-        return self._resolve(lambda rows: _matching(rows, wanted, "left_semi"))
+        """The current rows with the keys of ``wanted``, which is read twice."""
+        stored = self.read(self.partitions_of(self._bucketed(wanted, self.mark("buckets"))))
+        return skew_join(stored, wanted.select(self.keys), self.keys, "left_semi")
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the table with its first content, unless it has some already."""
@@ -79,34 +148,23 @@ class KeyedTable(CommittedFolder):
             self.replace(rows)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Swap the whole content for ``rows``."""
-        self._commit(self._as_changes(rows, F.lit(False)), marks, is_replaced=lambda folder: True)
+        buckets = min(shuffle_partitions(self.spark), _MAX_BUCKETS)
+        super().replace(self._bucketed(rows, buckets), {**(marks or {}), "buckets": buckets})
 
     def merge(self, changes: DataFrame, delete_when: Column | None = None, marks: Marks | None = None) -> None:
         """Insert or update one row per key of ``changes``, or delete it where ``delete_when`` holds."""
-        deleted = F.lit(delete_when).eqNullSafe(True)
+        stays = ~F.lit(delete_when).eqNullSafe(True)
         if not self.exists():
-            self.replace(changes.where(~deleted), marks)
+            self.replace(changes.where(stays), marks)
             return
-        self._commit(self._as_changes(changes, deleted), marks, is_replaced=lambda folder: False)
-        if len(self.head().folders) > self.max_change_sets:
-            self.replace(self.read())
-
-    def _as_changes(self, rows: DataFrame, deleted: Column) -> DataFrame:
-        return rows.withColumns({"_deleted": deleted, "_change": F.lit(self.head().number)})
-
-    def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        head = self._head_for_reading()
-        full_copy, *change_sets = head.folders
-        rows = narrow(self._load(head, [full_copy]))
-        if change_sets:
-            changes = narrow(self._load(head, change_sets))
-            untouched = _matching(rows, changes.select(self.keys), "left_anti")
-            if len(change_sets) > 1:
-                newest = F.max_by(F.struct(*changes.columns), "_change").alias("newest")
-                changes = changes.groupBy(self.keys).agg(newest).select("newest.*")
-            rows = untouched.unionByName(changes.where(~F.col("_deleted")))
-        return rows.drop("_deleted", "_change")
+        with computed(self._bucketed(changes, self.mark("buckets"))) as changed:
+            buckets = self.partitions_of(changed)
+            others = skew_join(self.read(buckets), changed.select(self.keys), self.keys, "left_anti")
+            rows = self._bucketed(others, self.mark("buckets")).unionByName(changed.where(stays))
+            self.replace_partitions(rows, buckets, marks)
+
+    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), buckets))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -117,12 +175,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a stored table of either kind."""
-    keys = CommittedFolder(spark, path).head().keys
-    return (KeyedTable(spark, path, keys) if keys else Table(spark, path)).read()
+    """The current rows of a stored table."""
+    return Table(spark, path).read()
 
 
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of ``keys``, in which null is a value like any other."""
-    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}

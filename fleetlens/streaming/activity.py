@@ -1,18 +1,22 @@
 """Running totals and sessions from check-ins."""
 
+import math
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.checkins import merge_sessions, usable
+from fleetlens.operators.rows import skew_join
 from fleetlens.operators.telemetry import SURFACE_KEY, surface_sightings
 from fleetlens.operators.usage import product_filter
 from fleetlens.policy import USAGE, UsagePolicy
 from fleetlens.sources.parquet import ParquetSource
-from fleetlens.sources.scratch import scratch_path
-from fleetlens.sources.tables import KeyedTable
-from fleetlens.streaming.live import BATCH_MARK, LiveTable, computed, lacks_batch, sightings
+from fleetlens.sources.scratch import computed, scratch_path
+from fleetlens.sources.tables import KeyedTable, Table
+from fleetlens.streaming.live import BATCH_MARK, LiveTable, lacks_batch, log_unseen, sightings
 
 # A running install reports hourly, so a longer silence than this means that it was switched off.
 SESSION_GAP_MINUTES = 90
@@ -20,52 +24,76 @@ SESSION_GAP_MINUTES = 90
 
 def live_surface_totals(checkins: DataFrame, folder: str) -> LiveTable:
     """Distinct pairs of user and serial number ever seen per device description, and when first and last."""
+    totals = KeyedTable(checkins.sparkSession, f"{folder}/totals", ["description"])
     described = surface_sightings(checkins).where("surface_description IS NOT NULL")
     times = [F.min("last_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     increments = sightings(described, SURFACE_KEY, *times).selectExpr(
         "surface_description AS description", "bigint(is_new) AS count", "first_seen", "last_seen"
     )
-    return _live_totals(increments, folder, ["description"], {"count": F.sum, "first_seen": F.min, "last_seen": F.max})
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        _add_to(totals, batch, batch_id, {"count": F.sum, "first_seen": F.min, "last_seen": F.max})
+
+    return LiveTable(increments, folder, absorb, totals.read, stateful=True)
 
 
 def live_daily_active_installs(checkins: DataFrame, folder: str, policy: UsagePolicy) -> LiveTable:
-    """Distinct users, check-ins and late check-ins per day and platform, by the sender's clock."""
-    # A check-in shows both a user and itself. Tracking the two as kinds of member takes a single stateful step.
-    members = product_filter(usable(checkins), policy).selectExpr(
-        "date(seen_at) AS day",
-        "os_platform AS platform",
-        "stack(2, 'user', user_id, IF(date(received_at) > date(seen_at), 'late', 'prompt'), checkin_id) AS (kind, id)",
-    )
-    increments = sightings(members, members.columns).selectExpr(
-        "day",
-        "platform",
-        "bigint(is_new AND kind = 'user') AS user_count",
-        "bigint(is_new AND kind != 'user') AS checkins",
-        "bigint(is_new AND kind = 'late') AS late",
+    """Distinct users, check-ins and late check-ins per day and platform, by the sender's clock.
+
+    There is no streaming state. What has been counted is logged by day, and a batch reads only its own days.
+    """
+    counted = Table(checkins.sparkSession, f"{folder}/counted_checkins", partition_by="day")
+    totals = KeyedTable(checkins.sparkSession, f"{folder}/totals", ["day", "platform"])
+    visit = [*totals.keys, "user_id"]
+
+    def count(batch_id: int, new: DataFrame, days: list[date]) -> None:
+        visits = new.groupBy(visit).agg(F.count("*").alias("checkins"), F.count_if("is_late").alias("late"))
+        earlier = (counted.read(days) if counted.exists() else new.limit(0)).select(visit)
+        returning = earlier.distinct().withColumn("user_count", F.lit(0))
+        increments = skew_join(visits, returning, visit, "left").fillna(1, ["user_count"])
+        _add_to(totals, increments, batch_id, dict.fromkeys(["user_count", "checkins", "late"], F.sum))
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        log_unseen(counted, batch, first=partial(count, batch_id))
+
+    arrivals = product_filter(usable(checkins), policy).selectExpr(
+        "checkin_id", "user_id", "date(seen_at) AS day", "os_platform AS platform", "date(received_at) > day AS is_late"
     )
-    return _live_totals(increments, folder, ["day", "platform"], dict.fromkeys(increments.columns[2:], F.sum))
+    return LiveTable(arrivals, folder, absorb, totals.read)
 
 
 def live_install_sessions(checkins: DataFrame, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> LiveTable:
-    """Each install's sessions, open ones included. A late check-in extends or unites the stored sessions."""
-    sessions = KeyedTable(checkins.sparkSession, f"{folder}/sessions", ["user_id", "session_start"])
+    """Each install's sessions, open ones included. A late check-in extends or unites the stored sessions.
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
+    There is no streaming state. Sessions are stored under the day they end on, and a mark for each such day tells how
+    far back its sessions reach. A batch reads and rewrites only the days with sessions next to its check-ins.
+    """
+    counted = Table(checkins.sparkSession, f"{folder}/counted_checkins", partition_by="day")
+    sessions = Table(checkins.sparkSession, f"{folder}/sessions", partition_by="end_day")
+    gap_days = math.ceil(gap_minutes / (24 * 60))
+
+    def is_near(end_day: str, start: int, days: list[date]) -> bool:
+        end = date.fromisoformat(end_day).toordinal()
+        return any(start - gap_days <= day.toordinal() <= end + gap_days for day in days)
+
+    def extend(batch_id: int, new: DataFrame, days: list[date]) -> None:
         if not lacks_batch(sessions, batch_id):
             return
-        marks = {BATCH_MARK: batch_id}
-        new = batch.where("is_new").selectExpr("user_id", "seen_at session_start", "seen_at session_end", "1L checkins")
-        if not sessions.exists():
-            sessions.replace(merge_sessions(new, gap_minutes * 60), marks)
-            return
-        with computed(sessions.lookup(new.select("user_id").distinct())) as before:
-            after = merge_sessions(before.unionByName(new), gap_minutes * 60)
-            sizes_before = before.select(*sessions.keys, F.col("checkins").alias("had"))
-            changed = after.join(sizes_before, sessions.keys, "full").where("NOT checkins <=> had").drop("had")
-            sessions.merge(changed, delete_when=F.isnull("checkins"), marks=marks)
+        stored = sessions.version()
+        near = [end_day for end_day in stored.writes if is_near(end_day, stored.marks[end_day], days)]
+        spans = new.selectExpr("user_id", "seen_at AS session_start", "seen_at AS session_end", "1L AS checkins")
+        if near:
+            spans = spans.unionByName(sessions.read(near).drop("end_day"))
+        with computed(merge_sessions(spans, gap_minutes * 60).withColumn("end_day", F.to_date("session_end"))) as merged:
+            reaches = merged.groupBy("end_day").agg(F.min(F.to_date("session_start"))).collect()
+            marks = {str(end_day): start.toordinal() for end_day, start in reaches}
+            sessions.replace_partitions(merged, near, {**marks, BATCH_MARK: batch_id})
 
-    arrivals = sightings(usable(checkins), ["checkin_id", "user_id", "seen_at"])
-    return LiveTable(arrivals, folder, absorb, sessions.read, stateful=True)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        log_unseen(counted, batch, first=partial(extend, batch_id))
+
+    arrivals = usable(checkins).selectExpr("checkin_id", "user_id", "seen_at", "date(seen_at) AS day")
+    return LiveTable(arrivals, folder, absorb, lambda: sessions.read().drop("end_day"))
 
 
 def stream_surface_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,19 +118,16 @@ def stream_install_sessions(
     return live_install_sessions(checkins, output or scratch_path(spark, "live-sessions"), gap_minutes).catch_up()
 
 
-def _live_totals(
-    increments: DataFrame, folder: str, keys: list[str], combiners: dict[str, Callable[[str], Column]]
-) -> LiveTable:
-    """Fold each batch of increments into the stored totals of the keys that it touches."""
-    totals = KeyedTable(increments.sparkSession, f"{folder}/totals", keys)
+def _add_to(
+    totals: KeyedTable, increments: DataFrame, batch_id: int, combiners: dict[str, Callable[[str], Column]]
+) -> None:
+    """Fold a batch of increments into the stored totals of the keys that it touches, unless that has been done."""
 
     def combined(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(keys).agg(*(combine(name).alias(name) for name, combine in combiners.items()))
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(totals, batch_id):
-            if totals.exists():
-                batch = totals.lookup(batch.select(keys).distinct()).unionByName(batch)
-            totals.merge(combined(batch), marks={BATCH_MARK: batch_id})
+        return rows.groupBy(totals.keys).agg(*(combine(name).alias(name) for name, combine in combiners.items()))
 
-    return LiveTable(increments, folder, absorb, totals.read, stateful=True)
+    if not totals.exists():
+        totals.replace(combined(increments), {BATCH_MARK: batch_id})
+    elif lacks_batch(totals, batch_id):
+        with computed(combined(increments)) as added:
+            totals.merge(combined(totals.lookup(added).unionByName(added)), marks={BATCH_MARK: batch_id})

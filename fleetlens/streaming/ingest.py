@@ -7,24 +7,20 @@ from fleetlens.functions.text import first_label
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.sources.scratch import scratch_path
 from fleetlens.sources.tables import Table
-from fleetlens.streaming.live import LiveTable, computed
+from fleetlens.streaming.live import LiveTable, log_unseen
 
 
 def live_checkin_log(checkins: DataFrame, folder: str) -> LiveTable:
-    """Append valid check-ins to the table ``checkins`` by the date they were received, and set the others aside.
-
-    A redelivered check-in is an exact copy and so has the same date. Looking for it in just the dates of a batch finds
-    it however late it comes, without keeping every id ever seen in streaming state. That also makes a replay harmless.
-    """
+    """Append valid check-ins to ``accepted_checkins`` by the date they were received, and set the others aside."""
     spark = checkins.sparkSession
-    accepted = Table(spark, f"{folder}/checkins", date_column="received_date")
-    quarantine = Table(spark, f"{folder}/quarantine/invalid_checkins")
+    accepted = Table(spark, f"{folder}/accepted_checkins", partition_by="received_date")
+    quarantine = Table(spark, f"{folder}/quarantine/invalid_checkins", partition_by="received_date")
     faults = {"no_user": F.isnull("user_id"), "no_time": F.isnull("seen_at"), "future": F.expr("seen_at > received_at")}
     labels = {"status": first_label(faults, otherwise="ok"), "received_date": F.to_date("received_at")}
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        _append_unseen(accepted, batch.where("status = 'ok'"))
-        _append_unseen(quarantine, batch.where("status != 'ok'"))
+        log_unseen(accepted, batch.where("status = 'ok'"))
+        log_unseen(quarantine, batch.where("status != 'ok'"))
 
     def read() -> DataFrame:
         return accepted.read().unionByName(quarantine.read())
@@ -38,15 +34,3 @@ def stream_checkin_ingest(spark: SparkSession, data_dir: str, output: str | None
     landed = live_checkin_log(checkins, output or scratch_path(spark, "checkin-log")).catch_up()
     sizes = ["array_size(modules) AS module_count", "array_size(surfaces) AS surface_count"]
     return landed.selectExpr("checkin_id", "status", "user_id", "seen_at", "received_date", *sizes)
-
-
-def _append_unseen(table: Table, checkins: DataFrame) -> None:
-    if not table.exists():
-        table.append(checkins.distinct())
-        return
-    with computed(checkins.select("checkin_id", "received_date").distinct()) as arrived:
-        days = [day for (day,) in arrived.select("received_date").distinct().collect()]
-        stored = table.read(days) if table.date_column else table.read().where(F.col("received_date").isin(days))
-        # Narrowing the stored ids to the batch's first lets a small batch be checked without shuffling them.
-        with computed(stored.select("checkin_id").join(arrived, "checkin_id", "left_semi")) as redelivered:
-            table.append(checkins.distinct().join(redelivered, "checkin_id", "left_anti"))

@@ -1,17 +1,23 @@
 """What the streaming jobs share: running them, and applying each batch exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.sources.commits import CommittedFolder
+from fleetlens.session import STATE_SETTINGS
 from fleetlens.sources.files import Folder
+from fleetlens.sources.scratch import computed
+from fleetlens.sources.tables import Table
 
 BATCH_MARK = "batch"
+# A date of a log is folded into one write once it has more than so many: while batches still add to it, and after.
+OPEN_DATE_WRITES = 300
+FINISHED_DATE_WRITES = 4
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,8 @@ class LiveTable:
         """Run in the background, say with ``processingTime="5 minutes"``. The first batch creates the tables."""
         self._claim_folder()
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._handle).start()
+        with _state_on_disk(self.stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._handle).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, or call ``when_idle`` if nothing has, and return the result."""
@@ -59,19 +66,28 @@ class LiveTable:
             self.absorb(changed, batch_id)
 
 
-@contextmanager
-def computed(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block, which also tells the planner their true size."""
-    # This keeps every partition but drops any sort order, with which Spark 4.1 fails to cache a micro-batch.
-    cached = rows.coalesce(2**31 - 1).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+def log_unseen(log: Table, batch: DataFrame, first: Callable[[DataFrame, list[date]], None] | None = None) -> None:
+    """Append the check-ins that a log partitioned by date lacks, each once. ``first`` is given them and the dates.
 
-
-def lacks_batch(table: CommittedFolder, batch_id: int) -> bool:
+    A redelivered check-in is an exact copy and so has the same date. Looking for it in just the dates of a batch finds
+    it however late it comes, without keeping every id ever seen in streaming state. That also makes a replay harmless.
+    """
+    with computed(batch.distinct()) as unseen, ExitStack() as caches:
+        days = log.partitions_of(unseen)
+        if log.exists():
+            # Narrowing the stored ids to the batch's first lets a small batch be checked without shuffling them.
+            redelivered = log.read(days).select("checkin_id").join(unseen, "checkin_id", "left_semi")
+            unseen = unseen.join(caches.enter_context(computed(redelivered)), "checkin_id", "left_anti")
+        if first:
+            first(unseen, days)
+        log.append(unseen)
+    limits = dict.fromkeys(map(str, days), OPEN_DATE_WRITES)
+    writes = log.version().writes
+    if crowded := [day for day in writes if len(writes[day]) > limits.get(day, FINISHED_DATE_WRITES)]:
+        log.replace_partitions(log.read(crowded), crowded)
+
+
+def lacks_batch(table: Table, batch_id: int) -> bool:
     """Whether the table has yet to absorb this batch. After a stop, Spark presents the last batch again."""
     absorbed = table.mark(BATCH_MARK)
     if absorbed is not None and absorbed > batch_id:
@@ -88,3 +104,16 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     batch_time = F.col("batch_time")
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     return stamped.groupBy(*keys).agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"), *aggregates)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query keeps the settings that it starts under, so a caller's session has to lend them only for that moment."""
+    lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)

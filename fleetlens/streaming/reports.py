@@ -16,9 +16,9 @@ from fleetlens.operators.periods import multi_period_union
 from fleetlens.operators.rows import latest
 from fleetlens.policy import AT_LAST_CHECKIN, USAGE, UsagePolicy
 from fleetlens.sources.parquet import ParquetSource
-from fleetlens.sources.scratch import scratch_path
+from fleetlens.sources.scratch import computed, scratch_path
 from fleetlens.sources.tables import KeyedTable, Table
-from fleetlens.streaming.live import BATCH_MARK, LiveTable, computed, lacks_batch
+from fleetlens.streaming.live import BATCH_MARK, LiveTable, lacks_batch
 
 
 class StateTally:
@@ -41,7 +41,7 @@ class StateTally:
             return
         keys, marks = self.states.keys, {BATCH_MARK: batch_id}
         with computed(latest(arrivals, keys, self.order)) as newest:
-            stored = self.states.lookup(newest.select(keys)) if self.states.exists() else newest.limit(0)
+            stored = self.states.lookup(newest) if self.states.exists() else newest.limit(0)
             state = F.struct(*self.order, *(name for name in newest.columns if name not in self.order))
             old = stored.select(*keys, state.alias("old"))
             pairs = newest.select(*keys, state.alias("new")).join(old, keys, "left")

@@ -3,13 +3,13 @@ import json
 import pytest
 
 from fleetlens.cli import build_parser
-from fleetlens.operators.snapshots import USERS
+from fleetlens.operators.snapshots import USERS, stack_reports
 from fleetlens.plans.compliance.rules import managed_repos
 from fleetlens.plans.triage.merges import merge_plan
 from fleetlens.plans.usage.stores import FolderHistory
 from fleetlens.policy import EXPORT_TIME
 from fleetlens.sources.tables import Table
-from tests.support import bag, pull_request, sql_rows, write_tables
+from tests.support import bag, checkin, pull_request, sql_rows, write_tables
 
 
 def run(spark, *arguments):
@@ -41,6 +41,20 @@ def test_a_dry_run_writes_no_history_and_a_real_run_does(spark, tiny_dir, tmp_pa
     assert bag(stored) == bag(sql_rows(tiny_dir, "users_snapshot_append"))
 
 
+def test_after_a_refresh_the_reports_count_a_new_user_with_a_new_module_and_device(spark, tmp_path):
+    news = {"app_build": "9.0.0", "modules": [("CONNECTION", "lamp", "1.0.0")], "surfaces": [("s1", "pad")]}
+    data_dir = write_tables(tmp_path, checkins=[checkin(1, 1, "2024-01-30", **news)], module_usage=[(None, 5, None)])
+    telemetry, audit = tmp_path / "telemetry", tmp_path / "audit"
+    run(spark, "telemetry_refresh", "--source", data_dir, "--output", telemetry, "--result", audit)
+    totals = spark.read.parquet(str(audit)).select("source", "bad_rows", "total_rows").distinct()
+    assert bag(totals) == bag([("installs", 0, 1), ("module_usage", 0, 2), ("surface_usage", 0, 1)])
+
+    run(spark, "usage", "--source", data_dir, "--telemetry", telemetry, "--destination", tmp_path)
+    history = stack_reports(FolderHistory(spark, f"{tmp_path}/history").read)
+    counted = history.where("type = '1day'").select("report", "key1", "n").collect()
+    assert {("users", "9.0.0", 1), ("modules", "lamp", 1), ("surface_counts", "pad", 1)} <= set(counted)
+
+
 def test_options_reach_the_policy(spark, tmp_path):
     items = [pull_request(number, owner="globex", repository_url="repos/addon-x") for number in (1, 2, 3)]
     data_dir, output = write_tables(tmp_path, pull_requests=items), tmp_path / "plan"

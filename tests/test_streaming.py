@@ -1,4 +1,5 @@
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from fleetlens.policy import USAGE
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import KeyedTable, Table
-from fleetlens.streaming import activity, ingest, reports, repositories
+from fleetlens.streaming import activity, ingest, live, reports, repositories
 from fleetlens.streaming.live import BATCH_MARK, lacks_batch
 from tests.support import arrow_table, assert_matches_sql, at, bag, checkin, pull_request, stop_before_commit
 
@@ -40,7 +41,9 @@ class Feed:
         (reports.stream_modules_report, "module_usage", "counts", "modules_report"),
         (activity.stream_surface_totals, "checkins", "totals", None),
         (activity.stream_daily_active_installs, "checkins", "totals", None),
+        (activity.stream_daily_active_installs, "checkins", "counted_checkins", None),
         (activity.stream_install_sessions, "checkins", "sessions", None),
+        (activity.stream_install_sessions, "checkins", "counted_checkins", None),
         (repositories.stream_merge_queue, "pull_requests", "queue", None),
         (repositories.stream_compliance_status, "repo_files", "status", None),
     ],
@@ -77,6 +80,45 @@ def test_a_late_checkin_unites_two_sessions(spark, tiny_dir, tmp_path):
     assert bag(sessions) == bag([(1, at(times[0]), at(times[1]), 4), (1, at(times[2]), at(times[2]), 1)])
 
 
+def test_a_late_checkin_finds_a_session_that_ends_days_later(spark, tiny_dir, tmp_path):
+    feed, start = Feed(tmp_path, tiny_dir, "checkins"), at("2024-01-02 00:30")
+    feed.deliver([checkin(hour, 1, str(start + timedelta(hours=hour))) for hour in range(121)])
+    activity.stream_install_sessions(spark, feed.data_dir, feed.output)
+    feed.deliver([checkin(-1, 1, "2024-01-01 23:30")])
+    sessions = activity.stream_install_sessions(spark, feed.data_dir, feed.output)
+    assert bag(sessions) == bag([(1, at("2024-01-01 23:30"), at("2024-01-07 00:30"), 122)])
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.stream_checkin_ingest, activity.stream_daily_active_installs, activity.stream_install_sessions]
+)
+def test_a_batch_keeps_no_state_and_opens_only_the_files_of_its_day(spark, tiny_dir, tmp_path, job):
+    feed = Feed(tmp_path, tiny_dir, "checkins")
+    feed.deliver([checkin(day, 1, f"2024-01-{day} 12:00") for day in (10, 15, 20)])
+    job(spark, feed.data_dir, feed.output)
+    other_days = {file: file.read_bytes() for file in tmp_path.glob("out/**/*=2024-01-[12]0/*.parquet")}
+    assert other_days
+    # The files are spoilt on purpose, so that opening one fails the batch.
+    for file, data in other_days.items():
+        file.write_bytes(bytes(len(data)))
+    feed.deliver([checkin(15, 1, "2024-01-15 12:00"), checkin(16, 2, "2024-01-15 12:30", os_platform="linux")])
+    result = job(spark, feed.data_dir, feed.output)
+    for file, data in other_days.items():
+        file.write_bytes(data)
+    assert result.count() == 4 and not (tmp_path / "out/checkpoint/state").exists()
+
+
+def test_a_log_folds_its_dates_so_that_its_versions_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "OPEN_DATE_WRITES", 3)
+    monkeypatch.setattr(live, "FINISHED_DATE_WRITES", 1)
+    log, sizes = Table(spark, str(tmp_path), partition_by="day"), []
+    for number, day in enumerate([1, 1, 1, 1, 1, 2]):
+        live.log_unseen(log, spark.range(1).selectExpr(f"{number} AS checkin_id", f"make_date(2024, 1, {day}) AS day"))
+        sizes.append(len(log.version().writes["2024-01-01"]))
+    assert sizes == [1, 2, 3, 1, 2, 1]
+    assert bag(log.read().select("checkin_id")) == bag((number,) for number in range(6))
+
+
 def test_an_older_state_does_not_bring_a_closed_bump_back(spark, tiny_dir, tmp_path):
     feed = Feed(tmp_path, tiny_dir, "pull_requests")
     closed = pull_request(1, state="closed", updated_at=at("2024-01-09"))
@@ -93,12 +135,12 @@ def test_the_report_day_can_move_without_new_rows(spark, tiny_dir, tmp_path):
     assert {row.type for row in later.collect()} == {"7day", "30day"}
 
 
-def test_a_running_stream_can_be_read_between_batches_and_across_a_compaction(spark, tiny_dir, tmp_path):
+def test_a_running_stream_can_be_read_between_batches(spark, tiny_dir, tmp_path):
     feed = Feed(tmp_path, tiny_dir, "checkins")
     totals = activity.live_surface_totals(ParquetSource(spark, feed.data_dir).stream("checkins"), feed.output)
     query = totals.start(processingTime="50 milliseconds")
     try:
-        for number in range(18):
+        for number in range(4):
             feed.deliver([checkin(number, number // 2, "2024-01-01", surfaces=[(None, "pad")])])
             while KeyedTable(spark, f"{feed.output}/totals", ["description"]).mark(BATCH_MARK) != number:
                 query.processAllAvailable()

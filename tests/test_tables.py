@@ -5,7 +5,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.sources.commits import ConcurrentWriteError
 from fleetlens.sources.scratch import materialize, shared_folder
 from fleetlens.sources.tables import KeyedTable, Table, read_table
 from tests.support import Stop, bag, stop_before_commit
@@ -38,22 +37,19 @@ def test_a_table_can_be_replaced_by_a_query_on_itself_and_loses_no_file(spark, t
 
 
 def test_replacing_days_leaves_the_others_and_empties_those_without_rows(spark, tmp_path):
-    table = Table(spark, str(tmp_path), date_column="day")
+    table = Table(spark, str(tmp_path), partition_by="day")
     table.append(spark.createDataFrame([(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)], "day date, n int"))
-    table.replace_days(spark.createDataFrame([(MONDAY, 10)], "day date, n int"), [MONDAY, TUESDAY])
+    table.replace_partitions(spark.createDataFrame([(MONDAY, 10)], "day date, n int"), [MONDAY, TUESDAY])
     assert bag(table.read()) == bag([(MONDAY, 10), (WEDNESDAY, 3)])
     assert all("day=2024-01-03" in path for path in table.read([WEDNESDAY]).inputFiles())
     assert table.read([TUESDAY]).collect() == []
 
 
-def test_an_update_from_a_stale_read_is_refused(spark, tmp_path):
-    ours, theirs = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
-    ours.replace(spark.range(1))
-    stale = ours.read()
-    theirs.append(spark.range(1, 2))
-    with pytest.raises(ConcurrentWriteError):
-        ours.replace(stale)
-    assert ours.read().count() == 2
+def test_a_reader_finds_the_newest_of_many_versions(spark, tmp_path):
+    writer, reader = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    for number in range(1, 7):
+        writer.replace(spark.range(0), marks={"write": number})
+        assert reader.mark("write") == Table(spark, str(tmp_path)).mark("write") == number
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
@@ -63,8 +59,8 @@ def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
         table.append(spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=3), {}
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     batches = [{"a": 1, "b": 2, None: 3, "x": None}, {"a": None, "c": 4}, {"a": 5, None: 6}, {"b": None}, {None: None}]
     for batch in batches:
         table.merge(spark.createDataFrame(batch.items(), "key string, value int"), delete_when=F.isnull("value"))
@@ -73,8 +69,16 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     assert bag(table.lookup(spark.createDataFrame([("a",), ("b",)], "key string"))) == bag([("a", 5)])
     assert table.unused_paths()
     assert bag(read_table(spark, str(tmp_path))) == bag(expected.items())
-    with pytest.raises(ValueError, match="has the keys"):
-        Table(spark, str(tmp_path)).read()
+
+
+def test_one_key_is_looked_up_and_merged_in_one_partition(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.seed(spark.range(100).withColumn("value", F.lit(0)))
+    before = set(table.read().inputFiles())
+    assert len(before) == 8 and len(table.lookup(spark.range(1)).inputFiles()) == 1
+    table.merge(spark.range(1).withColumn("value", F.lit(1)))
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert bag(table.read()) == bag((key, int(key == 0)) for key in range(100))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

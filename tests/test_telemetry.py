@@ -1,9 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.check_sql import check_sql
 from fleetlens.plans.telemetry import upkeep
-from fleetlens.plans.usage import reports
 from fleetlens.sources.parquet import ParquetSource
+from fleetlens.streaming.ingest import stream_checkin_ingest
 from tests.support import Stop, assert_matches_sql, at, bag, checkin, frame, records, stop_before_commit, write_tables
 
 
@@ -74,12 +75,29 @@ def test_the_id_of_a_dropped_surface_row_is_never_given_out_again(spark, tmp_pat
     assert bag(store.quarantine("surface_usage_without_user").read()) == bag(stored[2:])
 
 
-def test_after_a_refresh_in_place_the_reports_count_a_new_user_with_a_new_module_and_device(spark, tmp_path):
-    news = {"app_build": "9.0.0", "modules": [("CONNECTION", "lamp", "1.0.0")], "surfaces": [("s1", "pad")]}
-    data_dir = write_tables(tmp_path, checkins=[checkin(1, 1, "2024-01-30", **news)], module_usage=[(None, 5, None)])
-    audit = upkeep.telemetry_refresh(spark, data_dir, output=data_dir).collect()
-    totals = {"installs": 1, "module_usage": 2, "surface_usage": 1}
-    assert all((row.bad_rows, row.total_rows) == (0, totals[row.source]) for row in audit)
-
-    counted = reports.usage_snapshot(spark, data_dir).where("type = '1day'").select("report", "key1", "n").collect()
-    assert {("users", "9.0.0", 1), ("modules", "lamp", 1), ("surface_counts", "pad", 1)} <= set(counted)
+@pytest.mark.parametrize(
+    ("upsert", "table"),
+    [
+        (upkeep.install_upsert, "installs"),
+        (upkeep.module_last_seen_upsert, "module_usage"),
+        (upkeep.surface_last_seen_upsert, "surface_usage"),
+    ],
+)
+def test_the_first_run_writes_the_table_once_and_a_repeat_writes_no_rows(spark, tiny_dir, tmp_path, upsert, table):
+    def rows_written(folder):
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+    assert upsert(spark, tiny_dir, str(tmp_path)).count() == rows_written(tmp_path / table) > 0
+    before = rows_written(tmp_path)
+    upsert(spark, tiny_dir, str(tmp_path))
+    assert rows_written(tmp_path) == before
+
+
+def test_what_jobs_store_in_the_source_folder_does_not_hide_its_tables(spark, tmp_path):
+    ahead = checkin(1, 1, "2025-01-01", received_at=at("2024-01-01"))
+    data_dir = write_tables(tmp_path, checkins=[ahead, checkin(2, 2, "2024-01-01")])
+    before = bag(upkeep.install_upsert(spark, data_dir))
+    stream_checkin_ingest(spark, data_dir, output=data_dir)
+    audit = upkeep.telemetry_refresh(spark, data_dir, output=data_dir, checkin_log=f"{data_dir}/accepted_checkins")
+    assert {row.total_rows for row in audit.where("source = 'installs'").collect()} == {1}
+    assert bag(upkeep.install_upsert(spark, data_dir)) == before and before.total() == 2

@@ -1,7 +1,6 @@
 import json
 import logging
 from datetime import date
-from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -9,13 +8,13 @@ from py4j.protocol import Py4JJavaError
 
 from fleetlens.operators.snapshots import MODULES, PLATFORMS, SURFACE_TOTALS, USERS, stack_reports
 from fleetlens.operators.telemetry import INSTALL_STATE
-from fleetlens.plans.usage.dry_run import ReportExport, usage_snapshot_dry_run
+from fleetlens.plans.usage.dry_run import usage_snapshot_dry_run
 from fleetlens.plans.usage.snapshot import IncompleteRunError, UsageSnapshotJob, task_totals
 from fleetlens.plans.usage.stores import DatabaseHistory
 from fleetlens.policy import EXPORT_TIME, USAGE, UsagePolicy
 from fleetlens.sources.database import Database
 from fleetlens.sources.parquet import ParquetSource
-from tests.support import at, bag, frame, sql_rows, stop_before_commit
+from tests.support import at, bag, frame, sql_rows, stop_before_commit, write_tables
 
 
 def job_on(spark, data_dir, destination):
@@ -89,12 +88,21 @@ def test_a_resumed_run_keeps_its_time_and_policy(spark, tmp_path):
 
 
 def test_a_dry_run_replaces_the_export_before_it(spark, tiny_dir, rough_dir, tmp_path):
-    usage_snapshot_dry_run(spark, tiny_dir, str(tmp_path))
-    assert bag(usage_snapshot_dry_run(spark, rough_dir, str(tmp_path))) == bag(sql_rows(rough_dir, "stacked_reports"))
-
-    export = Path(ReportExport(spark, str(tmp_path)).current_path())
-    assert len({file.parent for file in export.rglob("*.json")}) == 16
-    lines = [json.loads(line) for file in export.glob("platforms/*/*.json") for line in file.read_text().splitlines()]
+    def lines_of(pattern):
+        return [json.loads(line) for file in tmp_path.glob(f"out/{pattern}") for line in file.read_bytes().splitlines()]
+
+    output, notes = str(tmp_path / "out"), tmp_path / "out/users/notes.txt"
+    usage_snapshot_dry_run(spark, tiny_dir, output)
+    notes.write_text("not ours")
+    one_old_install = write_tables(tmp_path / "in", installs=[(1, "main-app", *"1234", None, at("2024-01-05"))])
+    assert usage_snapshot_dry_run(spark, one_old_install, output).count() == len(lines_of("**/*.json")) == 3
+    assert (tmp_path / "out/users/1day.json").read_text() == ""
+
+    expected = sql_rows(rough_dir, "stacked_reports")
+    assert bag(usage_snapshot_dry_run(spark, rough_dir, output)) == bag(expected)
+    assert len(lines_of("**/*.json")) == len(expected)
+    assert len(list(tmp_path.glob("out/**/*.json"))) == 16 and notes.read_text() == "not ours"
+    lines = lines_of("platforms/*.json")
     assert {tuple(line) for line in lines} == {("type", "platform", "arch", "user_count")}
     assert any(line["arch"] is None for line in lines)
 
