@@ -61,7 +61,7 @@ def release_adoption(checkins: DataFrame, aliases: DataFrame, policy: UsagePolic
 
 def upgrade_paths(checkins: DataFrame, aliases: DataFrame, policy: UsagePolicy) -> DataFrame:
     """Moves from one release to another: how many, by how many users, and how many the next move undid."""
-    reports = product_filter(usable(checkins), policy)
+    reports = materialize(product_filter(usable(checkins), policy).select("user_id", *CHECKIN_ORDER, "app_build"))
     labels = materialize(normalize_build_version(reports.select("app_build").distinct(), aliases, policy))
     stays = runs(skew_join(reports, labels, ["app_build"]), "user_id", CHECKIN_ORDER, ["version"])
     moves = stays.where("seq > 1").selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.rows import skew_join
-from fleetlens.sources.scratch import materialize
+from fleetlens.sources.scratch import materialize, next_pass, release
 
 # PageRank stores its values and measures their change after every so many passes.
 PASSES_PER_CHECK = 5
@@ -24,9 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     goes by id, which collapses stars around their smallest node. Later ones go by a fresh hash, so that no numbering
     of the nodes is slow (randomised contraction).
     """
-    renamings = []
-    remaining = materialize(_undirected(edges))
-    for number in count():
+    renamings, passes = [], [materialize(_undirected(edges))]
+    for number, remaining in enumerate(passes):
         if remaining.isEmpty():
             break
         neighbours = remaining.selectExpr("stack(2, source, target, target, source) AS (node, other)")
@@ -34,11 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         precedence = F.xxhash64(F.lit(number), "other") if number else F.col("other")
         renaming = choices.groupBy("node").agg(F.min_by("other", precedence).alias("component"))
         renamings.append(renaming)
-        remaining = materialize(_undirected(_renamed(_renamed(remaining, "source", renaming), "target", renaming)))
+        passes.append(materialize(_undirected(_renamed(_renamed(remaining, "source", renaming), "target", renaming))))
     components = renamings.pop() if renamings else remaining.toDF("node", "component")
     for earlier in reversed(renamings):
         components = _renamed(earlier, "component", components)
-    return materialize(components)
+    components = materialize(components)
+    release(*passes)
+    return components
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
         frontier = known.where(F.col("distance") == reach)
         if frontier.isEmpty():
             break
-        known = materialize(_shortest(known.unionByName(_chained(frontier, known))))
+        known = next_pass(known, _shortest(known.unionByName(_chained(frontier, known))))
     return _shortest(steps.unionByName(_chained(known, steps)))
 
 
@@ -71,7 +72,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
             break
         unsettled_before = unsettled_now
         simple = skew_join(terms, unsettled.where("count > 1"), ["node"], "left_anti")
-        terms = materialize(_substituted(terms, simple))
+        terms = next_pass(terms, _substituted(terms, simple))
     return terms.groupBy("node").agg(F.when(F.count("via") == 0, F.max("weight")).cast("int").alias("length"))
 
 
@@ -93,14 +94,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     values, change = ones, 1.0
     while change > tolerance:
-        before = values.withColumnRenamed("value", "before")
+        before = values
         for _ in range(PASSES_PER_CHECK):
             values = passed_on(values, inner).unionByName(ones).groupBy("source").agg(F.sum("value").alias("value"))
         values = materialize(values)
-        change = values.join(before, "source").selectExpr("zeroifnull(max(1 - before / value))").first()[0]
+        compared = values.join(before.withColumnRenamed("value", "before"), "source")
+        change = compared.selectExpr("zeroifnull(max(1 - before / value))").first()[0]
+        if before is not ones:
+            release(before)
     inflows = passed_on(values, shares).unionByName(ones.select("source"), allowMissingColumns=True)
     by_node = inflows.groupBy(F.col("source").alias("node"))
-    solved = materialize(by_node.agg(F.count("value").alias("in_degree"), F.expr("1 + zeroifnull(sum(value)) AS value")))
+    solved = materialize(by_node.agg(F.expr("count(value) in_degree"), F.expr("1 + zeroifnull(sum(value)) value")))
     return solved.select("node", "in_degree", (F.col("value") / solved.agg(F.sum("value")).scalar()).alias("score"))
 
 

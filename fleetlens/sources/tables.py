@@ -113,9 +113,14 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """Replaced folders and those of unfinished writes. Removing them is left to a retention job."""
-        live = {folder.partition("/")[0] for folders in self.version().writes.values() for folder in folders}
-        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX)]
-        return [f"{self.path}/{name}" for name in written if name not in live]
+        live = {folder for folders in self.version().writes.values() for folder in folders}
+        partly_live = {folder.partition("/")[0] for folder in live} - live
+        writes = {name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_PREFIX)}
+        parts = {f"{write}/{part}" for write in partly_live for part in self._partition_folders(write)}
+        return [f"{self.path}/{folder}" for folder in sorted((writes - partly_live | parts) - live)]
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return Folder(self.spark, f"{self.path}/{write}").names()
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = _WRITE_PREFIX + uuid4().hex
@@ -123,8 +128,7 @@ class Table:
         arranged.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         if not self.partition_by:
             return {"": folder}
-        names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._partition_folders(folder)}
 
 
 class KeyedTable(Table):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.sources.scratch import materialize, shared_folder
+from fleetlens.sources.scratch import materialize, release, shared_folder
 from fleetlens.sources.tables import KeyedTable, Table, read_table
 from tests.support import Stop, bag, stop_before_commit
 
@@ -77,7 +77,7 @@ def test_one_key_is_looked_up_and_merged_in_one_partition(spark, tmp_path):
     before = set(table.read().inputFiles())
     assert len(before) == 8 and len(table.lookup(spark.range(1)).inputFiles()) == 1
     table.merge(spark.range(1).withColumn("value", F.lit(1)))
-    assert len(before - set(table.read().inputFiles())) == 1
+    assert len(before - set(table.read().inputFiles())) == len(table.unused_paths()) == 1
     assert bag(table.read()) == bag((key, int(key == 0)) for key in range(100))
 
 
@@ -85,6 +85,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_intermediate_results_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given, stored = spark.read.parquet(f"{tmp_path}/input"), materialize(spark.range(3))
+    release(given, stored, stored)
+    assert [Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows in (given, stored)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
