@@ -11,6 +11,7 @@ from fleetlens.functions.text import first_match, starts_with_any
 # dated builds such as 2024-01-15-nightly keep their date as a label.
 STABLE_BUILD = r"^(.+)\+([0-9]+)-stable-(.+)"
 NUMERIC_BUILD = r"^[0-9]+.[0-9]+.[0-9]+"
+COMMIT_BUILD = r"\A([^+]+)\+[0-9]+-[^\n]+-([0-9a-f]{7})[0-9a-f]*\z"
 KERNEL_SERIES = r"^[0-9]+\.[0-9]+"
 
 
@@ -26,6 +27,11 @@ def numeric_label(build: Column) -> Column:
     return first_match(build, NUMERIC_BUILD)
 
 
+def build_origin(build: Column) -> Column:
+    """The release and the short hash of the commit that a build was made from, if it names both; else null."""
+    return F.concat(first_match(build, COMMIT_BUILD, 1), F.lit("+"), first_match(build, COMMIT_BUILD, 2))
+
+
 def release_group(platform: Column, release: Column) -> Column:
     """Major and minor version for a Linux kernel, whose full names are too many to chart; else the whole release."""
     return F.coalesce(F.when(platform == "linux", first_match(release, KERNEL_SERIES)), release)

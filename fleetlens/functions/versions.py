@@ -24,6 +24,8 @@ SEMVER = (
 MAX_SEMVER_NUMBER = 2**53 - 1
 
 PLAIN_VERSION = r"\A[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
+# A declared range that is one version, alone or with a caret or tilde. Group 1 is that version, the range's floor.
+SIMPLE_RANGE = r"\A[~^]?([0-9]{1,16}\.[0-9]{1,16}\.[0-9]{1,16})\z"
 
 
 def semver_numbers(version: Column) -> Column:
@@ -48,6 +50,24 @@ def bump_decision(from_version: Column, old: Column, new: Column) -> Column:
     return first_label(verdicts, otherwise="breaking")
 
 
+def without_space(version: Column) -> Column:
+    """A valid semantic version without the space that is allowed around it."""
+    return F.regexp_replace(version, _SPACE, "")
+
+
+def range_verdict(spec: Column, version: Column) -> Column:
+    """How a valid ``version`` stands to a declared range: not_found, other_spec, obsolete, in_range or out_of_range.
+
+    A tilde allows later patches. A caret allows whatever keeps the floor's numbers up to the first that is not 0.
+    """
+    floor, new = F.split(first_match(spec, SIMPLE_RANGE, 1), r"\.").cast("array<bigint>"), semver_numbers(version)
+    through_first_nonzero = F.when(floor[0] > 0, 1).when(floor[1] > 0, 2).otherwise(3)
+    fixed = F.when(spec.startswith("~"), 2).when(spec.startswith("^"), through_first_nonzero)
+    is_allowed = (F.slice(new, 1, fixed) == F.slice(floor, 1, fixed)) & ~version.rlike(r"\A[^+]*-")
+    verdicts = {"not_found": spec.isNull(), "other_spec": floor.isNull(), "obsolete": new <= floor}
+    return first_label({**verdicts, "in_range": is_allowed}, otherwise="out_of_range")
+
+
 def bumped_package(title: Column | str) -> Column:
     """The lower-cased name of the one package that a title bumps, else null."""
     return first_match(F.lower(title), BUMPED_PACKAGE, 1)

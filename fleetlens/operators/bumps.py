@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import first_label
 from fleetlens.functions.times import zoneless
-from fleetlens.functions.versions import bumped_package
+from fleetlens.functions.versions import bumped_package, range_verdict, without_space
 from fleetlens.operators.modules import count_users, with_module_repo
 from fleetlens.operators.rows import numbered, skew_join
 from fleetlens.operators.triage import current_items, with_repo
@@ -32,6 +32,20 @@ def package_bumps(pull_requests: DataFrame, policy: TriagePolicy, *columns: str)
     return bumps.select("id", bumped_package("title").alias("package"), *columns).where("package IS NOT NULL")
 
 
+def range_check(plan: DataFrame, declarations: DataFrame) -> DataFrame:
+    """Each valid bump of a merge plan with the range that its repository declares, and the ``verdict`` on the two.
+
+    A package that is declared in both sections is judged by its range under ``dependencies``.
+    """
+    key = ["repo", "package"]
+    chosen = F.min_by("spec", F.col("section") != "dependencies").alias("spec")
+    specs = declarations.where("spec IS NOT NULL").groupBy(key).agg(chosen)
+    named = {"package": bumped_package("title"), "to_version": without_space(F.col("to_version"))}
+    valid = plan.where("decision IN ('merge', 'breaking')").withColumns(named)
+    judged = skew_join(valid, specs, key, "left").select("id", "repo", "decision", "package", "to_version", "spec")
+    return judged.withColumn("verdict", range_verdict(F.col("spec"), F.col("to_version")))
+
+
 def superseded_bumps(pull_requests: DataFrame, policy: TriagePolicy) -> DataFrame:
     """Open bumps for which the same repository has a later open or merged bump of the same package."""
     group = ["repository_url", "package"]

@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import first_label
 from fleetlens.functions.times import epoch_seconds, week_start
 from fleetlens.operators.periods import rolling_counts, rolling_window_filter, tally_sightings
 from fleetlens.operators.rows import latest, skew_join
@@ -80,6 +81,31 @@ def build_intervals(checkins: DataFrame) -> DataFrame:
     )
 
 
+def module_changes(checkins: DataFrame, policy: UsagePolicy) -> DataFrame:
+    """Each module that a check-in adds, drops or reports other versions of, compared with the user's one before.
+
+    Check-ins without a list are passed over. Most repeat the list before them, so only the others are taken apart.
+    """
+
+    def is_reported(entry: Column) -> Column:
+        return (entry["module_type"] == policy.module_type) & (entry["module_name"] != "")
+
+    def versions(side: str) -> Column:
+        on_side = F.col("side") == side
+        return F.when(F.bool_or(on_side), F.sort_array(F.collect_set(F.when(on_side, F.col("module_version")))))
+
+    entries = F.transform(F.filter("modules", is_reported), lambda entry: entry.dropFields("module_type"))
+    lists = usable(checkins).where("modules IS NOT NULL").withColumn("entries", F.sort_array(entries))
+    differing = runs(lists, "user_id", CHECKIN_ORDER, ["entries"]).where("before IS NOT NULL")
+    checkin = ["checkin_id", "user_id", "seen_at"]
+    sides = differing.selectExpr(*checkin, "stack(2, 'old', before.entries, 'new', entries) AS (side, entries)")
+    reports = sides.select(*checkin, "side", F.inline("entries")).withColumnRenamed("module_name", "module")
+    compared = reports.groupBy(*checkin, "module").agg(versions("old").alias("old"), versions("new").alias("new"))
+    change = first_label({"added": F.isnull("old"), "removed": F.isnull("new")}, otherwise="version")
+    changed = compared.where("NOT old <=> new").withColumn("change", change)
+    return changed.selectExpr("checkin_id", "module", *checkin[1:], "change", "old old_versions", "new new_versions")
+
+
 def retention_cohorts(installs: DataFrame, checkins: DataFrame, policy: UsagePolicy) -> DataFrame:
     """For each week's new installs, how many reported in that week and in each later one."""
     dated = product_filter(installs, policy).where("created_at IS NOT NULL")

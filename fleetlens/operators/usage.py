@@ -6,11 +6,13 @@ Raw values are counted first and labelled afterwards, so patterns run once per d
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.builds import numeric_label, release_group, stable_label
+from fleetlens.functions.builds import build_origin, numeric_label, release_group, stable_label
 from fleetlens.functions.text import first_label
 from fleetlens.functions.times import PERIODS
 from fleetlens.operators.periods import activity_window_filter, count_per_period, stack_periods
+from fleetlens.operators.rows import skew_join
 from fleetlens.policy import UsagePolicy
+from fleetlens.sources.scratch import materialize
 
 DESCRIPTION_WIDTH = 128
 
@@ -55,6 +57,24 @@ def users_by_build(installs: DataFrame, aliases: DataFrame, policy: UsagePolicy)
     return labelled.select("type", "app_build", "version", "rule", "user_count")
 
 
+def alias_proposals(installs: DataFrame, checkins: DataFrame, aliases: DataFrame, policy: UsagePolicy) -> DataFrame:
+    """The builds whose label is only a guess although a build of the same release and commit has a sure one.
+
+    Sure labels are aliases and those of the stable channel. Where they disagree, ``proposed_version`` is null.
+    """
+    sightings = product_filter(installs, policy).selectExpr("app_build", "id AS user_id")
+    sightings = sightings.unionByName(product_filter(checkins, policy).select(sightings.columns))
+    builds = sightings.unionByName(aliases.select("app_build"), allowMissingColumns=True).groupBy("app_build")
+    labelled = normalize_build_version(builds.agg(F.count_distinct("user_id").alias("user_count")), aliases, policy)
+    traced = materialize(labelled.withColumn("origin", build_origin(F.col("app_build")))).where("origin IS NOT NULL")
+    is_anchor = F.col("rule").isin("alias", "stable")
+    agreed = F.when(F.min("version") == F.max("version"), F.min("version")).alias("proposed_version")
+    anchors = traced.where(is_anchor).groupBy("origin").agg(agreed, F.min("app_build").alias("anchor_build"))
+    return skew_join(traced.where(~is_anchor), anchors, ["origin"]).selectExpr(
+        "app_build", "version AS current_version", "proposed_version", "anchor_build", "user_count"
+    )
+
+
 def users_by_version(installs: DataFrame, aliases: DataFrame, policy: UsagePolicy) -> DataFrame:
     """Active installs per period and release label."""
     return sum_users(users_by_build(installs, aliases, policy), "version")

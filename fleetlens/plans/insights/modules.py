@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import estimates, modules, usage
+from fleetlens.operators import checkins, estimates, modules, usage
 from fleetlens.policy import USAGE, UsagePolicy
 from fleetlens.sources.parquet import ParquetSource
+from fleetlens.sources.scratch import scratch_path
+from fleetlens.sources.tables import store
 
 
 def module_users(spark: SparkSession, data_dir: str, policy: UsagePolicy = USAGE) -> DataFrame:
@@ -19,6 +21,14 @@ def module_version_spread(spark: SparkSession, data_dir: str, policy: UsagePolic
     return modules.version_spread(tables["known_modules"], tables["module_usage"], policy)
 
 
+def module_change_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, policy: UsagePolicy = USAGE
+) -> DataFrame:
+    """Store when each install added, dropped or changed the version of a module, which last-seen times cannot show."""
+    changes = checkins.module_changes(ParquetSource(spark, data_dir)["checkins"], policy)
+    return store(changes, output or scratch_path(spark, "module-changes"))
+
+
 def top_modules_by_platform(
     spark: SparkSession, data_dir: str, policy: UsagePolicy = USAGE, count: int = 10
 ) -> DataFrame:

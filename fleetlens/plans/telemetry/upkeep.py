@@ -19,7 +19,8 @@ from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.scratch import computed, scratch_path
 from fleetlens.sources.tables import KeyedTable, Table, read_table
 
-TELEMETRY_TABLES = ("installs", "known_modules", "module_usage", "surface_usage")
+TABLE_KEYS = {"installs": ["id"], "module_usage": USAGE_KEY, "surface_usage": SURFACE_KEY}
+TELEMETRY_TABLES = (*TABLE_KEYS, "known_modules")
 
 
 class TelemetryStore:
@@ -35,8 +36,16 @@ class TelemetryStore:
         self.initial = initial
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = Table(self.spark, f"{self.folder}/{name}")
-        return table.read() if table.exists() else self.initial[name]
+        return read_table(self.spark, f"{self.folder}/{name}") if self.holds(name) else self.initial[name]
+
+    def holds(self, name: str) -> bool:
+        """Whether the table has been stored here."""
+        return Table(self.spark, f"{self.folder}/{name}").exists()
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Swap a table's content for ``rows``. One that has been merged into stays partitioned by its key."""
+        is_keyed = name in TABLE_KEYS and self._keyed(name).exists()
+        (self._keyed(name) if is_keyed else Table(self.spark, f"{self.folder}/{name}")).replace(rows)
 
     def quarantine(self, name: str) -> Table:
         """The table of rows set aside for one reason."""
@@ -54,10 +63,10 @@ class TelemetryStore:
 
     def merge_installs(self, checkins: DataFrame) -> None:
         """Bring each install to the state of its newest check-in, adding the unknown ones."""
-        table = KeyedTable(self.spark, f"{self.folder}/installs", ["id"])
+        table = self._keyed("installs")
         self.quarantine("checkins_without_user_or_time").append_new(checkins.where(f"NOT ({IS_USABLE})"))
         reports = telemetry.newest_reports(checkins)
-        with _changes(table, self.initial["installs"], reports, telemetry.merge_installs) as changes:
+        with _changes(table, self["installs"], reports, telemetry.merge_installs) as changes:
             table.merge(changes)
 
     def merge_catalog(self, checkins: DataFrame) -> DataFrame:
@@ -71,8 +80,8 @@ class TelemetryStore:
 
     def merge_module_usage(self, checkins: DataFrame) -> None:
         """Move the time at which each user last ran each module forward."""
-        table = KeyedTable(self.spark, f"{self.folder}/module_usage", USAGE_KEY)
-        initial, catalog = self.initial["module_usage"], self["known_modules"]
+        table = self._keyed("module_usage")
+        initial, catalog = self["module_usage"], self["known_modules"]
         has_ids = "user_id IS NOT NULL AND module_id IS NOT NULL"
         if not table.exists():
             self.quarantine("module_usage_without_ids").append_new(initial.where(f"NOT ({has_ids})"))
@@ -85,19 +94,23 @@ class TelemetryStore:
 
     def merge_surface_usage(self, checkins: DataFrame) -> None:
         """Move the time at which each user last had each device forward. A pair keeps its smallest id for good."""
-        table = KeyedTable(self.spark, f"{self.folder}/surface_usage", SURFACE_KEY)
-        initial, sightings = self.initial["surface_usage"], telemetry.surface_sightings(checkins)
+        table = self._keyed("surface_usage")
+        initial, sightings = self["surface_usage"], telemetry.surface_sightings(checkins)
         if not table.exists():
             self.quarantine("surface_usage_without_user").append_new(initial.where("user_id IS NULL"))
         # Rows that are merged away or set aside take their ids with them, so the highest ever used is remembered.
-        last_id = table.mark("last_id") if table.exists() else _highest_id(initial)
+        last_id = table.mark("last_id") if table.exists() else _highest_id(self.initial["surface_usage"])
         newest = sightings.groupBy(SURFACE_KEY).agg(F.max("last_seen").alias("last_seen"))
         merge = partial(telemetry.merge_last_seen, key=SURFACE_KEY, kept=["id"])
-        with _changes(table, initial.where("user_id IS NOT NULL"), newest, merge) as changes, computed(changes) as pairs:
+        owned = initial.where("user_id IS NOT NULL")
+        with _changes(table, owned, newest, merge) as changes, computed(changes) as pairs:
             unknown = pairs.where("id IS NULL")
             merged = pairs.where("id IS NOT NULL").unionByName(telemetry.with_new_ids(unknown, SURFACE_KEY, last_id))
             table.merge(merged, marks={"last_id": last_id + unknown.count()})
 
+    def _keyed(self, name: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", TABLE_KEYS[name])
+
 
 def telemetry_refresh(
     spark: SparkSession,

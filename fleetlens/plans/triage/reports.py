@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import bumps, triage
+from fleetlens.functions.text import starts_with_any
+from fleetlens.operators import bumps, dependencies, triage
 from fleetlens.plans.insights.modules import module_users
 from fleetlens.policy import NAMES, TRIAGE, USAGE, EcosystemNames, TriagePolicy, UsagePolicy
 from fleetlens.sources.parquet import ParquetSource
@@ -23,6 +24,13 @@ def pr_triage_funnel(spark: SparkSession, data_dir: str, policy: TriagePolicy =
     return triage.triage_funnel(ParquetSource(spark, data_dir)["pull_requests"], policy)
 
 
+def bump_range_check(spark: SparkSession, data_dir: str, policy: TriagePolicy = TRIAGE) -> DataFrame:
+    """Whether each open bump is obsolete, lies within the range that its repository declares, or would override it."""
+    tables = ParquetSource(spark, data_dir)
+    files = tables["repo_files"].where(starts_with_any(F.col("repo"), policy.repo_prefixes))
+    return bumps.range_check(triage.merge_plan(tables["pull_requests"], policy), dependencies.declarations(files))
+
+
 def superseded_bumps(spark: SparkSession, data_dir: str, policy: TriagePolicy = TRIAGE) -> DataFrame:
     """Open bumps that a newer open or merged bump of the same package has made obsolete."""
     return bumps.superseded_bumps(ParquetSource(spark, data_dir)["pull_requests"], policy)

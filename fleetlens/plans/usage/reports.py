@@ -45,6 +45,12 @@ def users_by_build(spark: SparkSession, data_dir: str, policy: UsagePolicy = USA
     return usage.users_by_build(tables["installs"], tables["build_aliases"], policy)
 
 
+def build_alias_proposals(spark: SparkSession, data_dir: str, policy: UsagePolicy = USAGE) -> DataFrame:
+    """Entries that the alias table lacks: builds made from the same commit as a release with a known label."""
+    tables = ParquetSource(spark, data_dir)
+    return usage.alias_proposals(tables["installs"], tables["checkins"], tables["build_aliases"], policy)
+
+
 def usage_snapshot(
     spark: SparkSession, data_dir: str, policy: UsagePolicy = USAGE, run_time: datetime = EXPORT_TIME
 ) -> DataFrame:

@@ -141,6 +141,10 @@ class KeyedTable(Table):
         super().__init__(spark, path, _BUCKET)
         self.keys = list(keys)
 
+    def exists(self) -> bool:
+        """Whether it has been filled by key. Rows that were stored at its path in another way do not count."""
+        return self.mark("buckets") is not None
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows with the keys of ``wanted``, which is read twice."""
         stored = self.read(self.partitions_of(self._bucketed(wanted, self.mark("buckets"))))

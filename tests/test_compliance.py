@@ -8,7 +8,7 @@ import yaml
 
 from fleetlens.operators import repo_files
 from fleetlens.operators.repo_files import ALLOW_LIST_KEY, GATE_KEY, SCRIPTS_KEY
-from fleetlens.plans.compliance import rules, sync
+from fleetlens.plans.compliance import blobs, rules, sync
 from fleetlens.policy import CompliancePolicy
 from fleetlens.sources.tables import KeyedTable, Table
 from fleetlens.streaming.repositories import stream_compliance_status
@@ -116,6 +116,25 @@ def test_file_decoding(spark, dirty_dir):
     assert bag(rules.repo_file_decode(spark, dirty_dir)) == bag(expected)
 
 
+def test_the_blob_store_restores_damaged_copies(spark, dirty_dir, tmp_path):
+    copies = defaultdict(dict)
+    for file in records(dirty_dir, "repo_files"):
+        copies[file["sha"]][file["repo"], file["path"]] = plain.decode(file["content"])
+    summary, contents = [], []
+    for sha, files in copies.items():
+        intact = [data for data in files.values() if data is not None and git_sha(data) == sha]
+        status = "lost" if not intact else "intact" if len(intact) == len(files) else "restored"
+        size, text = (len(intact[0]), intact[0].decode(errors="replace")) if intact else (None, None)
+        summary.append((sha, status, len(files), len(intact), size, text))
+        contents += [(*file, sha, intact[0] if intact else None) for file in files]
+    assert {row[1] for row in summary} == {"intact", "restored", "lost"}
+    for _ in range(2):
+        assert bag(blobs.repo_blob_store_load(spark, dirty_dir, str(tmp_path))) == bag(summary)
+    store = blobs.BlobStore(spark, str(tmp_path))
+    assert bag(store.files().select("repo", "path", "sha", "data")) == bag(contents)
+    assert bag(store.lost.read()) == bag(file for *file, data in contents if data is None)
+
+
 def test_pin_plan_and_census(spark, dirty_dir, repos):
     raised = [(file["repo"], *found, file["sha"]) for file, found in findings(repos, "package.json", plain.raised_pin)]
     assert bag(rules.version_pin_plan(spark, dirty_dir)) == bag(raised)

@@ -2,8 +2,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.check_sql import check_sql
-from fleetlens.plans.telemetry import upkeep
+from fleetlens.plans.telemetry import retention, upkeep
 from fleetlens.sources.parquet import ParquetSource
+from fleetlens.sources.tables import read_table
 from fleetlens.streaming.ingest import stream_checkin_ingest
 from tests.support import Stop, assert_matches_sql, at, bag, checkin, frame, records, stop_before_commit, write_tables
 
@@ -101,3 +102,25 @@ def test_what_jobs_store_in_the_source_folder_does_not_hide_its_tables(spark, tm
     audit = upkeep.telemetry_refresh(spark, data_dir, output=data_dir, checkin_log=f"{data_dir}/accepted_checkins")
     assert {row.total_rows for row in audit.where("source = 'installs'").collect()} == {1}
     assert bag(upkeep.install_upsert(spark, data_dir)) == before and before.total() == 2
+
+
+def test_a_stopped_purge_keeps_its_verdicts_and_is_logged_once(spark, tmp_path, monkeypatch):
+    old, recent = at("2023-01-29 23:59:59"), at("2023-01-30")
+    installs = [{"id": 1, "updated_at": old}, {"id": 2, "created_at": recent}, {"id": 3}]
+    uses = [(1, 9, old), (1, 9, old), (4, 9, recent), (None, 9, old)]
+    store = store_of(spark, tmp_path, installs=installs, module_usage=uses, surface_usage=[], checkins=[])
+    stop_before_commit(monkeypatch, f"{tmp_path}/module_usage")
+    with pytest.raises(Stop):
+        retention.purge(store, retention.CUTOFF)
+    kept = [(2, "kept", recent, 0, 1), (3, "kept", None, 0, 1)]
+    purged = [(1, "expired", old, 3, 0), (4, "erased", recent, 1, 0)]
+    assert bag(retention.purge(store, retention.CUTOFF)) == bag(kept + purged)
+    assert bag(retention.purge(store, retention.CUTOFF)) == bag(kept)
+    logged = [("installs", "expired", 1, 1), ("module_usage", "expired", 2, 1), ("module_usage", "erased", 1, 1)]
+    assert bag(read_table(spark, f"{tmp_path}/retention/log")) == bag(logged)
+    assert bag(store["module_usage"]) == bag(uses[3:])
+
+    for user in (5, 6):
+        store.merge_installs(frame(spark, "checkins", [checkin(user, user, "2024-01-01")]))
+        store.replace("installs", store["installs"].where("id != 2"))
+    assert bag(store["installs"].select("id")) == bag([(3,), (5,), (6,)])

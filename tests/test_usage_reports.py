@@ -3,7 +3,7 @@ from datetime import date
 from fleetlens.operators import snapshots, usage
 from fleetlens.plans.usage import reports
 from fleetlens.policy import USAGE, UsagePolicy
-from tests.support import at, bag, frame, write_tables
+from tests.support import at, bag, checkin, frame, write_tables
 
 TODAY = at("2024-01-30 12:00")
 
@@ -81,3 +81,14 @@ def test_every_broken_rule_is_listed(spark):
     accepted, rejected = snapshots.snapshot_contract_split(rows, snapshots.PLATFORMS)
     assert bag(accepted) == bag(row for row, broken in expected.items() if not broken)
     assert bag(rejected) == bag((*row, broken) for row, broken in expected.items() if broken)
+
+
+def test_an_alias_is_proposed_only_where_the_anchors_of_a_commit_agree(spark, tmp_path):
+    builds = ["3.1.0+1-stable-abcdef0", "3.1.0+2-main-abcdef012", "3.1.1+3-main-abcdef0"]
+    builds += ["4.0.0+4-stable-1234567", "4.0.0+5-a-b-1234567"]
+    installs = [{"id": user, "app_name": "main-app", "app_build": build} for user, build in enumerate(builds)]
+    checkins = [checkin(number, user, None, app_build=builds[1]) for number, user in enumerate([1, 9, None])]
+    aliases = [("4.0.0+0-old-1234567", "4.0.0-rc")]
+    data_dir = write_tables(tmp_path, installs=installs, checkins=checkins, build_aliases=aliases)
+    expected = [(builds[1], "3.1.0", "3.1.0-stable", builds[0], 2), (builds[4], "4.0.0", None, aliases[0][0], 1)]
+    assert bag(reports.build_alias_proposals(spark, data_dir)) == bag(expected)
