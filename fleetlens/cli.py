@@ -58,7 +58,7 @@ def _add_usage_command(commands: argparse.Action, now: datetime) -> None:
     command = commands.add_parser("usage", help=summary, description=summary)
     command.add_argument("--source", required=True, help="folder of input tables, or a JDBC URL")
     command.add_argument("--destination", required=True, help="folder for history, rejected rows and run records")
-    command.add_argument("--telemetry", help="output of telemetry_refresh, whose tables are read instead of the source's")
+    command.add_argument("--telemetry", help="output of telemetry_refresh, read in place of the source's tables")
     command.add_argument("--aliases", help="folder with build_aliases.parquet, if the source has no such table")
     command.add_argument("--history-url", help="JDBC URL of a database to keep the history tables in instead")
     command.add_argument("--run-time", type=_utc_time, default=now, help="also sets the report day (default: now)")

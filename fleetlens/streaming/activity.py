@@ -84,7 +84,8 @@ def live_install_sessions(checkins: DataFrame, folder: str, gap_minutes: int = S
         spans = new.selectExpr("user_id", "seen_at AS session_start", "seen_at AS session_end", "1L AS checkins")
         if near:
             spans = spans.unionByName(sessions.read(near).drop("end_day"))
-        with computed(merge_sessions(spans, gap_minutes * 60).withColumn("end_day", F.to_date("session_end"))) as merged:
+        united = merge_sessions(spans, gap_minutes * 60)
+        with computed(united.withColumn("end_day", F.to_date("session_end"))) as merged:
             reaches = merged.groupBy("end_day").agg(F.min(F.to_date("session_start"))).collect()
             marks = {str(end_day): start.toordinal() for end_day, start in reaches}
             sessions.replace_partitions(merged, near, {**marks, BATCH_MARK: batch_id})
