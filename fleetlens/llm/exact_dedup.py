@@ -33,7 +33,8 @@ def exact_duplicates(docs: DataFrame, content: Column | None = None, precedence:
 
     shared_hashes = hashed.groupBy("hash").count().where("count > 1").select("hash")
     sharing = skew_join(hashed, shared_hashes, ["hash"], "left_semi").select("document", "hash")
-    contested = materialize(skew_join(contents, materialize(sharing), ["document"]))
+    # The keys grow with the corpus, so they are never broadcast; hashing them per partition spares sorting the texts.
+    contested = materialize(skew_join(contents, sharing.hint("shuffle_hash"), ["document"]))
     groups = contested.groupBy("hash", "content").agg(F.min(F.struct("precedence", "document")).alias("best"))
     members = skew_join(contested, groups, ["hash", "content"]).selectExpr("document", "best.document AS keeper")
     members = materialize(members.distinct())
