@@ -21,17 +21,27 @@ _ROW_OVERHEAD = 512
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def per_slice(function: Callable[[pa.Array], pa.Array], result_type: str, column: Column) -> Column:
-    """Apply ``function`` to a column of strings, bytes or lists, none of them null, about a megabyte at a time."""
+def per_slice(
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    column: Column,
+    size: int = SLICE_SIZE,
+    cheap: bool = False,
+) -> Column:
+    """Apply ``function`` to a column of strings, bytes or lists, none of them null, about ``size`` bytes at a time.
+
+    Each slice's result is handed back at once, so a worker never holds that of a whole Arrow batch. Catalyst may run a
+    ``cheap`` function twice, once in a filter on its result, but may also run it in one worker with the next function.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part).cast(arrow_type) for part in slices(values)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(part).cast(arrow_type) for values in batches for part in slices(values, size))
 
     apply.__name__ = getattr(function, "func", function).__name__
-    # Catalyst copies a deterministic call into each filter on its result, which would run it twice.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()(column)
+    call = F.arrow_udf(apply, spark_type)
+    return (call if cheap else call.asNondeterministic())(column)
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:

@@ -1,78 +1,22 @@
 """Packing tokenized documents into sequences of one length, with similar documents next to each other."""
 
 import json
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import chain
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fleetlens.llm.batches import binaries, bounds_of, flat_bytes, lists, per_slice, structs
+from fleetlens.llm.batches import SLICE_SIZE, binaries, bounds_of, flat_bytes, lists, per_slice, structs
+from fleetlens.llm.byte_tokenizer import ByteTokenizer
 from fleetlens.llm.documents import document_key, text_of
 from fleetlens.llm.hilbert import curve_keys
-from fleetlens.llm.word_cache import ID_TYPE, WordCache
+from fleetlens.llm.word_wise import ID_TYPE
 from fleetlens.sources.scratch import materialize
 
-_WORDS_PER_CALL = 128
-
-
-@dataclass(frozen=True)
-class ByteTokenizer:
-    """A byte-level BPE tokenizer of the ``tokenizers`` library, which ends each document with ``end_id``."""
-
-    tokenizer: Tokenizer
-    token_bytes: np.ndarray
-    end_id: int
-
-    @classmethod
-    def load(cls, path: str | Path, end_id: int = 0) -> "ByteTokenizer":
-        """Read a tokenizer file. Raises ``ValueError`` for one whose tokens do not add up to the text's bytes."""
-        tokenizer = Tokenizer.from_file(str(path))
-        splitter = json.loads(tokenizer.to_str())["pre_tokenizer"] or {}
-        expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        added = tokenizer.get_added_tokens_decoder()
-        spaced = any(token.lstrip or token.rstrip or {" ", "\n"} & set(token.content) for token in added.values())
-        if tokenizer.normalizer or spaced or not expected.items() <= splitter.items():
-            raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        sizes = np.zeros(tokenizer.get_vocab_size(), np.int32)
-        for token, number in tokenizer.get_vocab().items():
-            sizes[number] = len(token.encode()) if number in added else len(token)
-        return cls(tokenizer, sizes, end_id)
-
-    @property
-    def stored_type(self) -> np.dtype:
-        """The narrowest type for the ids while they are stored and shuffled."""
-        return np.dtype("<u2" if max(len(self.token_bytes) - 1, self.end_id) < 2**16 else "<u4")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and the bounds of each text in them."""
-        ids, bounds = self._words.encode(texts)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
-
-    @cached_property
-    def _words(self) -> WordCache:
-        return WordCache(self._encode_words)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        # A call costs as much as several words, so words that cannot run into each other are encoded as one text.
-        runs = []
-        for word in words:
-            if runs and len(runs[-1]) < _WORDS_PER_CALL and word[0] in " \n" and not runs[-1][-1][-1].isspace():
-                runs[-1].append(word)
-            else:
-                runs.append([word])
-        encodings = (self.tokenizer.encode_batch_fast(["".join(run)], add_special_tokens=False)[0] for run in runs)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        word_ends = flat_bytes(pa.array(words, pa.large_string()))[1]
-        bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), word_ends)
-        return binaries(ids, bounds).to_numpy(zero_copy_only=False)
+# The larger a slice, the more of its words are repeats that need no merging.
+_TOKENIZED_SLICE = 3 * SLICE_SIZE
 
 
 def pack_documents(
@@ -86,15 +30,16 @@ def pack_documents(
     Repeated rows are one document and are packed once.
     """
     tokenize = partial(_tokenize, tokenizer=tokenizer, dimensions=dimensions, seed=seed)
-    tokens = per_slice(tokenize, "curve_key BIGINT, doc_tokens BIGINT, tokens BINARY", text_of())
+    tokens = per_slice(tokenize, "curve_key BIGINT, doc_tokens BIGINT, tokens BINARY", text_of(), _TOKENIZED_SLICE)
     tokenized = docs.select(document_key().alias("document"), tokens.alias("tokenized"))
-    tokenized = materialize(tokenized.select("document", "tokenized.*"))
-    starts = _places_on_curve(tokenized.drop("tokens").distinct())
+    # Sorting and the removal of repeats work on sizes alone. The tokens follow by row number, in one even shuffle.
+    tokenized = materialize(tokenized.select(F.monotonically_increasing_id().alias("row"), "document", "tokenized.*"))
+    starts = _places_on_curve(tokenized.groupBy("document", "curve_key", "doc_tokens").agg(F.min("row").alias("row")))
 
     first, end = F.col("tokens_before"), F.col("tokens_before") + F.col("doc_tokens")
     width = tokenizer.stored_type.itemsize
 
-    def piece(sequence_id):
+    def piece(sequence_id: Column) -> Column:
         start = F.greatest(first, sequence_id * sequence_length)
         length = F.least(end, (sequence_id + 1) * sequence_length) - start
         stored = F.substring("tokens", ((start - first) * width + 1).cast("int"), (length * width).cast("int"))
@@ -106,10 +51,11 @@ def pack_documents(
             (start % sequence_length).alias("offset"),
         )
 
-    spanned = F.expr(f"sequence(tokens_before DIV {sequence_length}, (tokens_before + doc_tokens - 1) DIV {sequence_length})")
-    placed = tokenized.dropDuplicates(["document"]).join(starts, "document")
+    spanned = F.sequence(*(F.call_function("div", place, F.lit(sequence_length)) for place in (first, end - 1)))
+    placed = tokenized.join(starts.hint("shuffle_hash"), "row")
     pieces = placed.select("document.doc_id", "doc_tokens", "curve_key", F.inline(F.transform(spanned, piece)))
-    return pieces.withColumn("ids", per_slice(partial(_unpack, stored_type=tokenizer.stored_type), "ARRAY<INT>", F.col("ids")))
+    unpack = partial(_unpack, stored_type=tokenizer.stored_type)
+    return pieces.withColumn("ids", per_slice(unpack, "ARRAY<INT>", F.col("ids"), cheap=True))
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -129,7 +75,7 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: i
 
 
 def _places_on_curve(sizes: DataFrame) -> DataFrame:
-    """The ``tokens_before`` each ``document``: a running sum within sorted ranges, plus the totals of earlier ranges."""
+    """The ``tokens_before`` each ``row``: a running sum within sorted ranges, plus the totals of earlier ranges."""
     order = ["curve_key", "document"]
     # Stored, because range bounds are sampled and might come out differently if they were computed twice.
     ranged = materialize(sizes.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
@@ -138,7 +84,7 @@ def _places_on_curve(sizes: DataFrame) -> DataFrame:
     range_start = F.from_json(F.lit(json.dumps(range_starts)), "ARRAY<BIGINT>")[F.col("range")]
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = range_start + F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
-    return ranged.select("document", before.alias("tokens_before"))
+    return ranged.select("row", before.alias("tokens_before"))
 
 
 def _tokenize(texts: pa.Array, tokenizer: ByteTokenizer, dimensions: int, seed: int) -> pa.Array:

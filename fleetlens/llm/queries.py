@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import binaries, flat_items, per_slice
+from fleetlens.llm.byte_tokenizer import ByteTokenizer
 from fleetlens.llm.documents import in_fold, text_of
 from fleetlens.llm.exact_dedup import exact_duplicates, without_white_space
 from fleetlens.llm.language import fit_language_model, identify_language
 from fleetlens.llm.line_dedup import deduplicate_lines
 from fleetlens.llm.main_text import extract_main_text, label_by_markup, learn_weights
-from fleetlens.llm.packing import ByteTokenizer, pack_documents
+from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import apply_quality_rules
 from fleetlens.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from fleetlens.llm.simhash import near_duplicates

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from fleetlens.llm.byte_tokenizer import ByteTokenizer
 from fleetlens.llm.hilbert import hilbert_index
-from fleetlens.llm.packing import ByteTokenizer, assemble_sequences, pack_documents
+from fleetlens.llm.packing import assemble_sequences, pack_documents
 from fleetlens.llm.queries import BYTE_TOKENIZER, packed_pieces, read_input
 from fleetlens.llm.word_cache import vocabulary_file
 from tests.llm.support import assert_ignores_clashing_columns, documents, odd_rows, prose
@@ -56,6 +57,19 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizer, plain_ids, te
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(plain_ids, texts))
 
 
+def test_every_character_is_split_off_as_the_library_does(tokenizer, plain_ids):
+    characters = [chr(point) for point in range(0x33500) if not 0xD800 <= point < 0xE000]
+    # An apostrophe joins a sign before it, but after a letter, a digit or a space it begins a token of its own.
+    text = "".join(f"{character}'s" for character in characters)
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
+@pytest.mark.parametrize("run", [" " * 65, " " * 66, "\t \n" * 43, " " * 1_100_000, "ab" * 200_000], ids=len)
+def test_long_runs_without_a_cut(tokenizer, plain_ids, run):
+    text = f"x{run}y{run[:200]}"
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteTokenizer.load(vocabulary_file("word_bpe_49k.json"))
