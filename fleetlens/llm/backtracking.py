@@ -16,39 +16,41 @@ class BacktrackingEncoder:
 
     def __init__(self, scores: Mapping[str, float], remembered_pairs: int = 300_000) -> None:
         self._scores = scores
-        self._remembered_pairs = remembered_pairs
-        self._compatible: dict[tuple[str, str], bool] = {}
+        self._room = remembered_pairs
         # Merging never arrives at some pieces, although they are in the vocabulary.
-        tokens = {piece: piece for piece in scores if self.merge(piece) == [piece]}
+        tokens = {piece for piece in scores if self.merge(piece) == [piece]} | {piece[0] for piece in scores}
+        # A token, its length, and what is known of whether it can follow each other token.
+        choices = {token: (token, len(token), {None: True}) for token in tokens}
+        self._singles = {token: (choice,) for token, choice in choices.items() if len(token) == 1}
         # Read backwards, the matches that end at a character are the tokens that start at it.
         self._automaton = ahocorasick.Automaton()
-        for token in tokens:
+        for token in tokens - self._singles.keys() or tokens:
             prefixes = (token[:size] for size in range(len(token), 0, -1))
-            choices = tuple(tokens.get(prefix, prefix) for prefix in prefixes if prefix in tokens or len(prefix) == 1)
-            self._automaton.add_word(token[::-1], choices)
+            self._automaton.add_word(token[::-1], tuple(choices[prefix] for prefix in prefixes if prefix in choices))
         self._automaton.make_automaton()
 
     def encode(self, text: str) -> list[str]:
         """The same tokens as ``merge`` gives. A character outside the vocabulary is a token of its own."""
         # The automaton reports the longest match at a place first, and the dictionary keeps what it is given last.
-        longest = dict(reversed(list(self._automaton.iter(text[::-1]))))
-        compatible, size = self._compatible, len(text)
-        failed = bytearray(size // 8 + 1)
-        tokens, position = [], 0
-        while position < size:
-            for token in longest.get(size - 1 - position) or text[position]:
-                end = position + len(token)
-                if failed[end >> 3] >> (end & 7) & 1:
-                    continue
-                fits = not tokens or compatible.get((tokens[-1], token))
-                if fits or (fits is None and self._merges_back(tokens[-1], token)):
+        longest = dict([*self._automaton.iter(text[::-1])][::-1])
+        # Places are counted by the characters that are still to come.
+        left = len(text)
+        failed = bytearray(left // 8 + 1)
+        tokens = [None]
+        while left:
+            choices = longest.get(left - 1) or self._singles.get(text[-left]) or [(text[-left], 1, {None: True})]
+            for token, size, can_follow in choices:
+                fits = can_follow.get(tokens[-1])
+                if fits is None:
+                    fits = self._merges_back(tokens[-1], token, can_follow)
+                if fits and not failed[(left - size) >> 3] >> ((left - size) & 7) & 1:
                     tokens.append(token)
-                    position = end
+                    left -= size
                     break
             else:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(tokens.pop())
-        return tokens
+                failed[left >> 3] |= 1 << (left & 7)
+                left += len(tokens.pop())
+        return tokens[1:]
 
     def merge(self, text: str) -> list[str]:
         """The tokens of a short text, by carrying out the merges."""
@@ -63,8 +65,9 @@ class BacktrackingEncoder:
                 return parts
             parts[best] += parts.pop(best + 1)
 
-    def _merges_back(self, left: str, right: str) -> bool:
-        verdict = self.merge(left + right) == [left, right]
-        if len(self._compatible) < self._remembered_pairs:
-            self._compatible[left, right] = verdict
+    def _merges_back(self, first: str, second: str, remembered: dict[str | None, bool]) -> bool:
+        verdict = self.merge(first + second) == [first, second]
+        if self._room:
+            self._room -= 1
+            remembered[first] = verdict
         return verdict

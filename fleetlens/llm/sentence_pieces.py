@@ -1,7 +1,9 @@
 """Encoding and decoding with a merge-type SentencePiece model, id for id as the ``sentencepiece`` library does."""
 
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +16,13 @@ from pyspark.sql import functions as F
 from fleetlens.llm.backtracking import BacktrackingEncoder
 from fleetlens.llm.batches import binaries, flat_bytes, flat_items, lists, per_slice
 from fleetlens.llm.documents import text_of
-from fleetlens.llm.word_cache import ID_TYPE, WordCache
+from fleetlens.llm.word_wise import ID_TYPE, encode_by_words
 
 SPACE_MARK = "▁"
 # Decoding keeps each invalid byte as a lone surrogate; the format asks for one replacement character per byte.
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+# A task remembers the ids of the first so many words that it meets, among which the frequent ones are sure to be.
+_REMEMBERED_WORDS = 400_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,8 @@ class PieceModel:
     end_id: int
     surfaces: pa.Array
     starts_with_mark: np.ndarray
+    separable: np.ndarray
+    known_words: dict[bytes, bytes] = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, path: str | Path) -> "PieceModel":
@@ -38,33 +44,30 @@ class PieceModel:
         library = sentencepiece.SentencePieceProcessor(model_file=str(path))
         pieces = library.id_to_piece(list(range(library.get_piece_size())))
         special = (library.is_control, library.is_unknown, library.is_byte)
-        ordinary = {piece: number for number, piece in enumerate(pieces) if not any(test(number) for test in special)}
+        numbers = [number for number in range(len(pieces)) if not any(test(number) for test in special)]
+        ordinary = {pieces[number].replace(SPACE_MARK, " "): number for number in numbers}
         byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        surfaces = [
-            (piece.replace(SPACE_MARK, " ") if piece in ordinary else library.decode([number])).encode()
-            for number, piece in enumerate(pieces)
-        ]
-        for byte, number in enumerate(byte_ids):
-            surfaces[number] = bytes([byte])
+        surfaces = {number: piece.encode() for piece, number in ordinary.items()}
+        surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
         model = cls(
             encoder=BacktrackingEncoder({piece: library.get_score(number) for piece, number in ordinary.items()}),
             id_bytes={piece: number.to_bytes(ID_TYPE.itemsize, "little") for piece, number in ordinary.items()},
             byte_ids=np.array(byte_ids, ID_TYPE),
             end_id=library.eos_id(),
-            surfaces=pa.array(surfaces, pa.large_binary()),
+            surfaces=pa.array([surfaces.get(n) or library.decode([n]) for n in range(len(pieces))], pa.large_binary()),
             starts_with_mark=np.array([piece.startswith(SPACE_MARK) for piece in pieces]),
+            separable=_separable_bytes(ordinary),
         )
         # Text that any normalisation changes, that needs byte fallback, and that a unigram model cuts differently.
         probe = "  ﬁ  Ａ\t\U0010ffff " + "".join(list(ordinary)[::7])
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) or "\n" in piece for piece in ordinary)
-        if spans_words or model.encode(pa.array([probe]), add_end=False)[0].as_py() != library.encode(probe):
-            raise ValueError(f"{path} is not a BPE model with byte fallback, no normalisation and pieces within words")
+        if model.encode(pa.array([probe]), add_end=False)[0].as_py() != library.encode(probe):
+            raise ValueError(f"{path} is not a BPE model with byte fallback and no normalisation")
         return model
 
     def encode(self, texts: pa.Array, add_end: bool) -> pa.Array:
         """A list of ids for each text."""
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        ids, bounds = self._words.encode(prefixed)
+        ids, bounds = encode_by_words(pc.replace_substring(prefixed, SPACE_MARK, " "), self._cuts, self._encode_words)
         if add_end:
             ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
         return lists(ids, bounds)
@@ -80,16 +83,20 @@ class PieceModel:
                 texts[row] = _as_text(text[1:] if self.starts_with_mark[first_visible] else text)
         return pa.array(texts, pa.string())
 
-    @cached_property
-    def _words(self) -> WordCache:
-        return WordCache(self._encode_words)
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return self.separable[data[:-1], data[1:]]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encode, known = self.encoder.encode, self.id_bytes.get
-        return [
-            b"".join([known(token) or self._as_bytes(token) for token in encode(word.replace(" ", SPACE_MARK))])
-            for word in words
-        ]
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        words, known = distinct.to_numpy(zero_copy_only=False), self.known_words
+        encoded = np.fromiter(map(known.get, words), object, len(words))
+        unknown = np.flatnonzero(~encoded.astype(bool))
+        encoded[unknown] = np.fromiter(map(self._encode_word, words[unknown]), object, len(unknown))
+        known.update(islice(zip(words[unknown], encoded[unknown], strict=True), _REMEMBERED_WORDS - len(known)))
+        return pa.array(encoded, pa.large_binary())
+
+    def _encode_word(self, word: bytes) -> bytes:
+        tokens = self.encoder.encode(word.decode())
+        return b"".join([self.id_bytes.get(token) or self._as_bytes(token) for token in tokens])
 
     def _as_bytes(self, character: str) -> bytes:
         return self.byte_ids[list(character.encode())].tobytes()
@@ -108,6 +115,15 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", per_slice(model.decode, "STRING", F.coalesce("ids", F.array())))
 
 
+def _separable_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether they belong to different characters and follow each other in no piece."""
+    separable = np.ones((256, 256), bool)
+    separable[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        separable[pair] = False
+    return separable
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

@@ -14,8 +14,7 @@ from tokenizers import Tokenizer
 from fleetlens.llm.byte_tokenizer import ByteTokenizer
 from fleetlens.llm.hilbert import hilbert_index
 from fleetlens.llm.packing import assemble_sequences, pack_documents
-from fleetlens.llm.queries import BYTE_TOKENIZER, packed_pieces, read_input
-from fleetlens.llm.word_cache import vocabulary_file
+from fleetlens.llm.queries import BYTE_TOKENIZER, packed_pieces, read_input, vocabulary_file
 from tests.llm.support import assert_ignores_clashing_columns, documents, odd_rows, prose
 
 

@@ -7,9 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetlens.llm.backtracking import BacktrackingEncoder
-from fleetlens.llm.queries import PIECE_MODEL, piece_round_trips, read_input
+from fleetlens.llm.queries import PIECE_MODEL, piece_round_trips, read_input, vocabulary_file
 from fleetlens.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
-from fleetlens.llm.word_cache import vocabulary_file
 from tests.llm.support import assert_ignores_clashing_columns, documents, odd_rows, prose
 
 
