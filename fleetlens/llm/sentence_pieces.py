@@ -19,8 +19,10 @@ from fleetlens.llm.documents import text_of
 from fleetlens.llm.word_wise import ID_TYPE, encode_by_words
 
 SPACE_MARK = "▁"
-# Decoding keeps each invalid byte as a lone surrogate; the format asks for one replacement character per byte.
-_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+# A control id ends a row of byte ids, so it is first spelt as a byte that UTF-8 never uses. Decoding keeps each invalid
+# byte as a lone surrogate; the format asks for one replacement character per byte, and for nothing per control id.
+_CONTROL = b"\xff"
+_INVALID_BYTES = {**dict.fromkeys(range(0xDC80, 0xDCFF), "\ufffd"), 0xDCFF: ""}
 # A task remembers the ids of the first so many words that it meets, among which the frequent ones are sure to be.
 _REMEMBERED_WORDS = 400_000
 
@@ -48,13 +50,14 @@ class PieceModel:
         ordinary = {pieces[number].replace(SPACE_MARK, " "): number for number in numbers}
         byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         surfaces = {number: piece.encode() for piece, number in ordinary.items()}
-        surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
+        surfaces |= {number: bytes([min(byte, 0xFE)]) for byte, number in enumerate(byte_ids)}
+        surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         model = cls(
             encoder=BacktrackingEncoder({piece: library.get_score(number) for piece, number in ordinary.items()}),
             id_bytes={piece: number.to_bytes(ID_TYPE.itemsize, "little") for piece, number in ordinary.items()},
             byte_ids=np.array(byte_ids, ID_TYPE),
             end_id=library.eos_id(),
-            surfaces=pa.array([surfaces.get(n) or library.decode([n]) for n in range(len(pieces))], pa.large_binary()),
+            surfaces=pa.array([surfaces.get(number, _CONTROL) for number in range(len(pieces))], pa.large_binary()),
             starts_with_mark=np.array([piece.startswith(SPACE_MARK) for piece in pieces]),
             separable=_separable_bytes(ordinary),
         )
@@ -78,9 +81,9 @@ class PieceModel:
         data, ends = flat_bytes(self.surfaces.take(ids))
         texts = binaries(data, ends[bounds]).to_pylist()
         for row, text in enumerate(texts):
-            if text:
-                first_visible = ids[np.searchsorted(ends, ends[bounds[row]], side="right") - 1].as_py()
-                texts[row] = _as_text(text[1:] if self.starts_with_mark[first_visible] else text)
+            visible = text.lstrip(_CONTROL)
+            is_prefixed = bool(visible) and self.starts_with_mark[ids[bounds[row] + len(text) - len(visible)].as_py()]
+            texts[row] = _as_text(visible[int(is_prefixed) :].rstrip(_CONTROL))
         return pa.array(texts, pa.string())
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:

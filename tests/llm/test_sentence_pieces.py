@@ -3,7 +3,7 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from fleetlens.llm.backtracking import BacktrackingEncoder
@@ -37,6 +37,7 @@ def test_any_text_is_encoded_as_the_library_does(model, library, texts):
 
 @settings(max_examples=1000, deadline=None)
 @given(ids=st.lists(st.integers(0, 280) | st.integers(0, 31999) | st.sampled_from([0, 1, 2, 35, 28705]), max_size=8))
+@example(ids=[197, 1, 131, 258])
 def test_any_ids_are_decoded_as_the_library_does(model, library, ids):
     assert model.decode(pa.array([[5], ids], pa.list_(pa.int32())))[1].as_py() == library.decode(ids)
 
