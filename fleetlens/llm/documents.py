@@ -46,14 +46,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Add the other columns of the one row of ``findings`` whose first column equals ``key``, or else nulls.
 
-    The equality is null-safe, so the join has shuffles of its own and adaptive execution can split a hot key.
+    The equality is null-safe, so the join has shuffles of its own and adaptive execution can split a hot key. The
+    findings grow with the corpus, so they are never broadcast; hashing them per partition spares sorting the texts.
     """
     name = unused_name(rows)
     found_key, *others = findings.columns
     keyed = rows.withColumn(name, key)
     found = unused_name(keyed)
     packed = findings.select(F.struct(found_key, F.struct(*others).alias("others")).alias(found))
-    joined = keyed.join(packed, F.col(name).eqNullSafe(F.col(found)[found_key]), "left")
+    joined = keyed.join(packed.hint("shuffle_hash"), F.col(name).eqNullSafe(F.col(found)[found_key]), "left")
     return _unpacked(joined.drop(name).withColumn(found, F.col(found)["others"]), found)
 
 

@@ -46,27 +46,32 @@ def deduplicate_lines(docs: DataFrame, limits: EditLimits = EditLimits(), block_
     those that equal an earlier line, and those that are only close to one.
     """
     lines = materialize(_fingerprinted_lines(docs, limits))
-    repeated = lines.groupBy("hash").count().where("count > 1").select("hash")
-    recurring = materialize(skew_join(lines.select("hash", "place"), repeated, ["hash"], "left_semi"))
-    firsts = recurring.groupBy("hash").agg(F.min("place").alias("place"))
-    copies = materialize(recurring.join(firsts, "place", "left_anti").select("place"))
+    repeated = lines.groupBy("hash").count().where("count > 1").select("hash").hint("shuffle_hash")
+    recurring = materialize(skew_join(lines.select("hash", "place", "row"), repeated, ["hash"], "left_semi"))
+    firsts = recurring.groupBy("hash").agg(F.min(F.struct("place", "row")).alias("first"))
+    repeats = materialize(skew_join(recurring, firsts, ["hash"]).where("row != first.row").drop("hash"))
+    copies = repeats.where("place != first.place").select("place")
 
-    members = materialize(_bucket_members(lines.join(copies, "place", "left_anti"), block_lines))
-    near_copies = _verified(_with_line_texts(members, docs), limits).distinct()
+    distinct = lines.join(repeats.select("row").hint("shuffle_hash"), "row", "left_anti")
+    members = materialize(_bucket_members(distinct, block_lines))
+    near_copies = _verified(_with_line_texts(members, lines, docs), limits)
 
     removed = copies.withColumn("exact", F.lit(True)).unionByName(near_copies.withColumn("exact", F.lit(False)))
     kinds = {"exact_lines": F.col("exact"), "near_lines": ~F.col("exact")}
-    removals = removed.groupBy("place.document").agg(
-        *(F.sort_array(F.collect_list(F.when(kind, F.col("place.position")))).alias(name) for name, kind in kinds.items())
-    )
+    positions = {name: F.collect_set(F.when(kind, F.col("place.position"))) for name, kind in kinds.items()}
+    removals = removed.groupBy("place.document").agg(*(F.sort_array(positions[name]).alias(name) for name in kinds))
     marked = attach(docs, document_key(), materialize(removals))
     marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in kinds})
     return without_lines(marked, F.concat(*kinds))
 
 
 def _fingerprinted_lines(docs: DataFrame, limits: EditLimits) -> DataFrame:
-    """The ``place``, 128-bit ``hash``, ``length``, and keys as ``segments`` and other ``probes`` of each line."""
-    lines = docs.select(document_key().alias("document"), F.posexplode(lines_of(text_of())).alias("position", "line"))
+    """The ``place``, 128-bit ``hash``, ``length``, and keys as ``segments`` and other ``probes`` of each line.
+
+    Its ``row`` number stands in for its place in the large shuffles, and tells the lines of repeated rows apart.
+    """
+    keyed = docs.select(document_key().alias("document"), lines_of(text_of()).alias("lines"))
+    lines = keyed.select("document", F.posexplode_outer("lines").alias("position", "line"))
     measured = with_costly_columns(lines.where(F.col("line").rlike(r"\S")), {"length": F.length("line")})
     own_class = F.floor(F.col("length") / limits.characters_per_edit).cast("int")
     shortest_class = F.floor((F.col("length") - limits.max_edits) / limits.characters_per_edit).cast("int")
@@ -74,13 +79,15 @@ def _fingerprinted_lines(docs: DataFrame, limits: EditLimits) -> DataFrame:
     class_below = F.when(shortest_class < own_class, shortest_class)
     shifts = range(-limits.max_edits, limits.max_edits + 1)
     moved = [shift for shift in shifts if shift]
+    probes = F.concat(_substring_keys(own_class, moved, limits), _substring_keys(class_below, shifts, limits))
     return measured.select(
+        F.monotonically_increasing_id().alias("row"),
         F.struct("document", "position").alias("place"),
         F.unhex(F.md5("line")).alias("hash"),
         "length",
         _substring_keys(own_class, [0], limits).alias("segments"),
-        F.concat(_substring_keys(own_class, moved, limits), _substring_keys(class_below, shifts, limits)).alias("probes"),
-    ).distinct()
+        probes.alias("probes"),
+    )
 
 
 def _substring_keys(length_class: Column, shifts: range | list[int], limits: EditLimits) -> Column:
@@ -98,16 +105,16 @@ def _substring_keys(length_class: Column, shifts: range | list[int], limits: Edi
             for shift in shifts
             if abs(shift) <= min(segment, after)
         ]
-        hashes = [F.xxhash64(length_class, F.lit(segment), F.substring("line", at + 1, width)) for segment, at in starts]
+        hashes = [F.xxhash64(length_class, F.lit(number), F.substring("line", at + 1, width)) for number, at in starts]
         keys = F.when(length_class >= edits, F.array(*hashes)).otherwise(keys)
     return keys
 
 
 def _bucket_members(distinct_lines: DataFrame, block_lines: int) -> DataFrame:
-    """The lines of each ``key`` under which a line is indexed and another is found, and into how many blocks they go."""
+    """The rows of each ``key`` under which a line is indexed and another found, and its number of ``blocks``."""
     keys = F.posexplode(F.array_union("segments", "probes")).alias("number", "key")
-    entries = distinct_lines.select("place", "length", F.size("segments").alias("segments"), keys)
-    entries = entries.select("key", "place", "length", F.expr("number < segments AS indexed"))
+    entries = distinct_lines.select("row", "length", F.size("segments").alias("segments"), keys)
+    entries = entries.select("key", "row", "length", F.expr("number < segments AS indexed"))
     blocks = F.ceil(F.greatest(F.count("*") / block_lines, F.sum("length") / BLOCK_CHARACTERS))
     buckets = (
         entries.groupBy("key")
@@ -115,15 +122,17 @@ def _bucket_members(distinct_lines: DataFrame, block_lines: int) -> DataFrame:
         .where("shared")
         .select("key", "blocks")
     )
-    return skew_join(entries.drop("length"), materialize(buckets), ["key"])
+    return skew_join(entries.drop("length"), buckets.hint("shuffle_hash"), ["key"])
 
 
-def _with_line_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = members.groupBy("place.document").agg(F.collect_set("place.position").alias("positions"))
-    texts = docs.select(document_key().alias("document"), "text").join(wanted, "document")
+def _with_line_texts(members: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each member's ``place`` and ``line``."""
+    places = lines.join(members.select("row").distinct().hint("shuffle_hash"), "row")
+    wanted = places.groupBy("place.document").agg(F.collect_list(F.struct("row", "place.position")).alias("wanted"))
+    texts = skew_join(docs.select(document_key().alias("document"), "text"), wanted.hint("shuffle_hash"), ["document"])
     cut = with_costly_columns(texts, {"lines": lines_of(F.col("text"))})
-    found = cut.selectExpr("document", "inline(transform(positions, p -> struct(p AS position, lines[p] AS line)))")
-    return members.join(found.select(F.struct("document", "position").alias("place"), "line").distinct(), "place")
+    found = cut.selectExpr("document", "inline(transform(wanted, w -> (w.row, w.position, lines[w.position] AS line)))")
+    return members.join(found.select("row", F.struct("document", "position").alias("place"), "line").distinct(), "row")
 
 
 def _verified(members: DataFrame, limits: EditLimits) -> DataFrame:
