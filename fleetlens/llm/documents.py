@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.rows import with_costly_columns
-
 WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -68,12 +66,14 @@ def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def without_lines(docs: DataFrame, positions: Column) -> DataFrame:
     """Take the lines at ``positions``, counted from 0, out of ``text``. A text that loses none stays as it is."""
-    name = unused_name(docs)
-    lines = F.col(name)
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
-    shortened = F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
-    cut = with_costly_columns(docs, {name: F.when(F.size(positions) > 0, lines_of(F.col("text")))})
-    return cut.withColumn("text", F.when(lines.isNull(), F.col("text")).otherwise(shortened)).drop(name)
+
+    def shortened(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
+
+    # As the argument of a lambda the text is cut only once, and not at all by a query that does not return it.
+    rebuilt = F.transform(F.array(lines_of(F.col("text"))), shortened)[0]
+    return docs.withColumn("text", F.when(F.size(positions) > 0, rebuilt).otherwise(F.col("text")))
 
 
 def _unpacked(rows: DataFrame, name: str) -> DataFrame:
