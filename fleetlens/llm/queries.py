@@ -23,7 +23,7 @@ from fleetlens.llm.quality import apply_quality_rules
 from fleetlens.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from fleetlens.llm.simhash import near_duplicates
 from fleetlens.llm.toxicity import fit_toxicity_model, score_toxicity
-from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls
+from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls, label_by_words
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -34,6 +34,8 @@ URL_RULES = (
     UrlRule(ALLOW, "com", "/fr/"),
     UrlRule(BLOCK, "com", "/de/"),
 )
+# Words in host names that mark gambling, adult content, drug sales, advertising and spam.
+UNWANTED_HOST_WORDS = tuple("casino poker bet bets betting adult porn sex xxx pills viagra ads spam".split())
 
 EXACT_COPY_GROUPS_SQL = r"""
 WITH squeezed AS (
@@ -117,10 +119,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked. Host names are cut into the words that the pages themselves use."""
+    """Whether each page's URL is allowed or blocked, by the rules or else by its likeness to plainly unwanted ones.
+
+    Host names are cut into the words that the pages themselves use.
+    """
     pages = read_input(spark, data_dir, "pages")
-    word_counts = count_words(pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text")))
-    judged = filter_urls(pages, URL_RULES, word_counts)
+    texts = pages.select(F.concat_ws(" ", "url", F.regexp_replace("html", "<[^<>]*>", " ")).alias("text"))
+    judged = filter_urls(pages, URL_RULES, label_by_words(pages, UNWANTED_HOST_WORDS), count_words(texts))
     return judged.select("page_id", "host", "path", "rule", "verdict", "host_words", "block_score")
 
 

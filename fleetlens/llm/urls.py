@@ -1,10 +1,11 @@
-"""URL filtering: explicit rules decide where they fit, and a classifier learnt from their verdicts decides the rest.
+"""URL filtering: explicit rules decide where they fit, and a classifier learnt from examples decides the rest.
 
 Word counts and the classifier's weights stay in tables, so that neither has to fit on one machine.
 """
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,6 +21,10 @@ from fleetlens.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 # A label of a domain name has at most 63 characters; longer runs of letters are read as several names.
 _NAME_PATTERN = r"\p{L}{1,63}"
+_TOP_LEVEL = r"(?<=\.)\p{L}++\z"
+_BY_A_HYPHEN = r"(?<=-)\p{L}+|(?<!\p{L})\p{L}++(?=-)"
+# Each token counts as seen so often more under either verdict. A whole sighting would drown the few blocked examples.
+_SMOOTHING = 0.01
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -36,43 +41,68 @@ class UrlRule:
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {self.verdict}")
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], word_counts: DataFrame) -> DataFrame:
-    """Every row of ``pages`` with a ``verdict`` on its ``url``. ``word_counts`` is a result of ``count_words``.
+def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Every row of ``pages`` with a ``verdict`` on its ``url``.
 
     ``host`` runs from the first ``://`` to ``/``, ``?`` or ``#`` and has A to Z lower-cased; ``path`` runs on to ``?``
     or ``#``. Both are empty for a null URL or one without ``://``. ``rule`` is host and path of the longest rule that
     fits, the first listed among equals, and gives the verdict. Without one, a URL is blocked if its ``block_score``
-    exceeds one half: the probability from multinomial naive Bayes over its ``host_words`` and path tokens, learnt from
-    all distinct addresses that rules decide. If they decide none, that is one half and everything is allowed.
+    exceeds one half: the probability from multinomial naive Bayes over its ``host_words`` and the words
+    and numbers of its path, all numbers being one token.
+
+    That is learnt from all distinct addresses in ``examples``, which has ``url`` and ``verdict``. One with both verdicts
+    is blocked, and one with neither is ignored; without any, every score is one half. ``word_counts`` is a result of
+    ``count_words``.
     """
-    parts = [F.regexp_extract(text_of("url"), r"://([^/?#]*)([^?#]*)", group) for group in (1, 2)]
-    located = pages.withColumns({"host": F.translate(parts[0], _UPPER_CASE, _UPPER_CASE.lower()), "path": parts[1]})
-    addresses = materialize(located.select("host", "path").distinct().withColumn("rule", _longest_rule(rules)))
+    located = _located(pages)
+    taught = _located(examples.where(F.col("verdict").isin(ALLOW, BLOCK))).select("host", "path", "verdict")
+    all_addresses = located.select("host", "path").unionByName(taught, allowMissingColumns=True)
+    addresses = materialize(all_addresses.groupBy("host", "path").agg(F.max("verdict").alias("label")))
     hosts = segment_hosts(addresses.select("host").distinct(), word_counts)
-    path_tokens = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+|\p{N}+"), 0)
-    tokens = F.concat(_prefixed("host:", F.col("host_words")), _prefixed("path:", path_tokens))
-    tokenized = skew_join(addresses, hosts, ["host"]).withColumns({"address": F.struct("host", "path"), "tokens": tokens})
-    scored = _naive_bayes(materialize(tokenized.select("address", "rule", "host_words", "tokens")))
+    path_tokens = F.regexp_extract_all(F.regexp_replace(F.lower("path"), r"\p{N}+", "0"), F.lit(r"\p{L}+|0"), 0)
+    tokens = F.concat(_prefixed("host:", F.col("host_words")), _prefixed("path:", path_tokens)).alias("tokens")
+    address, rule = F.struct("host", "path").alias("address"), _longest_rule(rules).alias("rule")
+    tokenized = skew_join(addresses, hosts, ["host"]).select(address, rule, "label", "host_words", tokens)
+    scored = _naive_bayes(materialize(tokenized))
 
     learnt_verdict = F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("rule.verdict", learnt_verdict).alias("verdict")
     verdicts = scored.select("address", F.col("rule.name").alias("rule"), verdict, "host_words", "block_score")
-    return attach(located, F.struct("host", "path"), verdicts)
+    return attach(located, address, verdicts)
+
+
+def label_by_words(pages: DataFrame, unwanted: Sequence[str]) -> DataFrame:
+    """Examples for ``filter_urls`` where there are no lists to learn from: each ``url`` with the ``verdict`` of its host.
+
+    That is block if one of the ``unwanted`` words stands alone in it, and allow if none occurs at all. A host that has
+    one inside a longer name, be it "freecasino" or "essex", gets null and is left to the classifier.
+    """
+    words = "|".join(map(re.escape, unwanted)) or "(?!)"
+    host = F.col("host")
+    verdict = F.when(host.rlike(rf"(?<!\p{{L}})(?:{words})(?!\p{{L}})"), BLOCK).when(~host.rlike(words), ALLOW)
+    return _located(pages).select("url", verdict.alias("verdict"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """The ``count`` of each ``word``, a lower-cased run of letters, in the column ``text``."""
+    """The ``count`` of each ``word``, a lower-cased run of letters, in the column ``text``.
+
+    Within an address only runs next to a hyphen count, or a site that names itself would make its whole name a word.
+    """
     chunks = texts.select(text_of()).mapInArrow(_count_chunks, "chunk STRING, count BIGINT")
     distinct = chunks.groupBy("chunk").agg(F.sum("count").alias("count"))
-    words = distinct.withColumn("word", F.explode(F.regexp_extract_all("chunk", F.lit(r"\p{L}+"), 0)))
-    return words.groupBy("word").agg(F.sum("count").alias("count"))
+    in_prose, in_address = (F.regexp_extract_all("chunk", F.lit(pattern), 0) for pattern in (r"\p{L}+", _BY_A_HYPHEN))
+    words = F.when(F.col("chunk").rlike(r"\p{L}\.\p{L}"), in_address).otherwise(in_prose)
+    return distinct.withColumn("word", F.explode(words)).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def segment_hosts(hosts: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """Each distinct ``host`` with its ``host_words``: its runs of letters, cut into the likeliest row of words."""
+    """Each distinct ``host`` with its ``host_words``: its runs of letters, cut into the likeliest row of words.
+
+    The top-level domain stays whole.
+    """
     counts = materialize(word_counts)
     total = counts.agg(F.sum("count")).first()[0] or 0
-    runs = F.regexp_extract_all(F.lower("host"), F.lit(_NAME_PATTERN), 0)
+    runs = F.regexp_extract_all(F.regexp_replace(F.lower("host"), _TOP_LEVEL, ""), F.lit(_NAME_PATTERN), 0)
     names = hosts.select("host", F.posexplode_outer(runs).alias("position", "name"))
     substrings = (
         names.select("name")
@@ -95,7 +125,8 @@ def segment_hosts(hosts: DataFrame, word_counts: DataFrame) -> DataFrame:
 
     segmented = skew_join(names, lattices.select("name", cut_names("name", "known").alias("words")), ["name"], "left")
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("words"), F.struct("position", "words"))))
-    return segmented.groupBy("host").agg(F.flatten(in_order["words"]).alias("host_words"))
+    top_level = F.regexp_extract_all(F.lower("host"), F.lit(_TOP_LEVEL), 0)
+    return segmented.groupBy("host").agg(F.concat(F.flatten(in_order["words"]), top_level).alias("host_words"))
 
 
 def likeliest_words(name: str, counts: dict[str, int], total: int) -> list[str]:
@@ -114,6 +145,11 @@ def likeliest_words(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
+def _located(rows: DataFrame) -> DataFrame:
+    host, path = (F.regexp_extract(text_of("url"), r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    return rows.withColumns({"host": F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()), "path": path})
+
+
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     fitting = [
         F.when(
@@ -126,16 +162,16 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 
 def _naive_bayes(addresses: DataFrame) -> DataFrame:
-    """Add ``block_score``, with add-one smoothing. Tokens that no decided address has are ignored."""
-    by_verdict = [F.count_if(F.col("rule.verdict") == verdict).alias(verdict) for verdict in (BLOCK, ALLOW)]
-    occurrences = addresses.select("address", "rule", F.explode("tokens").alias("token"))
-    counts = materialize(occurrences.where("rule IS NOT NULL").groupBy("token").agg(*by_verdict))
-    masses = counts.agg(*(F.sum(F.col(verdict) + 1).alias(verdict) for verdict in (BLOCK, ALLOW))).first()
+    """Add ``block_score``. Tokens that no labelled address has are ignored."""
+    by_verdict = [F.count_if(F.col("label") == verdict).alias(verdict) for verdict in (BLOCK, ALLOW)]
+    occurrences = addresses.select("address", "label", F.explode("tokens").alias("token"))
+    counts = materialize(occurrences.where("label IS NOT NULL").groupBy("token").agg(*by_verdict))
+    masses = counts.agg(*(F.sum(F.col(verdict) + _SMOOTHING).alias(verdict) for verdict in (BLOCK, ALLOW))).first()
     blocked, allowed = addresses.agg(*by_verdict).first()
 
-    weight = F.log((F.col(BLOCK) + 1) / (masses[BLOCK] or 1)) - F.log((F.col(ALLOW) + 1) / (masses[ALLOW] or 1))
+    chances = {verdict: (F.col(verdict) + _SMOOTHING) / (masses[verdict] or 1) for verdict in (BLOCK, ALLOW)}
     # Decimals add up to the same sum in any order, so a verdict near the threshold is the same in every run.
-    weights = counts.select("token", weight.cast("DECIMAL(8, 6)").alias("weight"))
+    weights = counts.select("token", F.log(chances[BLOCK] / chances[ALLOW]).cast("DECIMAL(8, 6)").alias("weight"))
     evidence = skew_join(occurrences, weights, ["token"]).groupBy("address").agg(F.sum("weight").alias("evidence"))
     log_odds = F.coalesce(F.col("evidence").cast("double"), F.lit(0.0)) + math.log((blocked + 1) / (allowed + 1))
     return addresses.join(evidence, "address", "left").withColumn("block_score", 1 / (1 + F.exp(-log_odds)))
@@ -145,7 +181,7 @@ def _prefixed(prefix: str, tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.concat(F.lit(prefix), token))
 
 
-def _count_chunks(batches):
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column(0), size=2**23):
             counts = split_words(pc.utf8_lower(texts))[0].value_counts()

@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetlens.llm.queries import URL_RULES, url_verdicts
-from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls, likeliest_words
+from fleetlens.llm.queries import UNWANTED_HOST_WORDS, URL_RULES, url_verdicts
+from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls, label_by_words, likeliest_words
 from tests.llm.support import assert_ignores_clashing_columns
 
 # All addresses here are made up.
@@ -35,15 +35,20 @@ def pages(spark, urls):
     return spark.createDataFrame([(None, url) for url in urls], "page_id BIGINT, url STRING")
 
 
+def judged(rows, word_counts, rules=URL_RULES):
+    return filter_urls(rows, rules, label_by_words(rows, ["casino", "poker", "bra"]), word_counts)
+
+
 @pytest.fixture(scope="module")
 def word_counts(spark):
     texts = [("Best casino, free poker! City library; free school of the city.",), (None,), ("",), ("best BEST",)]
+    texts += [("https://www.bestcasino.test school-library.test",)]
     return count_words(spark.createDataFrame(texts, "text STRING"))
 
 
 def test_words_are_counted_without_case_and_punctuation(word_counts):
-    once = dict.fromkeys("casino poker library school of the".split(), 1)
-    assert dict(word_counts.collect()) == {"best": 3, "free": 2, "city": 2, **once}
+    once = dict.fromkeys("casino poker of the".split(), 1)
+    assert dict(word_counts.collect()) == {"best": 3, "free": 2, "city": 2, "school": 2, "library": 2, **once}
 
 
 @given(st.text("ab", min_size=1, max_size=7), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 50)))
@@ -58,7 +63,7 @@ def test_no_other_cut_is_likelier(name, counts):
 
 
 def test_rules_on_odd_and_repeated_rows(spark, word_counts):
-    result = filter_urls(pages(spark, [*CASES, *CASES]), URL_RULES, word_counts).collect()
+    result = judged(pages(spark, [*CASES, *CASES]), word_counts).collect()
     assert len(result) == 2 * len(CASES)
     for row in result:
         assert (row.host, row.path, row.rule, row.verdict)[: len(CASES[row.url])] == CASES[row.url]
@@ -66,18 +71,27 @@ def test_rules_on_odd_and_repeated_rows(spark, word_counts):
 
 
 def test_new_hosts_are_judged_by_the_words_in_their_names(spark, word_counts):
-    rules = [UrlRule(BLOCK, "bestcasino.test"), UrlRule(BLOCK, "freepoker.test")]
-    rules += [UrlRule(ALLOW, "citylibrary.test"), UrlRule(ALLOW, "bestschool.test")]
-    hosts = [*(rule.host for rule in rules), "pokercasino.test", "theschoollibrary.test"]
-    result = filter_urls(pages(spark, [f"https://{host}/" for host in hosts]), rules, word_counts).where("rule IS NULL")
+    listed = [("bestcasino", BLOCK), ("freepoker", BLOCK), ("freepoker", ALLOW), ("citylibrary", ALLOW)]
+    listed += [("bestschool", ALLOW), ("pokercasino", None), ("pokercasino", "unsure")]
+    examples = spark.createDataFrame([(f"https://{name}.test/", verdict) for name, verdict in listed], ["url", "verdict"])
+    unseen = pages(spark, ["https://pokercasino.test/", "https://theschoollibrary.test/"])
+    result = filter_urls(unseen, [], examples, word_counts)
     assert [(row.host_words, row.verdict) for row in result.orderBy("host").collect()] == [
         (["poker", "casino", "test"], BLOCK),
         (["the", "school", "library", "test"], ALLOW),
     ]
 
 
-def test_without_rules_everything_is_allowed(spark, word_counts):
-    result = filter_urls(pages(spark, ["https://a.test/", None]), [], word_counts.limit(0))
+def test_a_word_inside_a_name_is_left_to_the_classifier_and_a_rule_overrides_that(spark, word_counts):
+    expected = {"best-casino": BLOCK, "freecasino": BLOCK, "city-school": ALLOW, "citylibrary": ALLOW, "poker": ALLOW}
+    rows = pages(spark, [f"https://{name}.test/" for name in expected])
+    result = judged(rows, word_counts, rules=[UrlRule(ALLOW, "poker.test")]).collect()
+    assert {row.host.removesuffix(".test"): row.verdict for row in result} == expected
+
+
+def test_without_rules_and_examples_everything_is_allowed(spark, word_counts):
+    rows = pages(spark, ["https://a.test/", None])
+    result = filter_urls(rows, [], label_by_words(rows.limit(0), []), word_counts.limit(0))
     assert [(row.verdict, row.block_score) for row in result.collect()] == [(ALLOW, 0.5)] * 2
 
 
@@ -85,22 +99,25 @@ def test_scores_of_sample_pages_are_those_of_plain_naive_bayes(spark, small_dir)
     rows = {(row.host, row.path): row for row in url_verdicts(spark, small_dir).collect()}.values()
 
     def tokens(row):
-        return [("host", word) for word in row.host_words] + re.findall("[a-z]+|[0-9]+", row.path)
+        return [("host", word) for word in row.host_words] + re.findall("[a-z]+|0", re.sub("[0-9]+", "0", row.path))
 
-    decided = {verdict: [row for row in rows if row.rule and row.verdict == verdict] for verdict in (ALLOW, BLOCK)}
+    decided = {
+        BLOCK: [row for row in rows if set(re.findall("[a-z]+", row.host)) & set(UNWANTED_HOST_WORDS)],
+        ALLOW: [row for row in rows if not any(word in row.host for word in UNWANTED_HOST_WORDS)],
+    }
     counts = {verdict: Counter(token for row in decided[verdict] for token in tokens(row)) for verdict in decided}
     vocabulary = {*counts[ALLOW], *counts[BLOCK]}
 
     def joint(row, verdict):
-        mass = counts[verdict].total() + len(vocabulary)
-        chances = [(counts[verdict][token] + 1) / mass for token in tokens(row) if token in vocabulary]
+        mass = counts[verdict].total() + 0.01 * len(vocabulary)
+        chances = [(counts[verdict][token] + 0.01) / mass for token in tokens(row) if token in vocabulary]
         return (len(decided[verdict]) + 1) * math.prod(chances)
 
     for row in rows:
         assert row.block_score == pytest.approx(joint(row, BLOCK) / (joint(row, BLOCK) + joint(row, ALLOW)), abs=1e-5)
-    assert {row.verdict for row in rows if not row.rule} == {ALLOW, BLOCK}
+    assert all({row.verdict for row in decided[verdict] if not row.rule} == {verdict} for verdict in decided)
 
 
 def test_clashing_columns(spark, word_counts):
     rows = pages(spark, ["https://a.org/x", "https://b.net/y"])
-    assert_ignores_clashing_columns(lambda rows: filter_urls(rows, URL_RULES, word_counts), rows)
+    assert_ignores_clashing_columns(lambda rows: judged(rows, word_counts), rows)
