@@ -1,42 +1,29 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or up to a few edits.
 
-A line that may differ by ``k`` edits is cut into ``k + 1`` segments, one of which any such line contains unchanged and
-at nearly the same place. Lines are indexed by their segments and their class of length, and probe that index with the
-few substrings that could be a segment of a close line. Only the lines of buckets that hold a candidate are read again.
+Exact repeats are found by hash and set aside, so that a line in a third of all documents is one line to the edit join.
+That join shuffles only keys of segments. The lines of buckets that hold a candidate are then read again and verified.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.documents import attach, document_key, lines_of, text_of, without_lines
 from fleetlens.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_sketches, within_edits
-from fleetlens.operators.rows import skew_join, with_costly_columns
-from fleetlens.sources.scratch import materialize
+from fleetlens.llm.segment_index import EditLimits, bucket_members, segment_keys, without_crowds
+from fleetlens.operators.rows import shuffle_partitions, skew_join, with_costly_columns
+from fleetlens.sources.scratch import materialize, release
 
 # A block of a bucket holds about so many lines or characters at most, and a task works on two blocks at a time.
-BLOCK_LINES = 4096
+BLOCK_LINES = 2048
 BLOCK_CHARACTERS = 2**22
 
 
-@dataclass(frozen=True)
-class EditLimits:
-    """Lines are alike within ``max_edits``, but one edit at most for each ``characters_per_edit`` of the shorter."""
-
-    max_edits: int = 2
-    characters_per_edit: int = 10
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.max_edits < self.characters_per_edit:
-            raise ValueError("max_edits must be at least 1 and less than characters_per_edit")
-
-
 def deduplicate_lines(docs: DataFrame, limits: EditLimits = EditLimits(), block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every row of ``docs``, with each line taken out of ``text`` that is like any earlier line, removed or not.
 
@@ -52,96 +39,56 @@ def deduplicate_lines(docs: DataFrame, limits: EditLimits = EditLimits(), block_
     repeats = materialize(skew_join(recurring, firsts, ["hash"]).where("row != first.row").drop("hash"))
     copies = repeats.where("place != first.place").select("place")
 
-    distinct = lines.join(repeats.select("row").hint("shuffle_hash"), "row", "left_anti")
-    members = materialize(_bucket_members(distinct, block_lines))
-    near_copies = _verified(_with_line_texts(members, lines, docs), limits)
+    members = materialize(bucket_members(lines.join(repeats.select("row").hint("shuffle_hash"), "row", "left_anti")))
+    candidates = lines.join(members.select("row").distinct().hint("shuffle_hash"), "row")
+    texts = materialize(_line_texts(candidates, docs))
+    near_copies = _verified(without_crowds(members, texts, limits, block_lines).join(texts, "row"), limits, block_lines)
 
     removed = copies.withColumn("exact", F.lit(True)).unionByName(near_copies.withColumn("exact", F.lit(False)))
     kinds = {"exact_lines": F.col("exact"), "near_lines": ~F.col("exact")}
     positions = {name: F.collect_set(F.when(kind, F.col("place.position"))) for name, kind in kinds.items()}
     removals = removed.groupBy("place.document").agg(*(F.sort_array(positions[name]).alias(name) for name in kinds))
     marked = attach(docs, document_key(), materialize(removals))
+    release(lines, recurring, repeats, members, texts)
     marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in kinds})
     return without_lines(marked, F.concat(*kinds))
 
 
 def _fingerprinted_lines(docs: DataFrame, limits: EditLimits) -> DataFrame:
-    """The ``place``, 128-bit ``hash``, ``length``, and keys as ``segments`` and other ``probes`` of each line.
+    """The ``place``, 128-bit ``hash``, ``length`` and segment keys of each line.
 
     Its ``row`` number stands in for its place in the large shuffles, and tells the lines of repeated rows apart.
     """
     keyed = docs.select(document_key().alias("document"), lines_of(text_of()).alias("lines"))
     lines = keyed.select("document", F.posexplode_outer("lines").alias("position", "line"))
-    measured = with_costly_columns(lines.where(F.col("line").rlike(r"\S")), {"length": F.length("line")})
-    own_class = F.floor(F.col("length") / limits.characters_per_edit).cast("int")
-    shortest_class = F.floor((F.col("length") - limits.max_edits) / limits.characters_per_edit).cast("int")
-    # Of two close lines in different classes, the longer one looks for the shorter.
-    class_below = F.when(shortest_class < own_class, shortest_class)
-    shifts = range(-limits.max_edits, limits.max_edits + 1)
-    moved = [shift for shift in shifts if shift]
-    probes = F.concat(_substring_keys(own_class, moved, limits), _substring_keys(class_below, shifts, limits))
-    return measured.select(
+    return with_costly_columns(lines.where(F.col("line").rlike(r"\S")), {"length": F.length("line")}).select(
         F.monotonically_increasing_id().alias("row"),
         F.struct("document", "position").alias("place"),
         F.unhex(F.md5("line")).alias("hash"),
         "length",
-        _substring_keys(own_class, [0], limits).alias("segments"),
-        probes.alias("probes"),
-    )
-
-
-def _substring_keys(length_class: Column, shifts: range | list[int], limits: EditLimits) -> Column:
-    """Keys of the substrings of ``line`` that lie where a class has its segments, moved by each of the ``shifts``.
-
-    Some intact segment has no more edits on either side than segments. So each is placed from the nearer end of the
-    line, and need not be moved further than its number from that end.
-    """
-    keys = F.array().cast("ARRAY<BIGINT>")
-    for edits in range(1, limits.max_edits + 1):
-        width = F.floor(length_class * limits.characters_per_edit / (edits + 1)).cast("int")
-        starts = [
-            (segment, shift + (segment * width if 2 * segment <= edits else F.col("length") - (after + 1) * width))
-            for segment, after in enumerate(range(edits, -1, -1))
-            for shift in shifts
-            if abs(shift) <= min(segment, after)
-        ]
-        hashes = [F.xxhash64(length_class, F.lit(number), F.substring("line", at + 1, width)) for number, at in starts]
-        keys = F.when(length_class >= edits, F.array(*hashes)).otherwise(keys)
-    return keys
-
-
-def _bucket_members(distinct_lines: DataFrame, block_lines: int) -> DataFrame:
-    """The rows of each ``key`` under which a line is indexed and another found, and its number of ``blocks``."""
-    keys = F.posexplode(F.array_union("segments", "probes")).alias("number", "key")
-    entries = distinct_lines.select("row", "length", F.size("segments").alias("segments"), keys)
-    entries = entries.select("key", "row", "length", F.expr("number < segments AS indexed"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_lines, F.sum("length") / BLOCK_CHARACTERS))
-    buckets = (
-        entries.groupBy("key")
-        .agg((F.bool_or("indexed") & (F.count("*") > 1)).alias("shared"), F.least(blocks, F.count("*")).alias("blocks"))
-        .where("shared")
-        .select("key", "blocks")
+        *segment_keys(limits),
     )
-    return skew_join(entries.drop("length"), buckets.hint("shuffle_hash"), ["key"])
 
 
-def _with_line_texts(members: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each member's ``place`` and ``line``."""
-    places = lines.join(members.select("row").distinct().hint("shuffle_hash"), "row")
-    wanted = places.groupBy("place.document").agg(F.collect_list(F.struct("row", "place.position")).alias("wanted"))
+def _line_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``row``, ``place`` and ``line`` of each of the lines."""
+    wanted = lines.groupBy("place.document").agg(F.collect_list(F.struct("row", "place.position")).alias("wanted"))
     texts = skew_join(docs.select(document_key().alias("document"), "text"), wanted.hint("shuffle_hash"), ["document"])
     cut = with_costly_columns(texts, {"lines": lines_of(F.col("text"))})
     found = cut.selectExpr("document", "inline(transform(wanted, w -> (w.row, w.position, lines[w.position] AS line)))")
-    return members.join(found.select("row", F.struct("document", "position").alias("place"), "line").distinct(), "row")
+    return found.select("row", F.struct("document", "position").alias("place"), "line").distinct()
 
 
-def _verified(members: DataFrame, limits: EditLimits) -> DataFrame:
+def _verified(members: DataFrame, limits: EditLimits, block_lines: int) -> DataFrame:
     """The places of lines with a close earlier line in a bucket. Each two blocks of a bucket meet in one cell."""
-    block = F.pmod(F.xxhash64("place"), "blocks")
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    needed = F.ceil(F.greatest(F.col("size") / block_lines, F.col("characters") / BLOCK_CHARACTERS))
+    blocks = F.least(needed, "size")
+    block = F.pmod(F.xxhash64("place"), blocks)
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     cell = F.xxhash64("key", F.least(block, "other"), F.greatest(block, "other"))
     cells = paired.select(cell.alias("cell"), "place", "indexed", "line")
-    in_order = cells.repartition("cell").sortWithinPartitions("cell", "place")
+    # With a given number of partitions, Spark does not merge them for being small although they are much work.
+    in_order = cells.repartition(shuffle_partitions(cells.sparkSession), "cell").sortWithinPartitions("cell", "place")
     return in_order.mapInArrow(partial(_find_near_copies, limits=limits), cells.select("place").schema)
 
 
