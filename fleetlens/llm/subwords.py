@@ -10,6 +10,8 @@ from fleetlens.llm.batches import bounds_of, code_points
 
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _WORD_EDGE = 1
+# Votes are gathered for so many labels at a time, so that memory does not grow with the number of languages.
+_LABELS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,11 @@ class SubwordClassifier:
         """A row of logits for each text, and its number of n-grams. A text without any gets the bias."""
         buckets, starts = self.subwords.buckets(texts)
         sizes = np.add.reduceat(np.count_nonzero(buckets, axis=0), starts)
-        totals = np.add.reduceat(sum(self.votes.take(row, axis=0) for row in buckets), starts, dtype=np.float64)
-        return totals / np.maximum(sizes, 1)[:, None] + self.bias, sizes
+        totals = [
+            np.add.reduceat(sum(votes.take(row, axis=0) for row in buckets), starts, dtype=np.float64)
+            for votes in np.hsplit(self.votes, range(_LABELS_AT_ONCE, len(self.labels), _LABELS_AT_ONCE))
+        ]
+        return np.hstack(totals) / np.maximum(sizes, 1)[:, None] + self.bias, sizes
 
 
 def fit_classifier(

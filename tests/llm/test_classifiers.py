@@ -6,7 +6,7 @@ from fleetlens.llm.documents import in_fold
 from fleetlens.llm.language import fit_language_model, identify_language
 from fleetlens.llm.queries import document_languages, read_input, toxicity_scores
 from fleetlens.llm.sampling import SampleBounds, labelled_sample
-from fleetlens.llm.subwords import Subwords
+from fleetlens.llm.subwords import Subwords, Training, fit_classifier
 from fleetlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import assert_ignores_clashing_columns, documents, odd_rows, prose
 
@@ -29,6 +29,13 @@ def test_subwords_are_the_n_grams_within_words_and_their_edges():
     assert list(subwords.bag("C 42 aB")[0]) == list(buckets)
 
 
+def test_many_labels_are_told_apart():
+    texts = [prose(label) for label in range(20)]
+    examples = [(text, label) for label, text in enumerate(texts)]
+    classifier = fit_classifier(examples, range(20), Subwords(sizes=(3, 4), bits=16), Training(steps=2000))
+    assert classifier.logits(texts)[0].argmax(axis=1).tolist() == list(range(20))
+
+
 def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     rows = [(number, prose(number, words=10), "rare" if number < 20 else "common") for number in range(1000)]
     docs = documents(spark, [*rows, *[rows[0]] * 200, (None, "no id"), (1001, None), (1002, "no label", None)])
