@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.documents import WHITE_SPACE, document_key, text_of
 from fleetlens.operators.rows import skew_join
-from fleetlens.sources.scratch import materialize
+from fleetlens.sources.scratch import materialize, next_pass
 
 
 def without_white_space(text: Column) -> Column:
@@ -37,7 +37,7 @@ def exact_duplicates(docs: DataFrame, content: Column | None = None, precedence:
     contested = materialize(skew_join(contents, sharing.hint("shuffle_hash"), ["document"]))
     groups = contested.groupBy("hash", "content").agg(F.min(F.struct("precedence", "document")).alias("best"))
     members = skew_join(contested, groups, ["hash", "content"]).selectExpr("document", "best.document AS keeper")
-    members = materialize(members.distinct())
+    members = next_pass(contested, members.distinct())
     sized = skew_join(members, members.groupBy("keeper").count(), ["keeper"])
 
     keeper = F.coalesce("keeper", "document")

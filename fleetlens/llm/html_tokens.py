@@ -17,7 +17,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
-# Kinds of element in the HTML standard: without an end tag, within a line, and the others that get a weight of their own.
+# Kinds of element in the HTML standard: without an end tag, within a line, and others with a weight of their own.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt"
@@ -59,7 +59,7 @@ class Token(NamedTuple):
 
 
 def scan(page: str) -> Iterator[Token]:
-    """The tokens in page order, with character references decoded. Of a piece of furniture, only its first tag is one."""
+    """The tokens in page order, with character references decoded. Furniture gives only its first tag."""
     enclosing: list[tuple[str, str]] = []
     open_elements: Counter[str] = Counter()
     furniture, position = "", 0

@@ -50,7 +50,9 @@ class LanguageModel:
         return structs(lang_pred=languages, score=scores, rejected=~has_letter | (scores < self.min_score))
 
 
-def fit_language_model(docs: DataFrame, bounds: SampleBounds = SampleBounds(), min_score: float = 0.65) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, bounds: SampleBounds = SampleBounds(), min_score: float = 0.65
+) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample within ``bounds``, of which a fifth is set aside for calibration.
 
     Without any labelled text the model knows the one language ``und``, and rejects only texts without a letter.

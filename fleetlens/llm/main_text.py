@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,7 +62,7 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFra
 
     Furniture inside the best region, such as an advert between paragraphs, is left out. Character references are
     decoded, and all white space within and between blocks becomes one space. The first of equally good regions wins.
-    Null or empty HTML, and a page of nothing but furniture, give an empty text. Features without a weight get a default.
+    Null or empty HTML, and a page of nothing but furniture, give an empty text. Unseen features get a default.
     """
     extracted = pages.withColumn("text", per_slice(partial(_main_texts, weights=weights), "STRING", text_of("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -90,7 +91,7 @@ def _size(token: Token) -> int:
 
 
 def _weight(feature: str, seen: Sightings) -> float:
-    """A word scores its chance of being main text. A tag scores the logarithm of that, less the text it usually ends."""
+    """A word scores its chance of being main text. A tag scores the log of that, less the text it usually ends."""
     is_tag, name = feature.startswith("<"), feature.strip("</>")
     if name.endswith(":"):
         prior = 0.1 if is_tag else 0.001
@@ -117,7 +118,7 @@ def _main_texts(pages: pa.Array, weights: Mapping[str, float]) -> pa.Array:
 
 
 def _article_spans(pages: pa.Array) -> pa.Array:
-    spans = [max(_articles(page), key=lambda article: article[0], default=(0, None, None)) for page in pages.to_pylist()]
+    spans = [max(_articles(page), key=itemgetter(0), default=(0, None, None)) for page in pages.to_pylist()]
     return pa.array([span[1:] for span in spans], pa.struct({"content_start": pa.int32(), "content_end": pa.int32()}))
 
 

@@ -22,7 +22,7 @@ _TOKENIZED_SLICE = 3 * SLICE_SIZE
 def pack_documents(
     docs: DataFrame, tokenizer: ByteTokenizer, sequence_length: int = 1024, dimensions: int = 4, seed: int = 0
 ) -> DataFrame:
-    """The pieces that result from laying all documents end to end along a Hilbert curve and cutting that into sequences.
+    """Lay all documents end to end along a Hilbert curve, cut that into sequences, and return the pieces.
 
     Sequences are numbered from 0 and only the last is not full. A piece has ``doc_id``, ``start`` and ``length`` within
     its document, its ``ids``, the document's ``doc_tokens`` and ``curve_key``, and its ``sequence_id`` and ``offset``.

@@ -1,4 +1,4 @@
-"""Quality rules: lines that a host repeats across its documents are boilerplate, and a document needs more than those."""
+"""Quality rules: lines that a host repeats across its documents are boilerplate, and a document needs others too."""
 
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from fleetlens.llm.batches import bounds_of, flat_items, lists, owners_of, per_s
 from fleetlens.llm.documents import attach, text_of, with_fields, without_lines
 from fleetlens.llm.text_measures import text_measures
 from fleetlens.operators.rows import skew_join
-from fleetlens.sources.scratch import materialize
+from fleetlens.sources.scratch import materialize, next_pass
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     document = F.struct(F.col(host).alias("host"), F.xxhash64(text_of()).alias("text_hash"))
     lines = per_slice(_hash_lines, "ARRAY<STRUCT<position: INT, line_hash: BIGINT, words: INT>>", text_of())
     outlines = materialize(docs.select(document.alias("document"), lines.alias("lines")).dropDuplicates(["document"]))
-    removals = materialize(_boilerplate_by_document(outlines, limits))
+    removals = next_pass(outlines, _boilerplate_by_document(outlines, limits))
 
     words, removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     base_failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)

@@ -39,7 +39,8 @@ UNWANTED_HOST_WORDS = tuple("casino poker bet bets betting adult porn sex xxx pi
 
 EXACT_COPY_GROUPS_SQL = r"""
 WITH squeezed AS (
-    SELECT DISTINCT doc_id, coalesce(text, '') AS original, regexp_replace(original, '[\x20\x09-\x0D]', '', 'g') AS content
+    SELECT DISTINCT doc_id, coalesce(text, '') AS original,
+        regexp_replace(original, '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents
 )
 SELECT doc_id, first_value(doc_id) OVER best_first AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,

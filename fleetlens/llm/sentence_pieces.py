@@ -106,7 +106,7 @@ class PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
-    """Every row of ``docs`` with the ``ids`` of its text. A null or empty text has only the end id, if that is added."""
+    """Every row of ``docs`` with the ``ids`` of its text. A null or empty text has only the end id, if any."""
     return docs.withColumn("ids", per_slice(partial(model.encode, add_end=add_end), "ARRAY<INT>", text_of()))
 
 

@@ -50,9 +50,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame,
     exceeds one half: the probability from multinomial naive Bayes over its ``host_words`` and the words
     and numbers of its path, all numbers being one token.
 
-    That is learnt from all distinct addresses in ``examples``, which has ``url`` and ``verdict``. One with both verdicts
-    is blocked, and one with neither is ignored; without any, every score is one half. ``word_counts`` is a result of
-    ``count_words``.
+    That is learnt from all distinct addresses in ``examples``, which has ``url`` and ``verdict``. One with both
+    verdicts is blocked, and one with neither is ignored; without any, every score is one half. ``word_counts`` is a
+    result of ``count_words``.
     """
     located = _located(pages)
     taught = _located(examples.where(F.col("verdict").isin(ALLOW, BLOCK))).select("host", "path", "verdict")
@@ -72,7 +72,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame,
 
 
 def label_by_words(pages: DataFrame, unwanted: Sequence[str]) -> DataFrame:
-    """Examples for ``filter_urls`` where there are no lists to learn from: each ``url`` with the ``verdict`` of its host.
+    """Examples for ``filter_urls`` where there are no lists to learn from: each ``url`` with its host's ``verdict``.
 
     That is block if one of the ``unwanted`` words stands alone in it, and allow if none occurs at all. A host that has
     one inside a longer name, be it "freecasino" or "essex", gets null and is left to the classifier.

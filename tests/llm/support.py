@@ -25,7 +25,8 @@ ODD_TEXTS = [
 
 def prose(seed, words=60, per_line=12):
     generator = random.Random(seed)
-    vocabulary = ["".join(generator.choices("abcdefghijklmnopqrstuvwxyzéß", k=generator.randint(2, 9))) for _ in range(words)]
+    letters = "abcdefghijklmnopqrstuvwxyzéß"
+    vocabulary = ["".join(generator.choices(letters, k=generator.randint(2, 9))) for _ in range(words)]
     return "\n".join(" ".join(vocabulary[start : start + per_line]) for start in range(0, words, per_line))
 
 

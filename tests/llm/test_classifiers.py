@@ -65,7 +65,8 @@ def test_scores_of_single_words_match_how_often_they_are_right(spark, small_dir,
 
 def test_unknown_scripts_are_rejected(spark, language_model):
     texts = ["Это предложение написано по-русски, и модель его не знает. " * 9, "これは日本語で書かれた文章です。" * 9]
-    assert all(row.rejected for row in identify_language(documents(spark, list(enumerate(texts))), language_model).collect())
+    result = identify_language(documents(spark, list(enumerate(texts))), language_model)
+    assert all(row.rejected for row in result.collect())
 
 
 def test_languages_of_odd_rows(spark, language_model):

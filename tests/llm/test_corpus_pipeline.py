@@ -7,6 +7,7 @@ import corpus_pipeline
 from fleetlens.llm import queries
 from fleetlens.llm.queries import read_input
 from tests.llm.support import documents, odd_rows, with_clashing_columns
+from tests.support import bag
 
 QUERIES = [
     function
@@ -44,7 +45,7 @@ def test_each_stage_takes_effect(spark, tiny_dir, tmp_path):
     assert left[3] == {1000: first, 1003: second}
     for result in filtered:
         assert result.dtypes == samples.dtypes and result.where("NOT n_chars <=> length(text)").isEmpty()
-    assert sorted(packed.where("start = 0").select("doc_id").collect()) == sorted(filtered[-1].select("doc_id").collect())
+    assert bag(packed.where("start = 0").select("doc_id")) == bag(filtered[-1].select("doc_id"))
     assert clean.join(filtered[1], "doc_id").count() >= 0.95 * clean.count()
 
 

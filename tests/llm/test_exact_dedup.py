@@ -21,7 +21,8 @@ def test_sample_documents_agree_with_sql(spark, small_dir):
 
 
 def test_odd_rows_agree_with_sql(spark, tmp_path):
-    respaced = [(50, "Twowords"), (51, "T w\to\rwords"), (52, "T\vw\fo\nwords"), (53, "Two\u00a0words"), (54, LONG_TEXT + " ")]
+    respaced = [(50, "Twowords"), (51, "T w\to\rwords"), (52, "T\vw\fo\nwords"), (53, "Two\u00a0words")]
+    respaced += [(54, LONG_TEXT + " ")]
     documents(spark, odd_rows() + respaced).write.parquet(f"{tmp_path}/documents.parquet")
     assert_agrees_with_sql(spark, tmp_path, "documents.parquet/*.parquet")
 

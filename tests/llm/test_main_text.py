@@ -17,10 +17,13 @@ LINKS = "<ul>" + "<li><a href='/x?a>b'>more news</a>" * 8 + "</ul>"
 STORY = f"<h1>Big news</h1>\n<p>{FIRST}</p><div class='ad-slot'><p>{BLURB}</div><p>{SECOND}"
 LAYOUTS = {
     "elements": f"""<header>{BLURB}<nav>{LINKS}</nav></header><main><article>{STORY}<footer>{BLURB}</footer>
-        <article>{CHATTER}</article></article><div><p>{BLURB}</div></main><aside>{CHATTER}</aside><form>{BLURB}</form>""",
+        <article>{CHATTER}</article></article><div><p>{BLURB}</div></main>
+        <aside>{CHATTER}</aside><form>{BLURB}</form>""",
     "classes": f"""<body class="has-sidebar"><div id=cookie-notice>{CHATTER}</div><div class="top menu">{LINKS}</div>
-        <div class="post has-comments">{STORY}</div><div class=comments><p>{CHATTER}</div><div role=contentinfo>{BLURB}""",
-    "plain": f"<div><div>{LINKS}</div></div><div><div>{STORY}</div></div><div>{LINKS}</div><div><div>{BLURB}</div></div>",
+        <div class="post has-comments">{STORY}</div><div class=comments><p>{CHATTER}</div>
+        <div role=contentinfo>{BLURB}""",
+    "plain": f"""<div><div>{LINKS}</div></div><div><div>{STORY}</div></div><div>{LINKS}</div>
+        <div><div>{BLURB}</div></div>""",
     "table": f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr><tr><td>{LINKS}</td><td>{BLURB}</td></tr></table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article>{BLURB}</form>",
 }
@@ -60,7 +63,7 @@ def test_no_region_scores_more(scores):
     assert sum(scores[best_region(scores)]) == max(sums)
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "p", "a", "nav", "script", "!--", "=", '"', " ", "&#", "1"])).map("".join))
+@given(st.lists(st.sampled_from([*'<>/pa=" 1', "nav", "script", "!--", "&#"])).map("".join))
 def test_any_markup_can_be_scanned(source):
     offsets = [token.offset for token in scan(source)]
     assert offsets == sorted(offsets)
@@ -93,7 +96,8 @@ def test_layouts_lose_their_furniture(spark, weights, learnt_from):
     rows = pages(spark, LAYOUTS.values())
     chosen = {"nothing": {}, "samples": weights, "themselves": learn_weights(label_by_markup(rows))}[learnt_from]
     texts = {row.html: row.text for row in extract_main_text(rows, chosen).collect()}
-    assert {name: texts[source] for name, source in LAYOUTS.items()} == dict.fromkeys(LAYOUTS, f"Big news {FIRST} {SECOND}")
+    found = {name: texts[source] for name, source in LAYOUTS.items()}
+    assert found == dict.fromkeys(LAYOUTS, f"Big news {FIRST} {SECOND}")
 
 
 def test_odd_and_repeated_rows(spark):

@@ -29,7 +29,9 @@ def plain_verdicts(rows):
     texts = defaultdict(set)
     for _, text, _, host in rows:
         texts[host].add(text or "")
-    counts = Counter((host, line) for host in texts for text in texts[host] for line in set(map(normalised, text.split("\n"))))
+    counts = Counter(
+        (host, line) for host in texts for text in texts[host] for line in set(map(normalised, text.split("\n")))
+    )
 
     def is_boilerplate(host, line):
         count = counts[host, normalised(line)]

@@ -67,7 +67,8 @@ def test_null_ids_decode_to_an_empty_text(spark, model):
 
 def test_a_model_that_normalises_otherwise_is_refused(tmp_path):
     # A model made up for the test by switching on the flag that removes extra white space.
-    altered = vocabulary_file(PIECE_MODEL).read_bytes().replace(b"identity\x12\x00\x18\x01 \x00", b"identity\x12\x00\x18\x01 \x01")
+    flag = b"identity\x12\x00\x18\x01 "
+    altered = vocabulary_file(PIECE_MODEL).read_bytes().replace(flag + b"\x00", flag + b"\x01")
     (tmp_path / "altered.model").write_bytes(altered)
     with pytest.raises(ValueError, match="no normalisation"):
         PieceModel.load(tmp_path / "altered.model")

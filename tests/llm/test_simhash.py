@@ -32,7 +32,7 @@ def plain_groups(rows, size=3, distance=2):
 
 def test_sample_documents_are_grouped_as_all_pairs_say(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()]
-    expected = {(doc_id, f"{fingerprint:016x}", leader, doc_id == leader) for doc_id, fingerprint, leader in plain_groups(rows)}
+    expected = {(doc_id, f"{bits:016x}", leader, doc_id == leader) for doc_id, bits, leader in plain_groups(rows)}
     assert set(map(tuple, near_copy_groups(spark, small_dir).collect())) == expected
 
 
@@ -58,9 +58,10 @@ def test_the_join_finds_all_close_pairs_and_no_others(spark, distance, crowd):
 
 
 def test_one_row_of_each_group_stays(spark):
-    docs = documents(spark, [(5, prose(1)), (3, prose(1), "fr"), (3, prose(1), "de"), (None, prose(1)), (None, prose(2))])
+    same, other = prose(1), prose(2)
+    docs = documents(spark, [(5, same), (3, same, "fr"), (3, same, "de"), (None, same), (None, other)])
     kept = only_documents(docs, near_duplicates(docs).where("kept"))
-    assert sorted(map(tuple, kept.collect()), key=by_id) == [(3, prose(1), "de", "host"), (None, prose(2), "en", "host")]
+    assert sorted(map(tuple, kept.collect()), key=by_id) == [(3, same, "de", "host"), (None, other, "en", "host")]
 
 
 def test_clashing_columns(spark):

@@ -51,7 +51,9 @@ def test_words_are_counted_without_case_and_punctuation(word_counts):
     assert dict(word_counts.collect()) == {"best": 3, "free": 2, "city": 2, "school": 2, "library": 2, **once}
 
 
-@given(st.text("ab", min_size=1, max_size=7), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 50)))
+@given(
+    st.text("ab", min_size=1, max_size=7), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 50))
+)
 def test_no_other_cut_is_likelier(name, counts):
     def likelihood(words):
         return math.prod(counts.get(word, 10.0 ** -len(word)) / 1002 for word in words)
@@ -73,7 +75,8 @@ def test_rules_on_odd_and_repeated_rows(spark, word_counts):
 def test_new_hosts_are_judged_by_the_words_in_their_names(spark, word_counts):
     listed = [("bestcasino", BLOCK), ("freepoker", BLOCK), ("freepoker", ALLOW), ("citylibrary", ALLOW)]
     listed += [("bestschool", ALLOW), ("pokercasino", None), ("pokercasino", "unsure")]
-    examples = spark.createDataFrame([(f"https://{name}.test/", verdict) for name, verdict in listed], ["url", "verdict"])
+    rows = [(f"https://{name}.test/", verdict) for name, verdict in listed]
+    examples = spark.createDataFrame(rows, ["url", "verdict"])
     unseen = pages(spark, ["https://pokercasino.test/", "https://theschoollibrary.test/"])
     result = filter_urls(unseen, [], examples, word_counts)
     assert [(row.host_words, row.verdict) for row in result.orderBy("host").collect()] == [
