@@ -33,7 +33,7 @@ def cluster(vectors: DataFrame, count: int, measure: str = "euclidean") -> DataF
     """
     distinct = materialize(vectors.groupBy("features").count())
     if distinct.count() < 2:
-        return vectors.select("user_id", F.lit(0).alias("segment"))
+        return materialize(vectors.select("user_id", F.lit(0).alias("segment")))
     means = BisectingKMeans(k=count, maxIter=PASSES, seed=0, distanceMeasure=measure, weightCol="count")
     return materialize(means.fit(distinct).transform(vectors).selectExpr("user_id", "prediction AS segment"))
 
