@@ -24,21 +24,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     goes by id, which collapses stars around their smallest node. Later ones go by a fresh hash, so that no numbering
     of the nodes is slow (randomised contraction).
     """
-    renamings, passes = [], [materialize(_undirected(edges))]
-    for number, remaining in enumerate(passes):
-        if remaining.isEmpty():
-            break
+    renamings = []
+    remaining = materialize(_undirected(edges))
+    while not remaining.isEmpty():
         neighbours = remaining.selectExpr("stack(2, source, target, target, source) AS (node, other)")
         choices = neighbours.selectExpr("node", "explode(array(node, other)) AS other")
-        precedence = F.xxhash64(F.lit(number), "other") if number else F.col("other")
-        renaming = choices.groupBy("node").agg(F.min_by("other", precedence).alias("component"))
+        precedence = F.xxhash64(F.lit(len(renamings)), "other") if renamings else F.col("other")
+        renaming = materialize(choices.groupBy("node").agg(F.min_by("other", precedence).alias("component")))
         renamings.append(renaming)
-        passes.append(materialize(_undirected(_renamed(_renamed(remaining, "source", renaming), "target", renaming))))
-    components = renamings.pop() if renamings else remaining.toDF("node", "component")
-    for earlier in reversed(renamings):
+        renamed = _renamed(_renamed(remaining, "source", renaming), "target", renaming)
+        remaining = next_pass(remaining, _undirected(renamed))
+    components = renamings[-1] if renamings else remaining.toDF("node", "component")
+    for earlier in reversed(renamings[:-1]):
         components = _renamed(earlier, "component", components)
     components = materialize(components)
-    release(*passes)
+    release(remaining, *renamings)
     return components
 
 
