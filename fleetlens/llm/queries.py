@@ -20,7 +20,7 @@ from fleetlens.llm.line_dedup import deduplicate_lines
 from fleetlens.llm.main_text import extract_main_text, label_by_markup, learn_weights
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import apply_quality_rules
-from fleetlens.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from fleetlens.llm.sentence_pieces import PieceModel, encode_and_decode
 from fleetlens.llm.simhash import near_duplicates
 from fleetlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls, label_by_words
@@ -96,7 +96,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     model = PieceModel.load(vocabulary_file(PIECE_MODEL, tokenizer_dir))
-    return decode_pieces(encode_pieces(read_input(spark, data_dir, "documents"), model), model).select(
+    return encode_and_decode(read_input(spark, data_dir, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("ARRAY<STRING>"), " "), 256).alias("ids_sha256"),

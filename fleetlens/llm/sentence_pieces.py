@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.backtracking import BacktrackingEncoder
-from fleetlens.llm.batches import binaries, flat_bytes, flat_items, lists, per_slice
-from fleetlens.llm.documents import text_of
+from fleetlens.llm.batches import binaries, flat_bytes, flat_items, lists, per_slice, structs
+from fleetlens.llm.documents import text_of, with_fields
 from fleetlens.llm.word_wise import ID_TYPE, encode_by_words
 
 SPACE_MARK = "▁"
@@ -86,6 +86,11 @@ class PieceModel:
             texts[row] = _as_text(visible[int(is_prefixed) :].rstrip(_CONTROL))
         return pa.array(texts, pa.string())
 
+    def round_trip(self, texts: pa.Array, add_end: bool) -> pa.Array:
+        """The ``ids`` of each text, and the text ``decoded`` from them."""
+        ids = self.encode(texts, add_end)
+        return structs(ids=ids, decoded=self.decode(ids))
+
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         return self.separable[data[:-1], data[1:]]
 
@@ -118,6 +123,12 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", per_slice(model.decode, "STRING", F.coalesce("ids", F.array())))
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
+    """The same as ``encode_pieces`` followed by ``decode_pieces``, in one Python worker instead of two."""
+    both = per_slice(partial(model.round_trip, add_end=add_end), "ids ARRAY<INT>, decoded STRING", text_of())
+    return with_fields(docs, both)
+
+
 def _separable_bytes(pieces: Iterable[str]) -> np.ndarray:
     """For each two bytes, whether they belong to different characters and follow each other in no piece."""
     separable = np.ones((256, 256), bool)

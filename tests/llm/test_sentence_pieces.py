@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from fleetlens.llm.backtracking import BacktrackingEncoder
 from fleetlens.llm.queries import PIECE_MODEL, piece_round_trips, read_input, vocabulary_file
-from fleetlens.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from fleetlens.llm.sentence_pieces import PieceModel, decode_pieces, encode_and_decode, encode_pieces
 from tests.llm.support import assert_ignores_clashing_columns, documents, odd_rows, prose
 
 
@@ -54,7 +54,7 @@ def test_sample_documents_have_the_digests_of_the_library(spark, small_dir, libr
 def test_odd_rows(spark, model, library):
     rows = [*odd_rows(), (50, "ab" * 50_000), (51, " " * 50_001), (52, "=" * 50_001)]
     result = decode_pieces(encode_pieces(documents(spark, rows), model), model).collect()
-    assert len(result) == len(rows)
+    assert len(result) == len(rows) and encode_and_decode(documents(spark, rows), model).collect() == result
     for row in result:
         assert row.ids == library.encode(row.text or "", add_eos=True)
         assert row.decoded == library.decode(row.ids)
