@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import per_slice, structs
 from fleetlens.llm.documents import text_of, with_fields
 from fleetlens.llm.sampling import SampleBounds, labelled_sample
-from fleetlens.llm.subwords import SubwordClassifier, Subwords, Training, fit_classifier, softmax
+from fleetlens.llm.subwords import SubwordClassifier, Subwords, fit_classifier, softmax
 
 UNDETERMINED = "und"
 SUBWORDS = Subwords(sizes=(1, 2, 3, 4), bits=18)
 _CALIBRATION_EVERY = 5
-# Calibration also sees passages of so many words, as whole texts alone are too easy to show where doubt begins.
-_PASSAGE_WORDS = (1, 3, 10)
+# Whole texts are too easy to show where doubt begins, so training and calibration also see short passages of each:
+# for every size in words, so many.
+_PASSAGES = {1: 8, 3: 3, 10: 1, 30: 1}
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ def fit_language_model(
     for language in languages:
         for number, example in enumerate((example for example in sample if example[1] == language), start=1):
             (learning if number % _CALIBRATION_EVERY else set_aside).append(example)
-    classifier = fit_classifier(learning, languages, SUBWORDS, Training(steps=6000))
+    passages = [(passage, language) for text, language in learning for passage in _passages(text)]
+    classifier = fit_classifier(learning + passages, languages, SUBWORDS)
     return LanguageModel(classifier, _calibrate(classifier, set_aside), min_score)
 
 
@@ -82,7 +84,7 @@ def _calibrate(classifier: SubwordClassifier, examples: list[tuple[str, str]]) -
         return Calibration()
     results = [classifier.logits([text, *_passages(text)]) for text, _ in examples]
     logits, sizes = (np.concatenate(parts) for parts in zip(*results, strict=True))
-    truth = np.repeat([classifier.labels.index(language) for _, language in examples], len(_PASSAGE_WORDS) + 1)
+    truth = np.repeat([classifier.labels.index(language) for _, language in examples], [len(n) for _, n in results])
     # As in Platt scaling, targets stop short of certainty, so that a faultless sample does not drive scores to 1.
     doubt = 1 / (len(truth) + 2)
     targets = np.eye(len(classifier.labels))[truth] * (1 - doubt) + doubt / len(classifier.labels)
@@ -95,4 +97,5 @@ def _calibrate(classifier: SubwordClassifier, examples: list[tuple[str, str]]) -
 
 def _passages(text: str) -> list[str]:
     words = text.split()
-    return [" ".join(words[len(words) // 2 :][:size]) for size in _PASSAGE_WORDS]
+    spans = [((2 * step + 1) * len(words) // (2 * n), size) for size, n in _PASSAGES.items() for step in range(n)]
+    return sorted({" ".join(words[start : start + size]) for start, size in spans})

@@ -49,11 +49,17 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the stochastic gradient descent, which takes one text at a time."""
+    """Settings of the stochastic gradient descent, which takes one text at a time.
+
+    With an ``emphasis`` above 0, an n-gram is learnt the faster the more it is peculiar to one label. Unless the model
+    is ``biased``, it has no favourite among the labels for a text whose n-grams it has never seen.
+    """
 
     dimensions: int = 8
     steps: int = 20_000
     learning_rate: float = 0.2
+    emphasis: float = 0
+    biased: bool = False
     seed: int = 0
 
 
@@ -87,7 +93,7 @@ def fit_classifier(
     embeddings = np.zeros((2**subwords.bits, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, len(labels))).astype(np.float32)
     bias = np.zeros(len(labels), np.float32)
-    paces = _paces(bags, targets, len(embeddings))
+    paces = _paces(bags, targets, len(embeddings), training.emphasis)
     order = random.integers(len(bags), size=training.steps) if bags else []
     for step, example in enumerate(order):
         rate = training.learning_rate * (1 - step / training.steps)
@@ -100,7 +106,7 @@ def fit_classifier(
         # Shortening the step where it would overshoot keeps texts of a few telling words from upsetting the model.
         embeddings[buckets] = rows - np.outer(moves / max(moves @ shares, 1), rate * output @ error)
         output -= np.outer(mean / max(mean @ mean, 1), rate * error)
-        bias -= rate * error
+        bias -= training.biased * rate * error
     return SubwordClassifier(subwords, tuple(labels), embeddings @ output, bias)
 
 
@@ -110,7 +116,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def _paces(bags: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, buckets: int) -> np.ndarray:
+def _paces(bags: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, buckets: int, emphasis: float) -> np.ndarray:
     """A learning rate for each bucket that grows with how much more often one label's texts have it than the others.
 
     An average dilutes a rare, telling word in a long text. At one common rate the model would sooner learn its
@@ -124,7 +130,7 @@ def _paces(bags: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, bucke
         share = (own.sum() + 1) / (overall.sum() + 2)
         # The prior of ten texts, shared out in proportion, keeps chance sightings from counting.
         np.maximum(contrast, np.log((own / share + 10) / ((overall - own) / (1 - share) + 10)), out=contrast)
-    paces = contrast**4 + 1e-4
+    paces = contrast**emphasis + 1e-4
     effects = [shares**2 @ paces[distinct] for distinct, shares in bags if len(distinct)]
     return paces / np.float32(np.median(effects or [1]))
 

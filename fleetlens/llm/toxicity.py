@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import per_slice
 from fleetlens.llm.documents import text_of
 from fleetlens.llm.sampling import SampleBounds, labelled_sample
-from fleetlens.llm.subwords import SubwordClassifier, Subwords, fit_classifier, softmax
+from fleetlens.llm.subwords import SubwordClassifier, Subwords, Training, fit_classifier, softmax
 
 SUBWORDS = Subwords(sizes=(3, 4, 5, 6), bits=20)
+TRAINING = Training(emphasis=4, biased=True)
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()) -> SubwordClassifier:
@@ -21,7 +22,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, bounds: SampleBounds
     both labels is learnt under both.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
-    return fit_classifier([("", 0), *labelled_sample(docs, marks, bounds)], [0, 1], SUBWORDS)
+    return fit_classifier([("", 0), *labelled_sample(docs, marks, bounds)], [0, 1], SUBWORDS, TRAINING)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.5) -> DataFrame:
