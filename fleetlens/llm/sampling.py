@@ -27,7 +27,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     # A uniform draw times the size of its class is about its rank there, found without sorting any class.
     turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double") * F.col("count")
     sized = skew_join(known, known.groupBy("label").count(), ["label"]).withColumn("turn", turn)
-    drawn = sized.orderBy("turn", "doc_id", "label").limit(bounds.documents)
+    # Twice as many are drawn as are wanted, since some will turn out to be copies or to have no letter.
+    drawn = sized.orderBy("turn", "doc_id", "label").limit(2 * bounds.documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where(F.col("text").rlike(r"\p{L}"))
     distinct = texts.groupBy("text", "label").agg(F.min("turn").alias("turn"))
     candidates = materialize(distinct.withColumn("name", F.xxhash64("text", "label")))
