@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fleetlens.llm import queries
 from fleetlens.llm.queries import read_input
-from tests.llm.support import documents, odd_rows, with_clashing_columns
+from tests.llm.support import LONG_TEXT, documents, odd_rows, prose, with_clashing_columns
 from tests.support import bag
 
 QUERIES = [
@@ -55,7 +55,10 @@ def test_odd_rows_and_extra_columns_pass_through(spark, tmp_path):
     for result in filtered:
         assert result.columns == docs.columns
         assert {value for row in result.collect() for value in row[4:]} == {"extra"}
-    assert sorted(row.doc_id or 0 for row in packed.where("start = 0").collect()) == [0, 14, 15, 15]
+    # The copy without an id loses all its lines, and then stays as the only empty text.
+    left = [(14, LONG_TEXT), (15, prose(1)), (15, prose(2)), (None, prose(3)), (None, "")]
+    assert bag(filtered[-1].select("doc_id", "text")) == bag(left)
+    assert bag(packed.where("start = 0").select("doc_id")) == bag(row[:1] for row in left)
 
 
 @pytest.fixture(scope="module")
