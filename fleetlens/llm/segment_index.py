@@ -5,13 +5,14 @@ at nearly the same place. Lines are indexed by their segments and their class of
 few substrings that could be a segment of a close line.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.rows import skew_join
+from fleetlens.operators.rows import skew_join, with_costly_columns
 from fleetlens.sources.scratch import materialize
 
 # From about so many of its lines it is judged where a crowded bucket is best cut. Any cuts give the same result.
@@ -59,15 +60,24 @@ def bucket_members(lines: DataFrame, *carried: str) -> DataFrame:
 def without_crowds(members: DataFrame, texts: DataFrame, limits: EditLimits, crowd: int) -> DataFrame:
     """The members, with each bucket of more than ``crowd`` lines replaced by smaller ones that keep all close pairs.
 
-    Lines from one template share whole segments. Their bucket is indexed anew, cut where its lines do differ, and so
-    on for as long as that halves it. ``texts`` has the ``line`` of each ``row``.
+    Lines from one template share whole segments, so their bucket is indexed anew, cut where they do differ. Variants
+    of one line may differ anywhere, and are told apart by their letters. ``texts`` has the ``line`` of each ``row``.
     """
+    for with_keys in (_keys_between_cuts, _keys_by_alphabet):
+        members = _split_crowds(members, texts, partial(with_keys, edits=limits.max_edits), crowd)
+    return members
+
+
+def _split_crowds(
+    members: DataFrame, texts: DataFrame, with_keys: Callable[[DataFrame], DataFrame], crowd: int
+) -> DataFrame:
+    """Index each crowded bucket under new keys, and so on for as long as that halves it."""
     settled, is_crowded = [], F.col("size") > crowd
     while not members.where(is_crowded).isEmpty():
         settled.append(members.where(~is_crowded))
         lines = members.where(is_crowded).join(texts.select("row", "line"), "row")
-        cut = skew_join(lines, materialize(_balanced_cuts(lines, limits.max_edits + 1)), ["key"], "left")
-        members = materialize(bucket_members(_keys_between_cuts(cut, limits.max_edits), "parent_size"))
+        measured = with_keys(lines).withColumns({"length": F.length("line"), "parent_size": F.col("size")})
+        members = materialize(bucket_members(measured, "parent_size"))
         is_crowded = (F.col("size") > crowd) & (2 * F.col("size") <= F.col("parent_size"))
     return reduce(DataFrame.unionByName, (part.drop("parent_size") for part in [*settled, members]))
 
@@ -114,6 +124,21 @@ def _keys_between_cuts(lines: DataFrame, edits: int) -> DataFrame:
 
     own = F.array(*(key(number, 0) for number in range(edits + 1)))
     probes = F.array(*(key(number, shift) for number in range(edits + 1) for shift in range(-number, number + 1)))
-    segments = F.when(F.col("indexed"), own).otherwise(F.array())
-    columns = {"segments": segments, "probes": probes, "length": F.length("line"), "parent_size": F.col("size")}
-    return lines.withColumns(columns)
+    return _with_keys(skew_join(lines, materialize(_balanced_cuts(lines, edits + 1)), ["key"], "left"), own, probes)
+
+
+def _keys_by_alphabet(lines: DataFrame, edits: int) -> DataFrame:
+    """An edit touches two parts of the alphabet at most, so close lines read the same in one of ``2 * edits + 1``."""
+    parts = 2 * edits + 1
+
+    def key(part: int) -> Column:
+        letters = F.filter(F.split("line", ""), lambda letter: F.pmod(F.xxhash64("key", letter), parts) == part)
+        return F.xxhash64("key", F.lit(part), letters)
+
+    keys = F.array(*map(key, range(parts)))
+    return _with_keys(with_costly_columns(lines, {"keys": keys}), F.col("keys"), F.col("keys"))
+
+
+def _with_keys(lines: DataFrame, own: Column, probes: Column) -> DataFrame:
+    """A line that has only probed a bucket only probes the buckets that replace it."""
+    return lines.withColumns({"segments": F.when(F.col("indexed"), own).otherwise(F.array()), "probes": probes})

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.llm.quality import QualityLimits, apply_quality_rules
+from fleetlens.llm.queries import quality_verdicts
 from tests.llm.support import assert_ignores_clashing_columns, documents, odd_rows, prose
 
 
@@ -79,5 +80,11 @@ def test_exact_copies_do_not_erase_each_other(spark):
     assert result.where("kept").count() == 50
 
 
+def test_verdicts_alone_shuffle_no_text(spark, tiny_dir, capsys):
+    quality_verdicts(spark, tiny_dir).explain("formatted")
+    exchanges = [node for node in capsys.readouterr().out.split("\n\n") if re.match(r"\(\d+\) Exchange", node)]
+    assert exchanges and not any(re.search(r"\btext#", node) for node in exchanges)
+
+
 def test_clashing_columns(spark):
     assert_ignores_clashing_columns(apply_quality_rules, documents(spark, [(n, f"menu\n{prose(n)}") for n in range(5)]))
