@@ -118,7 +118,7 @@ def changed_files(files: DataFrame, actions: DataFrame) -> DataFrame:
     applies = F.expr("sha <=> base_sha AND (action = 'delete' OR text IS NOT NULL)")
     text = F.col("text")
     return (
-        actions.join(files, ["repo", "path"], "left")
+        actions.join(files.dropDuplicates(["repo", "path"]), ["repo", "path"], "left")
         .withColumn("text", F.when(is_patch, patched).otherwise(F.col("payload")))
         .withColumn("applies", F.every(applies).over(Window.partitionBy("repo", "step")))
         .where("applies")

@@ -99,7 +99,7 @@ def bring_into_compliance(files: KeyedTable, repos: DataFrame, templates: Templa
     audit = materialize(compliance.audit_repos(repos, files.read(), templates, policy))
     planned = _action_count(audit)
     log.info("applying %d actions to %s", planned, files.path)
-    if planned:
+    if planned or not files.exists():
         apply_actions(files, compliance.planned_actions(audit, templates))
         if left := _action_count(compliance.audit_repos(repos, files.read(), templates, policy)):
             raise RuntimeError(f"{left} actions are left after applying {planned}")
@@ -110,8 +110,8 @@ def compliance_apply(
 ) -> DataFrame:
     """Apply the plan to the stored files and list them. A patch fixes keys, not bytes, so its hash is not listed."""
     tables = ParquetSource(spark, data_dir)
-    files = KeyedTable(spark, output or scratch_path(spark, "repo-files"), ["repo", "path"])
-    files.seed(tables["repo_files"].dropDuplicates(files.keys).withColumn("last_action", F.lit(None).cast("string")))
+    exported = tables["repo_files"].withColumn("last_action", F.lit(None).cast("string"))
+    files = KeyedTable(spark, output or scratch_path(spark, "repo-files"), ["repo", "path"], initial=exported)
     bring_into_compliance(files, tables["repos"], Templates.of(tables["file_templates"]), policy)
     return files.read().selectExpr("repo", "path", "IF(last_action = 'patch', NULL, sha) AS sha", "last_action")
 

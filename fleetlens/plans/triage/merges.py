@@ -67,8 +67,7 @@ def merge_apply(
 ) -> DataFrame:
     """Record the safe bumps as merged in the stored pull requests, and return every item's state."""
     output = output or scratch_path(spark, "merges")
-    items = KeyedTable(spark, f"{output}/pull_requests", ["id"])
     current = triage.current_items(ParquetSource(spark, data_dir)["pull_requests"])
-    items.seed(current.withColumn("merged_now", F.lit(False)))
+    items = KeyedTable(spark, f"{output}/pull_requests", ["id"], initial=current.withColumn("merged_now", F.lit(False)))
     record_merges(items, Table(spark, f"{output}/merge_log"), policy, run_time)
     return items.read().select("id", "state", "updated_at", "closed_at", "merged_at", "merged_now")

@@ -134,27 +134,27 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, partitioned by a hash of the key so that a merge rewrites only what it touches.
 
-    It keeps as many partitions as the session had shuffle partitions when it was filled, 1,024 at most.
+    Until the first merge it stands for the rows of ``initial``, repeats included, so it is not copied only to be
+    rewritten. It keeps as many partitions as the session had shuffle partitions when it was filled, 1,024 at most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], initial: DataFrame | None = None) -> None:
         super().__init__(spark, path, _BUCKET)
         self.keys = list(keys)
+        self.initial = initial
 
     def exists(self) -> bool:
         """Whether it has been filled by key. Rows that were stored at its path in another way do not count."""
         return self.mark("buckets") is not None
 
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        return super().read(partitions) if self.initial is None or self.exists() else self.initial
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows with the keys of ``wanted``, which is read twice."""
         stored = self.read(self.partitions_of(self._bucketed(wanted, self.mark("buckets"))))
         return skew_join(stored, wanted.select(self.keys), self.keys, "left_semi")
 
-    def seed(self, rows: DataFrame) -> None:
-        """Fill the table with its first content, unless it has some already."""
-        if not self.exists():
-            self.replace(rows)
-
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         buckets = min(shuffle_partitions(self.spark), _MAX_BUCKETS)
         super().replace(self._bucketed(rows, buckets), {**(marks or {}), "buckets": buckets})
@@ -162,14 +162,19 @@ class KeyedTable(Table):
     def merge(self, changes: DataFrame, delete_when: Column | None = None, marks: Marks | None = None) -> None:
         """Insert or update one row per key of ``changes``, or delete it where ``delete_when`` holds."""
         stays = ~F.lit(delete_when).eqNullSafe(True)
-        if not self.exists():
+
+        def applied(changed: DataFrame, rows: DataFrame) -> DataFrame:
+            return skew_join(rows, changed.select(self.keys), self.keys, "left_anti").unionByName(changed.where(stays))
+
+        if self.initial is None and not self.exists():
             self.replace(changes.where(stays), marks)
             return
-        with computed(self._bucketed(changes, self.mark("buckets"))) as changed:
-            buckets = self.partitions_of(changed)
-            others = skew_join(self.read(buckets), changed.select(self.keys), self.keys, "left_anti")
-            rows = self._bucketed(others, self.mark("buckets")).unionByName(changed.where(stays))
-            self.replace_partitions(rows, buckets, marks)
+        with computed(changes) as changed:
+            if buckets := self.mark("buckets"):
+                touched = self.partitions_of(self._bucketed(changed, buckets))
+                self.replace_partitions(self._bucketed(applied(changed, self.read(touched)), buckets), touched, marks)
+            else:
+                self.replace(applied(changed, self.initial.dropDuplicates(self.keys)), marks)
 
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
         return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), buckets))

@@ -190,7 +190,7 @@ def test_a_step_is_skipped_whole_if_one_of_its_files_changed_after_planning(spar
     now = {**planned_for, ".yarnrc.yml": "# edited\n", "checks.yaml": "added meanwhile"}
     files = KeyedTable(spark, str(tmp_path / "files"), ["repo", "path"])
     stored = frame(spark, "repo_files", [repo_file(LAMP, path, text) for path, text in now.items()])
-    files.seed(stored.selectExpr("*", "string(NULL) AS last_action"))
+    files.replace(stored.selectExpr("*", "string(NULL) AS last_action"))
 
     stop_before_commit(monkeypatch, files.path)
     with pytest.raises(Stop):

@@ -71,9 +71,17 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     assert bag(read_table(spark, str(tmp_path))) == bag(expected.items())
 
 
+def test_the_initial_rows_are_written_once_with_the_first_changes(spark, tmp_path):
+    initial = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c")], "key int, value string")
+    table = KeyedTable(spark, str(tmp_path), ["key"], initial)
+    assert bag(table.read()) == bag(initial)
+    table.merge(spark.createDataFrame([(2, None), (3, "d")], initial.schema), delete_when=F.isnull("value"))
+    assert bag(table.read()) == bag([(1, "a"), (3, "d")]) and table.unused_paths() == []
+
+
 def test_one_key_is_looked_up_and_merged_in_one_partition(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.seed(spark.range(100).withColumn("value", F.lit(0)))
+    table.replace(spark.range(100).withColumn("value", F.lit(0)))
     before = set(table.read().inputFiles())
     assert len(before) == 8 and len(table.lookup(spark.range(1)).inputFiles()) == 1
     table.merge(spark.range(1).withColumn("value", F.lit(1)))
