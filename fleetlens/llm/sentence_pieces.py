@@ -78,7 +78,7 @@ class PieceModel:
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         ids, bounds = flat_items(id_lists)
-        data, ends = flat_bytes(self.surfaces.take(ids))
+        data, ends = flat_bytes(self.surfaces.take(ids.fill_null(self.end_id)))
         texts = binaries(data, ends[bounds]).to_pylist()
         for row, text in enumerate(texts):
             visible = text.lstrip(_CONTROL)
@@ -118,7 +118,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, add_end: bool = True) -> D
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Every row with the text ``decoded`` from its ``ids``; an empty one from a null or empty list.
 
-    Control ids leave no trace, and a space mark in the encoded text comes back as a space.
+    Control ids and null ids leave no trace, and a space mark in the encoded text comes back as a space.
     """
     return rows.withColumn("decoded", per_slice(model.decode, "STRING", F.coalesce("ids", F.array())))
 

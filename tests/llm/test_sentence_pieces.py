@@ -61,8 +61,8 @@ def test_odd_rows(spark, model, library):
 
 
 def test_null_ids_decode_to_an_empty_text(spark, model):
-    rows = spark.createDataFrame([(None,), ([],)], "ids ARRAY<INT>")
-    assert [row.decoded for row in decode_pieces(rows, model).collect()] == ["", ""]
+    rows = spark.createDataFrame([(None,), ([],), ([None],)], "ids ARRAY<INT>")
+    assert [row.decoded for row in decode_pieces(rows, model).collect()] == ["", "", ""]
 
 
 def test_a_model_that_normalises_otherwise_is_refused(tmp_path):
