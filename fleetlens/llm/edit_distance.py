@@ -1,6 +1,6 @@
 """Deciding whether two strings are within a few edits of each other."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -8,6 +8,10 @@ from fleetlens.llm.batches import bounds_of, code_points
 
 # One edit destroys at most two character pairs and creates at most two.
 SKETCH_BITS_PER_EDIT = 4
+# Fewer pairs than this are checked faster one by one.
+_FEW_PAIRS = 16
+# After so many columns, which a byte must be able to count, the pairs that are decided leave a joint check.
+_STRETCH = 64
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
@@ -21,15 +25,15 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         return False
     first, second = _without_common_prefix(first, second)
     first, second = _without_common_prefix(first[::-1], second[::-1])
+    if max(len(first), len(second)) <= limit:
+        return True
     band = (1 << (2 * limit + 1)) - 1
     final_diagonal = 1 << (limit + surplus)
     # Rows above the matrix count down to its corner, so that no path through them is cheaper than along its edge.
     falls = (1 << limit) - 1
     rises = band & ~falls
     distance = abs(surplus)
-    for column, character in enumerate(second):
-        rows = range(max(column - limit, 0), min(column + limit + 1, len(first)))
-        matches = sum(1 << (row - column + limit) for row in rows if first[row] == character)
+    for matches in _matches_in_band(first, second, limit):
         level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
         distance += not level & final_diagonal
         if distance > limit:
@@ -39,6 +43,48 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
+def pairs_within_edits(firsts: Sequence[str], seconds: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many pairs at once. Their bands lie side by side in one integer, with spare bits between."""
+    if len(limits) < _FEW_PAIRS:
+        return np.fromiter(map(within_edits, firsts, seconds, limits.tolist()), bool, len(limits))
+    # Reading past an end repeats the separator, and a suffix that both strings share adds no distance.
+    points = code_points("\n".join(["", *firsts, *seconds, ""]))
+    bounds = bounds_of(np.fromiter(map(len, [*firsts, *seconds]), np.int64) + 1)
+    starts, ends = bounds[:-1].reshape(2, -1, 1) + 1, bounds[1:].reshape(2, -1, 1)
+    heights, widths = (ends - starts)[..., 0]
+    limit, surplus = int(limits.max()), heights - widths
+    lane = np.arange((2 * limit + 16) // 8 * 8)
+
+    def read(side: int, offsets: np.ndarray) -> np.ndarray:
+        return points[np.minimum(starts[side, open_pairs] + np.maximum(offsets, -1), ends[side, open_pairs])]
+
+    def unpacked(number: int) -> np.ndarray:
+        octets = np.frombuffer(number.to_bytes(len(open_pairs) * len(lane) // 8, "little"), np.uint8)
+        return np.unpackbits(octets, bitorder="little").reshape(-1, len(lane))
+
+    distances, done = np.abs(surplus), 0
+    open_pairs = np.flatnonzero(distances <= limits)
+    in_band, above = (np.tile(lane < end, (len(open_pairs), 1)) for end in (2 * limit + 1, limit))
+    state = [in_band, lane == limit + surplus[open_pairs, None], in_band & ~above, above]
+    while len(open_pairs):
+        rows, columns = read(0, done - limit + np.arange(_STRETCH + len(lane))), read(1, done + np.arange(_STRETCH))
+        band, final_diagonals, rises, falls = map(_packed, state)
+        free_steps = 0
+        for column in range(_STRETCH):
+            matches = _packed(rows[:, column : column + len(lane)] == columns[:, column, None])
+            level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+            free_steps += level & final_diagonals
+            rises_across, falls_across, slid = falls | band ^ (level | rises), level & rises, level >> 1 & band
+            rises, falls = falls_across | band ^ (slid | rises_across), slid & rises_across
+        counters = np.take_along_axis(unpacked(free_steps), limit + surplus[open_pairs, None] + np.arange(8), axis=1)
+        distances[open_pairs] += _STRETCH - np.packbits(counters, bitorder="little")
+        done += _STRETCH
+        stays = (distances[open_pairs] <= limits[open_pairs]) & (widths[open_pairs] > done)
+        state = [bits[stays] for bits in (*state[:2], unpacked(rises), unpacked(falls))]
+        open_pairs = open_pairs[stays]
+    return distances <= limits
+
+
 def pair_sketches(strings: Sequence[str]) -> np.ndarray:
     """64 parity bits over the hashed character pairs of each non-empty string. Close strings have close sketches."""
     points = code_points("\n" + "\n".join(strings) + "\n").astype(np.uint64)
@@ -47,6 +93,22 @@ def pair_sketches(strings: Sequence[str]) -> np.ndarray:
     return np.bitwise_xor.reduceat(np.uint64(1) << slots, starts)
 
 
+def _packed(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _matches_in_band(first: str, second: str, limit: int) -> Iterator[int]:
+    """For each character of ``second``, the diagonals on which ``first`` has it. Masks slide only when used."""
+    masks, unseen, lowest_row = {}, (0, -limit), 1 << 2 * limit
+    for column in range(-limit, len(second)):
+        if column + limit < len(first):
+            mask, since = masks.get(first[column + limit], unseen)
+            masks[first[column + limit]] = mask >> column - since | lowest_row, column
+        if column >= 0:
+            mask, since = masks.get(second[column], unseen)
+            yield mask >> column - since
+
+
 def _without_common_prefix(first: str, second: str) -> tuple[str, str]:
     shared, bound = 0, min(len(first), len(second))
     while shared < bound:

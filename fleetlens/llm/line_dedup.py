@@ -1,20 +1,23 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or up to a few edits.
 
 Exact repeats are found by hash and set aside, so that a line in a third of all documents is one line to the edit join.
-That join shuffles only keys of segments. The lines of buckets that hold a candidate are then read again and verified.
+For short lines that join shuffles only keys of segments, and the lines of buckets that hold a candidate are then read
+again and verified. Long lines have too many keys for that, and meet in blocks of similar length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.documents import attach, document_key, lines_of, text_of, without_lines
 from fleetlens.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_sketches, within_edits
+from fleetlens.llm.long_lines import follows_close_long_line, length_cells
 from fleetlens.llm.segment_index import EditLimits, bucket_members, segment_keys, without_crowds
 from fleetlens.operators.rows import shuffle_partitions, skew_join, with_costly_columns
 from fleetlens.sources.scratch import materialize, release
@@ -23,6 +26,9 @@ from fleetlens.sources.scratch import materialize, release
 BLOCK_LINES = 2048
 BLOCK_CHARACTERS = 2**22
 
+# Which lines of whole cells, in order of cell and place, follow a close line.
+_Search = Callable[[pa.RecordBatch], np.ndarray]
+
 
 def deduplicate_lines(docs: DataFrame, limits: EditLimits = EditLimits(), block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every row of ``docs``, with each line taken out of ``text`` that is like any earlier line, removed or not.
@@ -39,10 +45,13 @@ def deduplicate_lines(docs: DataFrame, limits: EditLimits = EditLimits(), block_
     repeats = materialize(skew_join(recurring, firsts, ["hash"]).where("row != first.row").drop("hash"))
     copies = repeats.where("place != first.place").select("place")
 
-    members = materialize(bucket_members(lines.join(repeats.select("row").hint("shuffle_hash"), "row", "left_anti")))
-    candidates = lines.join(members.select("row").distinct().hint("shuffle_hash"), "row")
-    texts = materialize(_line_texts(candidates, docs))
+    distinct = lines.join(repeats.select("row").hint("shuffle_hash"), "row", "left_anti")
+    members = materialize(bucket_members(distinct.where(_is_keyed(limits))))
+    candidates = lines.where(_is_keyed(limits)).join(members.select("row").distinct().hint("shuffle_hash"), "row")
+    texts = materialize(_line_texts(candidates, docs, limits))
     near_copies = _verified(without_crowds(members, texts, limits, block_lines).join(texts, "row"), limits, block_lines)
+    if limits.long_from < inf:
+        near_copies = near_copies.unionByName(_long_near_copies(distinct, docs, limits))
 
     removed = copies.withColumn("exact", F.lit(True)).unionByName(near_copies.withColumn("exact", F.lit(False)))
     kinds = {"exact_lines": F.col("exact"), "near_lines": ~F.col("exact")}
@@ -54,29 +63,47 @@ def deduplicate_lines(docs: DataFrame, limits: EditLimits = EditLimits(), block_
     return without_lines(marked, F.concat(*kinds))
 
 
+def _is_keyed(limits: EditLimits) -> Column:
+    """Whether a line is short, or may be close to a short one."""
+    return F.col("length") < limits.long_from + limits.keyed_edits
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """The ``place``, ``line`` and ``length`` of each line that is not blank."""
+    keyed = docs.select(document_key().alias("document"), lines_of(text_of()).alias("lines"))
+    lines = keyed.select("document", F.posexplode_outer("lines").alias("position", "line"))
+    measured = with_costly_columns(lines.where(F.col("line").rlike(r"\S")), {"length": F.length("line")})
+    return measured.select(F.struct("document", "position").alias("place"), "line", "length")
+
+
 def _fingerprinted_lines(docs: DataFrame, limits: EditLimits) -> DataFrame:
-    """The ``place``, 128-bit ``hash``, ``length`` and segment keys of each line.
+    """The ``place``, 128-bit ``hash`` and ``length`` of each line, and the segment keys of short ones.
 
     Its ``row`` number stands in for its place in the large shuffles, and tells the lines of repeated rows apart.
     """
-    keyed = docs.select(document_key().alias("document"), lines_of(text_of()).alias("lines"))
-    lines = keyed.select("document", F.posexplode_outer("lines").alias("position", "line"))
-    return with_costly_columns(lines.where(F.col("line").rlike(r"\S")), {"length": F.length("line")}).select(
+    segments, probes = (F.when(_is_keyed(limits), keys) for keys in segment_keys(limits))
+    return _lines(docs).select(
         F.monotonically_increasing_id().alias("row"),
-        F.struct("document", "position").alias("place"),
+        "place",
         F.unhex(F.md5("line")).alias("hash"),
         "length",
-        *segment_keys(limits),
+        segments.alias("segments"),
+        probes.alias("probes"),
     )
 
 
-def _line_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+def _line_texts(lines: DataFrame, docs: DataFrame, limits: EditLimits) -> DataFrame:
     """The ``row``, ``place`` and ``line`` of each of the lines."""
-    wanted = lines.groupBy("place.document").agg(F.collect_list(F.struct("row", "place.position")).alias("wanted"))
-    texts = skew_join(docs.select(document_key().alias("document"), "text"), wanted.hint("shuffle_hash"), ["document"])
-    cut = with_costly_columns(texts, {"lines": lines_of(F.col("text"))})
-    found = cut.selectExpr("document", "inline(transform(wanted, w -> (w.row, w.position, lines[w.position] AS line)))")
-    return found.select("row", F.struct("document", "position").alias("place"), "line").distinct()
+    wanted = lines.select("row", "place").hint("shuffle_hash")
+    return skew_join(_lines(docs).where(_is_keyed(limits)), wanted, ["place"]).select("row", "place", "line").distinct()
+
+
+def _long_near_copies(distinct: DataFrame, docs: DataFrame, limits: EditLimits) -> DataFrame:
+    """The places of the ``distinct`` long lines that are close to an earlier long line."""
+    is_long = F.col("length") >= limits.long_from
+    firsts = _lines(docs).where(is_long).groupBy("line").agg(F.min("place").alias("place"))
+    cells = length_cells(firsts, distinct.where(is_long), limits.characters_per_edit)
+    return _searched(cells, partial(follows_close_long_line, characters_per_edit=limits.characters_per_edit))
 
 
 def _verified(members: DataFrame, limits: EditLimits, block_lines: int) -> DataFrame:
@@ -87,14 +114,18 @@ def _verified(members: DataFrame, limits: EditLimits, block_lines: int) -> DataF
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     cell = F.xxhash64("key", F.least(block, "other"), F.greatest(block, "other"))
     cells = paired.select(cell.alias("cell"), "place", "indexed", "line")
+    return _searched(cells, partial(_follows_close_line, limits=limits))
+
+
+def _searched(cells: DataFrame, search: _Search) -> DataFrame:
     # With a given number of partitions, Spark does not merge them for being small although they are much work.
     in_order = cells.repartition(shuffle_partitions(cells.sparkSession), "cell").sortWithinPartitions("cell", "place")
-    return in_order.mapInArrow(partial(_find_near_copies, limits=limits), cells.select("place").schema)
+    return in_order.mapInArrow(partial(_find_near_copies, search=search), cells.select("place").schema)
 
 
-def _find_near_copies(batches: Iterator[pa.RecordBatch], limits: EditLimits) -> Iterator[pa.RecordBatch]:
+def _find_near_copies(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     for cells in _whole_cells(batches):
-        yield cells.select(["place"]).filter(_follows_close_line(cells, limits))
+        yield cells.select(["place"]).filter(search(cells))
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +146,7 @@ def _follows_close_line(cells: pa.RecordBatch, limits: EditLimits) -> np.ndarray
     lines = cells["line"].to_numpy(zero_copy_only=False)
     indexed = cells["indexed"].to_numpy(zero_copy_only=False)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    allowances = np.minimum(lengths // limits.characters_per_edit, limits.max_edits)
+    allowances = np.minimum(lengths // limits.characters_per_edit, limits.keyed_edits)
     sketches = pair_sketches(lines)
     cell_starts = np.searchsorted(cells["cell"].to_numpy(), cells["cell"].to_numpy())
     matched = np.zeros(len(lines), bool)
@@ -125,7 +156,7 @@ def _follows_close_line(cells: pa.RecordBatch, limits: EditLimits) -> np.ndarray
         if not len(waiting):
             return matched
         sketch_distances = np.bitwise_count(sketches[waiting] ^ sketches[waiting - gap])
-        plausible = waiting[sketch_distances <= SKETCH_BITS_PER_EDIT * limits.max_edits]
+        plausible = waiting[sketch_distances <= SKETCH_BITS_PER_EDIT * limits.keyed_edits]
         for later in plausible[indexed[plausible] | indexed[plausible - gap]]:
             allowance = int(min(allowances[later], allowances[later - gap]))
             matched[later] = within_edits(lines[later], lines[later - gap], allowance)

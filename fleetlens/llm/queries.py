@@ -81,7 +81,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that are within two edits of an earlier line, and their positions."""
+    """Each document's text without the lines within one edit in ten characters of an earlier one, and their places."""
     deduplicated = deduplicate_lines(read_input(spark, data_dir, "documents"))
     return deduplicated.select("doc_id", "text", "exact_lines", "near_lines")
 

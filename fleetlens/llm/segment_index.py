@@ -2,12 +2,14 @@
 
 A line that may differ by ``k`` edits is cut into ``k + 1`` segments, one of which any such line contains unchanged and
 at nearly the same place. Lines are indexed by their segments and their class of length, and probe that index with the
-few substrings that could be a segment of a close line.
+few substrings that could be a segment of a close line. Their number grows with the square of ``k``, so this index
+serves allowances up to ``EditLimits.keyed_edits``, and ``long_lines`` serves all larger ones.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,23 +24,33 @@ _TO_THE_END = 2**31 - 1
 
 @dataclass(frozen=True)
 class EditLimits:
-    """Lines are alike within ``max_edits``, but one edit at most for each ``characters_per_edit`` of the shorter."""
+    """Lines are alike within one edit for each ``characters_per_edit`` of the shorter, and ``max_edits`` if given."""
 
-    max_edits: int = 2
+    max_edits: float = inf
     characters_per_edit: int = 10
 
     def __post_init__(self) -> None:
-        if not 1 <= self.max_edits < self.characters_per_edit:
-            raise ValueError("max_edits must be at least 1 and less than characters_per_edit")
+        if not 1 <= self.keyed_edits < self.characters_per_edit:
+            raise ValueError("characters_per_edit must be at least 2, and a given max_edits at least 1 and below it")
+
+    @property
+    def keyed_edits(self) -> int:
+        """The largest allowance for which the ``segment_keys`` bring all close lines together."""
+        return min(2, self.characters_per_edit - 1) if self.max_edits == inf else int(self.max_edits)
+
+    @property
+    def long_from(self) -> float:
+        """The length from which a line is allowed more than ``keyed_edits``."""
+        return (self.keyed_edits + 1) * self.characters_per_edit if self.max_edits == inf else inf
 
 
 def segment_keys(limits: EditLimits) -> list[Column]:
     """For a ``line`` and its ``length``, the keys of its own ``segments`` and those of its other ``probes``."""
     own_class = F.floor(F.col("length") / limits.characters_per_edit).cast("int")
-    shortest_class = F.floor((F.col("length") - limits.max_edits) / limits.characters_per_edit).cast("int")
+    shortest_class = F.floor((F.col("length") - limits.keyed_edits) / limits.characters_per_edit).cast("int")
     # Of two close lines in different classes, the longer one looks for the shorter.
     class_below = F.when(shortest_class < own_class, shortest_class)
-    shifts = range(-limits.max_edits, limits.max_edits + 1)
+    shifts = range(-limits.keyed_edits, limits.keyed_edits + 1)
     moved = [shift for shift in shifts if shift]
     probes = F.concat(_substring_keys(own_class, moved, limits), _substring_keys(class_below, shifts, limits))
     return [_substring_keys(own_class, [0], limits).alias("segments"), probes.alias("probes")]
@@ -64,7 +76,7 @@ def without_crowds(members: DataFrame, texts: DataFrame, limits: EditLimits, cro
     of one line may differ anywhere, and are told apart by their letters. ``texts`` has the ``line`` of each ``row``.
     """
     for with_keys in (_keys_between_cuts, _keys_by_alphabet):
-        members = _split_crowds(members, texts, partial(with_keys, edits=limits.max_edits), crowd)
+        members = _split_crowds(members, texts, partial(with_keys, edits=limits.keyed_edits), crowd)
     return members
 
 
@@ -89,7 +101,7 @@ def _substring_keys(length_class: Column, shifts: range | list[int], limits: Edi
     line, and need not be moved further than its number from that end.
     """
     keys = F.array().cast("ARRAY<BIGINT>")
-    for edits in range(1, limits.max_edits + 1):
+    for edits in range(1, limits.keyed_edits + 1):
         width = F.floor(length_class * limits.characters_per_edit / (edits + 1)).cast("int")
         starts = [
             (segment, shift + (segment * width if 2 * segment <= edits else F.col("length") - (after + 1) * width))
