@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The folder behind each table that this process has materialized.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,6 +75,20 @@ def computed(rows: DataFrame) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each query as it ends, and not at some garbage collection.
+
+    This suits steps whose results are materialized, since nothing reads their shuffles again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @cache
 def _own_temporary_folder() -> tempfile.TemporaryDirectory:
     """A folder that this process makes on first use, and that goes when the process ends."""
