@@ -20,10 +20,13 @@ from fleetlens.llm.line_dedup import deduplicate_lines
 from fleetlens.llm.main_text import extract_main_text, label_by_markup, learn_weights
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import apply_quality_rules
+from fleetlens.llm.quality_classifier import fit_quality_model, score_quality
 from fleetlens.llm.sentence_pieces import PieceModel, encode_and_decode
 from fleetlens.llm.simhash import near_duplicates
+from fleetlens.llm.text_statistics import with_statistics
 from fleetlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls, label_by_words
+from fleetlens.sources.scratch import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -51,7 +54,7 @@ WINDOW best_first AS (PARTITION BY content ORDER BY length(original) DESC, doc_i
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``pages``."""
+    """One of the tables ``documents``, ``labels``, ``pages`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -119,6 +122,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learnt quality of every document. A fifth of them is ``held_out`` of training, to measure accuracy on."""
+    described = materialize(with_statistics(read_input(spark, data_dir, "documents")).select("doc_id", "statistics"))
+    held_out = in_fold(5, 0)
+    model = fit_quality_model(described, read_input(spark, data_dir, "labels").where(~held_out))
+    return score_quality(described, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by the rules or else by its likeness to plainly unwanted ones.
 
