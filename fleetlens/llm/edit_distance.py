@@ -17,7 +17,7 @@ _STRETCH = 64
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one into the other.
 
-    This is the bit-vector algorithm of Myers in Hyyrö's banded form. Bit ``b`` stands for the diagonal ``b - limit``
+    This is the bit-vector algorithm of Myers in Hyyrö's banded form. Bit ``b`` stands for the diagonal ``b - above``
     of the distance matrix, so the vectors slide down one row with each column.
     """
     surplus = len(first) - len(second)
@@ -27,13 +27,13 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     first, second = _without_common_prefix(first[::-1], second[::-1])
     if max(len(first), len(second)) <= limit:
         return True
-    band = (1 << (2 * limit + 1)) - 1
-    final_diagonal = 1 << (limit + surplus)
+    above = _diagonals_above(limit, surplus)
+    band, final_diagonal = (1 << (limit + 1)) - 1, 1 << (above + surplus)
     # Rows above the matrix count down to its corner, so that no path through them is cheaper than along its edge.
-    falls = (1 << limit) - 1
+    falls = (1 << above) - 1
     rises = band & ~falls
     distance = abs(surplus)
-    for matches in _matches_in_band(first, second, limit):
+    for matches in _matches_in_band(first, second, above, limit - above):
         level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
         distance += not level & final_diagonal
         if distance > limit:
@@ -47,27 +47,31 @@ def pairs_within_edits(firsts: Sequence[str], seconds: Sequence[str], limits: np
     """``within_edits`` for many pairs at once. Their bands lie side by side in one integer, with spare bits between."""
     if len(limits) < _FEW_PAIRS:
         return np.fromiter(map(within_edits, firsts, seconds, limits.tolist()), bool, len(limits))
-    # Reading past an end repeats the separator, and a suffix that both strings share adds no distance.
-    points = code_points("\n".join(["", *firsts, *seconds, ""]))
-    bounds = bounds_of(np.fromiter(map(len, [*firsts, *seconds]), np.int64) + 1)
-    starts, ends = bounds[:-1].reshape(2, -1, 1) + 1, bounds[1:].reshape(2, -1, 1)
-    heights, widths = (ends - starts)[..., 0]
+    points = code_points("".join([*firsts, *seconds, "\n"]))
+    points = points.astype(np.min_scalar_type(points.max()))
+    bounds = bounds_of(np.fromiter(map(len, [*firsts, *seconds]), np.int64))
+    starts, ends = _differing_parts(points, bounds[:-1].reshape(2, -1), bounds[1:].reshape(2, -1))
+    heights, widths = ends - starts
     limit, surplus = int(limits.max()), heights - widths
-    lane = np.arange((2 * limit + 16) // 8 * 8)
+    above, lane = _diagonals_above(limit, surplus)[:, None], np.arange((limit + 16) // 8 * 8)
+    final = above + surplus[:, None]
 
     def read(side: int, offsets: np.ndarray) -> np.ndarray:
-        return points[np.minimum(starts[side, open_pairs] + np.maximum(offsets, -1), ends[side, open_pairs])]
+        """Past its end a string repeats a line feed, and a suffix that both strings share adds no distance."""
+        places = starts[side, open_pairs, None] + offsets
+        return points.take(np.where(places < ends[side, open_pairs, None], places, len(points)), mode="clip")
 
     def unpacked(number: int) -> np.ndarray:
         octets = np.frombuffer(number.to_bytes(len(open_pairs) * len(lane) // 8, "little"), np.uint8)
         return np.unpackbits(octets, bitorder="little").reshape(-1, len(lane))
 
     distances, done = np.abs(surplus), 0
-    open_pairs = np.flatnonzero(distances <= limits)
-    in_band, above = (np.tile(lane < end, (len(open_pairs), 1)) for end in (2 * limit + 1, limit))
-    state = [in_band, lane == limit + surplus[open_pairs, None], in_band & ~above, above]
+    open_pairs = np.flatnonzero((distances <= limits) & (np.maximum(heights, widths) > limits))
+    in_band, is_above = np.tile(lane <= limit, (len(open_pairs), 1)), lane < above[open_pairs]
+    state = [in_band, lane == final[open_pairs], in_band & ~is_above, is_above]
     while len(open_pairs):
-        rows, columns = read(0, done - limit + np.arange(_STRETCH + len(lane))), read(1, done + np.arange(_STRETCH))
+        rows = read(0, done - above[open_pairs] + np.arange(_STRETCH + len(lane)))
+        columns = read(1, done + np.arange(_STRETCH))
         band, final_diagonals, rises, falls = map(_packed, state)
         free_steps = 0
         for column in range(_STRETCH):
@@ -76,7 +80,7 @@ def pairs_within_edits(firsts: Sequence[str], seconds: Sequence[str], limits: np
             free_steps += level & final_diagonals
             rises_across, falls_across, slid = falls | band ^ (level | rises), level & rises, level >> 1 & band
             rises, falls = falls_across | band ^ (slid | rises_across), slid & rises_across
-        counters = np.take_along_axis(unpacked(free_steps), limit + surplus[open_pairs, None] + np.arange(8), axis=1)
+        counters = np.take_along_axis(unpacked(free_steps), final[open_pairs] + np.arange(8), axis=1)
         distances[open_pairs] += _STRETCH - np.packbits(counters, bitorder="little")
         done += _STRETCH
         stays = (distances[open_pairs] <= limits[open_pairs]) & (widths[open_pairs] > done)
@@ -93,17 +97,39 @@ def pair_sketches(strings: Sequence[str]) -> np.ndarray:
     return np.bitwise_xor.reduceat(np.uint64(1) << slots, starts)
 
 
+def _diagonals_above(limit: int, surplus: int | np.ndarray) -> int | np.ndarray:
+    """An alignment within the limit keeps to ``limit + 1`` diagonals, centred between the main and the final one."""
+    return (limit - surplus) // 2
+
+
+def _differing_parts(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of both strings of each pair, without their common prefix and suffix."""
+
+    def agreement(first: np.ndarray, second: np.ndarray) -> int:
+        return ((first != second).tobytes() + b"\1").index(1)
+
+    cuts = []
+    for first, second, first_end, second_end in np.vstack([starts, ends]).T.tolist():
+        size = min(first_end - first, second_end - second)
+        prefix = agreement(points[first : first + size], points[second : second + size])
+        size -= prefix
+        tails = points[first_end - size : first_end][::-1], points[second_end - size : second_end][::-1]
+        cuts.append((prefix, agreement(*tails)))
+    prefixes, suffixes = np.transpose(cuts)
+    return starts + prefixes, ends - suffixes
+
+
 def _packed(bits: np.ndarray) -> int:
     return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
 
-def _matches_in_band(first: str, second: str, limit: int) -> Iterator[int]:
+def _matches_in_band(first: str, second: str, above: int, below: int) -> Iterator[int]:
     """For each character of ``second``, the diagonals on which ``first`` has it. Masks slide only when used."""
-    masks, unseen, lowest_row = {}, (0, -limit), 1 << 2 * limit
-    for column in range(-limit, len(second)):
-        if column + limit < len(first):
-            mask, since = masks.get(first[column + limit], unseen)
-            masks[first[column + limit]] = mask >> column - since | lowest_row, column
+    masks, unseen, lowest_row = {}, (0, -below), 1 << above + below
+    for column in range(-below, len(second)):
+        if column + below < len(first):
+            mask, since = masks.get(first[column + below], unseen)
+            masks[first[column + below]] = mask >> column - since | lowest_row, column
         if column >= 0:
             mask, since = masks.get(second[column], unseen)
             yield mask >> column - since

@@ -1,8 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or up to a few edits.
 
 Exact repeats are found by hash and set aside, so that a line in a third of all documents is one line to the edit join.
-For short lines that join shuffles only keys of segments, and the lines of buckets that hold a candidate are then read
-again and verified. Long lines have too many keys for that, and meet in blocks of similar length.
+That join shuffles keys of segments, and only the lines that share a key with another are brought together and verified.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,98 +11,101 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.documents import attach, document_key, lines_of, text_of, without_lines
+from fleetlens.llm.documents import attach, document_key, without_lines
 from fleetlens.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_sketches, within_edits
+from fleetlens.llm.exact_lines import mark_exact_copies
+from fleetlens.llm.line_routing import SegmentRouting, cells_across_blocks, cells_within_blocks, group_lines, with_cells
 from fleetlens.llm.long_lines import follows_close_long_line, length_cells
 from fleetlens.llm.segment_index import EditLimits, bucket_members, segment_keys, without_crowds
-from fleetlens.operators.rows import shuffle_partitions, skew_join, with_costly_columns
-from fleetlens.sources.scratch import materialize, release
+from fleetlens.llm.sieve import Sieve
+from fleetlens.operators.rows import shuffle_partitions, skew_join
+from fleetlens.sources.scratch import materialize, next_pass, short_lived_shuffles
 
 # A block of a bucket holds about so many lines or characters at most, and a task works on two blocks at a time.
 BLOCK_LINES = 2048
 BLOCK_CHARACTERS = 2**22
+_KINDS = ("exact_lines", "near_lines")
 
 # Which lines of whole cells, in order of cell and place, follow a close line.
 _Search = Callable[[pa.RecordBatch], np.ndarray]
 
 
-def deduplicate_lines(docs: DataFrame, limits: EditLimits = EditLimits(), block_lines: int = BLOCK_LINES) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame,
+    limits: EditLimits = EditLimits(),
+    block_lines: int = BLOCK_LINES,
+    routing: SegmentRouting | None = None,
+) -> DataFrame:
     """Every row of ``docs``, with each line taken out of ``text`` that is like any earlier line, removed or not.
 
     Lines are ordered by document id and then by position, so no two lines that remain are alike. Blank lines stay, a
     null text stays null, and a text that loses all its lines becomes empty. Repeated rows are one document and all
     get its result. The added columns ``exact_lines`` and ``near_lines`` hold the positions of the removed lines:
     those that equal an earlier line, and those that are only close to one.
+
+    Without ``routing``, all long lines of similar length meet, and the work grows with the square of the corpus. With
+    it, the work grows in proportion, but two long lines with edits in every one of their stretches may both stay.
     """
-    lines = materialize(_fingerprinted_lines(docs, limits))
-    repeated = lines.groupBy("hash").count().where("count > 1").select("hash").hint("shuffle_hash")
-    recurring = materialize(skew_join(lines.select("hash", "place", "row"), repeated, ["hash"], "left_semi"))
-    firsts = recurring.groupBy("hash").agg(F.min(F.struct("place", "row")).alias("first"))
-    repeats = materialize(skew_join(recurring, firsts, ["hash"]).where("row != first.row").drop("hash"))
-    copies = repeats.where("place != first.place").select("place")
-
-    distinct = lines.join(repeats.select("row").hint("shuffle_hash"), "row", "left_anti")
-    members = materialize(bucket_members(distinct.where(_is_keyed(limits))))
-    candidates = lines.where(_is_keyed(limits)).join(members.select("row").distinct().hint("shuffle_hash"), "row")
-    texts = materialize(_line_texts(candidates, docs, limits))
-    near_copies = _verified(without_crowds(members, texts, limits, block_lines).join(texts, "row"), limits, block_lines)
-    if limits.long_from < inf:
-        near_copies = near_copies.unionByName(_long_near_copies(distinct, docs, limits))
-
-    removed = copies.withColumn("exact", F.lit(True)).unionByName(near_copies.withColumn("exact", F.lit(False)))
-    kinds = {"exact_lines": F.col("exact"), "near_lines": ~F.col("exact")}
-    positions = {name: F.collect_set(F.when(kind, F.col("place.position"))) for name, kind in kinds.items()}
-    removals = removed.groupBy("place.document").agg(*(F.sort_array(positions[name]).alias(name) for name in kinds))
-    marked = attach(docs, document_key(), materialize(removals))
-    release(lines, recurring, repeats, members, texts)
-    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in kinds})
-    return without_lines(marked, F.concat(*kinds))
-
-
-def _is_keyed(limits: EditLimits) -> Column:
-    """Whether a line is short, or may be close to a short one."""
-    return F.col("length") < limits.long_from + limits.keyed_edits
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """The ``place``, ``line`` and ``length`` of each line that is not blank."""
-    keyed = docs.select(document_key().alias("document"), lines_of(text_of()).alias("lines"))
-    lines = keyed.select("document", F.posexplode_outer("lines").alias("position", "line"))
-    measured = with_costly_columns(lines.where(F.col("line").rlike(r"\S")), {"length": F.length("line")})
-    return measured.select(F.struct("document", "position").alias("place"), "line", "length")
-
-
-def _fingerprinted_lines(docs: DataFrame, limits: EditLimits) -> DataFrame:
-    """The ``place``, 128-bit ``hash`` and ``length`` of each line, and the segment keys of short ones.
-
-    Its ``row`` number stands in for its place in the large shuffles, and tells the lines of repeated rows apart.
+    with short_lived_shuffles(docs.sparkSession):
+        lines = materialize(_lines_of_interest(docs, limits, routing))
+        near_copies = _short_near_copies(lines, limits, block_lines)
+        if limits.long_from < inf:
+            near_copies = near_copies.unionByName(_long_near_copies(lines, limits, routing))
+        removals = next_pass(lines, _positions_by_document(lines.where("is_copy"), near_copies))
+    marked = attach(docs, document_key(), removals).withColumns({name: F.coalesce(name, F.array()) for name in _KINDS})
+    return without_lines(marked, F.concat(*_KINDS))
+
+
+def _positions_by_document(exact_copies: DataFrame, near_copies: DataFrame) -> DataFrame:
+    exact = exact_copies.selectExpr("place.document", "place.position AS exact_lines", "NULL AS near_lines")
+    removed = exact.union(near_copies.selectExpr("place.document", "NULL", "place.position"))
+    # A document's lines come from all tasks, so there is nothing to combine before the shuffle.
+    by_document = removed.repartition("document").groupBy("document")
+    return by_document.agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _KINDS))
+
+
+def _lines_of_interest(docs: DataFrame, limits: EditLimits, routing: SegmentRouting | None) -> DataFrame:
+    """The exact copies, and the first places of all lines that may be close to another.
+
+    A first line ``is_short`` if it may be close to one that is not long. With routing, it has a row per ``group``.
     """
-    segments, probes = (F.when(_is_keyed(limits), keys) for keys in segment_keys(limits))
-    return _lines(docs).select(
-        F.monotonically_increasing_id().alias("row"),
-        "place",
-        F.unhex(F.md5("line")).alias("hash"),
-        "length",
-        segments.alias("segments"),
-        probes.alias("probes"),
-    )
-
-
-def _line_texts(lines: DataFrame, docs: DataFrame, limits: EditLimits) -> DataFrame:
-    """The ``row``, ``place`` and ``line`` of each of the lines."""
-    wanted = lines.select("row", "place").hint("shuffle_hash")
-    return skew_join(_lines(docs).where(_is_keyed(limits)), wanted, ["place"]).select("row", "place", "line").distinct()
-
-
-def _long_near_copies(distinct: DataFrame, docs: DataFrame, limits: EditLimits) -> DataFrame:
-    """The places of the ``distinct`` long lines that are close to an earlier long line."""
-    is_long = F.col("length") >= limits.long_from
-    firsts = _lines(docs).where(is_long).groupBy("line").agg(F.min("place").alias("place"))
-    cells = length_cells(firsts, distinct.where(is_long), limits.characters_per_edit)
-    return _searched(cells, partial(follows_close_long_line, characters_per_edit=limits.characters_per_edit))
+    short_below = limits.long_from + limits.keyed_edits
+    is_short = ~F.col("is_copy") & (F.col("length") < short_below)
+    if routing is None or limits.long_from == inf:
+        return mark_exact_copies(docs).withColumn("is_short", is_short)
+    members = group_lines(docs, limits, routing)
+    lines = mark_exact_copies(docs, Sieve.of(members, "name"), short_below).withColumn("is_short", is_short)
+    groups = with_cells(members, routing).withColumnRenamed("name", "member")
+    grouped = lines.join(groups, F.expr("name = member AND NOT is_copy"), "left").drop("member")
+    return grouped.where("is_copy OR is_short OR group IS NOT NULL")
+
+
+def _short_near_copies(lines: DataFrame, limits: EditLimits, block_lines: int) -> DataFrame:
+    """The first places of the lines that are close to an earlier one, where at least one of the two is short."""
+    distinct = lines.where("is_short").select("place", "line", "length").distinct()
+    short = materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
+    texts = short.select("row", "place", "line")
+    members = materialize(bucket_members(short.select("row", "length", *segment_keys(limits))))
+    return _verified(without_crowds(members, texts, limits, block_lines).join(texts, "row"), limits, block_lines)
+
+
+def _long_near_copies(lines: DataFrame, limits: EditLimits, routing: SegmentRouting | None) -> DataFrame:
+    """The first places of the long lines that are close to an earlier long line."""
+    long = lines.where(~F.col("is_copy") & (F.col("length") >= limits.long_from))
+    search = partial(follows_close_long_line, characters_per_edit=limits.characters_per_edit)
+    if routing is None:
+        return _searched(length_cells(long.select("place", "line"), long, limits.characters_per_edit), search)
+    members = long.where("group IS NOT NULL")
+    found = materialize(_searched(cells_within_blocks(members), search))
+    if members.where("blocks > 1").isEmpty():
+        return found
+    # In a crowd of near copies almost every line finds a match in its own block, so few are left to search the rest.
+    crowds = materialize(members.where("blocks > 1"))
+    unmatched = materialize(skew_join(crowds, found, ["place"], "left_anti"))
+    return found.unionByName(_searched(cells_across_blocks(unmatched, crowds, routing), search))
 
 
 def _verified(members: DataFrame, limits: EditLimits, block_lines: int) -> DataFrame:

@@ -17,6 +17,7 @@ from fleetlens.llm.documents import in_fold, text_of
 from fleetlens.llm.exact_dedup import exact_duplicates, without_white_space
 from fleetlens.llm.language import fit_language_model, identify_language
 from fleetlens.llm.line_dedup import deduplicate_lines
+from fleetlens.llm.line_routing import SegmentRouting
 from fleetlens.llm.main_text import extract_main_text, label_by_markup, learn_weights
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import apply_quality_rules
@@ -85,7 +86,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines within one edit in ten characters of an earlier one, and their places."""
-    deduplicated = deduplicate_lines(read_input(spark, data_dir, "documents"))
+    deduplicated = deduplicate_lines(read_input(spark, data_dir, "documents"), routing=SegmentRouting())
     return deduplicated.select("doc_id", "text", "exact_lines", "near_lines")
 
 
