@@ -26,11 +26,13 @@ from fleetlens.llm.sentence_pieces import PieceModel, encode_and_decode
 from fleetlens.llm.simhash import near_duplicates
 from fleetlens.llm.text_statistics import with_statistics
 from fleetlens.llm.toxicity import fit_toxicity_model, score_toxicity
-from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls, label_by_words
+from fleetlens.llm.url_training import read_lexicon, topic_examples, with_lexicon
+from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls
 from fleetlens.sources.scratch import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+LEXICON_FILES = (BYTE_TOKENIZER, "word_bpe_49k.json")
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -38,8 +40,7 @@ URL_RULES = (
     UrlRule(ALLOW, "com", "/fr/"),
     UrlRule(BLOCK, "com", "/de/"),
 )
-# Words in host names that mark gambling, adult content, drug sales, advertising and spam.
-UNWANTED_HOST_WORDS = tuple("casino poker bet bets betting adult porn sex xxx pills viagra ads spam".split())
+URL_FOLDS = 5
 
 EXACT_COPY_GROUPS_SQL = r"""
 WITH squeezed AS (
@@ -131,14 +132,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(described, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, by the rules or else by its likeness to plainly unwanted ones.
+def url_verdicts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the rules or else by its likeness to other, unwanted hosts.
 
-    Host names are cut into the words that the pages themselves use.
+    Host names are cut into the words of the pages themselves and of two tokenizers' vocabularies.
     """
     pages = read_input(spark, data_dir, "pages")
+    lexicon = read_lexicon([vocabulary_file(name, tokenizer_dir) for name in LEXICON_FILES])
     texts = pages.select(F.concat_ws(" ", "url", F.regexp_replace("html", "<[^<>]*>", " ")).alias("text"))
-    judged = filter_urls(pages, URL_RULES, label_by_words(pages, UNWANTED_HOST_WORDS), count_words(texts))
+    word_counts = with_lexicon(count_words(texts), lexicon)
+    judged = filter_urls(pages, URL_RULES, topic_examples(pages, lexicon), word_counts, URL_FOLDS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "host_words", "block_score")
 
 

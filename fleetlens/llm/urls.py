@@ -7,20 +7,21 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import slices, split_words
+from fleetlens.llm.batches import per_slice, slices, split_words
 from fleetlens.llm.documents import attach, text_of
 from fleetlens.operators.rows import skew_join
 from fleetlens.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# A label of a domain name has at most 63 characters; longer runs of letters are read as several names.
-_NAME_PATTERN = r"\p{L}{1,63}"
+# Words are looked up by so many of their first letters, and longer ones are then compared whole.
+_STEM_LETTERS = 12
 _TOP_LEVEL = r"(?<=\.)\p{L}++\z"
 _BY_A_HYPHEN = r"(?<=-)\p{L}+|(?<!\p{L})\p{L}++(?=-)"
 # Each token counts as seen so often more under either verdict. A whole sighting would drown the few blocked examples.
@@ -41,7 +42,9 @@ class UrlRule:
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {self.verdict}")
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame, word_counts: DataFrame) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame, word_counts: DataFrame, folds: int = 1
+) -> DataFrame:
     """Every row of ``pages`` with a ``verdict`` on its ``url``.
 
     ``host`` runs from the first ``://`` to ``/``, ``?`` or ``#`` and has A to Z lower-cased; ``path`` runs on to ``?``
@@ -52,7 +55,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame,
 
     That is learnt from all distinct addresses in ``examples``, which has ``url`` and ``verdict``. One with both
     verdicts is blocked, and one with neither is ignored; without any, every score is one half. ``word_counts`` is a
-    result of ``count_words``.
+    result of ``count_words``. With several ``folds``, hosts are dealt into so many parts and each part is judged by the
+    examples of the others, so no host is judged by its own label.
     """
     located = _located(pages)
     taught = _located(examples.where(F.col("verdict").isin(ALLOW, BLOCK))).select("host", "path", "verdict")
@@ -62,8 +66,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame,
     path_tokens = F.regexp_extract_all(F.regexp_replace(F.lower("path"), r"\p{N}+", "0"), F.lit(r"\p{L}+|0"), 0)
     tokens = F.concat(_prefixed("host:", F.col("host_words")), _prefixed("path:", path_tokens)).alias("tokens")
     address, rule = F.struct("host", "path").alias("address"), _longest_rule(rules).alias("rule")
-    tokenized = skew_join(addresses, hosts, ["host"]).select(address, rule, "label", "host_words", tokens)
-    scored = _naive_bayes(materialize(tokenized))
+    fold = F.pmod(F.hash("host"), folds).alias("fold")
+    tokenized = skew_join(addresses, hosts, ["host"]).select(address, fold, rule, "label", "host_words", tokens)
+    scored = _naive_bayes(materialize(tokenized), folds)
 
     learnt_verdict = F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("rule.verdict", learnt_verdict).alias("verdict")
@@ -71,6 +76,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], examples: DataFrame,
     return attach(located, address, verdicts)
 
 
+def held_out_accuracy(examples: DataFrame, word_counts: DataFrame, folds: int = 5) -> DataFrame:
+    """One row with the ``precision`` and ``recall`` of blocking, each example being judged by other hosts."""
+    labelled = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).withColumn("unwanted", F.col("verdict") == BLOCK)
+    judged = filter_urls(labelled, [], examples, word_counts, folds).withColumn("blocked", F.col("verdict") == BLOCK)
+    return judged.selectExpr(
+        "avg(IF(blocked, int(unwanted), NULL)) AS precision", "avg(IF(unwanted, int(blocked), NULL)) AS recall"
+    )
+
+
 def label_by_words(pages: DataFrame, unwanted: Sequence[str]) -> DataFrame:
     """Examples for ``filter_urls`` where there are no lists to learn from: each ``url`` with its host's ``verdict``.
 
@@ -98,30 +112,22 @@ def count_words(texts: DataFrame) -> DataFrame:
 def segment_hosts(hosts: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Each distinct ``host`` with its ``host_words``: its runs of letters, cut into the likeliest row of words.
 
-    The top-level domain stays whole.
+    A run is cut as a whole, however long it is. The top-level domain stays whole.
     """
     counts = materialize(word_counts)
     total = counts.agg(F.sum("count")).first()[0] or 0
-    runs = F.regexp_extract_all(F.regexp_replace(F.lower("host"), _TOP_LEVEL, ""), F.lit(_NAME_PATTERN), 0)
+    runs = F.regexp_extract_all(F.regexp_replace(F.lower("host"), _TOP_LEVEL, ""), F.lit(r"\p{L}+"), 0)
     names = hosts.select("host", F.posexplode_outer(runs).alias("position", "name"))
-    substrings = (
-        names.select("name")
-        .distinct()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name"))))
-        .withColumn("end", F.explode(F.sequence("start", F.length("name"))))
-        .selectExpr("name", "substring(name, start, end - start + 1) AS word")
-    )
-    lattices = (
-        skew_join(substrings, counts, ["word"], "left")
-        .groupBy("name")
-        .agg(F.collect_set(F.when(F.isnotnull("count"), F.struct("word", "count"))).alias("known"))
-    )
+    distinct = names.select("name").dropna().distinct().withColumn("digest", F.xxhash64("name"))
+    stems = distinct.withColumn("stems", per_slice(_stems, "ARRAY<STRING>", F.col("name")))
+    entries = counts.selectExpr(f"left(word, {_STEM_LETTERS}) AS stem", "struct(word, count) AS entry")
+    found = skew_join(stems.select("digest", F.explode("stems").alias("stem")), entries, ["stem"])
+    lattices = distinct.join(found.groupBy("digest").agg(F.collect_list("entry").alias("known")), "digest", "left")
 
     @F.arrow_udf("ARRAY<STRING>")
     def cut_names(texts: pa.Array, known: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), known.to_pylist(), strict=True)
-        cuts = [likeliest_words(name, {row["word"]: row["count"] for row in rows}, total) for name, rows in pairs]
-        return pa.array(cuts, pa.list_(pa.string()))
+        tables = ({row["word"]: row["count"] for row in rows or []} for rows in known.to_pylist())
+        return pa.array(map(likeliest_words, texts.to_pylist(), tables, repeat(total)), pa.list_(pa.string()))
 
     segmented = skew_join(names, lattices.select("name", cut_names("name", "known").alias("words")), ["name"], "left")
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("words"), F.struct("position", "words"))))
@@ -131,13 +137,17 @@ def segment_hosts(hosts: DataFrame, word_counts: DataFrame) -> DataFrame:
 
 def likeliest_words(name: str, counts: dict[str, int], total: int) -> list[str]:
     """The Viterbi path through ``name`` under a unigram model. An unseen word is ten times rarer with each letter."""
-
-    def cost(word: str) -> float:
-        return math.log(total + 2) - (math.log(counts[word]) if word in counts else -len(word) * math.log(10))
-
-    best = [(0.0, 0)]
+    per_word, per_letter = math.log(total + 2), math.log(10)
+    sizes = sorted({len(word) for word in counts})
+    best, unseen_from = [(0.0, 0)], 0
     for end in range(1, len(name) + 1):
-        best.append(min((best[start][0] + cost(name[start:end]), start) for start in range(end)))
+        # Unseen words cost the same per letter, so the best start of one is known without looking back.
+        if best[end - 1][0] < best[unseen_from][0] + (end - 1 - unseen_from) * per_letter:
+            unseen_from = end - 1
+        last_words = [(unseen_from, (end - unseen_from) * per_letter)]
+        tails = (name[end - size : end] for size in sizes if size <= end)
+        last_words += [(end - len(word), -math.log(counts[word])) for word in tails if word in counts]
+        best.append(min((best[start][0] + per_word + cost, start) for start, cost in last_words))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -161,22 +171,41 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("STRUCT<name: STRING, verdict: STRING>"))
 
 
-def _naive_bayes(addresses: DataFrame) -> DataFrame:
-    """Add ``block_score``. Tokens that no labelled address has are ignored."""
-    by_verdict = [F.count_if(F.col("label") == verdict).alias(verdict) for verdict in (BLOCK, ALLOW)]
-    occurrences = addresses.select("address", "label", F.explode("tokens").alias("token"))
-    counts = materialize(occurrences.where("label IS NOT NULL").groupBy("token").agg(*by_verdict))
-    masses = counts.agg(*(F.sum(F.col(verdict) + _SMOOTHING).alias(verdict) for verdict in (BLOCK, ALLOW))).first()
-    blocked, allowed = addresses.agg(*by_verdict).first()
+def _naive_bayes(addresses: DataFrame, folds: int) -> DataFrame:
+    """Add ``block_score``. Tokens that no address has which is learnt from are ignored."""
+
+    def by_fold(rows: GroupedData) -> DataFrame:
+        """For each ``fold``, how many of the rows that it learns from have either verdict."""
+        tallies = []
+        for fold in range(folds):
+            teaches = F.col("fold") != fold if folds > 1 else F.lit(True)
+            by_verdict = [F.count_if(teaches & (F.col("label") == label)).alias(label) for label in (BLOCK, ALLOW)]
+            tallies.append(F.struct(F.lit(fold).alias("fold"), *by_verdict))
+        return rows.agg(F.array(tallies).alias("tallies")).select("*", F.inline("tallies")).drop("tallies")
+
+    occurrences = addresses.select("address", "fold", "label", F.explode("tokens").alias("token"))
+    by_token = occurrences.where("label IS NOT NULL").groupBy("token")
+    counts = materialize(by_fold(by_token).where(f"{BLOCK} + {ALLOW} > 0"))
+    blocked, allowed = (F.col(label) + _SMOOTHING for label in (BLOCK, ALLOW))
+    mass_ratios = dict(counts.groupBy("fold").agg(F.sum(blocked) / F.sum(allowed)).collect())
+    prior_odds = {row.fold: (row[BLOCK] + 1) / (row[ALLOW] + 1) for row in by_fold(addresses.groupBy()).collect()}
+    mass_ratio = F.lit([mass_ratios.get(fold, 1.0) for fold in range(folds)])[F.col("fold")]
+    prior = F.lit([prior_odds[fold] for fold in range(folds)])[F.col("fold")]
 
-    chances = {verdict: (F.col(verdict) + _SMOOTHING) / (masses[verdict] or 1) for verdict in (BLOCK, ALLOW)}
     # Decimals add up to the same sum in any order, so a verdict near the threshold is the same in every run.
-    weights = counts.select("token", F.log(chances[BLOCK] / chances[ALLOW]).cast("DECIMAL(8, 6)").alias("weight"))
-    evidence = skew_join(occurrences, weights, ["token"]).groupBy("address").agg(F.sum("weight").alias("evidence"))
-    log_odds = F.coalesce(F.col("evidence").cast("double"), F.lit(0.0)) + math.log((blocked + 1) / (allowed + 1))
+    weight = F.log(blocked / allowed / mass_ratio).cast("DECIMAL(8, 6)").alias("weight")
+    weighed = skew_join(occurrences, counts.select("token", "fold", weight), ["token", "fold"])
+    evidence = weighed.groupBy("address").agg(F.sum("weight").alias("evidence"))
+    log_odds = F.coalesce(F.col("evidence").cast("double"), F.lit(0.0)) + F.log(prior)
     return addresses.join(evidence, "address", "left").withColumn("block_score", 1 / (1 + F.exp(-log_odds)))
 
 
+def _stems(names: pa.Array) -> pa.Array:
+    sizes = range(1, _STEM_LETTERS + 1)
+    stems = ({name[at : at + size] for at in range(len(name)) for size in sizes} for name in names.to_pylist())
+    return pa.array(map(list, stems), pa.list_(pa.string()))
+
+
 def _prefixed(prefix: str, tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.concat(F.lit(prefix), token))
 

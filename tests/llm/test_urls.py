@@ -6,9 +6,22 @@ from itertools import combinations, pairwise
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-
-from fleetlens.llm.queries import UNWANTED_HOST_WORDS, URL_RULES, url_verdicts
-from fleetlens.llm.urls import ALLOW, BLOCK, UrlRule, count_words, filter_urls, label_by_words, likeliest_words
+from pyspark.sql import functions as F
+
+from fleetlens.llm import queries
+from fleetlens.llm.queries import LEXICON_FILES, URL_FOLDS, URL_RULES, read_input, url_verdicts, vocabulary_file
+from fleetlens.llm.url_training import read_lexicon, topic_examples, with_lexicon
+from fleetlens.llm.urls import (
+    ALLOW,
+    BLOCK,
+    UrlRule,
+    count_words,
+    filter_urls,
+    held_out_accuracy,
+    label_by_words,
+    likeliest_words,
+    segment_hosts,
+)
 from tests.llm.support import assert_ignores_clashing_columns
 
 # All addresses here are made up.
@@ -29,6 +42,12 @@ CASES = {
     "": ("", "", None),
     None: ("", "", None),
 }
+UNWANTED_NAMES = """freepoker hotporn onlinebetting bestcasino cheapviagra luckyslots liveroulette topsportsbook
+    megajackpot playblackjacknow sexchat xxxvideos eroticstories vipescorts nudephotos dietpills buycialisonline
+    steroidsforsale paydayloans buybacklinks freewarez gamekeygen movietorrents cryptocasino""".split()
+HARMLESS_NAMES = """essex alphabet sussexlibrary middlesexcollege betterhomes diabetesresearch elizabethgarden tibetnews
+    crossroadscafe downloads threadsandneedles caterpillars adulthoodstudies oilspills citylibrary freebooks hotsprings
+    onlinelearning bestrecipes cheapflights homeimprovement weatherforecast betatesters roadsafety""".split()
 
 
 def pages(spark, urls):
@@ -98,27 +117,76 @@ def test_without_rules_and_examples_everything_is_allowed(spark, word_counts):
     assert [(row.verdict, row.block_score) for row in result.collect()] == [(ALLOW, 0.5)] * 2
 
 
-def test_scores_of_sample_pages_are_those_of_plain_naive_bayes(spark, small_dir):
-    rows = {(row.host, row.path): row for row in url_verdicts(spark, small_dir).collect()}.values()
+def test_long_names_and_long_words_are_not_cut_short(spark):
+    long_word = "pneumonoultramicroscopicsilicovolcanoconiosis" * 2
+    words = [("casino", 5), ("ab", 5), (long_word, 1), (long_word[:-1] + "x", 1)]
+    counts = spark.createDataFrame(words, ["word", "count"])
+    hosts = spark.createDataFrame([("ab" * 30 + f"casino{long_word}.test",)], ["host"])
+    assert segment_hosts(hosts, counts).first().host_words == ["ab"] * 30 + ["casino", long_word, "test"]
+
+
+def test_the_first_listed_of_equally_long_rules_wins(spark, word_counts):
+    rules, rows = [UrlRule(BLOCK, "a.test", "/"), UrlRule(ALLOW, "test", "/xy")], pages(spark, ["http://a.test/xyz"])
+    assert [judged(rows, word_counts, order).first().rule for order in (rules, rules[::-1])] == ["a.test/", "test/xy"]
+
+
+@pytest.fixture(scope="module")
+def sample_run(spark, small_dir, tmp_path_factory):
+    """The query over the sample pages and the made-up names, and its examples as the same classifier sees them."""
+    folder, calls = tmp_path_factory.mktemp("pages"), []
+    added = pages(spark, [f"https://www.{name}.example.net/en/7" for name in UNWANTED_NAMES + HARMLESS_NAMES])
+    read_input(spark, small_dir, "pages").unionByName(added, True).write.parquet(f"{folder}/pages.parquet")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(queries, "filter_urls", lambda *arguments: calls.append(arguments) or filter_urls(*arguments))
+        verdicts = url_verdicts(spark, str(folder))
+    [(_, _, examples, counts, _)] = calls
+    taught = filter_urls(examples.withColumnRenamed("verdict", "label"), [], examples.limit(0), counts)
+    return [rows.withColumn("fold", F.pmod(F.hash("host"), URL_FOLDS)).collect() for rows in (verdicts, taught)]
+
+
+def test_names_kept_out_of_training_are_cut_into_words_and_judged_by_them(sample_run):
+    verdicts, taught = sample_run
+    by_name = {row.host.split(".")[1]: row for row in verdicts if row.page_id is None}
+    assert not {by_name[name].host for name in UNWANTED_NAMES} & {row.host for row in taught if row.label}
+    for words in ("free poker", "hot porn", "online betting", "essex", "alphabet"):
+        assert by_name[words.replace(" ", "")].host_words == ["www", *words.split(), "example", "net"]
+    blocked = {name for name, row in by_name.items() if row.verdict == BLOCK}
+    assert set(UNWANTED_NAMES[:5]) <= blocked and not blocked & set(HARMLESS_NAMES[:2])
+    caught = len(blocked & set(UNWANTED_NAMES))
+    assert caught / len(blocked) >= 0.95 and caught / len(UNWANTED_NAMES) >= 0.95
+
+
+def test_scores_of_sample_pages_are_those_of_plain_naive_bayes_over_other_hosts(sample_run):
+    verdicts, taught = sample_run
+    examples = {(row.host, row.path): row for row in taught if row.label}.values()
 
     def tokens(row):
         return [("host", word) for word in row.host_words] + re.findall("[a-z]+|0", re.sub("[0-9]+", "0", row.path))
 
-    decided = {
-        BLOCK: [row for row in rows if set(re.findall("[a-z]+", row.host)) & set(UNWANTED_HOST_WORDS)],
-        ALLOW: [row for row in rows if not any(word in row.host for word in UNWANTED_HOST_WORDS)],
-    }
-    counts = {verdict: Counter(token for row in decided[verdict] for token in tokens(row)) for verdict in decided}
-    vocabulary = {*counts[ALLOW], *counts[BLOCK]}
-
-    def joint(row, verdict):
-        mass = counts[verdict].total() + 0.01 * len(vocabulary)
-        chances = [(counts[verdict][token] + 0.01) / mass for token in tokens(row) if token in vocabulary]
-        return (len(decided[verdict]) + 1) * math.prod(chances)
-
-    for row in rows:
-        assert row.block_score == pytest.approx(joint(row, BLOCK) / (joint(row, BLOCK) + joint(row, ALLOW)), abs=1e-5)
-    assert all({row.verdict for row in decided[verdict] if not row.rule} == {verdict} for verdict in decided)
+    for fold in range(URL_FOLDS):
+        others = [row for row in examples if row.fold != fold]
+        learnt = {label: [row for row in others if row.label == label] for label in (BLOCK, ALLOW)}
+        counts = {label: Counter(token for row in rows for token in tokens(row)) for label, rows in learnt.items()}
+        vocabulary = {*counts[ALLOW], *counts[BLOCK]}
+        for row in (row for row in verdicts if row.fold == fold):
+            joint = {}
+            for label, seen in counts.items():
+                mass = seen.total() + 0.01 * len(vocabulary)
+                chances = [(seen[token] + 0.01) / mass for token in tokens(row) if token in vocabulary]
+                joint[label] = (len(learnt[label]) + 1) * math.prod(chances)
+            assert row.block_score == pytest.approx(joint[BLOCK] / sum(joint.values()), abs=1e-5)
+    labels = {row.host: row.label for row in examples}
+    assert all(row.verdict == labels.get(row.host, row.verdict) for row in verdicts if not row.rule)
+
+
+def test_precision_and_recall_are_measured_on_held_out_hosts(spark, tiny_dir, word_counts):
+    lexicon = read_lexicon(list(map(vocabulary_file, LEXICON_FILES)))
+    examples = topic_examples(read_input(spark, tiny_dir, "pages"), lexicon)
+    precision, recall = held_out_accuracy(examples, with_lexicon(word_counts, lexicon)).first()
+    assert precision >= 0.98 and recall >= 0.95
+    # Hosts with nothing in common teach each other nothing, however well their own labels would fit them.
+    unrelated = [(f"http://{name}/", verdict) for name, verdict in [("casino", BLOCK), ("city", ALLOW), ("the", ALLOW)]]
+    assert held_out_accuracy(spark.createDataFrame(unrelated, ["url", "verdict"]), word_counts).first().recall == 0
 
 
 def test_clashing_columns(spark, word_counts):
