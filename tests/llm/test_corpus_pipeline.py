@@ -46,6 +46,7 @@ def test_each_stage_takes_effect(spark, tiny_dir, tmp_path):
     for result in filtered:
         assert result.dtypes == samples.dtypes and result.where("NOT n_chars <=> length(text)").isEmpty()
     assert bag(packed.where("start = 0").select("doc_id")) == bag(filtered[-1].select("doc_id"))
+    assert min(len(row.text.split()) for row in filtered[-1].collect()) >= 20
     assert clean.join(filtered[1], "doc_id").count() >= 0.95 * clean.count()
 
 
@@ -55,12 +56,19 @@ def test_odd_rows_and_extra_columns_pass_through(spark, tmp_path):
     for result in filtered:
         assert result.columns == docs.columns
         assert {value for row in result.collect() for value in row[4:]} == {"extra"}
-    # The copy without an id loses all its lines, and then stays as the only empty text.
-    left = [(14, LONG_TEXT), (15, prose(1)), (15, prose(2)), (None, prose(3)), (None, "")]
+    # The copy without an id loses all its lines, and goes.
+    left = [(14, LONG_TEXT), (15, prose(1)), (15, prose(2)), (None, prose(3))]
     assert bag(filtered[-1].select("doc_id", "text")) == bag(left)
     assert bag(packed.where("start = 0").select("doc_id")) == bag(row[:1] for row in left)
 
 
+def test_only_documents_that_line_dedup_has_depleted_go(spark):
+    rows = [(1, prose(1)), (2, f"{prose(1)}\n{prose(2, 19)}"), (3, f"{prose(1)}\n{prose(3, 20)}")]
+    rows += [(4, "brief"), (5, None)]
+    left = corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), "")
+    assert bag(left.select("doc_id", "text")) == bag([rows[0], (3, prose(3, 20)), *rows[3:]])
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tiny_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
