@@ -22,8 +22,9 @@ def exact_duplicates(docs: DataFrame, content: Column | None = None, precedence:
     Repeated rows are one document, which is counted and returned once. The columns are ``document`` (the key that
     ``only_documents`` takes), ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``content_sha256``.
 
-    Documents are grouped by a 128-bit hash. Only those that share theirs are read again, to be compared byte for byte,
-    so a collision cannot merge different texts. Groups are only ever aggregated, never gathered in one task.
+    Documents are grouped by a 128-bit hash. All texts are then read again and shuffled once, to pick out those that
+    share their hash. These are compared byte for byte, so a collision cannot merge different texts. Groups are only
+    ever aggregated, never gathered in one task.
     """
     content = text_of() if content is None else F.coalesce(content, F.lit(""))
     precedence = F.lit(0) if precedence is None else precedence

@@ -3,10 +3,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.documents import in_fold
-from fleetlens.llm.language import fit_language_model, identify_language
+from fleetlens.llm.language import Calibration, LanguageModel, fit_language_model, identify_language
 from fleetlens.llm.queries import document_languages, read_input, toxicity_scores
 from fleetlens.llm.sampling import SampleBounds, labelled_sample
-from fleetlens.llm.subwords import Subwords, Training, fit_classifier
+from fleetlens.llm.subwords import SubwordClassifier, Subwords, Training, fit_classifier
 from fleetlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import assert_ignores_clashing_columns, documents, odd_rows, prose
 
@@ -129,3 +129,57 @@ def test_clashing_columns(spark, language_model, toxicity_model):
     docs = documents(spark, [(1, prose(1)), (2, None)])
     assert_ignores_clashing_columns(lambda rows: identify_language(rows, language_model), docs)
     assert_ignores_clashing_columns(lambda rows: score_toxicity(rows, toxicity_model), docs)
+
+
+def plain_shares(text, subwords):
+    """The share of a text's n-grams in each bucket, as a dense vector."""
+    counts = np.zeros(2**subwords.bits)
+    for word in text.lower().split():
+        letters = [1, *map(ord, word), 1]
+        for gram in (letters[at : at + size] for size in subwords.sizes for at in range(len(letters) - size + 1)):
+            hashed = 0
+            for letter in gram:
+                hashed = (hashed ^ hashed >> 15 ^ letter) * 0x9E3779B1 % 2**32
+            counts[hashed >> 32 - subwords.bits] += gram != [1]
+    counts[0] = 0
+    return counts / counts.sum(), counts.sum()
+
+
+def plain_softmax(logits):
+    return np.exp(logits) / np.exp(logits).sum()
+
+
+def test_scores_are_a_softmax_of_the_mean_vote_of_all_n_grams(spark, language_model, toxicity_model):
+    docs = documents(spark, [(1, "The and"), (2, "die der und ist"), (3, prose(1))])
+    for row in identify_language(docs, language_model).collect():
+        classifier, calibration = language_model.classifier, language_model.calibration
+        shares, size = plain_shares(row.text, classifier.subwords)
+        trust = calibration.sharpness * size / (size + calibration.half_trust)
+        chances = plain_softmax(shares @ classifier.votes * trust)
+        assert row.lang_pred == classifier.labels[chances.argmax()]
+        assert row.score == pytest.approx(chances.max(), rel=1e-4)
+    for row in score_toxicity(docs, toxicity_model).collect():
+        logits = plain_shares(row.text, toxicity_model.subwords)[0] @ toxicity_model.votes + toxicity_model.bias
+        assert row.score == pytest.approx(plain_softmax(logits)[1], rel=1e-4)
+
+
+def test_training_follows_the_gradient_of_the_cross_entropy():
+    subwords, training = Subwords(sizes=(2, 3), bits=6), Training(dimensions=3, steps=4, biased=True)
+    shares, _ = plain_shares("one two two", subwords)
+    output = np.random.default_rng(training.seed).normal(0, 3**-0.5, (3, 2))
+    embeddings, bias = np.zeros((64, 3)), np.zeros(2)
+    for step in range(training.steps):
+        rate, mean = training.learning_rate * (1 - step / training.steps), shares @ embeddings
+        error = plain_softmax(mean @ output + bias) - [0, 1]
+        # The embeddings' step is scaled so that their mean moves as a single vector would.
+        embeddings = embeddings - rate * np.outer(shares, output @ error) / (shares @ shares)
+        output, bias = output - rate * np.outer(mean, error), bias - rate * error
+    model = fit_classifier([("one two two", "b")], ["a", "b"], subwords, training)
+    assert model.votes == pytest.approx(embeddings @ output, abs=1e-5) and model.bias == pytest.approx(bias, abs=1e-5)
+
+
+def test_ties_go_to_the_first_language_and_count_as_toxic(spark):
+    docs, subwords = documents(spark, [(1, "any words")]), Subwords(sizes=(3,), bits=4)
+    undecided = SubwordClassifier(subwords, ("de", "en"), np.ones((16, 2)), np.zeros(2))
+    assert identify_language(docs, LanguageModel(undecided, Calibration(), 0.5)).first()[-3:] == ("de", 0.5, False)
+    assert score_toxicity(docs, undecided).first()[-2:] == (0.5, 1)

@@ -1,4 +1,5 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import duckdb
 from pyspark.sql import functions as F
@@ -6,21 +7,32 @@ from pyspark.sql import functions as F
 from fleetlens.llm import exact_dedup
 from fleetlens.llm.exact_dedup import exact_duplicates
 from fleetlens.llm.queries import EXACT_COPY_GROUPS_SQL, exact_copy_groups
-from tests.llm.support import LONG_TEXT, assert_ignores_clashing_columns, documents, odd_rows
+from tests.llm.support import LONG_TEXT, assert_ignores_clashing_columns, by_id, documents, odd_rows
+
+
+def plain_groups(rows):
+    groups = defaultdict(list)
+    for doc_id, text in {(doc_id, text or "") for doc_id, text in rows}:
+        groups[b"".join(text.encode().split())].append((doc_id, text))
+    for content, members in groups.items():
+        best = min(members, key=lambda member: (-len(member[1]), by_id(member)))
+        yield from ((row[0], best[0], len(members), row == best, sha256(content).hexdigest()) for row in members)
 
 
 def assert_agrees_with_sql(spark, folder, files):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{folder}/{files}'")
         expected = connection.execute(EXACT_COPY_GROUPS_SQL).fetchall()
+        rows = connection.sql("SELECT doc_id, text FROM documents").fetchall()
+    assert Counter(plain_groups(rows)) == Counter(expected)
     assert Counter(map(tuple, exact_copy_groups(spark, str(folder)).collect())) == Counter(expected)
 
 
-def test_sample_documents_agree_with_sql(spark, small_dir):
+def test_sample_documents_agree_with_sql_and_plain_python(spark, small_dir):
     assert_agrees_with_sql(spark, small_dir, "documents.parquet")
 
 
-def test_odd_rows_agree_with_sql(spark, tmp_path):
+def test_odd_rows_agree_with_sql_and_plain_python(spark, tmp_path):
     respaced = [(50, "Twowords"), (51, "T w\to\rwords"), (52, "T\vw\fo\nwords"), (53, "Two\u00a0words")]
     respaced += [(54, LONG_TEXT + " ")]
     documents(spark, odd_rows() + respaced).write.parquet(f"{tmp_path}/documents.parquet")

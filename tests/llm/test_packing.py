@@ -1,3 +1,4 @@
+import math
 import random
 import struct
 import zlib
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetlens.llm.byte_tokenizer import ByteTokenizer
-from fleetlens.llm.hilbert import hilbert_index
+from fleetlens.llm.hilbert import curve_keys, hilbert_index
 from fleetlens.llm.packing import assemble_sequences, pack_documents
 from fleetlens.llm.queries import BYTE_TOKENIZER, packed_pieces, read_input, vocabulary_file
 from tests.llm.support import assert_ignores_clashing_columns, documents, odd_rows, prose
@@ -113,3 +114,15 @@ def test_the_last_sequence_is_padded_unless_at_a_power_of_two(spark, tokenizer,
 
 def test_clashing_columns(spark, tokenizer):
     assert_ignores_clashing_columns(lambda rows: pack_documents(rows, tokenizer), documents(spark, [(1, prose(1))]))
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 50_256), min_size=1, max_size=30), min_size=1, max_size=4))
+def test_curve_keys_are_those_of_a_plain_projection(texts):
+    directions, cells = np.random.default_rng(7).normal(size=(4, 1024)), []
+    for ids in texts:
+        slots = Counter(token * 0x9E3779B1 % 2**32 // 2**22 for token in ids)
+        along = [sum(row[slot] * math.sqrt(count / len(ids)) for slot, count in slots.items()) for row in directions]
+        cells.append([int((2**15 - 1) / (1 + math.exp(-1.7 * coordinate))) for coordinate in along])
+    keys = curve_keys(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), dimensions=4, seed=7)
+    assert keys.tolist() == hilbert_index(np.transpose(cells), 15).tolist()
