@@ -1,9 +1,10 @@
-"""A forgiving scan of HTML into tags and runs of text, which notes the page furniture that each lies in."""
+"""A forgiving scan of HTML into tags and runs of text, and the tree of elements that they lie in."""
 
 import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements whose content is never running text.
@@ -27,29 +28,33 @@ _BLOCKS = set(
     "article blockquote body br dd div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr li main ol p pre section"
     " table tbody td th thead tr ul".split()
 )
-# Element names, ARIA roles and words in classes and ids by which sites commonly mark each kind of furniture.
-_FURNITURE_NAMES = {
-    "menu": "nav navigation navbar menu menubar breadcrumb breadcrumbs pagination pager share sharing social",
-    "header": "header masthead topbar",
-    "footer": "footer foot contentinfo copyright",
-    "sidebar": "aside sidebar side complementary related recommended widget",
-    "notice": "dialog alert notice cookie cookies consent gdpr popup modal newsletter subscribe",
-    "advert": "ad ads advert adverts advertisement advertising banner sponsor sponsored promo",
-    "form": "form button search login signup",
-    "comments": "comment comments reply replies discussion",
-}
-_FURNITURE = {name: kind for kind, names in _FURNITURE_NAMES.items() for name in names.split()}
-# Classes such as "has-sidebar" or "tag-social" describe an element that is not itself furniture.
-_QUALIFIERS = {"has", "with", "no", "tag", "category"}
+
+
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element whose start tag is at ``offset``. The counts are complete, descendants included, once it has ended."""
+
+    name: str
+    offset: int
+    attributes: dict[str, str]
+    parent: "Element | None"
+    words: int = 0
+    link_words: int = 0
+    own_paragraph_words: int = 0
+    has_heading: bool = False
 
 
 class Token(NamedTuple):
-    """A tag, or a run of ``text`` if ``tag`` is empty. End tags start with a slash, and unknown names are ``other``."""
+    """A tag of ``element``, or, if ``tag`` is empty, a run of ``text`` with so many ``words`` directly in it.
+
+    End tags start with a slash, and unknown names are ``other``.
+    """
 
     offset: int
     tag: str
     text: str
-    furniture: str
+    words: int
+    element: Element
     in_link: bool
 
     @property
@@ -57,54 +62,50 @@ class Token(NamedTuple):
         """Whether the words on both sides belong to different blocks."""
         return bool(self.tag) and self.tag.lstrip("/") not in _INLINE
 
+    @property
+    def opens(self) -> bool:
+        """Whether this is the start tag of its element. Tags that enclose nothing belong to the element around them."""
+        return self.offset == self.element.offset
+
 
 def scan(page: str) -> Iterator[Token]:
-    """The tokens in page order, with character references decoded. Furniture gives only its first tag."""
-    enclosing: list[tuple[str, str]] = []
+    """The tokens in page order, with character references decoded. An element without a name encloses them all."""
+    current, position = Element("", -1, {}, None), 0
     open_elements: Counter[str] = Counter()
-    furniture, position = "", 0
     for match in _MARKUP.finditer(page + "<!>"):
         if match.start() > position:
-            yield Token(position, "", _decoded(page[position : match.start()]), furniture, open_elements["a"] > 0)
+            text, in_link = _decoded(page[position : match.start()]), open_elements["a"] > 0
+            words = len(text.split())
+            current.words += words
+            current.link_words += words * in_link
+            yield Token(position, "", text, words, current, in_link)
         position = match.end()
         if not match["name"]:
             continue
-        name, before = match["name"].lower(), furniture
+        name, element = match["name"].lower(), current
         # An end tag also ends what was left open inside; a new item ends the one before it.
-        ends_sibling = name in ("p", "li", "a") and enclosing and enclosing[-1][0] == name
-        if open_elements[name] and (match["slash"] or ends_sibling):
-            ended = None
-            while ended != name:
-                ended, furniture = enclosing.pop()
-                open_elements[ended] -= 1
+        if open_elements[name] and (match["slash"] or (name == current.name and name in ("p", "li", "a"))):
+            still_open = open_elements[name] - 1
+            while open_elements[name] > still_open:
+                open_elements[current.name] -= 1
+                element, current = current, _ended(current)
         if not match["slash"] and name not in _VOID:
-            enclosing.append((name, furniture))
-            furniture = _furniture_within(name, match["attributes"], furniture, open_elements["article"] > 0)
+            attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(match["attributes"])}
+            element = current = Element(name, match.start(), attributes, current)
             open_elements[name] += 1
-        if not before or not (furniture or match["slash"]):
-            known = name in _BLOCKS or name in _INLINE
-            yield Token(match.start(), match["slash"] + (name if known else "other"), "", furniture, False)
-
-
-def _furniture_within(name: str, attributes: str, around: str, in_article: bool) -> str:
-    # Some sites wrap the whole page in a form, and others never close their header.
-    if name in ("html", "body", "main") or (name == "article" and around in ("form", "header", "menu")):
-        return ""
-    if around:
-        return around
-    if name == "article" and in_article:
-        return "comments"
-    marks = [name]
-    for key, *values in _ATTRIBUTE.findall(attributes.lower()):
-        value = "".join(values)
-        if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
-            return "hidden"
-        if key in ("class", "id", "role"):
-            names = (re.findall("[a-z]+", entry) for entry in value.split())
-            marks += [word for words in names if _QUALIFIERS.isdisjoint(words) for word in words]
-    kinds = (_FURNITURE[mark] for mark in marks if mark in _FURNITURE)
-    own_heading = in_article or not {"article", "entry", "post"}.isdisjoint(marks)
-    return next((kind for kind in kinds if not (kind == "header" and own_heading)), "")
+        known = name in _BLOCKS or name in _INLINE
+        yield Token(match.start(), match["slash"] + (name if known else "other"), "", 0, element, False)
+    while current.parent:
+        current = _ended(current)
+
+
+def _ended(element: Element) -> Element:
+    parent = element.parent
+    parent.words += element.words
+    parent.link_words += element.link_words
+    parent.own_paragraph_words += element.words * (element.name == "p")
+    parent.has_heading |= element.has_heading or element.name in ("h1", "h2")
+    return parent
 
 
 def _decoded(text: str) -> str:

@@ -4,8 +4,8 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from operator import itemgetter
+from functools import cache, partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import per_slice
 from fleetlens.llm.documents import text_of, with_fields
-from fleetlens.llm.html_tokens import Token, scan
+from fleetlens.llm.furniture import PRIOR_FACTORS, Layout, fit_factors
+from fleetlens.llm.html_tokens import Element, Token
+from fleetlens.sources.scratch import materialize, release
 
-# How likely a tag is to lie within the main text before any page has been seen; 0.3 for those not listed.
+# So many kinds of element at most, the most frequent ones, are brought to one machine to learn the cues from.
+ELEMENT_KINDS = 50_000
+# How likely a tag outside an article is to lie within the main text before any page has been seen; 0.3 if not listed.
 _TAG_PRIORS = {
     **dict.fromkeys("p br b i u em strong code sub sup span blockquote pre h1 h2 h3 h4 h5 h6".split(), 0.95),
     **dict.fromkeys("div section other".split(), 0.03),
-    **dict.fromkeys("body main article".split(), 0.001),
+    **dict.fromkeys("body main article".split(), 1e-9),
+    "furniture": 0.1,
 }
 _PRIOR_SIGHTINGS = 5
 
@@ -36,6 +41,12 @@ class Sightings:
     words_delimited: int = 0
 
 
+class _Labelled(NamedTuple):
+    layout: Layout
+    content: range
+    insets: list[int] | None
+
+
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Add ``content_start`` and ``content_end``: the part of ``html`` inside its wordiest ``article`` element.
 
@@ -44,27 +55,40 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return with_fields(pages, per_slice(_article_spans, "content_start INT, content_end INT", text_of("html")))
 
 
-def learn_weights(labelled_pages: DataFrame) -> dict[str, float]:
-    """The weight of each feature, from all pages whose main text lies between ``content_start`` and ``content_end``.
+def learn_weights(labelled_pages: DataFrame, element_kinds: int = ELEMENT_KINDS) -> dict[str, float]:
+    """Token scores and cue factors, from pages whose main text runs from ``content_start`` to ``content_end``.
 
-    Features are made of known tag names and kinds of furniture, so there are a few hundred at most.
+    An optional column ``insets`` has the offsets of the elements in between that are furniture all the same. Where it
+    is null, nothing is learnt about elements in between that look like furniture.
     """
-    spans = labelled_pages.select(text_of("html"), "content_start", "content_end").dropna()
-    tallies = spans.mapInArrow(_tally_features, "feature STRING, kind STRING, count BIGINT")
+    insets = F.col("insets") if "insets" in labelled_pages.columns else F.lit(None).cast("ARRAY<INT>")
+    spans = labelled_pages.select(text_of("html").alias("html"), "content_start", "content_end", insets.alias("insets"))
+    spans = materialize(spans.dropna(subset=["content_start", "content_end"]))
+
+    elements = spans.mapInArrow(_label_elements, "traits ARRAY<STRING>, holds_text BOOLEAN").groupBy("traits")
+    kinds = elements.agg(F.expr("count_if(holds_text) holding"), F.expr("count_if(NOT holds_text) lacking"))
+    factors = fit_factors(kinds.orderBy(F.expr("holding + lacking").desc(), "traits").take(element_kinds))
+
+    # Features are made of known tag names and settings, so there are a few hundred at most.
+    tally = partial(_tally_features, factors=PRIOR_FACTORS | factors)
+    tallies = spans.mapInArrow(tally, "feature STRING, kind STRING, count BIGINT")
     seen: dict[str, dict[str, int]] = {}
     for feature, kind, count in tallies.groupBy("feature", "kind").agg(F.sum("count")).collect():
         seen.setdefault(feature, {})[kind] = count
-    return {feature: _weight(feature, Sightings(**counts)) for feature, counts in seen.items()}
+    release(spans)
+    return factors | {feature: _weight(feature, Sightings(**counts)) for feature, counts in seen.items()}
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Every row of ``pages`` with the main ``text`` of its ``html`` and the ``n_chars`` of that.
 
-    Furniture inside the best region, such as an advert between paragraphs, is left out. Character references are
-    decoded, and all white space within and between blocks becomes one space. The first of equally good regions wins.
-    Null or empty HTML, and a page of nothing but furniture, give an empty text. Unseen features get a default.
+    An element that is likely furniture, such as an advert between paragraphs, scores as one tag and gives no text.
+    Character references are decoded, and all white space within and between blocks becomes one space. The first of
+    equally good regions wins. Null or empty HTML, and a page of nothing but furniture, give an empty text. Unseen
+    features get a default.
     """
-    extracted = pages.withColumn("text", per_slice(partial(_main_texts, weights=weights), "STRING", text_of("html")))
+    extract = partial(_main_texts, weights={**PRIOR_FACTORS, **weights})
+    extracted = pages.withColumn("text", per_slice(extract, "STRING", text_of("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -80,77 +104,100 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
-def _feature(token: Token) -> str:
-    if token.tag:
-        return f"<{token.furniture}:>" if token.furniture else f"<{token.tag}>"
-    return f"{token.furniture}:" if token.furniture else "link" if token.in_link else "word"
+def _features(layout: Layout, factors: Mapping[str, float]) -> Iterator[tuple[Token, str]]:
+    """The tokens that score, each with its kind and setting. Tags right after a headline have a setting apart."""
+    furniture, after_headline = layout.furniture(factors), False
+    for token in layout.tokens:
+        if token.element not in furniture:
+            kind = f"<{token.tag}>" if token.tag else "link" if token.in_link else "word"
+            after_headline = token.tag == "/h1" or (after_headline and not token.words)
+        elif token.opens and token.element.parent not in furniture:
+            kind = "<furniture>"
+        else:
+            continue
+        yield token, f"{kind} {'headline' if after_headline else layout.setting_around(token)}"
 
 
 def _size(token: Token) -> int:
-    return 1 if token.tag else len(token.text.split())
+    return 1 if token.tag else token.words
 
 
 def _weight(feature: str, seen: Sightings) -> float:
     """A word scores its chance of being main text. A tag scores the log of that, less the text it usually ends."""
-    is_tag, name = feature.startswith("<"), feature.strip("</>")
-    if name.endswith(":"):
-        prior = 0.1 if is_tag else 0.001
-    else:
-        prior = _TAG_PRIORS.get(name, 0.3) if is_tag else 0.95 if name == "word" else 0.3
+    kind, setting = feature.split()
+    is_likely = kind == "word" or setting in ("article", "headline")
+    prior = 0.95 if is_likely else _TAG_PRIORS.get(kind.strip("</>"), 0.3)
     total = seen.inside + seen.outside + _PRIOR_SIGHTINGS
     chance = (seen.inside + prior * _PRIOR_SIGHTINGS) / total
-    return math.log(chance) - seen.words_delimited / total if is_tag else chance
+    return math.log(chance) - (1 - chance) * seen.words_delimited / total if kind.startswith("<") else chance
 
 
 def _main_texts(pages: pa.Array, weights: Mapping[str, float]) -> pa.Array:
-    texts = []
+    texts, weight_of = [], cache(lambda feature: weights.get(feature) or _weight(feature, Sightings()))
     for page in pages.to_pylist():
-        tokens = list(scan(page))
-        features = map(_feature, tokens)
-        scores = [
-            (weights.get(feature) or _weight(feature, Sightings())) * _size(token)
-            for feature, token in zip(features, tokens, strict=True)
-        ]
-        region = tokens[best_region(scores)]
-        parts = [" " if token.breaks_line else "" if token.furniture else token.text for token in region]
-        texts.append(" ".join("".join(parts).split()))
+        features = list(_features(Layout(page), weights))
+        region = features[best_region([weight_of(feature) * _size(token) for token, feature in features])]
+        texts.append(" ".join("".join(" " if token.breaks_line else token.text for token, _ in region).split()))
     return pa.array(texts, pa.string())
 
 
 def _article_spans(pages: pa.Array) -> pa.Array:
-    spans = [max(_articles(page), key=itemgetter(0), default=(0, None, None)) for page in pages.to_pylist()]
-    return pa.array([span[1:] for span in spans], pa.struct({"content_start": pa.int32(), "content_end": pa.int32()}))
+    spans = []
+    for layout in map(Layout, pages.to_pylist()):
+        furniture = layout.furniture(PRIOR_FACTORS)
+        ends = [token for token in layout.tokens if token.tag == "/article" and token.element.name == "article"]
+        ends = [end for end in ends if end.element not in furniture]
+        end = max(ends, key=lambda end: end.element.words, default=None)
+        spans.append((end.element.offset + 1, end.offset) if end else (None, None))
+    return pa.array(spans, pa.struct({"content_start": pa.int32(), "content_end": pa.int32()}))
 
 
-def _articles(page: str) -> Iterator[tuple[int, int, int]]:
-    """Characters of text, start and end of each complete article that is not itself furniture."""
-    start, characters = None, 0
-    for token in scan(page):
-        if token.furniture:
-            continue
-        characters += len(token.text)
-        if token.tag == "article":
-            start, characters = token.offset + 1, 0
-        elif token.tag == "/article" and start is not None:
-            yield characters, start, token.offset
-            start = None
+def _labelled_pages(batch: pa.RecordBatch) -> Iterator[_Labelled]:
+    for row in zip(*batch.columns, strict=True):
+        page, start, end, insets = (value.as_py() for value in row)
+        yield _Labelled(Layout(page), range(start, end), insets)
 
 
-def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally: Counter[tuple[str, str]] = Counter()
+def _label_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in zip(*batch.columns, strict=True):
-            page, start, end = (value.as_py() for value in row)
-            before, after, words = [], [], 0
-            for token in scan(page):
-                feature, size = _feature(token), _size(token)
-                inside = start <= token.offset < end and (token.tag or not token.furniture)
-                tally[feature, "inside" if inside else "outside"] += size
-                if not token.tag:
-                    words += size if inside else 0
-                elif not inside:
-                    (before if token.offset < start else after).append(feature)
-            for feature in before[-1:] + after[:1]:
-                tally[feature, "words_delimited"] += words
+        if examples := [example for page in _labelled_pages(batch) for example in _element_examples(page)]:
+            yield pa.RecordBatch.from_pylist(examples)
+
+
+def _element_examples(page: _Labelled) -> Iterator[dict]:
+    """The marked elements that hold main text, and the outermost marked ones that do not."""
+    layout, insets = page.layout, set(page.insets or ())
+    doubtful = layout.furniture(PRIOR_FACTORS) if page.insets is None else set()
+    left_out = set()
+    for element in layout.elements:
+        if element.offset in insets or element.parent in left_out:
+            left_out.add(element)
+    holding = {token.element for token in layout.tokens if token.words and token.offset in page.content} - left_out
+    for element in reversed(layout.elements):
+        if element in holding:
+            holding.add(element.parent)
+
+    settled: set[Element] = set()
+    for element in layout.elements:
+        if element.parent in settled or (element in doubtful and element.offset in page.content):
+            settled.add(element)
+        elif traits := layout.traits(element):
+            yield {"traits": traits, "holds_text": element in holding}
+            if element not in holding:
+                settled.add(element)
+
+
+def _tally_features(batches: Iterator[pa.RecordBatch], factors: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
+    tally: Counter[tuple[str, str]] = Counter()
+    for layout, content, _ in (page for batch in batches for page in _labelled_pages(batch)):
+        before, after, words = [], [], 0
+        for token, feature in _features(layout, factors):
+            tally[feature, "inside" if token.offset in content else "outside"] += _size(token)
+            if token.offset in content:
+                words += token.words
+            elif token.tag:
+                (before if token.offset < content.start else after).append(feature)
+        for feature in before[-1:] + after[:1]:
+            tally[feature, "words_delimited"] += words
     if tally:
         yield pa.RecordBatch.from_pylist([{"feature": f, "kind": kind, "count": n} for (f, kind), n in tally.items()])

@@ -18,8 +18,9 @@ from fleetlens.llm.exact_dedup import exact_duplicates, without_white_space
 from fleetlens.llm.language import fit_language_model, identify_language
 from fleetlens.llm.line_dedup import deduplicate_lines
 from fleetlens.llm.line_routing import SegmentRouting
-from fleetlens.llm.main_text import extract_main_text, label_by_markup, learn_weights
+from fleetlens.llm.main_text import extract_main_text, learn_weights
 from fleetlens.llm.packing import pack_documents
+from fleetlens.llm.page_training import training_pages
 from fleetlens.llm.quality import apply_quality_rules
 from fleetlens.llm.quality_classifier import fit_quality_model, score_quality
 from fleetlens.llm.sentence_pieces import PieceModel, encode_and_decode
@@ -159,9 +160,9 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, with weights learnt from the pages that mark their article."""
+    """The main text of every page, with weights learnt from a sample of them in their own layouts and in others."""
     pages = read_input(spark, data_dir, "pages")
-    return extract_main_text(pages, learn_weights(label_by_markup(pages))).select("page_id", "url", "text", "n_chars")
+    return extract_main_text(pages, learn_weights(training_pages(pages))).select("page_id", "url", "text", "n_chars")
 
 
 def _checksums(id_lists: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.html_tokens import scan
 from fleetlens.llm.main_text import best_region, extract_main_text, label_by_markup, learn_weights
+from fleetlens.llm.page_training import make_up_page, training_pages
 from fleetlens.llm.queries import page_main_texts, read_input
 from tests.llm.support import LONG_TEXT, assert_ignores_clashing_columns, prose
 
@@ -27,6 +28,26 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr><tr><td>{LINKS}</td><td>{BLURB}</td></tr></table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article>{BLURB}</form>",
 }
+PARAGRAPHS, CELLS = f"<p>{FIRST}</p><p>{SECOND}</p>", "<tr><td>1</td><td></td><td>2</td></tr>" * 40
+HEADED = f"<h1>Big news</h1>{PARAGRAPHS}"
+# Pages whose classes and structure mislead. Their main text is all that lies between the marks « and ».
+MISLEADING_LAYOUTS = [
+    f"<div class='content-sidebar-wrap'><article>«{PARAGRAPHS}»</article><aside>{CHATTER}</aside></div>",
+    f"<div class='content-sidebar-wrap'><div>«{HEADED}»</div><div class=sidebar>{CHATTER}</div></div>",
+    f"<header><h1>Site</h1></header><div class='content-sidebar-wrap'><article>«{HEADED}»</article></div>",
+    f"<article class='post comments-open'>«{PARAGRAPHS}»</article><div id=comments><p>{CHATTER}</div>",
+    f"<div class='post comments-open'>«{HEADED}»</div><ol class='comment-list'><li><article>{CHATTER}</article></ol>",
+    f"<article>«{HEADED}<section id='social-impact'><h2>Social impact</h2><p>{BLURB}</section>{PARAGRAPHS}»</article>",
+    f"<article>«{HEADED}<h2 id='related-work'>Related work</h2>{PARAGRAPHS}»<div class=related>{LINKS}</div></article>",
+    f"<article>«<h1>Big news</h1><div><div>{PARAGRAPHS}</div></div>»</article>",
+    f"<div>{LINKS}</div><div>«<h1>Big news</h1><div><div>{PARAGRAPHS}</div></div>»</div><div><div>{BLURB}</div></div>",
+    f"<nav>{LINKS}</nav><article>«{HEADED}<ul><li>one</li><li>two</li><li><a href=x>three</a></li></ul>»</article>",
+    f"<nav>{LINKS}</nav><article>«{HEADED}<table>{CELLS}</table>{PARAGRAPHS}»</article><footer>{BLURB}</footer>",
+    f"<div>{LINKS}</div><div class=x1>«{HEADED}<table>{CELLS}</table><ol><li>one<li>two</ol>»</div><div>{LINKS}</div>",
+    f"<article>«<header><h1>Big news</h1></header><p>{FIRST}»<div class='adSlot'>{BLURB}</div>«<p>{SECOND}</p>»"
+    f"<div class='social-share'>{LINKS}</div><section id=comments><h2>Comments</h2><p>{CHATTER}</section></article>",
+    f"<aside><article><p>{BLURB}</article></aside><main><article>«{HEADED}»</article></main>",
+]
 ODD_PAGES = {
     None: "",
     "": "",
@@ -57,6 +78,49 @@ def weights(spark, small_dir):
     return learn_weights(label_by_markup(read_input(spark, small_dir, "pages")))
 
 
+@pytest.fixture(scope="module")
+def weights_of_many_layouts(spark, tiny_dir):
+    return learn_weights(training_pages(read_input(spark, tiny_dir, "pages")))
+
+
+def extracted(spark, sources, weights):
+    return [row.text for row in extract_main_text(pages(spark, sources), weights).collect()]
+
+
+def test_misleading_layouts_give_their_whole_text_with_weights_from_other_pages(spark, weights_of_many_layouts):
+    sources = [re.sub("[«»]", "", source) for source in MISLEADING_LAYOUTS]
+    wanted = [" ".join(re.findall("«(.*?)»", source)) for source in MISLEADING_LAYOUTS]
+    expected = [article_of(f"<article>{part}</article>") for part in wanted]
+    assert extracted(spark, sources, weights_of_many_layouts) == expected
+    assert extracted(spark, sources, {}) != expected
+
+
+def test_weights_of_many_layouts_suit_plain_and_odd_pages_too(spark, weights_of_many_layouts):
+    expected = {**dict.fromkeys(LAYOUTS.values(), f"Big news {FIRST} {SECOND}"), **ODD_PAGES}
+    assert extracted(spark, expected, weights_of_many_layouts) == list(expected.values())
+
+
+def test_held_out_layouts_keep_their_words_and_lose_the_others(spark, weights_of_many_layouts):
+    vocabulary = [f"w{number}" for number in range(10**6)]
+    made_up = [make_up_page(vocabulary, seed) for seed in range(300)]
+    right = found = wanted = 0
+    texts = extracted(spark, [page.html for page in made_up], weights_of_many_layouts)
+    for page, text in zip(made_up, texts, strict=True):
+        left_out, words = set(), set()
+        for token in scan(page.html):
+            if token.element.offset in page.insets or token.element.parent in left_out:
+                left_out.add(token.element)
+            elif page.content_start <= token.offset < page.content_end:
+                words.update(token.text.split())
+        right, found, wanted = right + len(words & {*text.split()}), found + len({*text.split()}), wanted + len(words)
+    assert right / wanted > 0.98 and right / found > 0.98
+
+
+def test_the_first_and_shortest_of_equal_regions_wins(spark):
+    assert best_region([1, -1, 2, 0, -5, 2]) == slice(2, 3)
+    assert extracted(spark, ["<article>one two</article><article>three four</article>"], {}) == ["one two"]
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_no_region_scores_more(scores):
     sums = [sum(scores[start:end]) for start in range(len(scores) + 1) for end in range(start, len(scores) + 1)]
