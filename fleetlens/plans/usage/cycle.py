@@ -11,6 +11,7 @@ from fleetlens.operators.snapshots import stack_reports
 from fleetlens.plans.telemetry.upkeep import TelemetryStore
 from fleetlens.plans.usage.snapshot import UsageSnapshotJob
 from fleetlens.policy import EXPORT_TIME, LAST_CHECKIN_DAY, USAGE, UsagePolicy
+from fleetlens.sources.arrivals import ArrivalLedger
 from fleetlens.sources.files import Folder
 from fleetlens.sources.parquet import ParquetSource, Source
 from fleetlens.sources.scratch import scratch_path
@@ -28,11 +29,15 @@ class DailyCycle:
     def __init__(self, spark: SparkSession, source: Source, destination: str) -> None:
         self.store = TelemetryStore(spark, f"{destination}/telemetry", source)
         self.job = UsageSnapshotJob(spark, self.store, destination)
+        self._merged = ArrivalLedger(spark, f"{destination}/days/merged", "checkin_id", "received_at")
         self._begun = Folder(spark, f"{destination}/days/begun")
         self._finished = Folder(spark, f"{destination}/days/finished")
 
     def run_day(self, day: date, policy: UsagePolicy) -> None:
-        """Merge what was received since the last finished day and report on it. A finished day is left as it is."""
+        """Merge all check-ins received by the day's end that are not merged yet, and report on the day.
+
+        A finished day is left as it is, so a check-in that lands after its own day has run is merged with the next.
+        """
         name = day.isoformat()
         if self._finished.has(name):
             return
@@ -40,10 +45,11 @@ class DailyCycle:
             raise ValueError(f"the telemetry tables have moved on past {day}")
         if not self._begun.has(name):
             self._begun.publish(name, self.job.start(datetime.combine(day, RUN_TIME), replace(policy, as_of=day)).id)
-        arrivals = self.store.initial["checkins"].where(F.col("received_at") < zoneless(day + timedelta(1)))
-        if finished := self._finished.names():
-            arrivals = arrivals.where(F.col("received_at") >= zoneless(date.fromisoformat(finished[-1]) + timedelta(1)))
-        self.store.merge_all(arrivals)
+        # Once a day's reports may have begun, nothing more is merged, so that they all show the same tables.
+        if self._merged.mark("day") != day.toordinal():
+            received = self.store.initial["checkins"].where(F.col("received_at") < zoneless(day + timedelta(1)))
+            with self._merged.take(received, {"day": day.toordinal()}) as arrivals:
+                self.store.merge_all(arrivals)
         self.job.resume(self._begun.read(name))
         self._finished.publish(name, "")
 
