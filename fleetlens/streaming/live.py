@@ -24,7 +24,7 @@ FINISHED_DATE_WRITES = 4
 class LiveTable:
     """A ``stream``, how to ``absorb`` a batch of it into tables below ``folder``, and how to ``read`` the result.
 
-    A ``stateful`` stream is an aggregate, and each of its batches holds the groups that have changed.
+    A ``stateful`` stream keeps state in Spark, and each of its batches holds what has changed there.
     """
 
     stream: DataFrame

@@ -4,72 +4,37 @@ What is stored does not depend on the report day, the aliases or the application
 later ``as_of`` or new aliases and carries on from where it was.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import PERIODS
+from fleetlens.functions.times import PERIODS, epoch_seconds
 from fleetlens.operators import usage
-from fleetlens.operators.checkins import CHECKIN_ORDER, usable
+from fleetlens.operators.checkins import usable
 from fleetlens.operators.periods import multi_period_union
-from fleetlens.operators.rows import latest
 from fleetlens.policy import AT_LAST_CHECKIN, USAGE, UsagePolicy
 from fleetlens.sources.parquet import ParquetSource
-from fleetlens.sources.scratch import computed, scratch_path
-from fleetlens.sources.tables import KeyedTable, Table
+from fleetlens.sources.scratch import scratch_path
+from fleetlens.sources.tables import Table
 from fleetlens.streaming.live import BATCH_MARK, LiveTable, lacks_batch
+from fleetlens.streaming.moves import state_moves
 
-
-class StateTally:
-    """The newest state of each key, and the ``count`` of keys per value of the ``counted`` columns.
-
-    A key that moves on is withdrawn from its old count and added to its new one, so no batch recounts the rest.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], order: Sequence[str], counted: Sequence[str]
-    ) -> None:
-        self.states = KeyedTable(spark, f"{folder}/states", keys)
-        self.counts = Table(spark, f"{folder}/counts")
-        self.order = order
-        self.counted = counted
-
-    def absorb(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Take in a batch. The counts are committed first: until the states are too, a replay finds the same moves."""
-        if not lacks_batch(self.states, batch_id):
-            return
-        keys, marks = self.states.keys, {BATCH_MARK: batch_id}
-        with computed(latest(arrivals, keys, self.order)) as newest:
-            stored = self.states.lookup(newest) if self.states.exists() else newest.limit(0)
-            state = F.struct(*self.order, *(name for name in newest.columns if name not in self.order))
-            old = stored.select(*keys, state.alias("old"))
-            pairs = newest.select(*keys, state.alias("new")).join(old, keys, "left")
-            with computed(pairs.where("old IS NULL OR new > old")) as moves:
-                if lacks_batch(self.counts, batch_id):
-                    self.counts.replace(self._counts_after(moves), marks)
-                self.states.merge(moves.select("new.*"), marks=marks)
-
-    def _counts_after(self, moves: DataFrame) -> DataFrame:
-        signed = moves.selectExpr("stack(2, new, 1L, old, -1L) AS (state, count)").where("state IS NOT NULL")
-        changes = signed.select(*(f"state.{name}" for name in self.counted), "count")
-        if self.counts.exists():
-            changes = self.counts.read().unionByName(changes)
-        return changes.groupBy(*self.counted).agg(F.sum("count").alias("count")).where("count != 0")
+# A batch appends its differences to the counts, which are added up into one write once they have so many.
+COUNT_WRITES = 64
 
 
 def live_users_report(checkins: DataFrame, aliases: DataFrame, folder: str, policy: UsagePolicy) -> LiveTable:
     """Active installs per period and release, each install counted under its newest check-in."""
-    counted = ["app_name", "app_build", "day"]
-    states = usable(checkins).withColumn("day", F.to_date("seen_at")).select("user_id", *CHECKIN_ORDER, *counted)
+    states = usable(checkins).withColumn("day", F.to_date("seen_at"))
+    order = [epoch_seconds("seen_at") * 1_000_000, F.col("checkin_id")]
 
     def report(counts: DataFrame) -> DataFrame:
         active = multi_period_union(usage.product_filter(counts, policy), "day", policy.as_of)
         labelled = usage.normalize_build_version(active, aliases, policy)
         return usage.sum_users(labelled.withColumnRenamed("count", "user_count"), "version")
 
-    tally = StateTally(checkins.sparkSession, folder, ["user_id"], CHECKIN_ORDER, counted)
-    return _live_report(states, folder, tally, report)
+    return _live_report(state_moves(states, ["user_id"], order, ["app_name", "app_build", "day"]), folder, report)
 
 
 def live_modules_report(
@@ -84,8 +49,8 @@ def live_modules_report(
         active = multi_period_union(counts, "day", policy.as_of)
         return usage.catalog_zero_fill(catalog, active.groupBy("module").pivot("type", PERIODS).sum("count"))
 
-    tally = StateTally(module_usage.sparkSession, folder, ["module", "user_id"], ["day"], ["module", "day"])
-    return _live_report(states, folder, tally, report)
+    moves = state_moves(states, ["module", "user_id"], [F.unix_date("day")], ["module", "day"])
+    return _live_report(moves, folder, report)
 
 
 def stream_users_report(
@@ -104,17 +69,22 @@ def stream_modules_report(
     return live_modules_report(tables.stream("module_usage"), tables["known_modules"], folder, policy).catch_up()
 
 
-def _live_report(
-    states: DataFrame, folder: str, tally: StateTally, build: Callable[[DataFrame], DataFrame]
-) -> LiveTable:
-    report = Table(states.sparkSession, f"{folder}/report")
+def _live_report(moves: DataFrame, folder: str, build: Callable[[DataFrame], DataFrame]) -> LiveTable:
+    """A report that is built from the number of keys in each state, which is the sum of all ``moves`` so far."""
+    counts, report = (Table(moves.sparkSession, f"{folder}/{name}") for name in ("counts", "report"))
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.drop("count").columns).agg(F.sum("count").alias("count")).where("count != 0")
 
     def publish() -> None:
-        report.replace(build(tally.counts.read()))
+        report.replace(build(added_up(counts.read())))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        tally.absorb(batch, batch_id)
+        if lacks_batch(counts, batch_id):
+            counts.append(added_up(batch), {BATCH_MARK: batch_id})
+        if sum(map(len, counts.version().writes.values())) >= COUNT_WRITES:
+            counts.replace(added_up(counts.read()))
         publish()
 
     # A restart without new rows runs no batch, yet it may have been given another report day.
-    return LiveTable(states, folder, absorb, report.read, when_idle=publish)
+    return LiveTable(moves, folder, absorb, report.read, stateful=True, when_idle=publish)

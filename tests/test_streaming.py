@@ -36,7 +36,7 @@ class Feed:
     ("job", "table", "stopped_table", "statement"),
     [
         (ingest.stream_checkin_ingest, "checkins", "quarantine", None),
-        (reports.stream_users_report, "checkins", "states", None),
+        (reports.stream_users_report, "checkins", "counts", None),
         (reports.stream_users_report, "checkins", "report", None),
         (reports.stream_modules_report, "module_usage", "counts", "modules_report"),
         (activity.stream_surface_totals, "checkins", "totals", None),
@@ -135,6 +135,32 @@ def test_the_report_day_can_move_without_new_rows(spark, tiny_dir, tmp_path):
     assert {row.type for row in later.collect()} == {"7day", "30day"}
 
 
+def test_a_batch_of_a_live_report_writes_in_proportion_to_its_own_keys(spark, tiny_dir, tmp_path):
+    feed = Feed(tmp_path, tiny_dir, "checkins")
+
+    def state_written(users, day):
+        before = set(tmp_path.rglob("*"))
+        seen = f"2024-02-0{day}"
+        feed.deliver([checkin(10 * user + day, user, seen, app_build=f"{day}.0.0+{user}") for user in range(users)])
+        report = reports.stream_users_report(spark, feed.data_dir, feed.output)
+        return report, sum(file.stat().st_size for file in set(tmp_path.glob("out/checkpoint/state/**/*.*")) - before)
+
+    (_, first), (report, second) = state_written(20_000, day=3), state_written(100, day=4)
+    assert 0 < second < first / 30
+    assert Table(spark, f"{feed.output}/counts").read().count() == 20_000 + 2 * 100
+    assert bag(report.where("type = '1day'").drop("type")) == bag([("3.0.0", 19_900), ("4.0.0", 100)])
+
+
+def test_the_differences_of_a_live_report_are_added_up_now_and_then(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "COUNT_WRITES", 2)
+    feed = Feed(tmp_path, tiny_dir, "checkins")
+    for number, seen in enumerate(["1969-12-31", "2024-02-04"]):
+        feed.deliver([checkin(-number, 1, seen, app_build=f'{number}.0.0 "ü"\n'), checkin(-9 - number, 1, seen)])
+        report = reports.stream_users_report(spark, feed.data_dir, feed.output)
+    assert {row[1:] for row in report.collect()} == {("1.0.0", 1)}
+    assert bag(Table(spark, f"{feed.output}/counts").read().select("app_build", "count")) == bag([('1.0.0 "ü"\n', 1)])
+
+
 def test_a_running_stream_can_be_read_between_batches(spark, tiny_dir, tmp_path):
     feed = Feed(tmp_path, tiny_dir, "checkins")
     totals = activity.live_surface_totals(ParquetSource(spark, feed.data_dir).stream("checkins"), feed.output)
