@@ -49,8 +49,9 @@ def live_daily_active_installs(checkins: DataFrame, folder: str, policy: UsagePo
     def count(batch_id: int, new: DataFrame, days: list[date]) -> None:
         visits = new.groupBy(visit).agg(F.count("*").alias("checkins"), F.count_if("is_late").alias("late"))
         earlier = (counted.read(days) if counted.exists() else new.limit(0)).select(visit)
-        returning = earlier.distinct().withColumn("user_count", F.lit(0))
-        increments = skew_join(visits, returning, visit, "left").fillna(1, ["user_count"])
+        returning = skew_join(earlier, new.select("user_id").distinct(), ["user_id"], "left_semi").distinct()
+        matched = skew_join(visits, returning.withColumn("user_count", F.lit(0)), visit, "left")
+        increments = matched.fillna(1, ["user_count"])
         _add_to(totals, increments, batch_id, dict.fromkeys(["user_count", "checkins", "late"], F.sum))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
@@ -82,9 +83,10 @@ def live_install_sessions(checkins: DataFrame, folder: str, gap_minutes: int = S
         stored = sessions.version()
         near = [end_day for end_day in stored.writes if is_near(end_day, stored.marks[end_day], days)]
         spans = new.selectExpr("user_id", "seen_at AS session_start", "seen_at AS session_end", "1L AS checkins")
-        if near:
-            spans = spans.unionByName(sessions.read(near).drop("end_day"))
-        united = merge_sessions(spans, gap_minutes * 60)
+        nearby = sessions.read(near).drop("end_day") if near else spans.limit(0)
+        users = new.select("user_id").distinct()
+        touched, others = (skew_join(nearby, users, ["user_id"], how) for how in ("left_semi", "left_anti"))
+        united = merge_sessions(spans.unionByName(touched), gap_minutes * 60).unionByName(others)
         with computed(united.withColumn("end_day", F.to_date("session_end"))) as merged:
             reaches = merged.groupBy("end_day").agg(F.min(F.to_date("session_start"))).collect()
             marks = {str(end_day): start.toordinal() for end_day, start in reaches}
