@@ -1,5 +1,7 @@
 """A dry run of the usage job: the reports as JSON Lines for inspection, unvalidated, with history left alone."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from fleetlens.sources.parquet import ParquetSource, Source
 from fleetlens.sources.scratch import scratch_path
 
 ALL_TIME = "all"
+STATUS_FILE, COMPLETE = "_status", "complete"
 
 
 class ReportExport:
-    """A folder that holds the export in the 16 files ``<report>/<period>.json``, which each run writes over.
+    """A folder that holds the export in the files ``<report>/<period>/part-<number>.json``, which each run writes over.
 
-    Nothing else in the folder is touched, and no file is before all reports have been built.
+    The executors write all reports to a hidden draft, whose files are then moved into place. Parts that a smaller
+    export does not need are left empty, so any reader finds only the newest rows. Nothing else is touched.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -26,30 +30,48 @@ class ReportExport:
         self.folder = folder
 
     def replace(self, source: Source, policy: UsagePolicy) -> None:
-        """Export every report and period. The file of a period without rows is empty."""
-        staging = scratch_path(self.spark, "export")
+        """Export every report and period. A period without rows has one empty part."""
+        root = Folder(self.spark, self.folder)
+        with root.draft() as draft:
+
+            def build(report: Report) -> None:
+                period = F.col("type") if report.periodic else F.lit(ALL_TIME)
+                writer = report.build(source, policy).withColumn("period", period).write.partitionBy("period")
+                writer.json(f"{self.folder}/{draft}/{report.name}", ignoreNullFields=False, compression="none")
 
-        def build(report: Report) -> None:
-            period = F.col("type") if report.periodic else F.lit(ALL_TIME)
-            writer = report.build(source, policy).withColumn("period", period).write.partitionBy("period")
-            writer.json(f"{staging}/{report.name}", ignoreNullFields=False, compression="none")
+            def publish(report: Report) -> None:
+                for period in _period_names(report):
+                    self._move_parts(root, f"{draft}/{report.name}/period={period}", f"{report.name}/{period}")
 
-        side_by_side(self.spark, build, REPORTS)
-        for report in REPORTS:
-            for period in _period_names(report):
-                parts = Folder(self.spark, f"{staging}/{report.name}/period={period}")
-                Folder(self.spark, f"{self.folder}/{report.name}").fill(f"{period}.json", parts)
+            side_by_side(self.spark, build, REPORTS)
+            root.write(STATUS_FILE, "being replaced")
+            side_by_side(self.spark, publish, REPORTS)
+            root.write(STATUS_FILE, COMPLETE)
 
     def read(self) -> DataFrame:
-        """The export, stacked."""
+        """The export, stacked. One that a stopped run has only partly replaced is refused."""
+        root = Folder(self.spark, self.folder)
+        if not root.has(STATUS_FILE) or root.read(STATUS_FILE) != COMPLETE:
+            raise FileNotFoundError(f"{self.folder} holds no complete export")
 
         def read_report(report: Report) -> DataFrame:
             schema = ", ".join(f"{name} {'BIGINT' if name == report.measure else 'STRING'}" for name in report.columns)
-            files = [f"{self.folder}/{report.name}/{period}.json" for period in _period_names(report)]
+            files = [f"{self.folder}/{report.name}/{period}/part-*.json" for period in _period_names(report)]
             return self.spark.read.json(files, schema, mode="FAILFAST")
 
         return stack_reports(read_report)
 
+    def _move_parts(self, root: Folder, written: str, target: str) -> None:
+        parts = Folder(self.spark, f"{self.folder}/{written}").names()
+        for number in count():
+            name = f"{target}/part-{number:05}.json"
+            if number < len(parts):
+                root.move(f"{written}/{parts[number]}", name)
+            elif number == 0 or root.has(name):
+                root.write(name, "")
+            else:
+                break
+
 
 def usage_snapshot_dry_run(
     spark: SparkSession, data_dir: str, output: str | None = None, policy: UsagePolicy = USAGE

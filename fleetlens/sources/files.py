@@ -1,9 +1,9 @@
 """Small files on whichever file system Spark writes the data to."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._gateway = spark.sparkContext._gateway
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -30,15 +31,32 @@ class Folder:
 
     def read(self, name: str) -> str:
         """The text of a file."""
-        with closing(self._open(name)) as stream:
+        with closing(self._fs.open(self._path_class(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def fill(self, name: str, parts: "Folder") -> None:
-        """Write the files of ``parts``, end to end, into one file, in place of what it held. Nothing is buffered."""
-        with closing(self._fs.create(self._path_class(self._path, name), True)) as target:
-            for part in parts.names():
-                with closing(parts._open(part)) as source:
-                    source.transferTo(target)
+    def write(self, name: str, text: str) -> None:
+        """Give a file this text in place of any it had."""
+        with closing(self._fs.create(self._path_class(self._path, name), True)) as stream:
+            stream.write(text.encode())
+
+    def move(self, name: str, new_name: str) -> None:
+        """Make a file the new version of another, or of one that does not exist yet, without copying its content."""
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        source, target = (self._fs.makeQualified(self._path_class(self._path, entry)) for entry in (name, new_name))
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        self._fs.mkdirs(target.getParent())
+        hadoop.FileContext.getFileContext(target.toUri(), self._fs.getConf()).rename(source, target, options)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The name of a new hidden folder within this one, which goes again when the block ends."""
+        name = f"_draft-{uuid4().hex}"
+        self._fs.mkdirs(self._path_class(self._path, name))
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._path_class(self._path, name), True)
 
     def publish(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. Raises ``FileExistsError`` if the name is taken."""
@@ -55,6 +73,3 @@ class Folder:
         if not published:
             problem = FileExistsError if self.has(name) else OSError
             raise problem(f"cannot create {name} in {self.path}")
-
-    def _open(self, name: str) -> JavaObject:
-        return self._fs.open(self._path_class(self._path, name))

@@ -8,13 +8,14 @@ from py4j.protocol import Py4JJavaError
 
 from fleetlens.operators.snapshots import MODULES, PLATFORMS, SURFACE_TOTALS, USERS, stack_reports
 from fleetlens.operators.telemetry import INSTALL_STATE
-from fleetlens.plans.usage.dry_run import usage_snapshot_dry_run
+from fleetlens.plans.usage.dry_run import ReportExport, usage_snapshot_dry_run
 from fleetlens.plans.usage.snapshot import IncompleteRunError, UsageSnapshotJob, task_totals
 from fleetlens.plans.usage.stores import DatabaseHistory
 from fleetlens.policy import EXPORT_TIME, USAGE, UsagePolicy
 from fleetlens.sources.database import Database
+from fleetlens.sources.files import Folder
 from fleetlens.sources.parquet import ParquetSource
-from tests.support import at, bag, frame, sql_rows, stop_before_commit, write_tables
+from tests.support import Stop, at, bag, frame, sql_rows, stop_before_commit, write_tables
 
 
 def job_on(spark, data_dir, destination):
@@ -91,22 +92,38 @@ def test_a_dry_run_replaces_the_export_before_it(spark, tiny_dir, rough_dir, tmp
     def lines_of(pattern):
         return [json.loads(line) for file in tmp_path.glob(f"out/{pattern}") for line in file.read_bytes().splitlines()]
 
-    output, notes = str(tmp_path / "out"), tmp_path / "out/users/notes.txt"
+    output, notes = str(tmp_path / "out"), tmp_path / "out/users/1day/notes.txt"
     usage_snapshot_dry_run(spark, tiny_dir, output)
     notes.write_text("not ours")
+    # As if the first export had needed two parts.
+    parts = tmp_path / "out/modules/7day"
+    (parts / "part-00001.json").write_bytes((parts / "part-00000.json").read_bytes())
     one_old_install = write_tables(tmp_path / "in", installs=[(1, "main-app", *"1234", None, at("2024-01-05"))])
     assert usage_snapshot_dry_run(spark, one_old_install, output).count() == len(lines_of("**/*.json")) == 3
-    assert (tmp_path / "out/users/1day.json").read_text() == ""
+    assert (tmp_path / "out/users/1day/part-00000.json").read_text() == ""
 
     expected = sql_rows(rough_dir, "stacked_reports")
     assert bag(usage_snapshot_dry_run(spark, rough_dir, output)) == bag(expected)
     assert len(lines_of("**/*.json")) == len(expected)
-    assert len(list(tmp_path.glob("out/**/*.json"))) == 16 and notes.read_text() == "not ours"
-    lines = lines_of("platforms/*.json")
+    assert len({file.parent for file in tmp_path.glob("out/**/*.json")}) == 16 and notes.read_text() == "not ours"
+    lines = lines_of("platforms/*/*.json")
     assert {tuple(line) for line in lines} == {("type", "platform", "arch", "user_count")}
     assert any(line["arch"] is None for line in lines)
 
 
+def test_a_half_replaced_export_is_not_read(spark, tiny_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    usage_snapshot_dry_run(spark, tiny_dir, str(tmp_path))
+    monkeypatch.setattr(Folder, "move", stop)
+    with pytest.raises(Stop):
+        usage_snapshot_dry_run(spark, tiny_dir, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no complete export"):
+        ReportExport(spark, str(tmp_path)).read()
+    assert not list(tmp_path.glob("_draft*"))
+
+
 @pytest.mark.parametrize("url", ["", "jdbc:mariadb://db.example/telemetry"])
 def test_a_url_that_spark_would_misread_is_refused(spark, url):
     with pytest.raises(ValueError, match="jdbc:"):
