@@ -1,6 +1,6 @@
 """What repositories depend on, and what follows from the graph that this forms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.blobs import decoded_text
@@ -35,16 +35,33 @@ def needs_graph(repo_files: DataFrame, names: EcosystemNames) -> DataFrame:
 
 
 def blast_radius(needs: DataFrame, module_users: DataFrame, names: EcosystemNames) -> DataFrame:
-    """For each needed package, the repositories and module users that a bad release of it would reach."""
-    reach = materialize(shortest_distances(needs).withColumnRenamed("target", "package"))
-    repos = reach.groupBy("package").agg(
-        F.count_if(F.col("distance") == 1).alias("direct_repos"),
-        F.count("*").alias("reached_repos"),
-        F.max("distance").alias("max_distance"),
+    """For each needed package, the repositories and module users that a bad release of it would reach.
+
+    A library is a package that both needs and is needed. Whatever reaches a repository indirectly does so through its
+    libraries, so repositories with the same libraries are merged into one weighted *family* first. The closure is built
+    over the libraries alone and extended to the families, and never has a row per repository and package.
+    """
+    libraries = materialize(needs.select("target").intersect(needs.select("source")))
+    on_libraries = materialize(skew_join(needs, libraries, ["target"], "left_semi"))
+    members = materialize(on_libraries.groupBy("source").agg(F.to_json(_set_digest("target")).alias("family")))
+    families = materialize(members.groupBy("family").agg(F.min("source").alias("source"), F.count("*").alias("weight")))
+    of_libraries = materialize(skew_join(needs, libraries.toDF("source"), ["source"], "left_semi"))
+    first_steps = skew_join(on_libraries, families, ["source"]).selectExpr("family", "weight", "target AS source")
+    chains = block_join(materialize(first_steps), materialize(shortest_distances(of_libraries)), ["source"])
+    indirect = materialize(chains.groupBy("family", "weight", "target").agg((F.min("distance") + 1).alias("distance")))
+
+    # The members of a family that need a package themselves are no further from it than that.
+    direct = skew_join(needs, members, ["source"], "left").groupBy("family", "target").agg(F.count("*").alias("direct"))
+    by_family = direct.join(indirect, ["family", "target"], "full").fillna(0, ["direct"])
+    repos = by_family.groupBy(F.col("target").alias("package")).agg(
+        F.sum("direct").alias("direct_repos"),
+        F.sum(F.greatest("direct", "weight")).alias("reached_repos"),
+        F.expr("max(IF(weight > direct, distance, 1)) AS max_distance"),
     )
-    uses = _as_package(with_module_repo(module_users, names), names, "source").select("user_id", "source")
-    counts = _users_reached(reach.select("package", "source"), uses)
-    return repos.join(counts, "package", "left").fillna(0, ["user_count"])
+    uses = materialize(_as_package(with_module_repo(module_users, names), names, "source").select("user_id", "source"))
+    family_uses = skew_join(uses, members, ["source"]).select("user_id", "family").distinct()
+    reach = needs.selectExpr("target AS package", "source").union(indirect.select("target", "family"))
+    return repos.join(_users_reached(reach, uses.union(family_uses)), "package", "left").fillna(0, ["user_count"])
 
 
 def rollout_waves(needs: DataFrame, repos: DataFrame, names: EcosystemNames) -> DataFrame:
@@ -72,8 +89,7 @@ def _users_reached(reach: DataFrame, uses: DataFrame) -> DataFrame:
     """
     exposed = materialize(skew_join(uses, reach.select("source").distinct(), ["source"], "left_semi"))
     in_use = materialize(skew_join(reach, exposed.select("source").distinct(), ["source"], "left_semi"))
-    # A 128-bit digest of a set, which unlike a list of its members can be added up from parts.
-    sources = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "source")) for seed in (1, 2))).alias("sources")
+    sources = _set_digest("source").alias("sources")
     packages, users = in_use.groupBy("package").agg(sources), exposed.groupBy("user_id").agg(sources)
     first_packages = packages.groupBy("sources").agg(F.min("package").alias("package"))
     first_users = users.groupBy("sources").agg(F.min("user_id").alias("user_id"), F.count("*").alias("weight"))
@@ -86,5 +102,10 @@ def _users_reached(reach: DataFrame, uses: DataFrame) -> DataFrame:
     return skew_join(packages, counts, ["sources"]).drop("sources")
 
 
+def _set_digest(column: str) -> Column:
+    """128 bits for a set of distinct values, which unlike a list of them can be added up from parts."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (1, 2)))
+
+
 def _as_package(rows: DataFrame, names: EcosystemNames, column: str) -> DataFrame:
     return rows.withColumn(column, F.concat(F.lit(names.package_scope), "repo"))

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.rows import skew_join
+from fleetlens.operators.rows import block_join, skew_join
 from fleetlens.sources.scratch import materialize, next_pass, release
 
 # PageRank stores its values and measures their change after every so many passes.
@@ -131,7 +131,7 @@ def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
 
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
     onward = second.selectExpr("source AS target", "target AS next_target", "distance AS next_distance")
-    joined = skew_join(first, onward, ["target"])
+    joined = block_join(first, onward, ["target"])
     return joined.selectExpr("source", "next_target AS target", "distance + next_distance AS distance")
 
 

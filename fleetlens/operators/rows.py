@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.sources.scratch import materialize
 
+# A join that gives so many rows at most for each one it reads is still split well enough by adaptive execution.
+_MILD_FAN_OUT = 8
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
@@ -51,19 +54,25 @@ def block_join(left: DataFrame, right: DataFrame, keys: list[str], block_rows: i
     """An inner join in which a key may have many rows on both sides. Each side is read twice.
 
     Adaptive execution judges a task by what it reads, and so misses one that multiplies a few rows into millions. Here
-    both sides of a large key are cut into blocks, and each two blocks meet in a task of their own.
+    both sides of a large key are cut into blocks, and each two blocks meet in a task of their own. If no key
+    multiplies like that, it is an ordinary join.
     """
     tasks = shuffle_partitions(left.sparkSession)
 
-    def block_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(keys).agg(F.least(F.ceil(F.count("*") / block_rows), F.lit(tasks)).alias(name))
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.count("*").alias(name))
 
-    grids = block_counts(left, "_row").join(block_counts(right, "_column"), keys)
+    blocks = {name: F.least(F.ceil(F.col(name) / block_rows), F.lit(tasks)) for name in ("_row", "_column")}
+    multiplies = F.least("_row", "_column") > _MILD_FAN_OUT
+    grids = sizes(left, "_row").join(sizes(right, "_column"), keys).withColumns({**blocks, "_multiplies": multiplies})
     large = materialize(grids.where("_row * _column > 1"))
+    if large.where("_multiplies").isEmpty():
+        others = [name for name in left.columns + right.columns if name not in keys]
+        return skew_join(left.dropna(subset=keys), right, keys).select(*keys, *others)
     cell = [*keys, "_row", "_column"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = skew_join(rows, large, keys, "left").fillna(1, [own, other])
+        sized = skew_join(rows, large.drop("_multiplies"), keys, "left").fillna(1, [own, other])
         placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(tasks, *cell)
 

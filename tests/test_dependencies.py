@@ -4,7 +4,10 @@ from contextlib import suppress
 
 import pytest
 
+from fleetlens.operators.dependencies import blast_radius
 from fleetlens.plans.compliance import dependencies
+from fleetlens.policy import NAMES
+from fleetlens.sources.scratch import materialize
 from tests import plain_graphs
 from tests.plain_compliance import decode
 from tests.support import bag, records, sql_rows
@@ -34,19 +37,36 @@ def test_inventory(spark, dirty_dir, declared):
     assert bag(dependencies.dependency_inventory(spark, dirty_dir)) == bag(expected)
 
 
-def test_blast_radius(spark, dirty_dir, needs):
+def plain_blast_radius(needs, module_users):
     users, reach = defaultdict(set), defaultdict(dict)
-    for user, module in sql_rows(dirty_dir, "module_users"):
+    for user, module in module_users:
         users[f"@acme/plugin-module-{module}"].add(user)
     for (dependent, package), distance in plain_graphs.distances(needs).items():
         reach[package][dependent] = distance
-    expected = [
+    return [
         (package, [*far.values()].count(1), len(far), max(far.values()), len({u for repo in far for u in users[repo]}))
         for package, far in reach.items()
     ]
+
+
+def test_blast_radius(spark, dirty_dir, needs):
+    expected = plain_blast_radius(needs, sql_rows(dirty_dir, "module_users"))
     assert bag(dependencies.dependency_blast_radius(spark, dirty_dir)) == bag(expected)
 
 
+def test_the_dependents_of_a_hub_are_not_multiplied_by_its_needs(spark, monkeypatch):
+    leaves = [f"@acme/plugin-module-{number}" for number in range(300)]
+    needs = {("hub", f"tool-{number}") for number in range(300)} | {("hub", "ring"), ("ring", "hub"), ("ring", "base")}
+    needs |= {(leaf, need) for number, leaf in enumerate(leaves) for need in ("hub", "base", f"tool-{number}")}
+    module_users = [(number // 3, str(number)) for number in range(200)]
+    frames, stored = type(spark.range(0)), []
+    write = frames.write.fget
+    monkeypatch.setattr(frames, "write", property(lambda rows: stored.append(rows.count()) or write(rows)))
+    tables = map(spark.createDataFrame, [needs, module_users], [["source", "target"], ["user_id", "module"]])
+    assert bag(blast_radius(*map(materialize, tables), NAMES)) == bag(plain_blast_radius(needs, module_users))
+    assert max(stored) < 2 * len(needs)
+
+
 def test_rollout_waves(spark, dirty_dir, needs):
     listed = {f"@acme/{row['repo']}": row["repo"] for row in records(dirty_dir, "repos")}
     internal = {edge for edge in needs if set(edge) <= listed.keys()}
