@@ -2,49 +2,41 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import first_label
 from fleetlens.functions.times import zoneless
 from fleetlens.functions.versions import bumped_package
-from fleetlens.models import classifier
+from fleetlens.models.traits import fit_weights, with_probability
 from fleetlens.operators.bumps import bot_pull_requests
 from fleetlens.operators.triage import decide
 from fleetlens.policy import TRIAGE, TriagePolicy
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.sources.scratch import scratch_path
+from fleetlens.sources.tables import store
 
 SCORING_DAY = date(2023, 12, 1)
+# The traits with the fewest values come first, so that they take up what all bumps have in common.
+TRAITS = ("decision", "leap", "package", "repository_url")
 
 
 def with_features(bumps: DataFrame) -> DataFrame:
-    """Add a bump's ``traits``: its repository, its package, how far the version leaps and what the triage decides."""
+    """Add what the triage's ``decision`` is, how far the version takes a ``leap``, and the ``package``."""
     old, new = F.col("from_numbers"), F.col("to_numbers")
     leaps = {"down": new < old, "major": new[0] > old[0], "minor": new[1] > old[1], "patch": new >= old}
-    traits = {
-        "repository": F.col("repository_url"),
-        "package": bumped_package("title"),
-        "leap": first_label(leaps, "unknown"),
-        "decision": F.col("decision"),
-    }
-    named = [F.concat(F.lit(f"{name}="), value) for name, value in traits.items()]
-    return decide(bumps).withColumn("traits", F.array_compact(F.array(named)))
-
-
-def train(bumps: DataFrame, day: date) -> PipelineModel:
-    """A model from just the bumps that were closed before ``day``. Each trait among them gets a weight of its own."""
+    return decide(bumps).withColumns({"leap": first_label(leaps, "unknown"), "package": bumped_package("title")})
+
+
+def train(bumps: DataFrame, day: date) -> DataFrame:
+    """A table of weights from just the bumps that were closed before ``day``, one for each trait's every value."""
     closed = with_features(bumps.where(F.col("closed_at") < zoneless(day)))
-    examples = closed.select("traits", F.isnotnull("merged_at").alias("label"))
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1)
-    return classifier.train(examples, vectorizer, blank=F.array(F.lit("")))
+    return fit_weights(closed.withColumn("label", F.isnotnull("merged_at")), TRAITS)
 
 
-def score(model: PipelineModel, bumps: DataFrame) -> DataFrame:
+def score(model: DataFrame, bumps: DataFrame) -> DataFrame:
     """Each bump's ``merge_probability``, next to whether it was ``merged`` if it is closed."""
-    scored = classifier.with_probability(model, with_features(bumps), "merge_probability")
+    scored = with_probability(model, with_features(bumps), TRAITS, "merge_probability")
     return scored.selectExpr("id", "IF(closed_at IS NULL, NULL, merged_at IS NOT NULL) AS merged", "merge_probability")
 
 
@@ -55,9 +47,8 @@ def bump_merge_likelihood(
     policy: TriagePolicy = TRIAGE,
     day: date = SCORING_DAY,
 ) -> DataFrame:
-    """Train a model of accepted bumps, save it at the unused path ``output``, and score those created from ``day``."""
+    """Train a model of accepted bumps, store it as the table ``output``, and score those created from ``day``."""
     pull_requests = ParquetSource(spark, data_dir)["pull_requests"]
     bumps = bot_pull_requests(pull_requests, policy, "title", "repository_url", "created_at", "closed_at", "merged_at")
-    model = train(bumps, day)
-    model.save(output or scratch_path(spark, "merge-model"))
+    model = store(train(bumps, day), output or scratch_path(spark, "merge-model"))
     return score(model, bumps.where(F.col("created_at") >= zoneless(day)))

@@ -6,13 +6,11 @@ module, the work grows only with the number of pairs of user and module that exi
 
 from datetime import date
 
-from pyspark.ml.feature import IDF, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import zoneless
-from fleetlens.models.segments import cluster, user_vectors
+from fleetlens.models.clustering import UNIT, cluster
 from fleetlens.operators.checkins import reported_modules
 from fleetlens.operators.modules import count_users
 from fleetlens.operators.rows import numbered, skew_join, top_per_group
@@ -49,16 +47,18 @@ def module_recommendations(
 
 def _tastes(uses: DataFrame) -> DataFrame:
     """Clusters by the direction of vectors in which a module weighs less the more users run it, but never nothing."""
-    vectors = user_vectors(uses)
-    rarity = IDF(inputCol="features").fit(vectors).idf.toArray()
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(rarity + 0.01), inputCol="features", outputCol="weighted")
-    return cluster(weighting.transform(vectors).selectExpr("user_id", "weighted AS features"), TASTES, "cosine")
+    rarity = F.log((uses.select("user_id").distinct().count() + 1) / (F.col("user_count") + 1)) + 0.01
+    rarities = count_users(uses).select("module", F.floor(rarity * 1000).alias("rarity"))
+    weighted = materialize(skew_join(uses, rarities, ["module"]))
+    lengths = weighted.groupBy("user_id").agg(F.expr("sqrt(sum(rarity * rarity)) AS length"))
+    value = F.ceil(UNIT * F.col("rarity") / F.col("length"))
+    return cluster(skew_join(weighted, lengths, ["user_id"]).withColumn("value", value), TASTES)
 
 
 def _rankings(uses: DataFrame, tastes: DataFrame) -> DataFrame:
     """Every module's ``score`` and ``place`` in every cluster.
 
-    The score is the geometric mean of the module's share in the cluster and overall: the former alone overrates the
+    The score is the mean of the module's share in the cluster and overall: the former alone overrates the
     modules that define a cluster for just those members who have chosen not to run them.
     """
     sizes = dict(tastes.groupBy("segment").count().collect())
@@ -69,7 +69,7 @@ def _rankings(uses: DataFrame, tastes: DataFrame) -> DataFrame:
     scores = (
         catalog.withColumn("segment", F.explode(F.lit(list(range(TASTES)))))
         .join(uses.join(tastes, "user_id").groupBy("segment", "module").count(), ["segment", "module"], "left")
-        .select("segment", "module", F.sqrt(within * overall).alias("score"))
+        .select("segment", "module", ((within + overall) / 2).alias("score"))
     )
     ordered = numbered(scores, ["segment", F.desc("score"), "module"], "place")
     return ordered.withColumn("place", F.col("place") - F.col("segment").cast("long") * catalog.count())

@@ -3,40 +3,15 @@
 ``uses`` has distinct rows of ``user_id`` and ``module`` and is read several times, so it should be stored.
 """
 
-from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fleetlens.operators.rows import numbered, skew_join
+from fleetlens.models.clustering import UNIT, cluster
+from fleetlens.operators.rows import skew_join
 from fleetlens.plans.insights.modules import module_users
 from fleetlens.policy import USAGE, UsagePolicy
 from fleetlens.sources.scratch import materialize
 
-PASSES = 8
-
-
-def user_vectors(uses: DataFrame) -> DataFrame:
-    """Each user's modules as sparse 0/1 ``features``, with a dimension for every module in use."""
-    catalog = numbered(uses.select("module").distinct(), ["module"], "number")
-    indices = F.sort_array(F.collect_list(F.col("number") - 1)).alias("indices")
-    owned = skew_join(uses, catalog, ["module"]).groupBy("user_id").agg(indices)
-    return materialize(owned.select("user_id", _ones_at(F.col("indices"), catalog.count()).alias("features")))
-
-
-def cluster(vectors: DataFrame, count: int, measure: str = "euclidean") -> DataFrame:
-    """The stored ``segment`` of each user, learned from the distinct vectors weighted by their users.
-
-    Bisecting k-means splits clusters through their centres. Unlike plain k-means it draws no starting points, so it
-    does not depend on the order of rows or spend its centres on test rigs that run hundreds of modules.
-    """
-    distinct = materialize(vectors.groupBy("features").count())
-    if distinct.count() < 2:
-        return materialize(vectors.select("user_id", F.lit(0).alias("segment")))
-    means = BisectingKMeans(k=count, maxIter=PASSES, seed=0, distanceMeasure=measure, weightCol="count")
-    return materialize(means.fit(distinct).transform(vectors).selectExpr("user_id", "prediction AS segment"))
-
 
 def with_distances(uses: DataFrame, segments: DataFrame) -> DataFrame:
     """Each user's ``module_count``, ``segment`` and exact squared ``distance`` from the segment's mean vector.
@@ -58,11 +33,4 @@ def with_distances(uses: DataFrame, segments: DataFrame) -> DataFrame:
 def install_segments(spark: SparkSession, data_dir: str, policy: UsagePolicy = USAGE, count: int = 6) -> DataFrame:
     """Cluster the active users by the modules they run, and tell how typical each is of its segment."""
     uses = materialize(module_users(spark, data_dir, policy))
-    return with_distances(uses, cluster(user_vectors(uses), count))
-
-
-def _ones_at(indices: Column, size: int) -> Column:
-    """A sparse vector. No built-in function makes one, but the JSON reader does, from the fields it is stored as."""
-    values = F.array_repeat(F.lit(1.0), F.size(indices)).alias("values")
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values)
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    return with_distances(uses, cluster(uses.withColumn("value", F.lit(UNIT)), count))

@@ -7,8 +7,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from fleetlens.models import churn, forecast, merges, recommendations, segments
-from fleetlens.plans.insights.modules import module_users
+from fleetlens.models.classifier import PRIOR_STRENGTH
+from fleetlens.models.clustering import UNIT, cluster
+from fleetlens.models.traits import fit_weights
 from fleetlens.sources.parquet import ParquetSource
+from fleetlens.sources.tables import read_table
 from tests.support import at, bag, checkin, frame, pull_request, records, sql_rows, write_tables
 
 
@@ -19,6 +22,18 @@ def area_under_curve(rows) -> float:
     return float((np.sign(true[:, None] - false).mean() + 1) / 2)
 
 
+@pytest.fixture
+def few_rows_collected(spark, monkeypatch):
+    frames = type(spark.range(0))
+    collect = frames.collect
+
+    def checked(rows):
+        assert len(collected := collect(rows)) <= 10
+        return collected
+
+    monkeypatch.setattr(frames, "collect", checked)
+
+
 def test_churn_is_predicted_on_a_later_fortnight(spark, large_dir):
     assert area_under_curve(churn.install_churn_model(spark, large_dir).collect()) >= 0.70
 
@@ -46,7 +61,7 @@ def test_merges_are_predicted_on_later_bumps(spark, rough_dir, tmp_path):
     assert area_under_curve(scored) >= 0.62
 
     unseen = [pull_request(1, "Bump new from 1.0.0 to 1.0.1"), pull_request(2, "Bump new from 1.0.0 to 2.0.0")]
-    model = PipelineModel.load(str(tmp_path / "model"))
+    model = read_table(spark, str(tmp_path / "model"))
     patch, major = merges.score(model, frame(spark, "pull_requests", unseen)).orderBy("id").collect()
     assert patch.merged is None and patch.merge_probability > major.merge_probability
 
@@ -74,23 +89,46 @@ def test_segments_explain_part_of_the_variety(spark, request, tables):
     assert distances.sum() <= 0.92 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
-def test_every_module_of_a_large_catalogue_has_its_own_dimension(spark, tmp_path):
+def test_a_large_catalogue_is_clustered_without_collecting_it(spark, tmp_path, few_rows_collected):
     owned = {user: [9 * kind + step for kind in (user % 6, user + 6) for step in range(9)] for user in range(2000)}
     catalog = [(number, "CONNECTION", f"module-{number}", "") for number in range(18_054)]
     uses = [(user, number, at("2024-01-30")) for user, numbers in owned.items() for number in numbers]
     data_dir = write_tables(tmp_path, known_modules=catalog, module_usage=uses)
-    vectors = [row.features for row in segments.user_vectors(module_users(spark, data_dir)).collect()]
-    assert len({index for vector in vectors for index in vector.indices}) == vectors[0].size == len(catalog)
 
     in_one_segment = sum(count * (1 - count / len(owned)) for count in Counter(use[1] for use in uses).values())
-    assert sum(row.distance for row in segments.install_segments(spark, data_dir).collect()) <= 0.92 * in_one_segment
+    result = segments.install_segments(spark, data_dir)
+    assert result.selectExpr("sum(distance)").first()[0] <= 0.92 * in_one_segment
+    assert result.selectExpr("segment", "user_id % 6").distinct().count() == 6
+
+
+def test_clustering_ends_with_every_user_at_its_nearest_centre(spark):
+    generator = np.random.default_rng(0)
+    tastes = np.where(generator.random((3, 12)) < 0.4, 0.85, 0.1)
+    vectors = generator.random((90, 12)) < tastes.repeat(30, axis=0)
+    vectors = vectors[vectors.any(axis=1)]
+    rows = [(user, f"module-{module}", UNIT) for user, module in np.argwhere(vectors).tolist()]
+    clustered = cluster(spark.createDataFrame(rows, ["user_id", "module", "value"]), 3, passes=6)
+    found = np.array([segment for _, segment in sorted(clustered.collect())])
+    centres = np.array([vectors[found == segment].mean(axis=0) for segment in range(3)])
+    assert (((vectors[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == found).all()
 
 
-def test_every_repository_has_its_own_weight_in_the_merge_model(spark):
+def test_every_repository_has_its_own_weight_in_the_merge_model(spark, few_rows_collected):
     one = frame(spark, "pull_requests", [pull_request(1, closed_at=at("2023-01-01"))]).drop("repository_url")
     bumps = one.selectExpr("*", "explode(CAST(sequence(1, 40000) AS ARRAY<STRING>)) AS repository_url")
-    vectorizer, regression = merges.train(bumps, merges.SCORING_DAY).stages
-    assert sum(trait.startswith("repository=") for trait in vectorizer.vocabulary) == 40_000 < regression.numFeatures
+    assert merges.train(bumps, merges.SCORING_DAY).where("trait = 'repository_url' AND weight < 0").count() == 40_000
+
+
+def test_trait_weights_approach_those_of_a_dense_regression(spark):
+    generator = np.random.default_rng(0)
+    colours, sizes = generator.integers(3, size=(2, 60))
+    labels = generator.random(60) < 1 / (1 + np.exp(colours - sizes))
+    design, weights = np.hstack([np.eye(3)[colours], np.eye(3)[sizes]]), np.zeros(6)
+    for _ in range(2000):
+        weights += 0.05 * (design.T @ (labels - 1 / (1 + np.exp(-design @ weights))) - PRIOR_STRENGTH * weights)
+    rows = zip(map(str, colours), map(str, sizes), labels.tolist(), strict=True)
+    fitted = fit_weights(spark.createDataFrame(rows, ["colour", "size", "label"]), ["colour", "size"], sweeps=5)
+    assert [weight for *_, weight in sorted(fitted.collect())] == pytest.approx(weights, abs=0.005)
 
 
 def test_equal_users_share_a_segment_even_when_there_are_few(spark, tmp_path):
