@@ -114,11 +114,13 @@ def changed_files(files: DataFrame, actions: DataFrame) -> DataFrame:
     A repository's step is left out altogether if any of its files is no longer the one that was planned for.
     """
     is_patch = F.col("action") == "patch"
-    patched = with_keys(decoded_text(F.when(is_patch, F.col("content"))), F.when(is_patch, F.col("payload")))
+    patched = with_keys(decoded_text("content"), F.when(is_patch, F.col("payload")))
     applies = F.expr("sha <=> base_sha AND (action = 'delete' OR text IS NOT NULL)")
     text = F.col("text")
     return (
-        actions.join(files.dropDuplicates(["repo", "path"]), ["repo", "path"], "left")
+        actions.join(files, ["repo", "path"], "left")
+        .withColumn("content", F.when(is_patch, F.col("content")))
+        .dropDuplicates(["repo", "step", "path"])
         .withColumn("text", F.when(is_patch, patched).otherwise(F.col("payload")))
         .withColumn("applies", F.every(applies).over(Window.partitionBy("repo", "step")))
         .where("applies")
