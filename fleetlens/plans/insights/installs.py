@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.times import LONGEST_PERIOD, days_between
-from fleetlens.operators import checkins, estimates, installs
+from fleetlens.operators import checkins, estimates, flows, installs
 from fleetlens.plans.insights.modules import module_users
 from fleetlens.policy import FIRST_CHECKIN_DAY, LAST_CHECKIN_DAY, USAGE, UsagePolicy
 from fleetlens.sources.parquet import ParquetSource
@@ -35,6 +35,18 @@ def release_adoption(spark: SparkSession, data_dir: str, policy: UsagePolicy = U
     return checkins.release_adoption(tables["checkins"], tables["build_aliases"], policy)
 
 
+def active_install_flows(
+    spark: SparkSession,
+    data_dir: str,
+    policy: UsagePolicy = USAGE,
+    first: date = FIRST_CHECKIN_DAY,
+    last: date = LAST_CHECKIN_DAY,
+) -> DataFrame:
+    """Each day's active installs per period, and how many of them stayed, are new, came back or fell silent."""
+    tables = ParquetSource(spark, data_dir)
+    return flows.install_flows(tables["checkins"], tables["installs"], policy, first, last)
+
+
 def upgrade_paths(spark: SparkSession, data_dir: str, policy: UsagePolicy = USAGE) -> DataFrame:
     """Which releases installs move between, and how often they go straight back."""
     tables = ParquetSource(spark, data_dir)

@@ -67,6 +67,8 @@ def test_empty_tables_give_an_empty_result(results_without_input, name):
     rows = results_without_input[name].result()
     if name in ("telemetry_integrity_audit", "telemetry_refresh"):
         assert [(row.bad_rows, row.total_rows) for row in rows] == [(0, 0)] * 13
+    elif name == "active_install_flows":
+        assert [row[2:] for row in rows] == [(0,) * 5] * 63 * 3
     else:
         assert rows == []
 
