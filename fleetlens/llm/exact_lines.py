@@ -21,7 +21,7 @@ _COMPARED_TOGETHER = 2**23
 
 @dataclass(frozen=True)
 class Lines:
-    """The ``texts``, ``lengths`` and two halves of 128-bit ``hashes`` of lines, and the ``bounds`` of each text's lines."""
+    """The ``texts``, ``lengths`` and two halves of 128-bit ``hashes`` of lines, and each text's ``bounds``."""
 
     texts: pa.Array
     lengths: np.ndarray
@@ -57,8 +57,8 @@ def mark_exact_copies(docs: DataFrame, wanted: Sieve = EVERYTHING, wanted_below:
     """The ``place`` of each line that is not blank, and whether it ``is_copy`` of a line in an earlier place.
 
     A line's first place is listed once, with its ``length`` and a 64-bit ``name``. The ``line`` itself comes along if
-    that name is ``wanted``, or its length is ``wanted_below``. Each task finds the copies among its own lines and spreads
-    them evenly, so a line that is in most documents comes to its reducer only seldom.
+    that name is ``wanted``, or its length is ``wanted_below``. Each task finds the copies among its own lines and
+    spreads them evenly, so a line that is in most documents comes to its reducer only seldom.
     """
     keyed = docs.select(document_key().alias("document"), text_of().alias("text"))
     place = f"place STRUCT<document: {keyed.schema['document'].dataType.simpleString()}, position: INT>"

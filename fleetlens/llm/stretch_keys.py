@@ -4,8 +4,8 @@ A long line cannot probe a shuffled index with all its substrings, and segments
 all over a large corpus. So a stretch of a few segments is keyed by the least hash among its substrings. Neighbouring
 stretches mostly have the same key, so a line indexes and probes all its stretches, at any offset, with few keys.
 
-A label holds that hash and the line's class of length as its key, and then a byte each for the line's length and for how
-far the substring lies off its middle. No close line differs in either measure by more than the allowance.
+A label holds that hash and the line's class of length as its key, and then a byte each for the line's length and for
+how far the substring lies off its middle. No close line differs in either measure by more than the allowance.
 """
 
 from collections.abc import Iterator
@@ -31,12 +31,12 @@ _MIXER_32, _MIXER_64 = 0x9E3779B1, np.uint64(0x9E3779B97F4A7C15)
 class Stretches:
     """A stretch spans up to ``window`` substrings of up to ``key_width`` bytes; short lines have shorter ones.
 
-    With the defaults it has 15 bytes in lines of 32 to 63 characters, and 24, 40, 66 and at most 111 in longer classes.
+    With the defaults it has 15 bytes in lines of 32 to 63 characters, and 24, 40, 66 and at most 79 in longer classes.
     Narrower keys withstand denser edits, but stock phrases then bring many unrelated lines together.
     """
 
-    key_width: int = 48
-    window: int = 64
+    key_width: int = 40
+    window: int = 40
 
     def __post_init__(self) -> None:
         if self.key_width < 2 or self.window < 1:
@@ -48,7 +48,7 @@ class Stretches:
         return min(isqrt(5 * shortest), self.key_width, shortest), min(max(shortest // 8, 1), self.window)
 
     def size(self, length: int) -> int:
-        """So many characters in a row, left intact between a line of that length and a longer one, give fitting labels."""
+        """So many characters in a row, intact in a line of that length and a longer one, give fitting labels."""
         return sum(self.shape(length.bit_length())) - 1
 
 

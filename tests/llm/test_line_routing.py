@@ -71,8 +71,8 @@ def test_the_sample_documents_lose_the_lines_that_all_pairs_say(spark, small_dir
     # An edit adds or removes ten runs of five letters at most, so most pairs need no distance.
     texts, lengths = list(firsts), np.array(list(map(len, firsts)))
     slots = ([zlib.crc32(text[at : at + 5].encode()) % 4096 for at in range(len(text) - 4)] for text in texts)
-    runs = np.array([np.packbits(np.bincount(np.array(some, int), minlength=4096) > 0) for some in slots]).view(np.uint64)
-    pairs = []
+    runs = np.array([np.packbits(np.bincount(np.array(some, int), minlength=4096) > 0) for some in slots])
+    runs, pairs = runs.view(np.uint64), []
     for later, text in enumerate(texts):
         allowed = np.minimum(lengths[:later], len(text)) // 10
         near = np.flatnonzero(np.abs(lengths[:later] - len(text)) <= allowed)
@@ -89,7 +89,7 @@ def test_the_sample_documents_lose_the_lines_that_all_pairs_say(spark, small_dir
 def test_lines_that_share_a_passage_are_searched_across_blocks(spark):
     generator = random.Random(0)
     passages, endings = ([letters(generator, length) for _ in range(count)] for length, count in ((40, 2), (24, 25)))
-    texts = [generator.choice(passages) + misspelt(ending, generator.randint(0, 9), generator) for ending in endings * 5]
+    texts = [generator.choice(passages) + misspelt(end, generator.randint(0, 9), generator) for end in endings * 5]
     expected = list(plain_dedup(texts, EditLimits()))
     assert deduplicated(spark, texts, routing=SegmentRouting(block_characters=500)) == expected
     assert 20 < expected.count("") < 100
