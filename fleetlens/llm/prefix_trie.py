@@ -50,19 +50,22 @@ class PrefixTrie:
     endings: DataFrame
 
 
-def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, capacity: int = CONTAINER_TURNS) -> PrefixTrie:
+def build_prefix_trie(
+    turns: DataFrame, conv_ids: DataFrame | None = None, capacity: int = CONTAINER_TURNS
+) -> PrefixTrie:
     """The trie of the conversations in ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns go by ``turn``, nulls first, and ties by their digest. A null role or text is empty, a text is read whole, and
-    a repeated row is a further turn. Rows without a ``conv_id`` belong to no conversation. ``conv_ids`` may name further
-    conversations, which have no turns. Without any conversation there is no root either.
+    a repeated row is a further turn. Rows without a ``conv_id`` belong to no conversation. ``conv_ids`` may name
+    further conversations, which have no turns. Without any conversation there is no root either.
 
     A container of several suffixes holds ``capacity`` turns at most, which does not change the result. One conversation
     is held as one row, like one document, at some dozens of bytes a turn.
     """
     conversations = materialize(_paths(turns, conv_ids))
-    distinct = materialize(conversations.groupBy("path").agg(F.expr("min(conv_id) conv_id"), F.expr("count(*) n_convs")))
-    suffixes = distinct.selectExpr("*", "CAST(NULL AS BIGINT) AS parent_conv_id", "0L AS depth", "path[0].id AS turn_id")
+    copies = conversations.groupBy("path")
+    distinct = materialize(copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")))
+    suffixes = distinct.selectExpr("*", "bigint(NULL) AS parent_conv_id", "0L AS depth", "path[0].id AS turn_id")
     levels, settled, passes = [], [], []
     while not (heads := materialize(_oversized(suffixes, capacity))).isEmpty():
         moved = materialize(_burst(suffixes, heads))
@@ -99,7 +102,7 @@ def node_report(trie: PrefixTrie) -> DataFrame:
 
 
 def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``path``: the ``id`` and ``words`` of its turns, after an empty one that stands for the root."""
+    """Each conversation's ``path``: the ``id`` and ``words`` of its turns, after an empty one for the root."""
     role, text = text_of("role"), text_of()
     digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256)), 1, 16)
     step = F.struct(digest.alias("id"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
@@ -143,7 +146,7 @@ def _burst(suffixes: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def _head_nodes(heads: DataFrame, tops: DataFrame) -> DataFrame:
-    """A node for each turn of each head's chain. The ``tops`` of whatever hangs below give the totals of its last one."""
+    """A node for each turn of each head's chain. The ``tops`` of what hangs below give the totals of its last one."""
     below = tops.groupBy(F.col("parent_conv_id").alias("conv_id"), F.col("depth").alias("end")).agg(
         F.count("*").alias("branches"), F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved")
     )

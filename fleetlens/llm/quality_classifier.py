@@ -67,7 +67,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights`` of the ``features``, and the rising ``chances`` of good quality at the ridge scores ``knots``."""
+    """Ridge ``weights`` of the ``features``, and the rising ``chances`` of good quality at the scores ``knots``."""
 
     features: FourierFeatures
     weights: np.ndarray
@@ -86,7 +86,8 @@ def fit_quality_model(described: DataFrame, labels: DataFrame, settings: KernelR
     marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").selectExpr("doc_id", "quality = 1 AS good")
     labelled = skew_join(described.select("doc_id", "statistics"), marks.distinct(), ["doc_id"]).distinct()
     # Copies of a text fall into one fold, or they would vouch for each other.
-    examples = materialize(labelled.select("statistics", "good", F.pmod(F.hash("statistics"), settings.folds).alias("fold")))
+    fold = F.pmod(F.hash("statistics"), settings.folds).alias("fold")
+    examples = materialize(labelled.select("statistics", "good", fold))
 
     by_fold = normal_equations(examples, features, settings.folds)
     total = by_fold.sum(axis=0)
@@ -154,7 +155,8 @@ def _calibration(examples: DataFrame, features: FourierFeatures, weights: np.nda
             scores = np.vecdot(features(batch["statistics"]), weights[batch["fold"].to_numpy()])
             yield pa.record_batch({"step": np.rint(scores.clip(-_REACH, _REACH) * _STEPS), "good": batch["good"]})
 
-    tally = examples.mapInArrow(steps, "step DOUBLE, good BOOLEAN").groupBy("step").agg(F.count_if("good"), F.count("*"))
+    stepped = examples.mapInArrow(steps, "step DOUBLE, good BOOLEAN")
+    tally = stepped.groupBy("step").agg(F.count_if("good"), F.count("*"))
     # A bad example below all scores and a good one above them give a curve even to labels of one kind, or none.
     end = _REACH * _STEPS + 1
     scores, successes, trials = np.transpose([(-end, 0, 1), *sorted(tally.collect()), (end, 1, 1)])

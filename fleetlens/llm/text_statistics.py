@@ -41,7 +41,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 def _character_kinds() -> np.ndarray:
     categories = [unicodedata.category(chr(point)) for point in range(_LAST_CLASSIFIED + 1)]
-    kinds = {name: [name.startswith(starts) for starts in CHARACTER_KINDS.values()].index(True) for name in {*categories}}
+    kinds = {name: list(map(name.startswith, CHARACTER_KINDS.values())).index(True) for name in set(categories)}
     return np.array([kinds[name] for name in categories], np.uint8)
 
 

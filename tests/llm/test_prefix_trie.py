@@ -1,5 +1,4 @@
 import random
-import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -28,7 +27,7 @@ def plain_report(conversations):
     parents = [prefix[:-1] for prefix in members if prefix]
     for prefix, ids in members.items():
         subtree = [other for other in members if other[: len(prefix)] == prefix]
-        saved = sum((len(members[node]) - 1) * len(re.findall(r"\S+", node[-1][1], re.ASCII)) for node in subtree if node)
+        saved = sum((len(members[node]) - 1) * len(node[-1][1].encode().split()) for node in subtree if node)
         ends = digest(*(conv_id for conv_id in ids if conversations[conv_id] == prefix))
         parent = members[prefix[:-1]][0] if prefix else None
         yield ids[0], len(prefix), parent, len(ids), parents.count(prefix), len({*subtree} - {*parents}), saved, ends
@@ -44,8 +43,8 @@ def branching_conversations(count):
     generator, opening = random.Random(count), (("system", "be kind"), ("user", "hello there"))
     choices = [("user", "a b"), ("assistant", "a b"), ("user", "c"), ("user", "")]
     return {
-        conv_id: opening * (conv_id % 3 > 0) + tuple(generator.choices(choices, [6, 2, 1, 1], k=generator.randint(0, 5)))
-        for conv_id in generator.sample(range(-9000, 9000), count)
+        key: opening * (key % 3 > 0) + tuple(generator.choices(choices, [6, 2, 1, 1], k=generator.randint(0, 5)))
+        for key in generator.sample(range(-9000, 9000), count)
     }
 
 

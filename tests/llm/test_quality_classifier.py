@@ -82,7 +82,8 @@ def test_the_summed_equations_give_the_ridge_solution_of_all_examples(spark, sma
 def test_pooling_agrees_with_the_min_max_formula(outcomes):
     successes, trials = np.array([(good, good + bad) for good, bad in outcomes]).T
     places = range(len(outcomes))
-    rate = {(low, high): successes[low : high + 1].sum() / max(trials[low : high + 1].sum(), 1) for low in places for high in places}
+    spans = {(low, high): slice(low, high + 1) for low in places for high in places[low:]}
+    rate = {ends: successes[span].sum() / trials[span].sum() for ends, span in spans.items()}
     fitted = {max(min(rate[low, high] for high in places[at:]) for low in places[: at + 1]) for at in places}
     knots, chances = isotonic_fit(np.array(places), successes, trials)
     assert chances.tolist() == sorted(fitted) and (np.diff(knots) > 0).all()
