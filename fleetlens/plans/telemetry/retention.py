@@ -11,6 +11,7 @@ from fleetlens.functions.times import zoneless
 from fleetlens.operators.rows import skew_join
 from fleetlens.plans.telemetry.upkeep import TelemetryStore
 from fleetlens.session import side_by_side
+from fleetlens.sources.files import Folder
 from fleetlens.sources.parquet import ParquetSource, Source
 from fleetlens.sources.scratch import materialize, scratch_path
 from fleetlens.sources.tables import Table
@@ -24,6 +25,7 @@ USER_TABLES = {
     "checkins": ("user_id", "received_at"),
 }
 PURGE_MARK = "purge"
+_WRITE_AND_PARTITION = r"/(write=\w+)((?:/[^/]+)?)/[^/]+$"
 
 
 def judge_users(tables: Source, cutoff: date) -> DataFrame:
@@ -45,8 +47,11 @@ def purge(store: TelemetryStore, cutoff: date) -> DataFrame:
 
     The verdicts are stored before anything is deleted and the log is written last. A purge that was stopped in between
     is finished under its own verdicts, since an expired user who has lost its install would now pass for erased.
+
+    The users' quarantined rows go as well. The folders that this and earlier writes have replaced stay on disk, and
+    those that hold a purged user are listed in the table ``retention/residue``; see ``purge_residue``.
     """
-    verdicts, log = (Table(store.spark, f"{store.folder}/retention/{name}") for name in ("verdicts", "log"))
+    verdicts, log = _record(store, "verdicts"), _record(store, "log")
     number = (log.mark(PURGE_MARK) or 0) + 1
     marks = {PURGE_MARK: number}
     if verdicts.mark(PURGE_MARK) != number:
@@ -61,17 +66,49 @@ def purge(store: TelemetryStore, cutoff: date) -> DataFrame:
             user, _ = USER_TABLES[name]
             store.replace(name, skew_join(store[name], purged.select("user_id").toDF(user), [user], "left_anti"))
 
+    def clear(quarantine: Table) -> None:
+        if not skew_join(quarantine.read(), purged.select("user_id"), ["user_id"], "left_semi").isEmpty():
+            quarantine.replace(skew_join(quarantine.read(), purged.select("user_id"), ["user_id"], "left_anti"))
+
+    _record(store, "purged_users").append_new(purged.select("user_id"))
     side_by_side(store.spark, delete_from, USER_TABLES)
+    side_by_side(store.spark, clear, filter(Table.exists, _quarantines(store)))
     left = _user_rows(store).groupBy("user_id").count()
     rows_deleted = f"IF(outcome = 'kept', 0, {' + '.join(USER_TABLES)}) AS rows_deleted"
     columns = ["user_id", "outcome", "last_active", rows_deleted, "zeroifnull(count) AS rows_left"]
     accounts = materialize(verdicts.read().join(left, "user_id", "left").selectExpr(*columns))
     if not accounts.where("outcome != 'kept' AND rows_left > 0").isEmpty():
         raise RuntimeError(f"{store.folder} still holds rows of purged users")
+    _record(store, "residue").replace(purge_residue(store))
     log.append(deleted.withColumn(PURGE_MARK, F.lit(number)), marks)
     return accounts
 
 
+def purge_residue(store: TelemetryStore) -> DataFrame:
+    """Each ``folder`` that no table reads any more but whose files have ``rows`` of ``users`` who were ever purged.
+
+    It is found by reading those files. A write that was cut off cannot be read, and is listed with nulls. Whoever runs
+    the storage may remove these folders while no job is writing; an empty result confirms that the erasure is complete.
+    """
+    spark, purged = store.spark, _record(store, "purged_users")
+    tables = [(Table(spark, f"{store.folder}/{name}"), user) for name, (user, _) in USER_TABLES.items()]
+    parts, cut_off = [spark.range(0).selectExpr("id AS user_id", "'' AS folder")], []
+    for table, user in [*tables, *((table, "user_id") for table in _quarantines(store))]:
+        if folders := table.unused_paths():
+            cut_off += [folder for folder in folders if Folder(spark, folder).has("_temporary")]
+            reader = spark.read.schema(f"{user} BIGINT").option("recursiveFileLookup", True)
+            # A write is unused either as a whole or in some of its partitions.
+            write, partition = (F.regexp_extract("_metadata.file_path", _WRITE_AND_PARTITION, part) for part in (1, 2))
+            whole = F.concat(F.lit(f"{table.path}/"), write)
+            folder = F.when(whole.isin(folders), whole).otherwise(F.concat(whole, partition))
+            parts.append(reader.parquet(*folders).select(user, folder))
+    rows = reduce(DataFrame.union, parts)
+    left = skew_join(rows, purged.read(), ["user_id"], "left_semi") if purged.exists() else rows.limit(0)
+    unreadable = spark.range(1).select(F.explode(F.lit(cut_off).cast("ARRAY<STRING>")).alias("folder"))
+    by_folder = left.unionByName(unreadable, allowMissingColumns=True).groupBy("folder")
+    return by_folder.agg(F.expr("nullifzero(count(user_id)) rows"), F.expr("nullifzero(count(DISTINCT user_id)) users"))
+
+
 def telemetry_retention_purge(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
@@ -80,6 +117,20 @@ def telemetry_retention_purge(
     return purge(TelemetryStore(spark, folder, ParquetSource(spark, data_dir)), cutoff)
 
 
+def telemetry_purge_residue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """List the replaced folders of the stored tables that still hold purged users, and have to be expired."""
+    folder = output or scratch_path(spark, "telemetry")
+    return purge_residue(TelemetryStore(spark, folder, ParquetSource(spark, data_dir)))
+
+
+def _record(store: TelemetryStore, name: str) -> Table:
+    return Table(store.spark, f"{store.folder}/retention/{name}")
+
+
+def _quarantines(store: TelemetryStore) -> list[Table]:
+    return list(map(store.quarantine, Folder(store.spark, f"{store.folder}/quarantine").names()))
+
+
 def _user_rows(tables: Source) -> DataFrame:
     parts = [
         tables[name].selectExpr(f"'{name}' AS source", f"{user} AS user_id", f"{time} AS active_at")

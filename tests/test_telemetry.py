@@ -1,3 +1,5 @@
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -124,3 +126,27 @@ def test_a_stopped_purge_keeps_its_verdicts_and_is_logged_once(spark, tmp_path,
         store.merge_installs(frame(spark, "checkins", [checkin(user, user, "2024-01-01")]))
         store.replace("installs", store["installs"].where("id != 2"))
     assert bag(store["installs"].select("id")) == bag([(3,), (5,), (6,)])
+
+
+def test_no_file_holds_a_purged_user_once_the_listed_folders_are_expired(spark, tmp_path):
+    store = store_of(spark, tmp_path, installs=[], module_usage=[], surface_usage=[], checkins=[])
+    first = [checkin(user, user, "2024-01-01") for user in range(2, 30)] + [checkin(1, 1, "2020-01-01")]
+    for checkins in ([*first, checkin(30, 1, None), checkin(31, 2, None)], [checkin(32, 1, "2020-02-02")]):
+        store.merge_installs(frame(spark, "checkins", checkins))
+
+    def files_with_the_user():
+        files = [file for file in tmp_path.rglob("*.parquet") if "retention" not in file.relative_to(tmp_path).parts]
+        rows = [(file, row) for file in files for row in pq.read_table(file).to_pylist()]
+        return [file for file, row in rows if row.get("user_id", row.get("id")) == 1]
+
+    assert bag(retention.purge(store, retention.CUTOFF).where("outcome != 'kept'").select("user_id")) == bag([(1,)])
+    residue = read_table(spark, f"{tmp_path}/retention/residue").collect()
+    assert sum(row.rows for row in residue) == len(files_with_the_user()) == 3
+    for row in residue:
+        assert row.folder.startswith(str(tmp_path))
+        shutil.rmtree(row.folder)
+    assert files_with_the_user() == [] and retention.purge_residue(store).isEmpty()
+    (tmp_path / "installs/write=wstopped/_temporary").mkdir(parents=True)
+    assert bag(retention.purge_residue(store)) == bag([(f"{tmp_path}/installs/write=wstopped", None, None)])
+    assert store["installs"].count() == 28
+    assert bag(store.quarantine("checkins_without_user_or_time").read().select("user_id")) == bag([(2,)])
