@@ -23,7 +23,9 @@ from fleetlens.llm.documents import text_of
 from fleetlens.operators.rows import skew_join
 from fleetlens.sources.scratch import materialize, release
 
-CONTAINER_TURNS = 2**14
+# How many turns a container may hold at first, and at most. The limit doubles with each level of heads, or snapshots
+# of one growing conversation would burst once for every snapshot, shedding a single suffix each time.
+CONTAINER_TURNS, _MOST_TURNS = 2**10, 2**22
 # A container is named by the node above it and by the turn with which all its suffixes begin.
 _CONTAINER = ["parent_conv_id", "depth", "turn_id"]
 _TOTALS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
@@ -59,8 +61,8 @@ def build_prefix_trie(
     a repeated row is a further turn. Rows without a ``conv_id`` belong to no conversation. ``conv_ids`` may name
     further conversations, which have no turns. Without any conversation there is no root either.
 
-    A container of several suffixes holds ``capacity`` turns at most, which does not change the result. One conversation
-    is held as one row, like one document, at some dozens of bytes a turn.
+    The first container bursts above ``capacity`` turns, which does not change the result. One conversation is held as
+    one row, like one document, at some dozens of bytes a turn.
     """
     conversations = materialize(_paths(turns, conv_ids))
     copies = conversations.groupBy("path")
@@ -72,7 +74,7 @@ def build_prefix_trie(
         levels.append(heads)
         passes.append(moved)
         settled.append(moved.where("NOT moved").drop("moved"))
-        suffixes = moved.where("moved").drop("moved")
+        suffixes, capacity = moved.where("moved").drop("moved"), min(2 * capacity, _MOST_TURNS)
 
     swept = materialize(_swept(reduce(DataFrame.unionByName, [*settled, suffixes])))
     parts = [swept]

@@ -68,6 +68,21 @@ def test_a_long_common_opening_bursts_at_once_into_containers_that_fit(spark, mo
     assert {(row.depth, len(row.path)) for row in swept} == {(61, 2)} and len({row.turn_id for row in swept}) == 40
 
 
+def test_snapshots_of_a_growing_conversation_take_few_bursts(spark, monkeypatch):
+    turns = tuple(("user", f"step {number}") for number in range(64))
+    conversations, bursts, burst = {-size: turns[:size] for size in range(1, 65)}, [], prefix_trie._burst
+    monkeypatch.setattr(prefix_trie, "_burst", lambda *tables: bursts.append(tables) or burst(*tables))
+    trie = build_prefix_trie(table(spark, conversations), capacity=500)
+    assert bag(node_report(trie)) == bag(plain_report(conversations)) and len(bursts) == 2
+
+
+def test_very_long_conversations_that_part_halfway(spark):
+    turns = spark.range(80_000).selectExpr("id % 2 conv_id", "id turn", "'user' role", "IF(id = 40000, 'b', 'a') text")
+    nodes = build_prefix_trie(turns).nodes
+    assert nodes.count() == 60_001
+    assert nodes.where("depth = 0").select("n_leaves", "saved_tokens").first() == (2, 20_000)
+
+
 def test_many_copies_of_one_conversation_are_one_suffix(spark):
     turns = spark.range(-5000, 25_000).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "'hi you' AS text")
     assert bag(node_report(build_prefix_trie(turns, capacity=1))) == bag(
