@@ -1,5 +1,6 @@
 """Following the newest state of each key in Spark's state store, and passing on only what has changed."""
 
+import json
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -8,38 +9,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_DIGITS = 16
+# Fetching an entry of the store costs far more than the work on one key, so 16 consecutive ids share an entry.
+_SHARED_BITS = 4
+_HEX_DIGITS = 16
 
 
 def state_moves(stream: DataFrame, keys: Sequence[str], order: Sequence[Column], counted: Sequence[str]) -> DataFrame:
     """A stream of the ``counted`` columns, with ``count`` 1 where a key enters these values and -1 where it leaves.
 
-    A key's state is its last row in ``order``, whose columns are whole numbers and never null. Rows may come in any
-    order and any number of times. A batch reads the states of its own keys and writes those that have moved on, and
-    each task first reduces its rows to one per key, so a hot key costs no more than others.
+    The first of the ``keys`` is an id. A key's state is its last row in ``order``, whose columns are whole numbers and
+    never null. Rows may come in any order and any number of times. A batch reads the entries of its own ids and writes
+    those that have moved on, and each task first reduces its rows to one per key, so a hot key costs little more.
     """
     values = stream.select(*counted).schema
-    rank_length, columns = _DIGITS * len(order), pd.Index(["new", "old"])
+    rank_length, columns = _HEX_DIGITS * len(order), pd.Index(["new", "old"])
 
     def newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reduced = pa.table(batch).group_by("key", use_threads=False).aggregate([("state", "max")])
-            yield from reduced.select(["key", "state_max"]).rename_columns(batch.schema.names).to_batches()
-
-    def advance(_key: tuple, parts: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        old, new = stored.get[0] if stored.exists else "", max(max(part["state"].array) for part in parts)
-        if new > old:
-            stored.update((new,))
-            if new[rank_length:] != old[rank_length:]:
-                yield pd.DataFrame([[new[rank_length:], old[rank_length:]]], columns=columns, dtype=object)
+            reduced = pa.table(batch).group_by(["entry", "key"], use_threads=False).aggregate([("state", "max")])
+            yield from reduced.select(["entry", "key", "state_max"]).rename_columns(batch.schema.names).to_batches()
+
+    def advance(_entry: tuple, parts: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        old, new = json.loads(stored.get[0]) if stored.exists else {}, {}
+        for part in parts:
+            for key, state in zip(part["key"].tolist(), part["state"].tolist(), strict=True):
+                if state > (new.get(key) or old.get(key, "")):
+                    new[key] = state
+        if new:
+            stored.update((json.dumps(old | new),))
+            changes = [(state[rank_length:], old.get(key, "")[rank_length:]) for key, state in new.items()]
+            yield pd.DataFrame(changes, columns=columns, dtype=object)
 
     # As one text whose order is that of the rows, a state needs no conversion of types or time zones in Python.
-    ranks = (F.lpad(F.hex(column.cast("long").bitwiseXOR(F.lit(-(2**63)))), _DIGITS, "0") for column in order)
-    state = F.concat(*ranks, F.to_json(F.struct(*counted))).alias("state")
-    encoded = stream.select(F.to_json(F.struct(*keys)).alias("key"), state)
-    by_key = encoded.mapInArrow(newest, "key STRING, state STRING").groupBy("key")
-    moves = by_key.applyInPandasWithState(
-        advance, "new STRING, old STRING", "state STRING", "update", GroupStateTimeout.NoTimeout
+    ranks = (F.lpad(F.hex(column.cast("long").bitwiseXOR(F.lit(-(2**63)))), _HEX_DIGITS, "0") for column in order)
+    encoded = stream.select(
+        F.shiftright(F.col(keys[0]).cast("long"), _SHARED_BITS).alias("entry"),
+        F.to_json(F.struct(*keys)).alias("key"),
+        F.concat(*ranks, F.to_json(F.struct(*counted))).alias("state"),
+    )
+    by_entry = encoded.mapInArrow(newest, "entry BIGINT, key STRING, state STRING").groupBy("entry")
+    moves = by_entry.applyInPandasWithState(
+        advance, "new STRING, old STRING", "states STRING", "update", GroupStateTimeout.NoTimeout
     )
-    signed = moves.selectExpr("stack(2, new, 1L, old, -1L) AS (state, count)").where("state != ''")
+    signed = moves.where("new != old").selectExpr("stack(2, new, 1L, old, -1L) AS (state, count)").where("state != ''")
     return signed.withColumn("state", F.from_json("state", values)).select("state.*", "count")

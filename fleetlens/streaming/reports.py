@@ -49,7 +49,7 @@ def live_modules_report(
         active = multi_period_union(counts, "day", policy.as_of)
         return usage.catalog_zero_fill(catalog, active.groupBy("module").pivot("type", PERIODS).sum("count"))
 
-    moves = state_moves(states, ["module", "user_id"], [F.unix_date("day")], ["module", "day"])
+    moves = state_moves(states, ["user_id", "module"], [F.unix_date("day")], ["module", "day"])
     return _live_report(moves, folder, report)
 
 
