@@ -1,7 +1,7 @@
 """Preparing text for language-model training: extraction, filtering, deduplication, tokenizing and packing.
 
-Operators take a DataFrame of documents (``doc_id``, ``text``) or of pages (``url``, ``html``). All of them hold to
-these rules, and their docstrings add what is particular to each:
+Operators take a DataFrame of documents (``doc_id``, ``text``), of pages (``url``, ``html``) or of the turns of
+conversations. All of them hold to these rules, and their docstrings add what is particular to each:
 
 - A null text is an empty text, and every text is read whole, however long.
 - A document is a pair of id and text. Rows that agree in both are repeats of one document; rows that share only an
