@@ -72,6 +72,9 @@ def topic_examples(
     addresses = pages.select("url").where(F.col("url").contains("://")).distinct()
     sample = label_by_words(addresses, unwanted).orderBy(F.xxhash64("url"), "url").take(urls)
     everyday = [word for word in lexicon if len(word) > 3 and word not in unwanted][:_EVERYDAY_WORDS]
+    # A word that a blocked host or two happen to have, such as "cheap", must be seen in harmless names as well.
+    blocked_hosts = " ".join(_HOST.search(url)[0].lower() for url, verdict in sample if verdict == BLOCK)
+    everyday += sorted((lexicon.keys() & re.findall("[a-z]+", blocked_hosts)) - {*unwanted, *everyday})
     renamed = _renamed([url for url, verdict in sample if verdict == ALLOW], urls, everyday, unwanted)
     return pages.sparkSession.createDataFrame([*sample, *renamed], "url STRING, verdict STRING")
 

@@ -176,7 +176,7 @@ def test_scores_of_sample_pages_are_those_of_plain_naive_bayes_over_other_hosts(
                 joint[label] = (len(learnt[label]) + 1) * math.prod(chances)
             assert row.block_score == pytest.approx(joint[BLOCK] / sum(joint.values()), abs=1e-5)
     labels = {row.host: row.label for row in examples}
-    assert all(row.verdict == labels.get(row.host, row.verdict) for row in verdicts if not row.rule)
+    assert [row.host for row in verdicts if not row.rule and row.verdict != labels.get(row.host, row.verdict)] == []
 
 
 def test_precision_and_recall_are_measured_on_held_out_hosts(spark, tiny_dir, word_counts):
