@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.blobs import blob_sha, decoded_text, encoded
 from fleetlens.functions.text import all_labels, first_label
-from fleetlens.functions.yaml_keys import with_keys
 from fleetlens.operators import repo_files
+from fleetlens.operators.config_edits import with_patched_text
 from fleetlens.operators.modules import count_users, with_module_repo
 from fleetlens.operators.repo_files import Templates
 from fleetlens.operators.rows import skew_join
@@ -114,14 +114,14 @@ def changed_files(files: DataFrame, actions: DataFrame) -> DataFrame:
     A repository's step is left out altogether if any of its files is no longer the one that was planned for.
     """
     is_patch = F.col("action") == "patch"
-    patched = with_keys(decoded_text("content"), F.when(is_patch, F.col("payload")))
     applies = F.expr("sha <=> base_sha AND (action = 'delete' OR text IS NOT NULL)")
     text = F.col("text")
     return (
         actions.join(files, ["repo", "path"], "left")
         .withColumn("content", F.when(is_patch, F.col("content")))
         .dropDuplicates(["repo", "step", "path"])
-        .withColumn("text", F.when(is_patch, patched).otherwise(F.col("payload")))
+        .transform(with_patched_text, decoded_text("content"), F.when(is_patch, F.col("payload")))
+        .withColumn("text", F.when(is_patch, F.col("new_text")).otherwise(F.col("payload")))
         .withColumn("applies", F.every(applies).over(Window.partitionBy("repo", "step")))
         .where("applies")
         .select("repo", "path", blob_sha(text), encoded(text), "action")
