@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.sources.scratch import materialize
+from fleetlens.sources.scratch import materialize, release
 
 # A join that gives so many rows at most for each one it reads is still split well enough by adaptive execution.
 _MILD_FAN_OUT = 8
+MAX_WINDOW_ROWS = 50_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -97,6 +98,28 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return placed.select(*rows.columns, (F.col("_place") + offset).alias(name))
 
 
+def numbered_within(
+    rows: DataFrame, key: str, order: Sequence[Column | str], name: str, max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
+    """Number each key's rows 1, 2, 3 in ``order``, ties in any order. The rows are read up to three times.
+
+    A key with more than ``max_window_rows`` rows does not go through a window, but is sorted into ranges.
+    """
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
+    long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > max_window_rows).select(key))
+    if long_keys.isEmpty():
+        return rows.withColumn(name, position)
+    # A stored tie-breaker lets a range end even amid equal rows.
+    tie = F.monotonically_increasing_id()
+    long = materialize(skew_join(rows, long_keys, [key], "left_semi").withColumn("_tie", tie))
+    ranked = numbered(long, [key, *order, "_tie"], "_overall")
+    release(long)
+    offsets = ranked.groupBy(key).agg((F.min("_overall") - 1).alias("_offset"))
+    placed = skew_join(ranked, offsets, [key]).withColumn(name, F.col("_overall") - F.col("_offset"))
+    short = skew_join(rows, long_keys, [key], "left_anti").withColumn(name, position)
+    return short.unionByName(placed.select(short.columns))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank``. Spark applies the cut before the shuffle as well."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.baskets import frequent_sets, shared_user_counts
-from fleetlens.operators.rows import block_join, latest, numbered, skew_join
+from fleetlens.operators.rows import block_join, latest, numbered, numbered_within, skew_join
 from fleetlens.operators.sequences import runs
 from fleetlens.sources.scratch import materialize
 from tests.support import bag
@@ -36,6 +36,15 @@ def test_numbering_runs_through_all_ranges(uncoalesced):
     assert bag(result) == bag(enumerate(order, start=1))
 
 
+@pytest.mark.parametrize("max_window_rows", [0, 20, 10_000])
+def test_numbering_within_keys_is_that_of_a_window(uncoalesced, max_window_rows):
+    values = {"long": [at // 3 for at in range(300)], "equal": [7] * 90, None: list(range(40)), "short": [1, 1, 2]}
+    rows = [(key, value) for key, some in values.items() for value in reversed(some)]
+    table = uncoalesced.createDataFrame(rows, "key string, value int")
+    expected = [(key, value, at) for key, some in values.items() for at, value in enumerate(some, start=1)]
+    assert bag(numbered_within(table, "key", ["value"], "position", max_window_rows)) == bag(expected)
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(uncoalesced):
     uncoalesced.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     uncoalesced.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
