@@ -4,6 +4,8 @@ It is built as a burst trie. Distinct conversations start out as suffixes in one
 large for a task bursts: the turns that all its suffixes share become a head of the trie, and the suffixes move to
 containers below it by their next turn. The containers that remain are sorted and swept into nodes, and the heads then
 add up what lies below them. Only 128-bit ids of turns are shuffled, never their texts.
+
+A very long conversation is cut into pages, and each further page starts out in a container below the node before it.
 """
 
 import hashlib
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetlens.llm.documents import text_of
+from fleetlens.llm.turn_pages import PAGE_TURNS, turn_pages
 from fleetlens.operators.rows import skew_join
 from fleetlens.sources.scratch import materialize, release
 
@@ -28,10 +30,12 @@ from fleetlens.sources.scratch import materialize, release
 CONTAINER_TURNS, _MOST_TURNS = 2**10, 2**22
 # A container is named by the node above it and by the turn with which all its suffixes begin.
 _CONTAINER = ["parent_conv_id", "depth", "turn_id"]
+_PAGE = ["parent_conv_id", "depth", "path"]
+_BEYOND = ["branches", "leaves", "saved"]
 _TOTALS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
 _NODE = pa.schema({**dict.fromkeys([*_TOTALS, "first_ending", "n_words"], pa.int64()), "turn_id": pa.binary()})
 _DIGEST = pa.schema({"first_ending": pa.int64(), "ends_sha256": pa.string()})
-_BATCH_ROWS = 2**13
+_BATCH_ROWS, _ROWS_AS_OBJECTS = 2**13, 2**8
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ class PrefixTrie:
 
 
 def build_prefix_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, capacity: int = CONTAINER_TURNS
+    turns: DataFrame, conv_ids: DataFrame | None = None, capacity: int = CONTAINER_TURNS, page_turns: int = PAGE_TURNS
 ) -> PrefixTrie:
     """The trie of the conversations in ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -61,33 +65,15 @@ def build_prefix_trie(
     a repeated row is a further turn. Rows without a ``conv_id`` belong to no conversation. ``conv_ids`` may name
     further conversations, which have no turns. Without any conversation there is no root either.
 
-    The first container bursts above ``capacity`` turns, which does not change the result. One conversation is held as
-    one row, like one document, at some dozens of bytes a turn.
+    The first container bursts above ``capacity`` turns, and a row holds ``page_turns`` of a conversation at most.
+    Neither changes the result.
     """
-    conversations = materialize(_paths(turns, conv_ids))
-    copies = conversations.groupBy("path")
-    distinct = materialize(copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")))
-    suffixes = distinct.selectExpr("*", "bigint(NULL) AS parent_conv_id", "0L AS depth", "path[0].id AS turn_id")
-    levels, settled, passes = [], [], []
-    while not (heads := materialize(_oversized(suffixes, capacity))).isEmpty():
-        moved = materialize(_burst(suffixes, heads))
-        levels.append(heads)
-        passes.append(moved)
-        settled.append(moved.where("NOT moved").drop("moved"))
-        suffixes, capacity = moved.where("moved").drop("moved"), min(2 * capacity, _MOST_TURNS)
-
-    swept = materialize(_swept(reduce(DataFrame.unionByName, [*settled, suffixes])))
-    parts = [swept]
-    for heads in reversed(levels):
-        # What hangs below a head is a container or a head of the next level.
-        below = swept if parts[-1] is swept else swept.unionByName(parts[-1])
-        parts.append(materialize(_head_nodes(heads, below.where("is_top"))))
-    release(*levels, *passes)
-
-    whole = F.sha2(F.to_json("path"), 256).alias("whole")
-    firsts = distinct.select(whole, F.col("conv_id").alias("first_ending"))
-    endings = skew_join(conversations.select(whole, "conv_id"), firsts, ["whole"]).drop("whole")
-    return PrefixTrie(reduce(DataFrame.unionByName, parts).drop("is_top"), endings)
+    pages = turn_pages(turns, conv_ids, page_turns)
+    distinct = materialize(_distinct_pages(_with_totals_beyond(pages, capacity)))
+    whole = F.sha2(F.to_json(F.struct(*_PAGE)), 256).alias("whole")
+    last_pages = pages.where("NOT goes_on").select(whole, "conv_id")
+    endings = skew_join(last_pages, distinct.select(whole, "first_ending"), ["whole"]).drop("whole")
+    return PrefixTrie(_nodes(distinct, capacity), endings)
 
 
 def node_report(trie: PrefixTrie) -> DataFrame:
@@ -103,16 +89,59 @@ def node_report(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, "first_ending").unionByName(passed_through).select(*_TOTALS, "ends_sha256")
 
 
-def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``path``: the ``id`` and ``words`` of its turns, after an empty one for the root."""
-    role, text = text_of("role"), text_of()
-    digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256)), 1, 16)
-    step = F.struct(digest.alias("id"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
-    steps = turns.select(F.col("conv_id").cast("long"), F.struct("turn", step.alias("step")).alias("placed"))
-    if conv_ids is not None:
-        steps = steps.unionByName(conv_ids.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
-    path = F.array_prepend(F.sort_array(F.collect_list("placed"))["step"], F.expr("struct(X'' AS id, 0 AS words)"))
-    return steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(path.alias("path"))
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    """Equal pages below the same node as one suffix, with the totals of what lies beyond its last turn."""
+    beyond = {name: F.sum(name) if name in pages.columns else F.lit(0).cast("long") for name in _BEYOND}
+    return pages.groupBy(_PAGE).agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        F.min(F.when(~F.col("goes_on"), F.col("conv_id"))).alias("first_ending"),
+        *(total.alias(name) for name, total in beyond.items()),
+    )
+
+
+def _with_totals_beyond(pages: DataFrame, capacity: int) -> DataFrame:
+    """Add each page's share of the ``branches`` of its last node, and of the ``leaves`` and ``saved`` below that.
+
+    The later pages are first built into tries of their own. Each of these is booked to its smallest member, so a node
+    has below it just what is booked to its members further on, and no pass is needed for each page.
+    """
+    later = pages.where("depth > 0").withColumn("branches", F.col("goes_on").cast("long"))
+    if later.isEmpty():
+        return pages
+    nodes = _nodes(materialize(_distinct_pages(later)), capacity).select("conv_id", "depth", "n_leaves", "saved_tokens")
+    booked = pages.where("depth > 0 OR goes_on").select("conv_id", "depth").join(nodes, ["conv_id", "depth"], "left")
+    backwards = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
+    further_on = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    shares = booked.select(
+        "conv_id",
+        "depth",
+        F.lag("n_leaves").over(backwards).isNotNull().cast("long").alias("branches"),
+        F.sum("n_leaves").over(further_on).alias("leaves"),
+        F.sum("saved_tokens").over(further_on).alias("saved"),
+    )
+    return pages.join(shares, ["conv_id", "depth"], "left").fillna(0, _BEYOND)
+
+
+def _nodes(distinct: DataFrame, capacity: int) -> DataFrame:
+    """Burst the containers of stored suffixes until they fit, sweep them, and add up the heads from the lowest on."""
+    suffixes = distinct.withColumn("turn_id", F.col("path")[0]["id"])
+    levels, settled, passes = [], [], []
+    while not (heads := materialize(_oversized(suffixes, capacity))).isEmpty():
+        moved = materialize(_burst(suffixes, heads))
+        levels.append(heads)
+        passes.append(moved)
+        settled.append(moved.where("NOT moved").drop("moved"))
+        suffixes, capacity = moved.where("moved").drop("moved"), min(2 * capacity, _MOST_TURNS)
+
+    swept = materialize(_swept(reduce(DataFrame.unionByName, [*settled, suffixes])))
+    parts = [swept]
+    for heads in reversed(levels):
+        # What hangs below a head is a container or a head of the next level.
+        below = swept if parts[-1] is swept else swept.unionByName(parts[-1])
+        parts.append(materialize(_head_nodes(heads, below.where("is_top"))))
+    release(*levels, *passes)
+    return reduce(DataFrame.unionByName, parts).drop("is_top")
 
 
 def _oversized(suffixes: DataFrame, capacity: int) -> DataFrame:
@@ -140,6 +169,8 @@ def _burst(suffixes: DataFrame, heads: DataFrame) -> DataFrame:
         F.slice("path", cut + 1, F.size("path")).alias("path"),
         "conv_id",
         "n_convs",
+        "first_ending",
+        *_BEYOND,
         F.coalesce("head", "parent_conv_id").alias("parent_conv_id"),
         (F.col("depth") + cut).alias("depth"),
         F.col("path")[cut]["id"].alias("turn_id"),
@@ -172,7 +203,7 @@ def _head_nodes(heads: DataFrame, tops: DataFrame) -> DataFrame:
 
 
 def _swept(suffixes: DataFrame) -> DataFrame:
-    flat = suffixes.select(*_CONTAINER, "conv_id", "n_convs", "path.id", "path.words")
+    flat = suffixes.select(*_CONTAINER, "conv_id", "n_convs", "first_ending", *_BEYOND, "path.id", "path.words")
     in_order = flat.repartition(*_CONTAINER).sortWithinPartitions(*_CONTAINER, "id")
     schema = _NODE.append(pa.field("is_top", pa.bool_()))
 
@@ -199,15 +230,20 @@ class _Node:
     saved_tokens: int = 0
     children: list["_Node"] = field(default_factory=list)
 
+    def end(self, suffix: dict) -> None:
+        """Take the members of the suffix that ends here, and what lies beyond its page."""
+        self.conv_id, self.n_convs, self.first_ending = itemgetter("conv_id", "n_convs", "first_ending")(suffix)
+        self.n_children, self.n_leaves, self.saved_tokens = itemgetter(*_BEYOND)(suffix)
+
     def close(self) -> list["_Node"]:
         """Take the totals of the children, and hand these over now that their parent's name is known."""
         children, self.children = self.children, []
-        own = [] if self.first_ending is None else [self.first_ending]
+        own = [] if self.conv_id is None else [self.conv_id]
         self.conv_id = min(own + [child.conv_id for child in children])
         self.n_convs += sum(child.n_convs for child in children)
-        self.n_children = len(children)
-        self.n_leaves = sum(child.n_leaves for child in children) or 1
-        self.saved_tokens = (self.n_convs - 1) * self.n_words + sum(child.saved_tokens for child in children)
+        self.n_children += len(children)
+        self.n_leaves += sum(child.n_leaves for child in children) if self.n_children else 1
+        self.saved_tokens += (self.n_convs - 1) * self.n_words + sum(child.saved_tokens for child in children)
         for child in children:
             child.parent_conv_id = self.conv_id
         return children
@@ -229,7 +265,8 @@ def _sweep(parent_conv_id: int | None, depth: int, suffixes: Iterable[dict]) ->
         yield from close_below(len(commonprefix([before, ids])))
         for at in range(len(open_nodes), len(ids)):
             open_nodes.append(_Node(depth + at, ids[at], words[at], at == 0, parent_conv_id))
-        open_nodes[-1].first_ending, open_nodes[-1].n_convs, before = suffix["conv_id"], suffix["n_convs"], ids
+        open_nodes[-1].end(suffix)
+        before = ids
     yield from close_below(1)
     yield from open_nodes[0].close()
     yield open_nodes[0]
@@ -244,7 +281,9 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AS_OBJECTS):
+            yield from batch.slice(start, _ROWS_AS_OBJECTS).to_pylist()
 
 
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import prefix_trie
 from fleetlens.llm.prefix_trie import build_prefix_trie, node_report
+from fleetlens.llm.turn_pages import PAGE_TURNS, turn_pages
 from tests.llm.support import LONG_TEXT, with_clashing_columns
 from tests.support import bag
 
@@ -48,11 +49,11 @@ def branching_conversations(count):
     }
 
 
-@pytest.mark.parametrize("capacity", [30, 10**6])
-def test_the_trie_is_that_of_its_definition_however_often_it_bursts(spark, capacity):
+@pytest.mark.parametrize(("capacity", "page_turns"), [(30, PAGE_TURNS), (10**6, PAGE_TURNS), (10**6, 2), (8, 3)])
+def test_the_trie_is_that_of_its_definition_however_it_bursts_and_is_paged(spark, capacity, page_turns):
     conversations = branching_conversations(400)
     ids = spark.createDataFrame([(conv_id,) for conv_id in conversations], "conv_id BIGINT")
-    trie = build_prefix_trie(table(spark, conversations), ids, capacity)
+    trie = build_prefix_trie(table(spark, conversations), ids, capacity, page_turns)
     assert bag(node_report(trie)) == bag(plain_report(conversations))
     firsts = {turns: conv_id for conv_id, turns in sorted(conversations.items(), reverse=True)}
     assert bag(trie.endings) == bag((conv_id, firsts[turns]) for conv_id, turns in conversations.items())
@@ -83,6 +84,20 @@ def test_very_long_conversations_that_part_halfway(spark):
     assert nodes.where("depth = 0").select("n_leaves", "saved_tokens").first() == (2, 20_000)
 
 
+def test_a_conversation_with_a_third_of_all_turns_is_never_one_row(spark):
+    turns = spark.range(180_000).selectExpr("IF(id % 3 = 0, -1, id DIV 6) conv_id", "id turn", "'' role", "'a' text")
+    pages = turn_pages(turns).where("conv_id = -1").select("depth", F.size("path"), "goes_on")
+    depths = range(0, 60_001, PAGE_TURNS)
+    assert bag(pages) == bag((depth, min(PAGE_TURNS, 60_001 - depth), depth < depths[-1]) for depth in depths)
+
+
+def test_equal_pages_after_different_turns_stay_apart(spark):
+    texts = {1: "axyzxy", 2: "bxyzxy", 3: "ayxzxy", 4: "axy", 5: "axyzxz", 6: "azxxyy", 0: "a"}
+    conversations = {conv_id: tuple(("user", letter) for letter in text) for conv_id, text in texts.items()}
+    trie = build_prefix_trie(table(spark, conversations), page_turns=2)
+    assert bag(node_report(trie)) == bag(plain_report(conversations))
+
+
 def test_many_copies_of_one_conversation_are_one_suffix(spark):
     turns = spark.range(-5000, 25_000).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "'hi you' AS text")
     assert bag(node_report(build_prefix_trie(turns, capacity=1))) == bag(
