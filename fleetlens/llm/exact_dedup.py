@@ -7,6 +7,9 @@ from fleetlens.llm.documents import WHITE_SPACE, document_key, text_of
 from fleetlens.operators.rows import skew_join
 from fleetlens.sources.scratch import materialize, next_pass
 
+# The bitmap has so many bits for each document in it, in so many rows of 64 at most. A full one lets everything pass.
+_BITS_PER_DOCUMENT, _MOST_BITMAP_ROWS = 16, 2**19
+
 
 def without_white_space(text: Column) -> Column:
     """The text with all ASCII white space deleted. Plain replacements are several times faster than one pattern."""
@@ -22,9 +25,9 @@ def exact_duplicates(docs: DataFrame, content: Column | None = None, precedence:
     Repeated rows are one document, which is counted and returned once. The columns are ``document`` (the key that
     ``only_documents`` takes), ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``content_sha256``.
 
-    Documents are grouped by a 128-bit hash. All texts are then read again and shuffled once, to pick out those that
-    share their hash. These are compared byte for byte, so a collision cannot merge different texts. Groups are only
-    ever aggregated, never gathered in one task.
+    Documents are grouped by a 128-bit hash. All texts are then read again to pick out those that share their hash, and
+    a bitmap of bounded size keeps most others out of that shuffle. Those picked are compared byte for byte, so a
+    collision cannot merge different texts. Groups are only ever aggregated, never gathered in one task.
     """
     content = text_of() if content is None else F.coalesce(content, F.lit(""))
     precedence = F.lit(0) if precedence is None else precedence
@@ -33,9 +36,9 @@ def exact_duplicates(docs: DataFrame, content: Column | None = None, precedence:
     hashed = materialize(contents.select("document", *hashes).distinct())
 
     shared_hashes = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    sharing = skew_join(hashed, shared_hashes, ["hash"], "left_semi").select("document", "hash")
-    # The keys grow with the corpus, so they are never broadcast; hashing them per partition spares sorting the texts.
-    contested = materialize(skew_join(contents, sharing.hint("shuffle_hash"), ["document"]))
+    sharing = materialize(skew_join(hashed, shared_hashes, ["hash"], "left_semi").select("document", "hash"))
+    # The keys grow with the corpus, so they are never broadcast, and are joined in the way that can spill.
+    contested = next_pass(sharing, skew_join(_sifted(contents, sharing), sharing.hint("merge"), ["document"]))
     groups = contested.groupBy("hash", "content").agg(F.min(F.struct("precedence", "document")).alias("best"))
     members = skew_join(contested, groups, ["hash", "content"]).selectExpr("document", "best.document AS keeper")
     members = next_pass(contested, members.distinct())
@@ -52,5 +55,14 @@ def exact_duplicates(docs: DataFrame, content: Column | None = None, precedence:
     )
 
 
+def _sifted(contents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of all ``wanted`` documents, and of some others by chance, picked without a shuffle."""
+    size = min(wanted.count() * _BITS_PER_DOCUMENT // 64 + 1, _MOST_BITMAP_ROWS)
+    slot, bit = F.expr(f"pmod(document.text_hash >> 6, {size})"), F.expr("1L << int(document.text_hash & 63)")
+    bitmap = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return contents.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def _content_hash(content: Column) -> Column:
     return F.unhex(F.md5(content))

@@ -5,6 +5,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from fleetlens.llm import exact_dedup
+from fleetlens.llm.documents import document_key
 from fleetlens.llm.exact_dedup import exact_duplicates
 from fleetlens.llm.queries import EXACT_COPY_GROUPS_SQL, exact_copy_groups
 from tests.llm.support import LONG_TEXT, assert_ignores_clashing_columns, by_id, documents, odd_rows
@@ -46,5 +47,17 @@ def test_colliding_hashes_do_not_merge_different_texts(spark, monkeypatch):
     assert list(map(tuple, rows)) == [(0, 1, True), (1, 1, True), (2, 2, True), (3, 1, True), (2, 2, False)]
 
 
+def test_the_bitmap_passes_all_wanted_documents_and_few_others(spark):
+    keys = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text").select(document_key().alias("document"))
+    passed = exact_dedup._sifted(keys, keys.where("document.doc_id < 1000"))
+    assert passed.where("document.doc_id < 1000").count() == 1000 and passed.count() < 2500
+
+
+def test_a_full_bitmap_does_not_change_the_result(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_MOST_BITMAP_ROWS", 1)
+    result = exact_duplicates(documents(spark, [(doc_id, str(doc_id % 700)) for doc_id in range(1000)]))
+    assert sorted(result.select("doc_id", "keep_id").collect()) == [(doc_id, doc_id % 700) for doc_id in range(1000)]
+
+
 def test_clashing_columns(spark):
     assert_ignores_clashing_columns(exact_duplicates, documents(spark, [(1, "a"), (2, "a"), (3, "b")]))
