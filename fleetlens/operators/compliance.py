@@ -108,16 +108,17 @@ def change_sets(actions: DataFrame, repos: DataFrame) -> DataFrame:
     return sets.select("repo", "step", "default_branch", message.alias("message"), "files")
 
 
-def changed_files(files: DataFrame, actions: DataFrame) -> DataFrame:
+def changed_files(files: DataFrame, actions: DataFrame, policy: CompliancePolicy) -> DataFrame:
     """The new ``sha``, ``content`` and ``last_action`` of each file that the actions change or delete.
 
-    A repository's step is left out altogether if any of its files is no longer the one that was planned for.
+    A repository's step is left out altogether if any of its files is no longer the one that was planned for. Only the
+    policy's settings file is ever patched, so no other content enters the join.
     """
     is_patch = F.col("action") == "patch"
     applies = F.expr("sha <=> base_sha AND (action = 'delete' OR text IS NOT NULL)")
-    text = F.col("text")
+    text, settings = F.col("text"), F.when(F.col("path") == policy.config_path, F.col("content"))
     return (
-        actions.join(files, ["repo", "path"], "left")
+        actions.join(files.withColumn("content", settings), ["repo", "path"], "left")
         .withColumn("content", F.when(is_patch, F.col("content")))
         .dropDuplicates(["repo", "step", "path"])
         .transform(with_patched_text, decoded_text("content"), F.when(is_patch, F.col("payload")))

@@ -82,9 +82,10 @@ def drift_exposure(
     return compliance.drift_exposure(_actions(spark, data_dir, policy), users, names)
 
 
-def apply_actions(files: KeyedTable, actions: DataFrame) -> None:
+def apply_actions(files: KeyedTable, actions: DataFrame, policy: CompliancePolicy = COMPLIANCE) -> None:
     """Merge planned actions into the stored files in one commit, leaving out steps whose files have changed since."""
-    files.merge(compliance.changed_files(files.read(), actions), delete_when=F.col("last_action") == "delete")
+    changes = compliance.changed_files(files.read(), actions, policy)
+    files.merge(changes, delete_when=F.col("last_action") == "delete")
 
 
 def bring_into_compliance(files: KeyedTable, repos: DataFrame, templates: Templates, policy: CompliancePolicy) -> None:
@@ -100,7 +101,7 @@ def bring_into_compliance(files: KeyedTable, repos: DataFrame, templates: Templa
     planned = _action_count(audit)
     log.info("applying %d actions to %s", planned, files.path)
     if planned or not files.exists():
-        apply_actions(files, compliance.planned_actions(audit, templates))
+        apply_actions(files, compliance.planned_actions(audit, templates), policy)
         if left := _action_count(compliance.audit_repos(repos, files.read(), templates, policy)):
             raise RuntimeError(f"{left} actions are left after applying {planned}")
 

@@ -1,15 +1,17 @@
 """What the main queries read and where they run, so that a change cannot quietly make them costly."""
 
 import re
+from base64 import b64decode
 
 import pytest
 
 from fleetlens.operators.checkins import reported_modules
+from fleetlens.operators.compliance import changed_files
 from fleetlens.plans.compliance.sync import compliance_scorecard
 from fleetlens.plans.insights.modules import top_modules_by_platform
 from fleetlens.plans.triage.stages import newest_candidates
 from fleetlens.plans.usage import reports
-from fleetlens.policy import USAGE
+from fleetlens.policy import COMPLIANCE, USAGE
 from fleetlens.sources.parquet import ParquetSource
 
 
@@ -59,6 +61,16 @@ def test_the_sync_reads_contents_only_where_it_needs_them(spark, tiny_dir, plan_
     assert settings.strip().startswith(below_python)
 
 
+def test_applying_a_plan_takes_no_content_but_that_of_settings_files(spark):
+    path = f"IF(id = 0, '{COMPLIANCE.config_path}', string(id)) AS path"
+    listed = spark.range(50).selectExpr("'lamp' AS repo", path, "'old' AS sha")
+    content = f"IF(path = '{COMPLIANCE.config_path}', '', raise_error('content was read')) AS content"
+    patch = ("lamp", 4, COMPLIANCE.config_path, "patch", '{"run": false}', "old")
+    actions = spark.createDataFrame([patch], ["repo", "step", "path", "action", "payload", "base_sha"])
+    (changed,) = changed_files(listed.selectExpr("*", content), actions.hint("merge"), COMPLIANCE).collect()
+    assert b64decode(changed.content) == b"run: false\n"
+
+
 def test_module_versions_are_not_read_where_only_names_matter(spark, tiny_dir, plan_of):
     (scan,) = scans_of(plan_of(reported_modules(ParquetSource(spark, tiny_dir)["checkins"], USAGE)), "checkins")
     assert columns_read(scan) == {"user_id", "seen_at", "modules", "module_type", "module_name"}
