@@ -42,7 +42,7 @@ def with_patched_text(files: DataFrame, text: Column, patch: Column) -> DataFram
     in_order = F.sort_array(F.array_distinct(F.flatten(F.collect_list("splices")))).alias("splices")
     edited = splices.groupBy("_variant", "mark", "text").agg(in_order).select("_variant", _spliced().alias("new_text"))
     valid = edited.withColumn("keys", top_level_keys(F.col("new_text"))).where("keys IS NOT NULL").drop("keys")
-    return skew_join(keyed.drop("new_text"), valid, ["_variant"], "left").drop("_variant")
+    return skew_join(keyed.drop("new_text"), materialize(valid), ["_variant"], "left").drop("_variant")
 
 
 def _settings(variants: DataFrame) -> DataFrame:
