@@ -5,7 +5,7 @@ That join shuffles keys of segments, and only the lines that share a key with an
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 from math import inf
 
@@ -18,7 +18,7 @@ from fleetlens.llm.documents import attach, document_key, without_lines
 from fleetlens.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_sketches, within_edits
 from fleetlens.llm.exact_lines import mark_exact_copies
 from fleetlens.llm.line_routing import SegmentRouting, cells_across_blocks, cells_within_blocks, group_lines, with_cells
-from fleetlens.llm.long_lines import follows_close_long_line, length_cells
+from fleetlens.llm.long_lines import follows_close_long_line, later_long_lines, length_cells
 from fleetlens.llm.segment_index import EditLimits, bucket_members, segment_keys, without_crowds
 from fleetlens.llm.sieve import Sieve
 from fleetlens.operators.rows import shuffle_partitions, skew_join
@@ -46,8 +46,8 @@ def deduplicate_lines(
     get its result. The added columns ``exact_lines`` and ``near_lines`` hold the positions of the removed lines:
     those that equal an earlier line, and those that are only close to one.
 
-    Without ``routing``, all long lines of similar length meet, and the work grows with the square of the corpus. With
-    it, the work grows in proportion, but two long lines with edits in every one of their stretches may both stay.
+    All long lines of similar length meet, so no close pair is missed, and part of the work grows with the square of a
+    large corpus. ``routing`` approximates: two long lines with edits in every one of their stretches may both stay.
     """
     with short_lived_shuffles(docs.sparkSession):
         lines = materialize(_lines_of_interest(docs, limits, routing))
@@ -95,9 +95,12 @@ def _short_near_copies(lines: DataFrame, limits: EditLimits, block_lines: int) -
 def _long_near_copies(lines: DataFrame, limits: EditLimits, routing: SegmentRouting | None) -> DataFrame:
     """The first places of the long lines that are close to an earlier long line."""
     long = lines.where(~F.col("is_copy") & (F.col("length") >= limits.long_from))
-    search = partial(follows_close_long_line, characters_per_edit=limits.characters_per_edit)
     if routing is None:
-        return _searched(length_cells(long.select("place", "line"), long, limits.characters_per_edit), search)
+        join, places = partial(later_long_lines, characters_per_edit=limits.characters_per_edit), long.select("place")
+        waves = length_cells(long, limits.characters_per_edit)
+        found = (materialize(cells.mapInArrow(join, places.schema)) for cells in waves)
+        return reduce(DataFrame.unionByName, found, places.limit(0))
+    search = partial(follows_close_long_line, characters_per_edit=limits.characters_per_edit)
     members = long.where("group IS NOT NULL")
     found = materialize(_searched(cells_within_blocks(members), search))
     if members.where("blocks > 1").isEmpty():

@@ -1,235 +1,116 @@
 """The edit join for lines whose allowance, and with it their number of segments, grows with their length.
 
 Such a line has to probe with nearly all its substrings, which are too many to shuffle. So the lines are cut into blocks
-in order of length, each two blocks that may hold close lines meet in a cell, and the task of a cell indexes the
-segments in memory. No close pair is lost. The number of cells grows with the square of the number of blocks, so for
-a large corpus ``line_routing`` makes up the cells instead.
+in order of length. The task of a cell indexes one block in memory, and the lines of later blocks that are near enough
+in length stream past it. No close pair is lost. Once blocks have their largest size, the visits grow with the square
+of the corpus, so they are made in waves that each shuffle about as much text as there is.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import bounds_of, code_points
-from fleetlens.llm.edit_distance import pairs_within_edits
+from fleetlens.llm.batches import bounds_of
+from fleetlens.llm.line_block import LineBlock
 
 # About so many characters are in a block. Any size gives the same result.
-_SMALLEST_BLOCK, _LARGEST_BLOCK = 2**20, 2**24
-# About so many characters, candidates or bytes of sketches are worked on at a time.
-_CHUNK = 2**18
-# Verifying takes time in the square of the length, and from about here on longer than sketching.
-_ALWAYS_SKETCHED = 2**10
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 2**20, 2**26
+_BLOCKS_PER_CORE = 4
+# An index takes about ten bytes a character, beside the heap. This keeps it to a third of a core's share of the heap.
+_CHARACTERS_PER_HEAP_MB = 2**15
+# A block with more visitors than so many blocks hold is indexed in several cells, which share them.
+_BLOCKS_PER_CELL = 8
 
-# Later rows, and an earlier row for each.
-_Pairs = tuple[np.ndarray, np.ndarray]
 
+def length_cells(lines: DataFrame, characters_per_edit: int) -> Iterator[DataFrame]:
+    """Waves of cells for ``later_long_lines``, from stored rows with ``place``, ``line``, ``length`` and ``name``.
 
-def length_cells(lines: DataFrame, lengths: DataFrame, characters_per_edit: int) -> DataFrame:
-    """Each ``line`` with its ``place``, once for each ``cell`` in which its ``block`` meets an ``other`` or itself.
-
-    ``lengths`` has the ``length`` of each of the lines, so that their texts are read only once.
+    A cell begins with the ``indexed`` lines of its block. Its visitors follow in order of place, and among them the
+    block's own places once more, without a line, which tells for any pair which of the two is the later.
     """
     spark = lines.sparkSession
     # One row per length, so fewer than the square root of twice the number of characters.
-    totals = lengths.groupBy("length").agg(F.sum("length").alias("characters")).toArrow().sort_by("length")
+    totals = lines.groupBy("length").agg(F.sum("length").alias("characters")).toArrow().sort_by("length")
+    if not len(totals):
+        return
     length, characters = (column.to_numpy().astype(np.int64) for column in totals.columns)
     bounds, reach = bounds_of(characters), length + length // characters_per_edit
-    size = int(np.clip(bounds[-1] // spark.sparkContext.defaultParallelism + 1, _SMALLEST_BLOCK, _LARGEST_BLOCK))
-    layout = {
-        "length": length,
-        "characters": characters,
-        "before": bounds[:-1],
-        "first": bounds[np.searchsorted(reach, length)] // size,
-        "last": (bounds[np.searchsorted(length, reach, "right")] - 1) // size,
-    }
-    measured = lines.withColumn("length", F.length("line"))
-    placed = measured.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "length")
-    block = F.floor((F.col("before") + F.pmod(F.xxhash64("line"), "characters")) / size)
-    paired = placed.select("place", "line", block.alias("block"), F.explode(F.sequence("first", "last")).alias("other"))
-    return paired.withColumn("cell", F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other"))
+    size = _block_size(spark, int(bounds[-1]))
+    first = bounds[np.searchsorted(reach, length)] // size
+    layout = pa.table({"length": length, "characters": characters, "before": bounds[:-1], "first": first})
+    placed = lines.join(F.broadcast(spark.createDataFrame(layout)), "length")
+    placed = placed.withColumn("block", F.expr(f"(before + pmod(name, characters)) DIV {size}"))
+
+    blocks = np.arange((bounds[-1] - 1) // size + 1)
+    loads = bounds[np.searchsorted(first, blocks, "right")] - blocks * size
+    wave_count = -(-loads.sum() // max(bounds[-1], _LARGEST_BLOCK))
+    waves = (np.cumsum(loads) - loads // 2) // (loads.sum() // wave_count + 1)
+    for start, end in _runs(waves):
+        yield _cells(placed, start, end, turns=int(loads[start:end].max() // (_BLOCKS_PER_CELL * size) + 1))
+
+
+def later_long_lines(batches: Iterator[pa.RecordBatch], characters_per_edit: int) -> Iterator[pa.RecordBatch]:
+    """For a partition of ``length_cells``, the ``place`` of the later line of each close pair."""
+    parts = (
+        batch[start:end]
+        for batch in batches
+        for start, end in _runs(2 * _values(batch["cell"]) + _values(batch["indexed"]))
+    )
+    for _, cell in groupby(parts, lambda part: part["cell"][0].as_py()):
+        sides = groupby(cell, lambda part: part["indexed"][0].as_py())
+        is_indexed, own = next(sides)
+        if not is_indexed:
+            continue
+        # The places are copied, or they would keep the texts of their batches in memory.
+        columns = [(pa.concat_arrays([part["place"]]), _values(part["line"])) for part in own]
+        places, lines = zip(*columns, strict=True)
+        block, passed = LineBlock(np.concatenate(lines), characters_per_edit), 0
+        copies = block.own_copies()
+        for part in next(sides)[1]:
+            is_visitor = _values(part["line"].is_valid())
+            before, visitors = passed + np.cumsum(~is_visitor), part.filter(is_visitor)
+            found, passed = block.search(_values(visitors["line"]), before[is_visitor], copies=copies), before[-1]
+            yield visitors.select(["place"]).filter(found)
+        yield pa.record_batch({"place": pa.concat_arrays(places).filter(copies)})
 
 
 def follows_close_long_line(cells: pa.RecordBatch, characters_per_edit: int) -> np.ndarray:
-    """For whole ``length_cells`` in order of cell and place, whether a line of the other block is earlier and close."""
+    """For whole cells in order of cell and place, whether a line of the ``other`` block is earlier and close."""
     matched = np.zeros(len(cells), bool)
-    _, starts, sizes = np.unique(cells["cell"].to_numpy(), return_index=True, return_counts=True)
-    for start, size in zip(starts, sizes, strict=True):
-        cell = cells.slice(start, size)
-        lines, blocks, others = (cell[name].to_numpy(zero_copy_only=False) for name in ("line", "block", "other"))
-        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        reach, classes = lengths + lengths // characters_per_edit, np.log(lengths / lengths.min()).astype(int)
-        _, firsts, numbers = np.unique(np.concatenate([blocks, others]), return_index=True, return_inverse=True)
-        has_earlier = firsts[numbers[size:]] < np.arange(size)
-        for length_class in np.unique(classes[has_earlier]):
-            probing = has_earlier & (classes == length_class)
-            near = np.flatnonzero((reach >= lengths[probing].min()) & (lengths <= reach[probing].max()))
-            index = _Segments(lines[near], lengths[near], blocks[near], characters_per_edit)
-            for rows in _chunks(np.flatnonzero(probing[near]), index.lengths):
-                matched[start + near[index.later_copies(rows, others[near[rows]])]] = True
+    for start, end in _runs(_values(cells["cell"])):
+        lines, blocks, others = (_values(cells[name][start:end]) for name in ("line", "block", "other"))
+        matched[start:end] = LineBlock(lines, characters_per_edit, blocks).search(lines, np.arange(len(lines)), others)
     return matched
 
 
-class _Segments:
-    """The segments of lines of similar length, sorted by a hash of their block and text and then by their number."""
-
-    def __init__(self, lines: np.ndarray, lengths: np.ndarray, blocks: np.ndarray, characters_per_edit: int) -> None:
-        self.lines, self.lengths, self.blocks, self.allowances = lines, lengths, blocks, lengths // characters_per_edit
-        self.width = int((lengths // (self.allowances + 1)).min())
-        # Longer lines share more short substrings by chance, so their sketches take longer ones.
-        self.sketch_width = min(round(np.log(lengths.max()) / np.log(3)), 3 * characters_per_edit // 4)
-        self.sketch_bits = min(max(int(lengths.max() * 6).bit_length(), 6), 28)
-        self.sketches = np.empty((len(lines), 2**self.sketch_bits // 64), np.uint64)
-        self.bits_set = np.zeros(len(lines), np.int32)
-        keys, owners = [], []
-        for rows in _chunks(np.arange(len(lines)), lengths):
-            points, starts = code_points("".join(lines[rows])), bounds_of(lengths[rows])
-            line, number = _spread(self.allowances[rows] + 1)
-            hashes = _hashes(points, self.width)[starts[line] + number * self.width]
-            keys.append((hashes + _salts(blocks[rows])[line]).astype(np.int64) << 31 | number)
-            owners.append(rows[line].astype(np.int32))
-        keys = np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], np.concatenate(owners)[order]
-        self.slot_shift = max(31 - len(keys).bit_length(), 0)
-        self.earliest = np.full(2 ** (32 - self.slot_shift), len(lines), np.int32)
-        np.minimum.at(self.earliest, self.keys >> 31 + self.slot_shift, self.owners)
-
-    def later_copies(self, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Those of the rows that are close to an earlier line in the block given for each. One match ends a search."""
-        matched, tried = np.zeros(len(self.lines), bool), np.empty(0, np.int64)
-        for candidates in self._candidates(rows, blocks, matched):
-            pairs = np.setdiff1d(self._plausible(*candidates), tried, assume_unique=True)
-            tried = np.concatenate([tried, pairs])[-_CHUNK:]
-            later, earlier = np.divmod(pairs, len(self.lines))
-            # A line may have come to a cell in several blocks, and is no copy of itself.
-            differ = self.lines[later] != self.lines[earlier]
-            later, earlier, per_row = later[differ], earlier[differ], 1
-            while len(later):
-                due = np.arange(len(later)) - np.searchsorted(later, later) < per_row
-                by_length = np.flatnonzero(due)[np.argsort(self.lengths[later[due]])]
-                for some in _chunks(by_length, self.lengths[later]):
-                    first, second = later[some], earlier[some]
-                    close = pairs_within_edits(self.lines[first], self.lines[second], self._allowed(first, second))
-                    matched[first[close]] = True
-                waiting = ~due & ~matched[later]
-                later, earlier, per_row = later[waiting], earlier[waiting], 8 * per_row
-        return rows[matched[rows]]
-
-    def _allowed(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return np.minimum(self.allowances[later], self.allowances[earlier])
-
-    def _candidates(self, rows: np.ndarray, blocks: np.ndarray, matched: np.ndarray) -> Iterator[_Pairs]:
-        """Batches of pairs, among them all close ones of the rows that are not ``matched`` in the meantime."""
-        row, at, first, end = self._probes(rows, blocks)
-        # The first entry of each probe settles most copies, all in one batch.
-        hit = first < end
-        yield self._fitting(row[hit], at[hit], first[hit])
-        first = first + hit
-        # A repetitive line finds the same lines over and over, and is sooner done by trying each earlier line once.
-        repetitive = ~matched & (np.bincount(row, end - first, len(self.lines)) > np.arange(len(self.lines)))
-        chosen, step = np.flatnonzero(repetitive[rows]), max(_CHUNK // len(self.lines), 1)
-        for some in (chosen[start : start + step] for start in range(0, len(chosen), step)):
-            seeker, earlier = np.nonzero(blocks[some, None] == self.blocks)
-            later = rows[some][seeker]
-            surplus = np.abs(self.lengths[later] - self.lengths[earlier])
-            fits = (earlier < later) & (surplus <= self._allowed(later, earlier))
-            yield later[fits], earlier[fits]
-        while (waiting := (first < end) & ~(matched | repetitive)[row]).any():
-            row, at, first, end = row[waiting], at[waiting], first[waiting], end[waiting]
-            taken = np.minimum(end - first, max(_CHUNK // len(row), 1))
-            probe, offset = _spread(taken)
-            yield self._fitting(row[probe], at[probe], first[probe] + offset)
-            first = first + taken
-
-    def _fitting(self, later: np.ndarray, at: np.ndarray, entries: np.ndarray) -> _Pairs:
-        """The pairs whose substring and segment lie so that the edits before and after them may be within allowance."""
-        earlier, number = self.owners[entries], self.keys[entries] & 2**31 - 1
-        edits_after = np.abs(self.lengths[later] - at - self.lengths[earlier] + number * self.width)
-        fits = np.flatnonzero((earlier < later) & (number + edits_after <= self._allowed(later, earlier)))
-        return later[fits], earlier[fits]
-
-    def _probes(self, rows: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The row and start of each substring that may be an earlier line's segment, and its range in the index.
-
-        Some intact segment has as many edits before it as segments, so it has moved no further than its number.
-        """
-        lengths, hashes = self.lengths[rows], _hashes(code_points("".join(self.lines[rows])), self.width)
-        # Substrings that run on into the next line can only add candidates.
-        hashes += np.repeat(_salts(blocks), lengths)[: len(hashes)]
-        row = np.repeat(rows.astype(np.int32), lengths)[: len(hashes)]
-        hits = np.flatnonzero(self.earliest.take(hashes >> self.slot_shift) < row)
-        # Sorted keys are found several times faster.
-        keys = np.sort(hashes[hits].astype(np.int64) << 31 | hits)
-        hits = keys & 2**31 - 1
-        row, keys = row[hits].astype(np.int64), keys - hits
-        at = hits - np.repeat(bounds_of(lengths)[:-1], lengths)[hits]
-        lowest, highest = -(-at // (self.width + 1)), self.allowances[row]
-        if self.width > 1:
-            highest = np.minimum(highest, at // (self.width - 1))
-        first = np.searchsorted(self.keys, keys | lowest)
-        return row, at, first, np.maximum(first, np.searchsorted(self.keys, keys | highest, "right"))
-
-    def _plausible(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """The distinct pairs that the sketches do not rule out, in order, each as one number.
-
-        The only candidate of a line that is not very long is verified sooner than it is sketched.
-        """
-        pairs = np.sort(later * len(self.lines) + earlier)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        later = pairs // len(self.lines)
-        is_only = (np.bincount(later)[later] == 1) & (self.lengths[later] < _ALWAYS_SKETCHED)
-        later, earlier = np.divmod(pairs[~is_only], len(self.lines))
-        wanted = np.bincount(np.concatenate([later, earlier]), minlength=len(self.lines)) > 0
-        for rows in filter(len, _chunks(np.flatnonzero(wanted & (self.bits_set == 0)), self.lengths)):
-            points = code_points("".join(self.lines[rows]))
-            self.sketches[rows] = _sketches(points, self.lengths[rows], self.sketch_width, self.sketch_bits)
-            self.bits_set[rows] = np.bitwise_count(self.sketches[rows]).sum(axis=1)
-        lost = np.maximum(self.bits_set[later], self.bits_set[earlier])
-        step = max(_CHUNK // self.sketches[0].nbytes, 1)
-        for some in (slice(start, start + step) for start in range(0, len(later), step)):
-            shared = self.sketches.take(later[some], axis=0) & self.sketches.take(earlier[some], axis=0)
-            lost[some] -= np.bitwise_count(shared).sum(axis=1, dtype=np.int32)
-        return np.delete(pairs, np.flatnonzero(~is_only)[lost > self.sketch_width * self._allowed(later, earlier)])
-
-
-def _chunks(rows: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    return np.split(rows, np.flatnonzero(np.diff(np.cumsum(lengths[rows]) // _CHUNK)) + 1)
-
-
-def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index as often as its count says, and the number of each repeat."""
-    indices = np.repeat(np.arange(len(counts)), counts)
-    return indices, np.arange(len(indices)) - np.repeat(bounds_of(counts)[:-1], counts)
-
-
-def _hashes(points: np.ndarray, width: int) -> np.ndarray:
-    """32 bits for each substring of that width."""
-    hashes = np.zeros(len(points) - width + 1, np.uint32)
-    for offset in range(width):
-        hashes ^= points[offset : offset + len(hashes)]
-        hashes *= np.uint32(0x9E3779B1)
-    return hashes
-
-
-def _salts(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.uint32) * np.uint32(0x85EBCA6B)
-
-
-def _sketches(points: np.ndarray, lengths: np.ndarray, width: int, bits: int) -> np.ndarray:
-    """For each line, ``2**bits`` flags of its substrings of that width. One edit clears ``width`` of them at most.
-
-    Each repeat of a substring has a flag of its own, or all repetitive lines would look alike.
-    """
-    hashes = _hashes(points, width)
-    across_lines = (np.cumsum(lengths)[:-1, None] - np.arange(1, width)).ravel()
-    slots = np.repeat(np.arange(len(lengths), dtype=np.uint32) << bits, lengths)[: len(hashes)] | hashes >> 32 - bits
-    slots = np.sort(np.delete(slots, across_lines))
-    seen = np.zeros(len(lengths) << bits, bool)
-    seen[slots] = True
-    again = np.flatnonzero(slots[1:] == slots[:-1])
-    repeat = again + 1 - np.maximum.accumulate(np.where(np.diff(again, prepend=-2) > 1, again, 0))
-    seen[slots[again] ^ _salts(_salts(repeat) * (2 * (slots[again] & 2**bits - 1) + 1)) >> 32 - bits] = True
-    return np.packbits(seen).view(np.uint64).reshape(len(lengths), -1)
+def _block_size(spark: SparkSession, characters: int) -> int:
+    """As large as memory allows while all cores have work, since fewer blocks mean fewer visits."""
+    settings = spark.sparkContext._jsc.getConf()
+    heap_share = settings.getSizeAsMb("spark.executor.memory", "1g") // settings.getInt("spark.executor.cores", 1)
+    even_share = characters // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism) + 1
+    return max(min(even_share, heap_share * _CHARACTERS_PER_HEAP_MB, _LARGEST_BLOCK), _SMALLEST_BLOCK)
+
+
+def _cells(placed: DataFrame, start: int, end: int, turns: int) -> DataFrame:
+    """``turns`` cells for each block from ``start`` to before ``end``, each in a partition of its own."""
+    hosts = F.sequence(F.greatest("first", F.lit(start)), F.least("block", F.lit(end - 1)))
+    visits = placed.where(f"first < {end} AND block >= {start}").withColumn("host", F.explode(hosts))
+    turn = f"explode(IF(host = block, sequence(0L, {turns - 1}L), array(pmod(xxhash64(name), {turns}))))"
+    indexed = "explode(IF(host = block, array(true, false), array(false)))"
+    rows = visits.withColumn("turn", F.expr(turn)).withColumn("indexed", F.expr(indexed))
+    cell, line = f"int((host - {start}) * {turns} + turn) AS cell", "IF(indexed OR host < block, line, NULL) AS line"
+    cells = rows.selectExpr(cell, "indexed", "place", line).repartitionById((end - start) * turns, "cell")
+    return cells.sortWithinPartitions("cell", F.desc("indexed"), "place")
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of equal values."""
+    return pairwise([*np.flatnonzero(np.diff(values, prepend=~values[:1])).tolist(), len(values)])
+
+
+def _values(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import long_lines
 from fleetlens.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_sketches, pairs_within_edits, within_edits
+from fleetlens.llm.line_block import LineBlock
 from fleetlens.llm.line_dedup import deduplicate_lines
 from fleetlens.llm.segment_index import EditLimits, bucket_members, segment_keys, without_crowds
 from fleetlens.sources.scratch import materialize
@@ -139,6 +140,52 @@ def test_long_lines_in_many_blocks_go_exactly_as_all_pairs_say(spark, monkeypatc
     assert deduplicated(spark, texts, limits=limits) == list(plain_dedup(texts, limits))
 
 
+@pytest.mark.parametrize("characters_per_edit", [2, 3, 4, 10, 25])
+def test_a_block_finds_copies_that_use_up_their_allowance_whichever_comes_first(characters_per_edit):
+    # Made-up lines. Their copies are corrupted on purpose, about once in every segment.
+    generator, lines, others = random.Random(4), [], []
+    for _ in range(1500):
+        length = generator.randint(4 * characters_per_edit, 16 * characters_per_edit)
+        line = other = "".join(generator.choices("abcdefghijklš🙂", k=length))
+        edits = length // characters_per_edit
+        width = generator.randint(max(length // (edits + 1) - 1, 1), length // (edits + 1))
+        segments = generator.sample([*range(edits + 1), generator.randint(0, edits)], edits)
+        for segment in sorted(segments, reverse=True):
+            at = segment * width + generator.randrange(width)
+            other = other[:at] + generator.choice(["", "#", f"#{other[at : at + 1]}"]) + other[at + 1 :]
+        lines, others = [*lines, line], [*others, other]
+    expected = [
+        line != other and within_edits(line, other, min(len(line), len(other)) // characters_per_edit)
+        for line, other in zip(lines, others, strict=True)
+    ]
+    assert 300 < sum(expected) < len(lines)
+    lines, others, numbers = np.array(lines, object), np.array(others, object), np.arange(len(lines))
+    block, copies = LineBlock(lines, characters_per_edit, numbers), np.zeros(len(lines), bool)
+    assert block.search(others, numbers + 1, numbers, copies).tolist() == expected and not copies.any()
+    assert not block.search(others, numbers, numbers, copies).any() and copies.tolist() == expected
+    together = LineBlock(np.concatenate([lines, others]), characters_per_edit, np.tile(numbers, 2))
+    assert together.own_copies().tolist() == [False] * len(lines) + expected
+
+
+def test_equally_long_lines_are_shuffled_in_bounded_waves_and_cells(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "_SMALLEST_BLOCK", 20_000)
+    monkeypatch.setattr(long_lines, "_LARGEST_BLOCK", 20_000)
+    monkeypatch.setattr(long_lines, "_BLOCKS_PER_CELL", 2)
+    # Made-up lines, followed by a deliberately corrupted copy of each.
+    generator = random.Random(5)
+    texts = ["".join(generator.choices(ascii_lowercase, k=50)) for _ in range(1200)]
+    rows = spark.createDataFrame(enumerate(texts + [f"#{text[:-1]}" for text in texts]), ["place", "line"])
+    lines = materialize(rows.withColumns({"length": F.length("line"), "name": F.xxhash64("line")}))
+    found = set()
+    for wave in long_lines.length_cells(lines, 10):
+        cells = wave.toArrow()
+        sizes = Counter(row["cell"] for row in cells.to_pylist() if row["line"])
+        assert sizes.total() < 2 * 2400 and max(sizes.values()) < 0.6 * 2400
+        for places in long_lines.later_long_lines(cells.to_batches(150), 10):
+            found.update(places["place"].to_pylist())
+    assert found == set(range(1200, 2400))
+
+
 def test_odd_rows(spark):
     changed = {(12, "same line\nsame line\nsame line\r\nsame line"): "same line\nsame line\r", (None, prose(1)): ""}
     result = deduplicate_lines(documents(spark, odd_rows())).select("doc_id", "text")
