@@ -125,6 +125,14 @@ def test_edits_in_every_stretch_hide_a_copy_only_from_routing(spark):
     assert deduplicated(spark, texts) == [line, ""]
 
 
+def test_the_query_removes_a_copy_with_edits_in_every_stretch(spark, tmp_path):
+    lines = [letters(random.Random(length), length) for length in (30, 99, 300, 2000)]
+    copies = ["".join("#" if at % 10 == 9 else letter for at, letter in enumerate(line)) for line in lines]
+    documents(spark, [(1, "\n".join(lines)), (2, "\n".join(copies))]).write.parquet(f"{tmp_path}/documents.parquet")
+    result = texts_without_repeated_lines(spark, str(tmp_path)).orderBy("doc_id")
+    assert result.collect() == [(1, "\n".join(lines), [], []), (2, "", [], [0, 1, 2, 3])]
+
+
 def test_odd_rows_and_very_long_lines_go_as_without_routing(spark):
     line = LONG_TEXT.replace("\n", " ")[:200_000]
     docs = documents(spark, [*odd_rows(), (20, line), (21, f"-{line}--")])
