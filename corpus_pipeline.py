@@ -12,7 +12,6 @@ from fleetlens.llm.byte_tokenizer import ByteTokenizer
 from fleetlens.llm.documents import only_documents
 from fleetlens.llm.language import fit_language_model, identify_language
 from fleetlens.llm.line_dedup import deduplicate_lines
-from fleetlens.llm.line_routing import SegmentRouting
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import QualityLimits, apply_quality_rules
 from fleetlens.llm.queries import BYTE_TOKENIZER, read_input, vocabulary_file
@@ -43,7 +42,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document that this leaves with fewer words than the quality rules demand goes. One that loses no line stays as it
     is, even if it is null or empty. Repeated rows stay or go together.
     """
-    shortened = deduplicate_lines(_set_aside(docs, "doc_id"), routing=SegmentRouting())
+    shortened = deduplicate_lines(_set_aside(docs, "doc_id"))
     has_enough_words = F.col("text").rlike(rf"\A(?:\s*+\S++){{{QualityLimits().min_words}}}")
     lost_nothing = F.size("exact_lines") + F.size("near_lines") == 0
     judged = with_costly_columns(shortened, {"shortened": F.col("text")}).withColumn("text", F.col("shortened"))

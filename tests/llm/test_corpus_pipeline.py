@@ -69,6 +69,14 @@ def test_only_documents_that_line_dedup_has_depleted_go(spark):
     assert bag(left.select("doc_id", "text")) == bag([rows[0], (3, prose(3, 20)), *rows[3:]])
 
 
+def test_a_line_with_typos_all_over_it_goes(spark):
+    # A made-up line, and a copy that is corrupted on purpose in every tenth character.
+    line = prose(1).replace("\n", " ")
+    copy = "".join("#" if at % 10 == 9 else letter for at, letter in enumerate(line))
+    left = corpus_pipeline.drop_repeated_lines(spark, documents(spark, [(1, line), (2, f"{copy}\n{prose(2)}")]), "")
+    assert bag(left.select("doc_id", "text")) == bag([(1, line), (2, prose(2))])
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tiny_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
