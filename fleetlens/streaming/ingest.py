@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import first_label
 from fleetlens.sources.parquet import ParquetSource
-from fleetlens.sources.scratch import scratch_path
+from fleetlens.sources.scratch import computed, scratch_path
 from fleetlens.sources.tables import Table
 from fleetlens.streaming.live import LiveTable, log_unseen
 
@@ -20,7 +20,8 @@ def live_checkin_log(checkins: DataFrame, folder: str) -> LiveTable:
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         log_unseen(accepted, batch.where("status = 'ok'"))
-        log_unseen(quarantine, batch.where("status != 'ok'"))
+        with computed(batch.where("status != 'ok'")) as invalid:
+            log_unseen(quarantine, invalid)
 
     def read() -> DataFrame:
         return accepted.read().unionByName(quarantine.read())

@@ -119,6 +119,19 @@ def test_a_log_folds_its_dates_so_that_its_versions_stay_small(spark, tmp_path,
     assert bag(log.read().select("checkin_id")) == bag((number,) for number in range(6))
 
 
+def test_a_large_batch_is_logged_once_and_few_of_its_rows_leave_their_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "SMALL_BATCH_ROWS", 100)
+    log, handed = Table(spark, str(tmp_path), partition_by="day"), []
+    for start in (0, 3900, 3900):
+        ids = spark.range(0, 4040, 1, 4).selectExpr(f"{start} + id % 4000 AS checkin_id")
+        batch = ids.selectExpr("checkin_id", "make_date(2024, 1, 1 + checkin_id % 3) AS day")
+        live.log_unseen(log, batch, first=lambda unseen, days: handed.append((unseen.count(), len(days))))
+    assert handed == [(4000, 3), (3900, 3), (0, 3)]
+    assert bag(log.read().select("checkin_id")) == bag((number,) for number in range(7900))
+    files = [pq.read_table(file)["checkin_id"].to_pylist() for file in tmp_path.glob("*/day=*/*.parquet")]
+    assert sum(len(ids) for ids in files if max(ids) - min(ids) < 1010) > 7000
+
+
 def test_an_older_state_does_not_bring_a_closed_bump_back(spark, tiny_dir, tmp_path):
     feed = Feed(tmp_path, tiny_dir, "pull_requests")
     closed = pull_request(1, state="closed", updated_at=at("2024-01-09"))
