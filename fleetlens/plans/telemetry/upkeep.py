@@ -21,13 +21,15 @@ from fleetlens.sources.tables import KeyedTable, Table, read_table
 
 TABLE_KEYS = {"installs": ["id"], "module_usage": USAGE_KEY, "surface_usage": SURFACE_KEY}
 TELEMETRY_TABLES = (*TABLE_KEYS, "known_modules")
+# So many news, if they are also such a share of a table, are merged with all of it instead of being looked up.
+BULK_ROWS, BULK_SHARE = 50_000, 0.05
 
 
 class TelemetryStore:
     """The telemetry tables below ``folder``, and what they could not take below ``folder/quarantine``.
 
     The first merge into a table reads it from ``initial`` and writes it once. Later ones rewrite only the partitions
-    in which a row changes. The store is itself a source, so the usage job can run on it.
+    in which a row changes, unless the news come in bulk. The store is itself a source, so the usage job can run on it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, initial: Source) -> None:
@@ -66,8 +68,8 @@ class TelemetryStore:
         table = self._keyed("installs")
         self.quarantine("checkins_without_user_or_time").append_new(checkins.where(f"NOT ({IS_USABLE})"))
         reports = telemetry.newest_reports(checkins)
-        with _changes(table, self["installs"], reports, telemetry.merge_installs) as changes:
-            table.merge(changes)
+        with _changes(table, self["installs"], reports, telemetry.merge_installs) as (changes, write):
+            write(changes)
 
     def merge_catalog(self, checkins: DataFrame) -> DataFrame:
         """Add newly reported modules and versions under new ids, and return them."""
@@ -89,8 +91,8 @@ class TelemetryStore:
             self.quarantine("uncatalogued_modules").append_new(telemetry.uncatalogued(sightings, catalog))
             identified = block_join(sightings, catalog.withColumnRenamed("id", "module_id"), MODULE_KEY)
             merge = partial(telemetry.merge_last_seen, key=USAGE_KEY)
-            with _changes(table, initial.where(has_ids), identified.drop(*MODULE_KEY), merge) as changes:
-                table.merge(changes)
+            with _changes(table, initial.where(has_ids), identified.drop(*MODULE_KEY), merge) as (changes, write):
+                write(changes)
 
     def merge_surface_usage(self, checkins: DataFrame) -> None:
         """Move the time at which each user last had each device forward. A pair keeps its smallest id for good."""
@@ -103,10 +105,10 @@ class TelemetryStore:
         newest = sightings.groupBy(SURFACE_KEY).agg(F.max("last_seen").alias("last_seen"))
         merge = partial(telemetry.merge_last_seen, key=SURFACE_KEY, kept=["id"])
         owned = initial.where("user_id IS NOT NULL")
-        with _changes(table, owned, newest, merge) as changes, computed(changes) as pairs:
+        with _changes(table, owned, newest, merge) as (changes, write), computed(changes) as pairs:
             unknown = pairs.where("id IS NULL")
             merged = pairs.where("id IS NOT NULL").unionByName(telemetry.with_new_ids(unknown, SURFACE_KEY, last_id))
-            table.merge(merged, marks={"last_id": last_id + unknown.count()})
+            write(merged, marks={"last_id": last_id + unknown.count()})
 
     def _keyed(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", TABLE_KEYS[name])
@@ -170,13 +172,22 @@ def _store(spark: SparkSession, data_dir: str, output: str | None) -> TelemetryS
 @contextmanager
 def _changes(
     table: KeyedTable, initial: DataFrame, news: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Iterator[DataFrame]:
-    """The rows that merging the news adds to the table or alters in it, which for a new table are all."""
+) -> Iterator[tuple[DataFrame, Callable[..., None]]]:
+    """The rows that merging the news adds to the table or alters in it, and the method that writes them.
+
+    For a new table these are all rows. So they are for news in bulk, which touch every partition anyway: one merge
+    with the whole table then saves a join to look them up and another to put the changes back.
+    """
     if not table.exists():
-        yield merge(initial, news)
+        yield merge(initial, news), table.replace
         return
-    with computed(news) as arrived, computed(table.lookup(arrived)) as stored:
-        yield merge(stored, arrived).subtract(stored)
+    with computed(news) as arrived:
+        size = arrived.count()
+        if size >= BULK_ROWS and size >= BULK_SHARE * table.read().count():
+            yield merge(table.read(), arrived), table.replace
+            return
+        with computed(table.lookup(arrived)) as stored:
+            yield merge(stored, arrived).subtract(stored), table.merge
 
 
 def _highest_id(rows: DataFrame) -> int:

@@ -40,18 +40,20 @@ class ArrivalLedger:
         days = self._keys.partitions_of(changed)
         reopened = [day for day in days if str(day) in self._keys.version().writes]
 
-        news, late = rows.where(self._on(sorted({*days} - {*reopened}))), []
+        news = rows.where(self._on(sorted({*days} - {*reopened})))
         if reopened:
             taken = self._keys.read(reopened).select(self.key)
-            late = [materialize(skew_join(rows.where(self._on(reopened)), taken, [self.key], "left_anti"))]
-            news = news.unionByName(*late)
+            news = news.unionByName(skew_join(rows.where(self._on(reopened)), taken, [self.key], "left_anti"))
+        if self._keys.exists():
+            # A Parquet scan skips nothing by a zoneless time, so each use of the news would read all older rows again.
+            news = materialize(news)
         yield news
         self._keys.append(news.select(self.key, day))
         self._checksums.replace(checksums, marks)
-        release(checksums, *late)
+        release(checksums, news)
 
     def _on(self, days: list[date]) -> Column:
-        """Whether a row is of one of the sorted days. The bounds let the scan skip the files of others."""
+        """Whether a row is of one of the sorted days. The bounds are for sources that can skip rows by them."""
         if not days:
             return F.lit(False)
         time = F.col(self.time)

@@ -6,7 +6,7 @@ import pytest
 from fleetlens.check_sql import check_sql
 from fleetlens.plans.telemetry import retention, upkeep
 from fleetlens.sources.parquet import ParquetSource
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import KeyedTable, read_table
 from fleetlens.streaming.ingest import stream_checkin_ingest
 from tests.support import Stop, assert_matches_sql, at, bag, checkin, frame, records, stop_before_commit, write_tables
 
@@ -96,6 +96,21 @@ def test_the_first_run_writes_the_table_once_and_a_repeat_writes_no_rows(spark,
     assert rows_written(tmp_path) == before
 
 
+def test_news_in_bulk_are_merged_without_being_looked_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "BULK_ROWS", 1)
+    monkeypatch.delattr(KeyedTable, "lookup")
+    early, late = "2024-01-10", "2024-01-11"
+    lists = {"modules": [("CONNECTION", "lamp", None)], "surfaces": [(None, "pad")]}
+    store = store_of(spark, tmp_path, installs=[], known_modules=[], module_usage=[], surface_usage=[])
+    for times in ({1: early, 2: late, 3: early}, {0: late, 1: late, 2: early}):
+        store.merge_all(frame(spark, "checkins", [checkin(user, user, time, **lists) for user, time in times.items()]))
+    seen = [(0, at(late)), (1, at(late)), (2, at(late)), (3, at(early))]
+    assert bag(store["installs"].select("id", "updated_at")) == bag(seen)
+    assert bag(store["module_usage"]) == bag((user, 1, time) for user, time in seen)
+    surfaces = store["surface_usage"].select("id", "user_id", "last_seen")
+    assert bag(surfaces) == bag((user or 4, user, time) for user, time in seen)
+
+
 def test_what_jobs_store_in_the_source_folder_does_not_hide_its_tables(spark, tmp_path):
     ahead = checkin(1, 1, "2025-01-01", received_at=at("2024-01-01"))
     data_dir = write_tables(tmp_path, checkins=[ahead, checkin(2, 2, "2024-01-01")])
