@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.rows import skew_join
+from fleetlens.operators.rows import shuffle_partitions, skew_join
 from fleetlens.sources.scratch import materialize
 
 MAX_UNSLICED_ROWS = 50_000
 MAX_BROADCAST_KEYS = 1_000_000
+# A task sorts about so many rows, however many there are. Slices are smaller, since several may fall to one task.
+ROWS_PER_TASK = 250_000
+_SLICES_PER_TASK = 5
 
 
 def runs(
@@ -32,6 +35,7 @@ def runs(
         .where(~F.col("_before").eqNullSafe(F.struct(*state)))
         .selectExpr(key, "_slice", *columns, "_before AS before", "_position AS start", "_total AS rows")
     )
+    starts = starts.repartition(_tasks(starts, starts.count()), key, "_slice")
     length = F.coalesce("_after.start", F.col("rows") + 1) - F.col("start")
     return _in_context(starts, key, order, [*columns, "start"]).select(
         key, F.col("_position").alias("seq"), *columns, length.alias("length"), "before", F.col("_after").alias("after")
@@ -40,17 +44,28 @@ def runs(
 
 def _sliced(rows: DataFrame, key: str, order: Sequence[str], max_unsliced: int) -> DataFrame:
     """The distinct rows with a ``_slice``: 0 for all rows of a short key, and rising along ``order`` for a long one."""
-    long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > max_unsliced).select(key))
-    long_key_count = long_keys.count()
+    is_long = F.col("count") > max_unsliced
+    kinds = rows.groupBy(key).count().groupBy(is_long.alias("_long"), F.when(is_long, F.col(key)).alias(key))
+    sizes = materialize(kinds.agg(F.sum("count").alias("_rows")))
+    totals = sizes.selectExpr("count_if(_long)", "sum(IF(_long, _rows, 0))", "zeroifnull(sum(_rows))")
+    long_key_count, long_rows, all_rows = totals.first()
+    tasks, long_keys = _tasks(rows, all_rows), sizes.where("_long").select(key)
     if long_key_count == 0:
-        return rows.repartition(key).distinct().withColumn("_slice", F.lit(0))
+        return rows.repartition(tasks, key).distinct().withColumn("_slice", F.lit(0))
     if long_key_count <= MAX_BROADCAST_KEYS:
         long_keys = F.broadcast(long_keys)
     short = skew_join(rows, long_keys, [key], "left_anti").withColumn("_slice", F.lit(0))
-    ranged = skew_join(rows, long_keys, [key], "left_semi").distinct().repartitionByRange(key, *order)
+    slices = _tasks(rows, _SLICES_PER_TASK * long_rows)
+    ranged = skew_join(rows, long_keys, [key], "left_semi").distinct().repartitionByRange(slices, key, *order)
     # Stored, because the range bounds differ from one evaluation to the next.
     long = materialize(ranged.withColumn("_slice", F.spark_partition_id() + 1))
-    return short.unionByName(long).repartition(key, "_slice").distinct()
+    return short.unionByName(long).repartition(tasks, key, "_slice").distinct()
+
+
+def _tasks(rows: DataFrame, row_count: int) -> int:
+    """Spark sizes tasks by compressed bytes and never adds any, so their number is taken from that of the rows."""
+    spark = rows.sparkSession
+    return max(row_count // ROWS_PER_TASK + 1, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def _in_context(rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import sequences
 from fleetlens.operators.baskets import frequent_sets, shared_user_counts
 from fleetlens.operators.rows import block_join, latest, numbered, numbered_within, skew_join
 from fleetlens.operators.sequences import runs
@@ -85,6 +86,14 @@ def test_runs_are_the_same_however_keys_are_sliced(uncoalesced, max_unsliced):
     assert bag(shown) == bag(expected)
 
 
+@pytest.mark.parametrize("key", ["id % 500", "IF(id % 2 = 0, NULL, id % 500)"])
+def test_more_rows_give_more_tasks_for_their_runs_and_not_larger_ones(spark, monkeypatch, key):
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 250)
+    events = spark.range(4000).selectExpr(f"{key} AS key", "id AS time", "id AS state")
+    tasks = runs(events, "key", ["time"], ["state"], max_unsliced=100).select(F.spark_partition_id(), "seq").collect()
+    assert len(tasks) == 4000 and max(Counter(task for task, _ in tasks).values()) < 3 * 250
+
+
 def random_baskets(large: int) -> dict[int, list[str]]:
     chance, catalog = random.Random(large), [f"m{number}" for number in range(40)] + ["Z", "é", "😀", "\uffee"]
     baskets = {user: sorted(chance.sample(catalog[-12:], chance.randint(1, 5))) for user in range(60)}
