@@ -1,6 +1,7 @@
 """Deciding whether two strings are within a few edits of each other."""
 
 from collections.abc import Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
 
@@ -12,6 +13,34 @@ SKETCH_BITS_PER_EDIT = 4
 _FEW_PAIRS = 16
 # After so many columns, which a byte must be able to count, the pairs that are decided leave a joint check.
 _STRETCH = 64
+# Strings are lined up in pieces of so many characters, and in leaps of so many while they agree.
+_PIECE, _LEAP = 8, 48
+
+
+def lines_up(first: str, second: str, limit: int) -> bool:
+    """Whether pieces of ``first`` recur in ``second`` in order, with gaps that ``limit`` edits are sure to bridge.
+
+    This proves most copies close at little cost. Strings that do not line up may be close all the same.
+    """
+    at = first_done = second_done = 0
+    gaps = []
+    while at + _PIECE <= len(first):
+        found = second.find(first[at : at + _PIECE], second_done, second_done + 2 * (at - first_done) + 3 * _PIECE)
+        if found >= 0:
+            if at > first_done or found > second_done:
+                gaps.append((first[first_done:at], second[second_done:found]))
+            first_done, second_done = at + _PIECE, found + _PIECE
+            while (leap := first[first_done : first_done + _LEAP]) and second.startswith(leap, second_done):
+                first_done, second_done = first_done + len(leap), second_done + len(leap)
+        elif at - first_done > limit + 2 * _PIECE:
+            return False
+        at = max(at + _PIECE, first_done)
+    gaps.append((first[first_done:], second[second_done:]))
+    # Less than a piece on either side of a gap is likely to agree.
+    edits = sum(max(map(len, gap)) for gap in gaps)
+    if limit < edits <= limit + 2 * _PIECE * len(gaps):
+        edits = sum(starmap(_differing_length, gaps))
+    return edits <= limit
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
@@ -135,6 +164,12 @@ def _matches_in_band(first: str, second: str, above: int, below: int) -> Iterato
             yield mask >> column - since
 
 
+def _differing_length(first: str, second: str) -> int:
+    """So many edits replace all that lies between the common prefix and the common suffix."""
+    first, second = _without_common_prefix(first, second)
+    return max(map(len, _without_common_prefix(first[::-1], second[::-1])))
+
+
 def _without_common_prefix(first: str, second: str) -> tuple[str, str]:
     shared, bound = 0, min(len(first), len(second))
     while shared < bound:

@@ -58,13 +58,16 @@ def mark_exact_copies(docs: DataFrame, wanted: Sieve = EVERYTHING, wanted_below:
 
     A line's first place is listed once, with its ``length`` and a 64-bit ``name``. The ``line`` itself comes along if
     that name is ``wanted``, or its length is ``wanted_below``. Each task finds the copies among its own lines and
-    spreads them evenly, so a line that is in most documents comes to its reducer only seldom.
+    spreads them evenly, so a line that is in most documents comes to its reducer only seldom. Each partition comes
+    in order of length, so that a reader of some lengths can skip most pages of the stored result.
     """
     keyed = docs.select(document_key().alias("document"), text_of().alias("text"))
     place = f"place STRUCT<document: {keyed.schema['document'].dataType.simpleString()}, position: INT>"
     named = partial(_named_lines, wanted=wanted, wanted_below=wanted_below)
     lines = keyed.mapInArrow(named, f"{place}, name BIGINT, check BIGINT, length INT, line STRING")
-    equal = Window.partitionBy("name", "check").orderBy("place")
+    # With half of the name beside the length, Spark seldom has to compare whole rows.
+    by_length = F.expr("shiftleft(bigint(zeroifnull(length)), 32) | shiftrightunsigned(name, 32)")
+    equal = Window.partitionBy(by_length, "name", "check").orderBy("place")
     ranked = lines.repartition("name").withColumns({"rank": F.rank().over(equal), "number": F.row_number().over(equal)})
     marked = ranked.withColumn("is_copy", F.expr("length IS NULL OR rank > 1")).where("is_copy OR number = 1")
     return marked.selectExpr("place", "is_copy", "name", "length", "IF(is_copy, NULL, line) AS line")

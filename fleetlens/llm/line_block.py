@@ -6,23 +6,35 @@ least as many edits before it as segments. It has exactly as many, it is intact,
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
 from fleetlens.llm.batches import bounds_of, code_points
-from fleetlens.llm.edit_distance import pairs_within_edits
-
-# About so many characters, candidates or bytes of sketches are worked on at a time.
-_CHUNK = 2**18
-# The lines of about so many characters probe together, and so many of these are hashed at a time.
-_PROBING_TOGETHER, _HASHED_TOGETHER = 2**21, 2**16
+from fleetlens.llm.edit_distance import lines_up, pairs_within_edits
+from fleetlens.llm.segment_runs import (
+    ANYWHERE,
+    CHUNK,
+    Columns,
+    LaidOut,
+    SegmentRun,
+    chunks,
+    gathered,
+    key_bits,
+    mask,
+    run_numbers,
+    run_sizes,
+    segment_cuts,
+    spread,
+    unpacked,
+)
+
+# The lines of about so many characters probe together.
+_PROBING_TOGETHER = 2**23
 # Verifying takes time in the square of the length, and from about here on longer than sketching.
 _ALWAYS_SKETCHED = 2**10
 # So many segments after a matching one are looked at before the whole lines are.
 _FOLLOWING = 3
-# Beside the flags of seven zones, this one says that several keys have the same slot in a table.
-_SHARED = 128
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Later rows, and an earlier row for each.
 _Pairs = tuple[np.ndarray, np.ndarray]
@@ -54,7 +66,7 @@ class LineBlock:
             ranks = np.searchsorted(own, before)
             index.matched[: len(own)] = True if copies is None else copies[own]
             near = np.flatnonzero((lengths >= index.shortest) & (lengths <= index.longest))
-            for rows in _chunks(near, lengths, _PROBING_TOGETHER):
+            for rows in chunks(near, lengths, _PROBING_TOGETHER):
                 found[rows] |= index.later_copies(lines[rows], ranks[rows], groups[rows])
             if copies is not None:
                 copies[own] = index.matched[: len(own)]
@@ -62,7 +74,7 @@ class LineBlock:
 
 
 class _Segments:
-    """The keys of ``size`` lines of similar length, sorted by hash, then by the segment's number, then by line.
+    """The keys of ``size`` lines of similar length, one run of segments after the other.
 
     The lines that are probing take the rows after the indexed ones. Keys and filters see each character's last byte.
     """
@@ -76,77 +88,19 @@ class _Segments:
         spare = (0, _PROBING_TOGETHER // self.shortest + 1)
         self.lines, self.lengths, self.groups = (np.pad(values, spare) for values in (lines, lengths, groups))
         self.before, self.matched = np.zeros_like(self.lengths), np.zeros(len(self.lines), bool)
-        self.width = int((lengths // segments).min())
-        self.half = (self.width + 1) // 2
+        self.unsure = np.empty((2, 0), np.int64)
         # Longer lines share more short substrings by chance, so their sketches take longer ones.
         self.sketch_width = min(round(np.log(lengths.max()) / np.log(3)), 3 * characters_per_edit // 4)
         self.sketch_bits = min(max(int(lengths.max() * 6).bit_length(), 6), 28)
         self.sketches = np.empty((len(self.lines), 2**self.sketch_bits // 64), np.uint64)
         self.bits_set = np.zeros(len(self.lines), np.int32)
-        # A flag for the zone of each offset. Zones widen so that a segment can move within two of them at most.
-        zones = (np.log1p(np.arange(self.longest + self.half)) * (self.width - 1) / 2).astype(int)
-        self.zones = (1 << zones % 7).astype(np.uint8)
-        self.line_bits = self.size.bit_length()
-        self.low_bits = self.line_bits + int(segments.max()).bit_length()
-        self._index(segments)
-
-    def _index(self, segments: np.ndarray) -> None:
-        """Fill ``keys``, and two tables that tell by a hash in which zones a segment or a key may be met."""
-        bounds, self.starts = bounds_of(segments), bounds_of(self.lengths[: self.size] + self.half)
-        self.windows = self._laid_out(np.arange(self.size))
-        self.segment_zones = np.zeros(2 << int(bounds[-1]).bit_length(), np.uint8)
-        self.key_zones = np.zeros(2 * len(self.segment_zones), np.uint8)
-        keys = np.empty((2, bounds[-1]), np.uint64)
-        for rows in _chunks(np.arange(self.size), self.lengths):
-            line, number = _spread(segments[rows])
-            line = rows[line]
-            at = self.starts[line] + number * self.width
-            hashes = self._segment_hashes(self.windows, at, self.groups[line])
-            np.bitwise_or.at(self.segment_zones, _slots(hashes, self.segment_zones), self._zones_in_reach(number))
-            entries = (number << self.line_bits | line).view(np.uint64)
-            for kind, hashed in zip(keys, self._key_hashes(self.windows, at, hashes, [0]), strict=True):
-                kind[bounds[rows[0]] : bounds[rows[-1] + 1]] = hashed >> self.low_bits << self.low_bits | entries
-        self.keys = keys.ravel()
-        self.keys.sort()
-        for start in range(0, len(self.keys), _CHUNK):
-            some = self.keys[start : start + _CHUNK + 1]
-            slots = _slots(some, self.key_zones)
-            np.bitwise_or.at(self.key_zones, slots, self._zones_in_reach(self._unpacked(some)[1]))
-            self.key_zones[slots[1:][slots[1:] == slots[:-1]]] |= _SHARED
-
-    def _zones_in_reach(self, number: np.ndarray) -> np.ndarray:
-        return self.zones[number * (self.width - 1)] | self.zones[number * (self.width + 1)]
-
-    def _unpacked(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The line and the segment's number of each key."""
-        entries = keys.view(np.int64) & 2**self.low_bits - 1
-        return entries & 2**self.line_bits - 1, entries >> self.line_bits
-
-    def _laid_out(self, rows: np.ndarray) -> np.ndarray:
-        """The windows over consecutive rows. Each line is padded, since the key of its last segment may overhang."""
-        starts, padding = bounds_of(self.lengths[rows] + self.half), "\n" * self.half
-        octets = np.zeros(starts[-1] + (_FOLLOWING + 1) * (self.width + 1) + 8, np.uint8)
-        for some in _chunks(rows, self.lengths):
-            points = code_points(padding.join(self.lines[some]) + padding)
-            octets[starts[some[0] - rows[0]] :][: len(points)] = points
-        return _windows(octets)
-
-    def _segment_hashes(self, windows: np.ndarray, at: np.ndarray | slice, groups: np.ndarray) -> np.ndarray:
-        hashes = windows[at] & _mask(self.width)
-        if self.width > 8:
-            hashes *= _MIXER
-            hashes ^= windows[self.width - 8 :][at]
-        hashes += groups.view(np.uint64)
-        hashes *= _MIXER
-        return hashes
-
-    def _key_hashes(
-        self, windows: np.ndarray, at: np.ndarray, segments: np.ndarray, shifts: list[int]
-    ) -> Iterator[np.ndarray]:
-        """The segments with the first half of the next, and with its second half as an edit may have moved it."""
-        yield (segments ^ windows[self.width :][at] & _mask(self.half)) * _MIXER
-        for shift in shifts:
-            yield (~segments ^ windows[self.width + self.half + shift :][at] & _mask(self.width - self.half)) * _MIXER
+        self.text = LaidOut(lines, lengths, groups, characters_per_edit)
+        self.cuts, self.key_bits = segment_cuts(self.text, characters_per_edit), key_bits(self.text)
+        numbers = list(run_numbers(self.cuts, self.size))
+        self.run_starts = bounds_of([2 * run_sizes(self.text, run).sum() for run in numbers])[:-1]
+        self.keys = np.empty(2 * segments.sum(), np.uint64)
+        parts = zip(numbers, np.split(self.keys, self.run_starts[1:]), strict=True)
+        self.runs = [SegmentRun(self.text, self.cuts, run, keys) for run, keys in parts]
 
     def later_copies(self, lines: np.ndarray, before: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """Mark the later line of each close pair as ``matched``, and return the marks of the given lines."""
@@ -155,48 +109,68 @@ class _Segments:
         self.before[rows], self.groups[rows], self.matched[rows], self.bits_set[rows] = before, groups, False, 0
         for candidates in self._candidates(rows):
             pairs = np.setdiff1d(self._plausible(*candidates), tried, assume_unique=True)
-            tried = np.concatenate([tried, pairs])[-_CHUNK:]
+            tried = np.concatenate([tried, pairs])[-CHUNK:]
             later, earlier = np.divmod(pairs, len(self.lines))
             # A line may be indexed in several groups, and is no copy of itself.
             differ = self.lines[later] != self.lines[earlier]
             later, earlier, per_row = later[differ], earlier[differ], 1
             while len(later):
                 due = np.arange(len(later)) - np.searchsorted(later, later) < per_row
-                by_length = np.flatnonzero(due)[np.argsort(self.lengths[later[due]])]
-                for some in _chunks(by_length, self.lengths[later]):
-                    first, second = later[some], earlier[some]
-                    close = pairs_within_edits(self.lines[first], self.lines[second], self._allowed(first, second))
-                    self.matched[first[close]] = True
+                self._line_up(later[due], earlier[due])
                 waiting = ~due & ~self.matched[later]
                 later, earlier, per_row = later[waiting], earlier[waiting], 8 * per_row
+        self._verify()
         return self.matched[rows]
 
+    def _line_up(self, later: np.ndarray, earlier: np.ndarray) -> None:
+        """Mark the later line of each pair that is plainly close. The others wait to be verified together."""
+        allowed = self._allowed(later, earlier).tolist()
+        self.matched[later[np.fromiter(map(lines_up, self.lines[later], self.lines[earlier], allowed), bool)]] = True
+        self.unsure = np.hstack([self.unsure, np.stack([later, earlier])[:, ~self.matched[later]]])
+        if self.lengths[self.unsure[0]].sum() >= CHUNK:
+            self._verify()
+
+    def _verify(self) -> None:
+        """Mark the later line of each ``unsure`` pair that is close."""
+        (later, earlier), self.unsure = self.unsure[:, ~self.matched[self.unsure[0]]], self.unsure[:, :0]
+        for some in chunks(np.argsort(self.lengths[later]), self.lengths[later], 2 * CHUNK):
+            first, second = later[some], earlier[some]
+            close = pairs_within_edits(self.lines[first], self.lines[second], self._allowed(first, second))
+            self.matched[first[close]] = True
+
     def _allowed(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return np.minimum(self.lengths[first], self.lengths[second]) // self.characters_per_edit
 
     def _candidates(self, rows: np.ndarray) -> Iterator[_Pairs]:
         """Batches of pairs, among them all close ones whose later line is not ``matched`` in the meantime."""
-        windows, starts = self._laid_out(rows), bounds_of(self.lengths[rows] + self.half)
-        row, at, first, end = self._probes(rows, windows, starts)
-        # The first entry of each probe settles most copies, all in one batch.
-        yield self._fitting(windows, starts, row, at, first)
-        first = first + 1
-        # A repetitive line finds the same lines over and over, and is sooner done by trying each line once.
-        work, done = np.bincount(row - self.size, end - first, len(rows)), np.zeros(len(self.lines), bool)
-        unmatched = np.flatnonzero(~self.matched[: self.size])
-        for is_matched, lines in ((True, unmatched), (False, np.arange(self.size))):
-            chosen = rows[(self.matched[rows] == is_matched) & (work > len(lines))]
-            done[chosen] = True
-            yield from self._all_pairs(chosen, lines)
-        while (waiting := (first < end) & ~(done if len(unmatched) else done | self.matched)[row]).any():
-            row, at, first, end = row[waiting], at[waiting], first[waiting], end[waiting]
-            taken = np.minimum(end - first, max(_CHUNK // len(row), 1))
-            probe, offset = _spread(taken)
-            yield self._fitting(windows, starts, row[probe], at[probe], first[probe] + offset)
-            first = first + taken
+        text = LaidOut(self.lines[rows], self.lengths[rows], self.groups[rows], self.characters_per_edit)
+        work, done = np.zeros(len(rows)), np.zeros(len(self.lines), bool)
+        # The first run settles most copies, which then need not probe the others.
+        stages = (gathered(self._probes(rows, text, runs, done)) for runs in (slice(1), slice(1, None)))
+        for row, at, first, end in chain.from_iterable(stages):
+            # So does the first entry of each probe, all in one batch.
+            yield self._fitting(text, row, at, first)
+            first = first + 1
+            # A repetitive line finds the same lines over and over, and is sooner done by trying each line once.
+            work += np.bincount(row - self.size, end - first, len(rows)) / (1 + text.lengths // _ALWAYS_SKETCHED)
+            unmatched = np.flatnonzero(~self.matched[: self.size])
+            for is_matched, lines in ((True, unmatched), (False, np.arange(self.size))):
+                chosen = rows[(self.matched[rows] == is_matched) & (work > len(lines)) & ~done[rows]]
+                done[chosen] = True
+                yield from self._all_pairs(chosen, lines)
+            while (waiting := (first < end) & self._is_open(row, done)).any():
+                row, at, first, end = row[waiting], at[waiting], first[waiting], end[waiting]
+                taken = np.minimum(end - first, max(CHUNK // len(row), 1))
+                probe, offset = spread(taken)
+                yield self._fitting(text, row[probe], at[probe], first[probe] + offset)
+                first = first + taken
+
+    def _is_open(self, rows: np.ndarray, done: np.ndarray) -> np.ndarray:
+        """Whether a probing row may yet be matched, or match an indexed line."""
+        return ~(done[rows] | self.matched[rows] & self.matched[: self.size].all())
 
     def _all_pairs(self, rows: np.ndarray, lines: np.ndarray) -> Iterator[_Pairs]:
-        for some in _chunks(rows, np.broadcast_to(len(lines), len(self.lines))):
+        for some in chunks(rows, np.broadcast_to(len(lines), len(self.lines))):
             row, line = np.nonzero(self.groups[some, None] == self.groups[lines])
             row, line = some[row], lines[line]
             fits = np.abs(self.lengths[row] - self.lengths[line]) <= self._allowed(row, line)
@@ -207,65 +181,46 @@ class _Segments:
         later = np.where(line < self.before[row], row, line)
         return later, row + line - later
 
-    def _fitting(
-        self, windows: np.ndarray, starts: np.ndarray, row: np.ndarray, at: np.ndarray, entries: np.ndarray
-    ) -> _Pairs:
+    def _fitting(self, text: LaidOut, row: np.ndarray, at: np.ndarray, entries: np.ndarray) -> _Pairs:
         """The open pairs whose substring and segment lie, and go on, as those of the intact segment would."""
-        line, number = self._unpacked(self.keys[entries])
-        rest = self.lengths[line] - number * self.width
-        fits = np.flatnonzero(number + np.abs(self.lengths[row] - at - rest) <= self._allowed(row, line))
+        line, number = unpacked(self.keys[entries], *self.key_bits)
+        rest = self.lengths[line] - self.cuts[number]
+        is_placed, surplus = at != ANYWHERE, self.lengths[row] - self.lengths[line]
+        least_edits = np.where(is_placed, number + np.abs(self.lengths[row] - at - rest), np.abs(surplus))
+        fits = np.flatnonzero(least_edits <= self._allowed(row, line))
         later, earlier = self._in_order(row[fits], line[fits])
         fits = fits[~self.matched[later] & (self.groups[later] == self.groups[earlier])]
-        own, other = self.starts[line[fits]] + number[fits] * self.width, starts[row[fits] - self.size] + at[fits]
-        # Each piece of the following segments that is nowhere within reach has taken an edit.
-        piece, edits = max(self.width // 3, 1), np.zeros(len(fits), np.int8)
-        for offset in range(self.width, (_FOLLOWING + 1) * self.width - piece + 1, piece):
-            most, wanted = (offset + piece - 1) // self.width, self.windows[own + offset]
-            differences = windows[other + offset + np.arange(-most, most + 1)[:, None]] ^ wanted
-            edits += (differences & _mask(piece)).all(axis=0) & (offset + piece <= rest[fits])
+        own = self.text.starts[line[fits]] + self.cuts[number[fits]]
+        other, width = text.starts[row[fits] - self.size] + at[fits], int(self.cuts[1])
+        # Lines that go on alike have not met by chance.
+        passes = ~is_placed[fits] | (self.text.windows[own + 2 * width] == text.windows[other + 2 * width])
+        passed, fits, own, other = fits[passes], fits[~passes], own[~passes], other[~passes]
+        # Each piece of the following segments that is nowhere within reach has taken an edit. No segment is narrower
+        # than the first, so counting in its width never allows too few.
+        piece, edits = max(width // 3, 1), np.zeros(len(fits), np.int8)
+        for offset in range(width, (_FOLLOWING + 1) * width - piece + 1, piece):
+            most, wanted = (offset + piece - 1) // width, self.text.windows[own + offset]
+            differences = text.windows[other + offset + np.arange(-most, most + 1)[:, None]] ^ wanted
+            edits += (differences & mask(piece)).all(axis=0) & (offset + piece <= rest[fits])
             if not (stays := edits <= most).all():
                 fits, own, other, edits = fits[stays], own[stays], other[stays], edits[stays]
+        fits = np.concatenate([fits, passed])
         return self._in_order(row[fits], line[fits])
 
-    def _probes(self, rows: np.ndarray, windows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The row and start of each substring that has an indexed key, and its range in the index.
-
-        The intact segment has as many edits before it as segments, so it has moved no further than its number.
-        """
-        sizes, offset_bits, found = np.diff(starts), int(starts[-1]).bit_length(), []
-        zones = np.concatenate([self.zones[:size] for size in sizes.tolist()])
-        groups = np.repeat(self.groups[rows], sizes)
-        # An indexed line is sure to meet its own keys, so it looks those up only if it shares their slots.
-        same, unmoved = np.minimum(self.before[rows], self.size - 1), zones.copy()
+    def _probes(self, rows: np.ndarray, text: LaidOut, runs: slice, done: np.ndarray) -> Iterator[Columns]:
+        """The row and start of each substring that has an indexed key, and its range in the index."""
+        same = np.minimum(self.before[rows], self.size - 1)
         is_indexed = (self.lines[same] == self.lines[rows]) & (self.groups[same] == self.groups[rows])
-        line, number = _spread(is_indexed * (self.lengths[rows] // self.characters_per_edit + 1))
-        unmoved[starts[line] + number * self.width] = _SHARED
-        for start in range(0, len(zones), _HASHED_TOGETHER):
-            some = slice(start, min(start + _HASHED_TOGETHER, len(zones)))
-            aligned = windows[start : some.stop + 2 * self.width + 1].copy()
-            hashes = self._segment_hashes(aligned, slice(some.stop - start), groups[some])
-            hits = np.flatnonzero(self.segment_zones.take(_slots(hashes, self.segment_zones)) & zones[some] != 0)
-            flags = 2 * [unmoved[some][hits]] + 2 * [zones[some][hits]]
-            for keys, wanted in zip(self._key_hashes(aligned, hits, hashes[hits], [0, -1, 1]), flags, strict=True):
-                met = np.flatnonzero(self.key_zones.take(_slots(keys, self.key_zones)) & wanted != 0)
-                found.append((keys[met], start + hits[met]))
-        keys, hits = map(np.concatenate, zip(*found, strict=True))
-        # Nearly sorted keys are found several times faster, and ``sort`` far outruns ``argsort``.
-        index_bits = np.uint64(2 ** (offset_bits + 2) - 1)
-        order = (np.sort(keys & ~index_bits | np.arange(len(keys), dtype=np.uint64)) & index_bits).view(np.int64)
-        row = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)[hits][order]
-        keys, at = keys[order] >> self.low_bits << self.low_bits, hits[order] - starts[row]
-        beyond = 2 ** (self.low_bits - self.line_bits) - 1
-        numbers = -(-at // (self.width + 1)), at // (self.width - 1) + 1 if self.width > 1 else at + beyond
-        low, high = (keys | (np.minimum(number, beyond) << self.line_bits).view(np.uint64) for number in numbers)
-        first = np.searchsorted(self.keys, low)
-        hit = np.flatnonzero((first < len(self.keys)) & (self.keys.take(first, mode="clip") < high))
-        return rows[row[hit]], at[hit], first[hit], np.searchsorted(self.keys, high[hit])
+        by_length, indexed_as = np.argsort(text.lengths), np.where(is_indexed, same, -1)
+        for run, start in zip(self.runs[runs], self.run_starts[runs], strict=True):
+            by_length = by_length[self._is_open(rows[by_length], done)]
+            for row, at, first, end in run.probes(text, by_length, indexed_as):
+                yield rows[row], at, start + first, start + end
 
     def _plausible(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """The distinct pairs that the sketches do not rule out, in order, each as one number.
 
-        The only candidate of a line that is not very long is verified sooner than it is sketched.
+        The only candidate of a line that is not very long is compared sooner than it is sketched.
         """
         pairs = np.sort(later * len(self.lines) + earlier)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
@@ -275,52 +230,46 @@ class _Segments:
         later, earlier = np.divmod(pairs[~is_only], len(self.lines))
         wanted = np.zeros(len(self.lines), bool)
         wanted[later] = wanted[earlier] = True
-        for rows in _chunks(np.flatnonzero(wanted & (self.bits_set == 0)), self.lengths):
+        for rows in chunks(np.flatnonzero(wanted & (self.bits_set == 0)), self.lengths):
             points = code_points("".join(self.lines[rows]))
             self.sketches[rows] = _sketches(points, self.lengths[rows], self.sketch_width, self.sketch_bits)
             self.bits_set[rows] = np.bitwise_count(self.sketches[rows]).sum(axis=1)
         lost = np.maximum(self.bits_set[later], self.bits_set[earlier])
-        step = max(_CHUNK // self.sketches[0].nbytes, 1)
+        step = max(CHUNK // self.sketches[0].nbytes, 1)
         for some in (slice(start, start + step) for start in range(0, len(later), step)):
             shared = self.sketches.take(later[some], axis=0) & self.sketches.take(earlier[some], axis=0)
             lost[some] -= np.bitwise_count(shared).sum(axis=1, dtype=np.int32)
-        return np.delete(pairs, np.flatnonzero(~is_only)[lost > self.sketch_width * self._allowed(later, earlier)])
+        is_plausible = np.ones(len(pairs), bool)
+        is_plausible[~is_only] = lost <= self.sketch_width * self._allowed(later, earlier)
+        later, earlier = np.divmod(pairs, len(self.lines))
+        for some in chunks(np.flatnonzero(is_only), self.lengths[later], CHUNK // 4):
+            is_plausible[some] = self._share_substrings(later[some], earlier[some])
+        return pairs[is_plausible]
 
+    def _share_substrings(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Whether the allowed edits can account for the substrings of the later line that the earlier one lacks."""
 
-def _chunks(rows: np.ndarray, lengths: np.ndarray, size: int = _CHUNK) -> list[np.ndarray]:
-    return np.split(rows, np.flatnonzero(np.diff(np.cumsum(lengths[rows]) // size)) + 1) if len(rows) else []
+        def slots(rows: np.ndarray) -> np.ndarray:
+            points = code_points("".join(self.lines[rows]) + "\n" * (self.sketch_width - 1))
+            return _slots(points, self.lengths[rows], self.sketch_width, self.sketch_bits).astype(np.intp)
+
+        seen, lengths = np.zeros(len(later) << self.sketch_bits, bool), self.lengths[later]
+        seen[slots(earlier)] = True
+        shared = np.add.reduceat(seen.take(slots(later)), bounds_of(lengths)[:-1], dtype=np.int32)
+        return lengths - self.sketch_width + 1 - shared <= self.sketch_width * self._allowed(later, earlier)
 
 
 def _lengths(lines: np.ndarray) -> np.ndarray:
     return np.fromiter(map(len, lines), np.int64, len(lines))
 
 
-def _windows(octets: np.ndarray) -> np.ndarray:
-    """A view with the eight bytes from each offset on as one number."""
-    return np.ndarray(len(octets) - 7, "<u8", octets, strides=(1,))
-
-
-def _mask(characters: int) -> np.uint64:
-    return np.uint64(256 ** min(characters, 8) - 1)
-
-
-def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    return (hashes >> 65 - len(table).bit_length()).view(np.int64)
-
-
-def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index as often as its count says, and the number of each repeat."""
-    indices = np.repeat(np.arange(len(counts)), counts)
-    return indices, np.arange(len(indices)) - np.repeat(bounds_of(counts)[:-1], counts)
-
-
-def _hashes(points: np.ndarray, width: int) -> np.ndarray:
-    """32 bits for each substring of that width."""
+def _slots(points: np.ndarray, lengths: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """For each substring of that width, the line that it starts in and then so many bits of its hash."""
     hashes = np.zeros(len(points) - width + 1, np.uint32)
     for offset in range(width):
         hashes ^= points[offset : offset + len(hashes)]
         hashes *= np.uint32(0x9E3779B1)
-    return hashes
+    return np.repeat(np.arange(len(lengths), dtype=np.uint32) << bits, lengths)[: len(hashes)] | hashes >> 32 - bits
 
 
 def _salts(numbers: np.ndarray) -> np.ndarray:
@@ -332,10 +281,8 @@ def _sketches(points: np.ndarray, lengths: np.ndarray, width: int, bits: int) ->
 
     Each repeat of a substring has a flag of its own, or all repetitive lines would look alike.
     """
-    hashes = _hashes(points, width)
     across_lines = (np.cumsum(lengths)[:-1, None] - np.arange(1, width)).ravel()
-    slots = np.repeat(np.arange(len(lengths), dtype=np.uint32) << bits, lengths)[: len(hashes)] | hashes >> 32 - bits
-    slots = np.sort(np.delete(slots, across_lines))
+    slots = np.sort(np.delete(_slots(points, lengths, width, bits), across_lines))
     seen = np.zeros(len(lengths) << bits, bool)
     seen[slots] = True
     again = np.flatnonzero(slots[1:] == slots[:-1])

@@ -63,8 +63,9 @@ def _positions_by_document(exact_copies: DataFrame, near_copies: DataFrame) -> D
     exact = exact_copies.selectExpr("place.document", "place.position AS exact_lines", "NULL AS near_lines")
     removed = exact.union(near_copies.selectExpr("place.document", "NULL", "place.position"))
     # A document's lines come from all tasks, so there is nothing to combine before the shuffle.
-    by_document = removed.repartition("document").groupBy("document")
-    return by_document.agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _KINDS))
+    # The groups are formed by sorting, which is much faster by a number than by a struct.
+    by_document = removed.repartition("document").groupBy(F.xxhash64("document").alias("hash"), "document")
+    return by_document.agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _KINDS)).drop("hash")
 
 
 def _lines_of_interest(docs: DataFrame, limits: EditLimits, routing: SegmentRouting | None) -> DataFrame:

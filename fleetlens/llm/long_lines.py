@@ -8,9 +8,11 @@ of the corpus, so they are made in waves that each shuffle about as much text as
 
 from collections.abc import Iterator
 from itertools import groupby, pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,14 @@ _BLOCKS_PER_CORE = 4
 _CHARACTERS_PER_HEAP_MB = 2**15
 # A block with more visitors than so many blocks hold is indexed in several cells, which share them.
 _BLOCKS_PER_CELL = 8
+# Visitors search a block at least so many bytes at a time, since its places are sorted with theirs each time.
+_VISITING_TOGETHER = 6 * 2**20
 
 
 def length_cells(lines: DataFrame, characters_per_edit: int) -> Iterator[DataFrame]:
     """Waves of cells for ``later_long_lines``, from stored rows with ``place``, ``line``, ``length`` and ``name``.
 
-    A cell begins with the ``indexed`` lines of its block. Its visitors follow in order of place, and among them the
-    block's own places once more, without a line, which tells for any pair which of the two is the later.
+    A cell begins with the ``indexed`` lines of its block, and its visitors follow. Neither are in any order.
     """
     spark = lines.sparkSession
     # One row per length, so fewer than the square root of twice the number of characters.
@@ -50,7 +53,10 @@ def length_cells(lines: DataFrame, characters_per_edit: int) -> Iterator[DataFra
     wave_count = -(-loads.sum() // max(bounds[-1], _LARGEST_BLOCK))
     waves = (np.cumsum(loads) - loads // 2) // (loads.sum() // wave_count + 1)
     for start, end in _runs(waves):
-        yield _cells(placed, start, end, turns=int(loads[start:end].max() // (_BLOCKS_PER_CELL * size) + 1))
+        # A plain range of lengths reaches the scan, which then skips the pages of other waves.
+        wanted = length[(first < end) & (bounds[1:] > start * size)]
+        in_wave = placed.where(F.col("length").between(int(wanted[0]), int(wanted[-1])))
+        yield _cells(in_wave, start, end, turns=int(loads[start:end].max() // (_BLOCKS_PER_CELL * size) + 1))
 
 
 def later_long_lines(batches: Iterator[pa.RecordBatch], characters_per_edit: int) -> Iterator[pa.RecordBatch]:
@@ -65,17 +71,15 @@ def later_long_lines(batches: Iterator[pa.RecordBatch], characters_per_edit: int
         is_indexed, own = next(sides)
         if not is_indexed:
             continue
-        # The places are copied, or they would keep the texts of their batches in memory.
-        columns = [(pa.concat_arrays([part["place"]]), _values(part["line"])) for part in own]
-        places, lines = zip(*columns, strict=True)
-        block, passed = LineBlock(np.concatenate(lines), characters_per_edit), 0
+        places, lines = next(_collected(own, inf))
+        order = _order(places)
+        places, block = places.take(order), LineBlock(lines[order], characters_per_edit)
         copies = block.own_copies()
-        for part in next(sides)[1]:
-            is_visitor = _values(part["line"].is_valid())
-            before, visitors = passed + np.cumsum(~is_visitor), part.filter(is_visitor)
-            found, passed = block.search(_values(visitors["line"]), before[is_visitor], copies=copies), before[-1]
-            yield visitors.select(["place"]).filter(found)
-        yield pa.record_batch({"place": pa.concat_arrays(places).filter(copies)})
+        for _, visitors in sides:
+            for visiting, lines in _collected(visitors, _VISITING_TOGETHER):
+                found = block.search(lines, _count_before(places, visiting), copies=copies)
+                yield pa.record_batch({"place": visiting.filter(found)})
+        yield pa.record_batch({"place": places.filter(copies)})
 
 
 def follows_close_long_line(cells: pa.RecordBatch, characters_per_edit: int) -> np.ndarray:
@@ -87,6 +91,37 @@ def follows_close_long_line(cells: pa.RecordBatch, characters_per_edit: int) ->
     return matched
 
 
+def _collected(parts: Iterator[pa.RecordBatch], size: float) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The places and lines of the parts, put end to end until they have ``size`` bytes."""
+    places, lines, held = [], [], 0
+    for part in parts:
+        # The places are copied, or they would keep the texts of their batches in memory.
+        places.append(pa.concat_arrays([part["place"]]))
+        lines.append(_values(part["line"]))
+        held += part.nbytes
+        if held >= size:
+            yield pa.concat_arrays(places), np.concatenate(lines)
+            places, lines, held = [], [], 0
+    if places:
+        yield pa.concat_arrays(places), np.concatenate(lines)
+
+
+def _order(places: pa.Array) -> np.ndarray:
+    """The indices that sort the places. Structs are compared field by field."""
+    fields = pa.table({"place": places})
+    while any(map(pa.types.is_struct, fields.schema.types)):
+        fields = fields.flatten()
+    return _values(pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names])).view(np.int64)
+
+
+def _count_before(places: pa.Array, others: pa.Array) -> np.ndarray:
+    """How many of the ``places`` come before each of the ``others``."""
+    order = _order(pa.concat_arrays([others, places]))
+    counts = np.empty_like(order)
+    counts[order] = np.cumsum(order >= len(others))
+    return counts[: len(others)]
+
+
 def _block_size(spark: SparkSession, characters: int) -> int:
     """As large as memory allows while all cores have work, since fewer blocks mean fewer visits."""
     settings = spark.sparkContext._jsc.getConf()
@@ -100,11 +135,10 @@ def _cells(placed: DataFrame, start: int, end: int, turns: int) -> DataFrame:
     hosts = F.sequence(F.greatest("first", F.lit(start)), F.least("block", F.lit(end - 1)))
     visits = placed.where(f"first < {end} AND block >= {start}").withColumn("host", F.explode(hosts))
     turn = f"explode(IF(host = block, sequence(0L, {turns - 1}L), array(pmod(xxhash64(name), {turns}))))"
-    indexed = "explode(IF(host = block, array(true, false), array(false)))"
-    rows = visits.withColumn("turn", F.expr(turn)).withColumn("indexed", F.expr(indexed))
-    cell, line = f"int((host - {start}) * {turns} + turn) AS cell", "IF(indexed OR host < block, line, NULL) AS line"
-    cells = rows.selectExpr(cell, "indexed", "place", line).repartitionById((end - start) * turns, "cell")
-    return cells.sortWithinPartitions("cell", F.desc("indexed"), "place")
+    cell = f"int((host - {start}) * {turns} + turn) AS cell"
+    cells = visits.withColumn("turn", F.expr(turn)).selectExpr(cell, "host = block AS indexed", "place", "line")
+    # Spark sorts by one number without ever comparing rows.
+    return cells.repartitionById((end - start) * turns, "cell").sortWithinPartitions(F.expr("2 * cell - int(indexed)"))
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetlens.llm import long_lines
+from fleetlens.llm import edit_distance, line_block, long_lines, segment_runs
 from fleetlens.llm.edit_distance import SKETCH_BITS_PER_EDIT, pair_sketches, pairs_within_edits, within_edits
 from fleetlens.llm.line_block import LineBlock
 from fleetlens.llm.line_dedup import deduplicate_lines
@@ -186,6 +186,73 @@ def test_equally_long_lines_are_shuffled_in_bounded_waves_and_cells(spark, monke
     assert found == set(range(1200, 2400))
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 150), st.integers(0, 8), st.sampled_from(["a", "ab", ascii_lowercase]), st.integers(0, 99))
+def test_lines_never_line_up_within_less_than_their_distance(length, edits, alphabet, seed):
+    generator = random.Random(seed)
+    line = "".join(generator.choices(alphabet, k=length))
+    other = misspelt(line, edits, generator)
+    assert not edit_distance.lines_up(line, other, plain_distance(line, other) - 1)
+
+
+def test_a_copy_with_one_other_word_needs_no_distance_matrix(monkeypatch):
+    monkeypatch.setattr(line_block, "pairs_within_edits", None)
+    # Made-up lines, followed by a deliberately corrupted copy of each.
+    lines = ["".join(random.Random(length).choices(ascii_lowercase, k=length)) for length in (100, 400, 5000)]
+    copies = [f"{line[:43]}OTHER{line[50:]}" for line in lines]
+    assert LineBlock(np.array(lines + copies, object), 10).own_copies().tolist() == [False] * 3 + [True] * 3
+
+
+@pytest.mark.parametrize("run_length", [1, 3, 100])
+@pytest.mark.parametrize("edits", ["ii", "id", "di", "ss"])
+def test_any_one_intact_segment_finds_a_copy_however_far_it_has_moved(monkeypatch, run_length, edits):
+    for name, value in {"_RUN_SEGMENTS": 1, "_LEAST_SEGMENTS": run_length, "_LEAST_SHARE": 0}.items():
+        monkeypatch.setattr(segment_runs, name, value)
+    # A made-up line. Each copy is corrupted on purpose in all segments but one, in one way before it and one after.
+    line, cuts = "".join(random.Random(6).choices(ascii_lowercase, k=400)), [*range(0, 90, 9), *range(90, 400, 10)]
+    copies = []
+    for intact in cuts:
+        letters = list(line)
+        for cut in set(cuts) - {intact}:
+            letters[cut + 2] = {"i": f"#{line[cut + 2]}", "d": "", "s": "#"}[edits[cut > intact]]
+        copies.append("".join(letters))
+    expected = [within_edits(line, copy, min(len(line), len(copy)) // 10) for copy in copies]
+    found = LineBlock(np.array([line], object), 10).search(np.array(copies, object), np.ones(len(copies), int))
+    assert found.tolist() == expected and sum(expected) > 20
+
+
+def test_a_repetitive_line_does_not_look_up_each_of_its_repeats(monkeypatch):
+    looked_up, fitting = [], line_block._Segments._fitting
+
+    def counted(*arguments):
+        looked_up.append(len(arguments[-1]))
+        return fitting(*arguments)
+
+    monkeypatch.setattr(line_block._Segments, "_fitting", counted)
+    generator = random.Random(7)
+    lines = ["".join(generator.choices(ascii_lowercase, k=7)) * 300 for _ in range(200)]
+    block = LineBlock(np.array([*lines, lines[0][3:-100]], object), 10)
+    assert block.own_copies().tolist() == [False] * 200 + [True]
+    assert sum(looked_up) < sum(map(len, lines)) / 3
+
+
+def test_a_line_is_sent_to_its_own_cell_once(spark):
+    rows = spark.createDataFrame(enumerate(letter * 40 for letter in ascii_lowercase), ["place", "line"])
+    [wave] = long_lines.length_cells(rows.withColumns({"length": F.length("line"), "name": F.xxhash64("line")}), 10)
+    assert wave.count() == len(ascii_lowercase)
+
+
+@pytest.mark.parametrize(("kind", "ids"), [("BIGINT", [-7, 0, 9, 10, None]), ("STRING", ["10", "9", "Z", "é", None])])
+def test_the_first_document_keeps_its_line_whatever_block_it_is_in(spark, monkeypatch, kind, ids):
+    monkeypatch.setattr(long_lines, "_SMALLEST_BLOCK", 300)
+    monkeypatch.setattr(long_lines, "_LARGEST_BLOCK", 300)
+    # Made-up lines. Each document has a new one, and a deliberately corrupted copy of that of the document before.
+    lines = ["".join(random.Random(seed).choices(ascii_lowercase, k=100)) for seed in range(len(ids) + 1)]
+    rows = [(name, f"{lines[n + 1]}\n{'#' * n}{lines[n][2:]}") for n, name in enumerate(ids)]
+    result = deduplicate_lines(spark.createDataFrame(rows[::-1], f"doc_id {kind}, text STRING"))
+    assert {row.doc_id: row.near_lines for row in result.collect()} == {ids[0]: [], **dict.fromkeys(ids[1:], [1])}
+
+
 def test_odd_rows(spark):
     changed = {(12, "same line\nsame line\nsame line\r\nsame line"): "same line\nsame line\r", (None, prose(1)): ""}
     result = deduplicate_lines(documents(spark, odd_rows())).select("doc_id", "text")
